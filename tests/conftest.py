@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -64,3 +64,30 @@ def tables(tmp_path: Path) -> Tables:
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Sets session options for one test."""
+    changed = []
+
+    def apply(options: dict[str, str]) -> None:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+            changed.append(key)
+
+    yield apply
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
+    """Makes Spark treat tiny tables as it would large ones."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        }
+    )

@@ -119,6 +119,14 @@ def assert_matches_sql(spark: SparkSession, job: Job, tables: Tables, *arguments
     assert_rows(actual, expected)
 
 
+def assert_shares(rows: pd.DataFrame, key: str, **shares: float) -> None:
+    """Assert that each key has one ``role``, and that the roles take about their shares of keys."""
+    roles = rows[[key, "role"]].drop_duplicates()
+    assert roles[key].is_unique
+    for role, share in shares.items():
+        assert abs((roles["role"] == role).mean() - share) <= 3 / math.sqrt(len(roles))
+
+
 def bucket(key: object) -> int:
     return int(hashlib.md5(str(key).encode()).hexdigest()[:8], 16) % 10
 
