@@ -5,7 +5,11 @@ from __future__ import annotations
 from importlib import resources
 
 from tablearn.cli import Job
-from tablearn.jobs.courses.model import course_model_factors, course_model_tuning
+from tablearn.jobs.courses.model import (
+    course_model_factors,
+    course_model_tuning,
+    course_ranking_quality,
+)
 from tablearn.jobs.courses.recommendations import (
     cold_start_fallback_recs,
     course_pair_scores,
@@ -29,6 +33,11 @@ from tablearn.jobs.gym.cluster_sweep import gym_best_segments, gym_cluster_sweep
 from tablearn.jobs.gym.reps_regression import gym_reps_coefficients, gym_reps_regression
 from tablearn.jobs.gym.standing_segments import gym_centres_refinement
 from tablearn.jobs.houses.field_study import house_field_study
+from tablearn.jobs.houses.model_review import (
+    house_feature_contributions,
+    house_learning_curve,
+    house_price_intervals,
+)
 from tablearn.jobs.houses.preparation import (
     house_feature_vectors,
     house_keyed_split,
@@ -55,6 +64,7 @@ from tablearn.jobs.subscribers.inactivity_studies import (
     inactivity_baseline_rates,
     inactivity_calibration,
     inactivity_coefficients,
+    inactivity_gains,
     inactivity_grid_scores,
 )
 from tablearn.jobs.subscribers.preparation import (
@@ -62,6 +72,7 @@ from tablearn.jobs.subscribers.preparation import (
     subscriber_category_encoding,
     subscriber_column_summary,
     subscriber_encoded_correlations,
+    subscriber_feature_drift,
 )
 from tablearn.jobs.subscribers.views_regression import next_month_views_regression
 from tablearn.jobs.subscribers.views_studies import (
@@ -83,6 +94,7 @@ from tablearn.jobs.trials.thresholds import (
 )
 from tablearn.jobs.trials.tree_and_forest import trial_conversion_tree_and_forest
 from tablearn.jobs.trials.tree_studies import (
+    trial_errors_by_country,
     trial_feature_importance,
     trial_forest_rules,
     trial_tree_depth_tuning,
@@ -99,13 +111,14 @@ from tablearn.streaming.subscribers import (
     stream_inactivity_scoring,
     stream_views_regression,
 )
-from tablearn.streaming.trials import stream_trial_files_ingest
+from tablearn.streaming.trials import stream_trial_conversion_scoring, stream_trial_files_ingest
 
 JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
         course_model_factors,
         course_model_tuning,
+        course_ranking_quality,
         course_pair_scores,
         course_recs_for_requested_users,
         course_recs_with_history,
@@ -137,6 +150,9 @@ JOBS: dict[str, Job] = {
         house_cross_validation,
         house_models_per_zipcode,
         unpriced_house_valuation,
+        house_feature_contributions,
+        house_learning_curve,
+        house_price_intervals,
         house_pairwise_correlations,
         house_price_quantiles,
         house_price_raw_row_model,
@@ -149,11 +165,13 @@ JOBS: dict[str, Job] = {
         inactivity_coefficients,
         inactivity_grid_scores,
         inactivity_calibration,
+        inactivity_gains,
         at_risk_subscribers,
         active_subscriber_table,
         subscriber_column_summary,
         subscriber_category_encoding,
         subscriber_encoded_correlations,
+        subscriber_feature_drift,
         next_month_views_regression,
         views_baseline_metrics,
         views_penalty_path,
@@ -171,6 +189,7 @@ JOBS: dict[str, Job] = {
         trial_forest_rules,
         trial_feature_importance,
         trial_tree_depth_tuning,
+        trial_errors_by_country,
         labelled_cluster_quality,
         nearest_centre_assignment,
         stream_course_model_refresh,
@@ -183,6 +202,7 @@ JOBS: dict[str, Job] = {
         stream_inactivity_scoring,
         stream_inactivity_confusion,
         stream_trial_files_ingest,
+        stream_trial_conversion_scoring,
     )
 }
 

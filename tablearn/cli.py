@@ -63,16 +63,19 @@ def _parser(job: Job, tables: Sequence[str]) -> argparse.ArgumentParser:
     parser.add_argument("--show", metavar="N", type=int, default=20, help="rows printed per table")
     for name, parameter in inspect.signature(job).parameters.items():
         if name not in _STANDARD_PARAMETERS:
-            kind = type(parameter.default)
-            parser.add_argument(
-                _flag(name),
-                type=_PARSERS.get(kind, kind),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+            _add_option(parser, name, parameter.default)
     return parser
 
 
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Offer one of a job's own parameters, parsed as the type of its default."""
+    if isinstance(default, bool):
+        parsing = {"action": argparse.BooleanOptionalAction}
+    else:
+        parsing = {"type": _PARSERS.get(type(default), type(default))}
+    parser.add_argument(_flag(name), default=default, help="default: %(default)s", **parsing)
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
@@ -83,5 +86,6 @@ def _session(name: str) -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

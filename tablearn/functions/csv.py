@@ -10,13 +10,13 @@ from __future__ import annotations
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-# How a value of each type must be written. Ranges and calendars are left to the cast.
-_INTEGER = "-?[0-9]++"
+# How a value of each type must be written. Exact ranges and calendars are left to the cast, but a
+# failing cast is slow, so integers that are clearly too large are already turned away here.
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
-    "int": _INTEGER,
-    "bigint": _INTEGER,
-    "double": rf"{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?",
+    "int": "-?0*(?:[0-9]{1,9}|1[0-9]{9}|2[01][0-9]{8})",
+    "bigint": "-?0*[0-9]{1,19}",
+    "double": r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?",
     "boolean": "(?i:true|false)",
     "date": _DATE,
     "timestamp_ntz": _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
@@ -30,7 +30,8 @@ def is_blank(line: str) -> str:
 
 def is_record(line: str) -> str:
     """Whether the line is one non-empty, well-quoted record."""
-    return f"""(NOT {is_blank(line)} AND (NOT contains({line}, '"') OR {line} RLIKE r'{_RECORD}'))"""
+    well_quoted = f"""NOT contains({line}, '"') OR {line} RLIKE r'{_RECORD}'"""
+    return f"(NOT {is_blank(line)} AND ({well_quoted}))"
 
 
 def count_fields(line: str) -> str:

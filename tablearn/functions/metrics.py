@@ -1,4 +1,7 @@
-"""Aggregates that are null, never an error or rounding noise, where they are undefined."""
+"""Aggregates that are null, never an error or rounding noise, where they are undefined.
+
+Where a function takes ``copies``, each row counts as often as that expression says.
+"""
 
 from __future__ import annotations
 
@@ -8,30 +11,43 @@ def varies(value: str) -> str:
     return f"min({value}) < max({value})"
 
 
+def mean(value: str, copies: str | None = None) -> str:
+    """The mean. With ``copies``, the value must not be null."""
+    return f"(sum({value} * {copies}) / sum({copies}))" if copies else f"avg({value})"
+
+
+def variance(value: str, copies: str | None = None) -> str:
+    """The population variance, exactly 0 for equal values."""
+    spread = f"var_pop({value})"
+    if copies:
+        spread = f"{mean(f'pow({value}, 2)', copies)} - pow({mean(f'double({value})', copies)}, 2)"
+    return f"IF({varies(value)}, {spread}, 0)"
+
+
 def sample_deviation(value: str) -> str:
     """The sample standard deviation: null for one value, exactly 0 for equal ones."""
     return f"stddev_samp({value}) * int({varies(value)})"
 
 
-def mean_squared_error(label: str, prediction: str) -> str:
+def mean_squared_error(label: str, prediction: str, copies: str | None = None) -> str:
     """The mean of the squared differences, computed in doubles so that integers cannot overflow."""
-    return f"avg(pow(double({label}) - double({prediction}), 2))"
+    return mean(f"pow(double({label}) - double({prediction}), 2)", copies)
 
 
-def rmse(label: str, prediction: str) -> str:
+def rmse(label: str, prediction: str, copies: str | None = None) -> str:
     """Root mean squared error."""
-    return f"sqrt({mean_squared_error(label, prediction)})"
+    return f"sqrt({mean_squared_error(label, prediction, copies)})"
 
 
-def r2(label: str, prediction: str) -> str:
+def r2(label: str, prediction: str, copies: str | None = None) -> str:
     """1 - SSE/SST about the group's own mean label; null if the label is constant."""
-    unexplained = f"try_divide({mean_squared_error(label, prediction)}, var_pop({label}))"
-    return f"IF({varies(label)}, 1 - {unexplained}, NULL)"
+    error = mean_squared_error(label, prediction, copies)
+    return f"(1 - try_divide({error}, {variance(label, copies)}))"
 
 
-def accuracy(label: str, prediction: str) -> str:
+def accuracy(label: str, prediction: str, copies: str | None = None) -> str:
     """The share of rows predicted rightly."""
-    return f"avg(int({label} = {prediction}))"
+    return mean(f"int({label} = {prediction})", copies)
 
 
 def correlation(first: str, second: str) -> str:

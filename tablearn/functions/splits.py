@@ -10,7 +10,7 @@ import math
 from collections.abc import Mapping
 from itertools import accumulate
 
-from tablearn.functions.sql import literal
+from tablearn.functions.sql import case, literal
 
 SEED = 1
 
@@ -34,10 +34,7 @@ def random_role(key: str, shares: Mapping[str, float], seed: int = SEED) -> str:
     if min(shares.values()) < 0 or not math.isclose(sum(shares.values()), 1):
         raise ValueError(f"shares must be non-negative and sum to 1, got {dict(shares)}")
     *leading, last = shares
-    if not leading:
-        return literal(last)
-    branches = " ".join(
-        f"WHEN {uniform(key, seed)} < {literal(float(edge))} THEN {literal(role)}"
-        for role, edge in zip(leading, accumulate(shares.values()))
-    )
-    return f"CASE {branches} ELSE {literal(last)} END"
+    branches = {}
+    for role, edge in zip(leading, accumulate(shares.values())):
+        branches.setdefault(f"{uniform(key, seed)} < {literal(float(edge))}", literal(role))
+    return case(branches, otherwise=literal(last))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +46,17 @@ def array_of(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def stack(rows: Sequence[Sequence[str]]) -> str:
+    """A generator that turns one row into the given rows of expressions."""
+    return f"stack({len(rows)}, {', '.join(', '.join(row) for row in rows)})"
+
+
+def case(branches: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The value of the first condition that holds."""
+    cases = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches.items())
+    return f"CASE {cases} ELSE {otherwise} END" if branches else otherwise
+
+
 def doubles(values: Iterable[float]) -> str:
     """A non-empty array of doubles, written as one token that Catalyst folds into a constant."""
     text = ",".join(repr(float(value)) for value in values)

@@ -31,3 +31,8 @@ def label_at_least(value: str, threshold: int) -> str:
 def label_not_positive(value: str) -> str:
     """0 if the value is positive, else 1; null gives 1."""
     return f"IF({value} > 0, 0, 1)"
+
+
+def predicted(probability: str) -> str:
+    """The label that a probability of label 1 predicts: 1 above one half, else 0."""
+    return f"int({probability} > 0.5D)"

@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.functions.splits import md5_bucket
-from tablearn.jobs.courses.views import courses_as_items, histories, items_as_courses, read_ratings
-from tablearn.operators.factor_tuning import holdout_errors
-from tablearn.operators.factorization import FactorModel, factorize
+from tablearn.jobs.courses.views import (
+    N_RECOMMENDATIONS,
+    courses_as_items,
+    histories,
+    items_as_courses,
+    read_ratings,
+)
+from tablearn.operators.factor_model import FactorModel
+from tablearn.operators.factor_tuning import holdout_errors, ranking_quality
+from tablearn.operators.factorization import RANK, factorize
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.stored import StoredTable
 from tablearn.sources.tables import Data
 
 PENALTIES = (0.1, 1.0, 3.0, 10.0)
+# Splits go by the pair, so that repeated ratings of a course never stand on both sides.
+IS_TRAIN = md5_bucket("concat(user_id, ':', item_id)") + " < 8"
 
 
 def course_model(spark: SparkSession, data: Data, model: str | None = None) -> FactorModel:
@@ -23,7 +32,7 @@ def course_model(spark: SparkSession, data: Data, model: str | None = None) -> F
         courses_as_items(StoredTable(spark, f"{model}/{name}").read())
         for name in ("user_factors", "course_factors")
     )
-    return FactorModel(users, courses)
+    return FactorModel(users, courses, RANK)
 
 
 def course_model_factors(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -52,5 +61,13 @@ def course_model_tuning(spark: SparkSession, data: Data) -> DataFrame:
     A fifth of the pairs of user and course are held out. Their ratings are scored if training saw
     both the user and the course, and counted as dropped otherwise.
     """
-    is_train = f"""{md5_bucket("concat(user_id, ':', item_id)")} < 8"""
-    return holdout_errors(read_ratings(spark, data), is_train, PENALTIES)
+    return holdout_errors(read_ratings(spark, data), IS_TRAIN, PENALTIES)
+
+
+def course_ranking_quality(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether five recommendations foresee what users watch, better than the most popular five do.
+
+    A low rating error does not show that. A fifth of the pairs of user and course are held out, and
+    each ``method`` gets its ``hit_rate``, ``precision`` and ``recall`` at finding them.
+    """
+    return ranking_quality(read_ratings(spark, data), IS_TRAIN, N_RECOMMENDATIONS)

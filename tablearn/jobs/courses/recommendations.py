@@ -16,17 +16,23 @@ from tablearn.jobs.courses.views import (
     items_as_courses,
     read_ratings,
 )
-from tablearn.operators.factorization import FactorModel
+from tablearn.operators.factor_model import FactorModel
 from tablearn.operators.ratings import merge_repeats, most_popular
 from tablearn.sources.tables import Data, read_table
 
 _POPULAR = "ARRAY<STRUCT<rank: INT, course_id: BIGINT, n_viewers: BIGINT, mean_rating: DOUBLE>>"
 
 
-def course_pair_scores(spark: SparkSession, data: Data, model: str | None = None) -> DataFrame:
-    """Predict how much of a requested course a user would watch, if both are known."""
+def course_pair_scores(
+    spark: SparkSession, data: Data, model: str | None = None, keep_unknown: bool = False
+) -> DataFrame:
+    """Predict how much of a requested course a user would watch.
+
+    Requests about a user or course without ratings are dropped, or with ``keep_unknown`` kept
+    without a score.
+    """
     requests = read_table(spark, data, "course_requests")
-    return score_requests(course_model(spark, data, model), requests)
+    return score_requests(course_model(spark, data, model), requests, keep_unknown)
 
 
 def course_recs_for_requested_users(
@@ -37,7 +43,9 @@ def course_recs_for_requested_users(
     return ranked_courses(course_model(spark, data, model).for_users(requests))
 
 
-def course_recs_with_history(spark: SparkSession, data: Data, model: str | None = None) -> DataFrame:
+def course_recs_with_history(
+    spark: SparkSession, data: Data, model: str | None = None
+) -> DataFrame:
     """Every user's five best courses beside all that the user has really watched."""
     return beside_history(course_model(spark, data, model))
 
@@ -77,9 +85,11 @@ def cold_start_fallback_recs(spark: SparkSession, data: Data) -> DataFrame:
     return with_popular_courses(strangers, merge_repeats(ratings))
 
 
-def score_requests(model: FactorModel, requests: DataFrame) -> DataFrame:
-    """``own_rating`` and ``score`` of each request about a known user and course, repeats too."""
-    return items_as_courses(model.score(courses_as_items(requests)))
+def score_requests(
+    model: FactorModel, requests: DataFrame, keep_unknown: bool = False
+) -> DataFrame:
+    """``own_rating`` and ``score`` of each request, repeats too."""
+    return items_as_courses(model.score(courses_as_items(requests), keep_unknown))
 
 
 def ranked_courses(model: FactorModel, unwatched_only: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from tablearn.jobs.courses.views import (
     as_ratings,
     histories,
     items_as_courses,
+    read_views,
 )
 from tablearn.jobs.courses.watch_table import store_watch_table
-from tablearn.operators.factorization import FactorModel, factorize
+from tablearn.operators.factorization import factorize
 from tablearn.plans.concurrent import run_together
 from tablearn.plans.lineage import materialize
 from tablearn.sources.outputs import JobFolder
@@ -33,15 +35,15 @@ def course_recommender(spark: SparkSession, data: Data, output: str | None = Non
     ``row_counts``, the wide ``watch_table``, five ``example_users`` beside their history, and for
     the requests ``request_scores`` and ``request_recommendations``.
     """
-    views = read_table(spark, data, "course_views")
+    views = read_views(spark, data)
     requests = read_table(spark, data, "course_requests")
     folder = JobFolder(spark, "course_recommender", output)
     users = histories(as_ratings(views))
     learned, _ = run_together(
         spark, partial(factorize, users), partial(store_watch_table, users, folder)
     )
-    model = FactorModel(materialize(learned.users), learned.items)
-    examples = FactorModel(model.users.orderBy("user_id").limit(N_EXAMPLE_USERS), model.items)
+    model = replace(learned, users=materialize(learned.users))
+    examples = replace(model, users=model.users.orderBy("user_id").limit(N_EXAMPLE_USERS))
     folder.publish(
         row_counts=IS_RATING.counts(views),
         example_users=beside_history(examples),

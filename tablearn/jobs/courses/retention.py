@@ -29,7 +29,8 @@ def retention_recommendations(
         return materialize(likely.selectExpr("user_id", "probability AS idle_probability"))
 
     at_risk, factors = run_together(spark, find_at_risk, lambda: course_model(spark, data, model))
-    personal = at_risk.join(ranked_courses(factors.for_users(at_risk), unwatched_only=True), "user_id")
+    unwatched = ranked_courses(factors.for_users(at_risk), unwatched_only=True)
+    personal = at_risk.join(unwatched, "user_id")
     strangers = at_risk.join(factors.users, "user_id", "left_anti")
     popular = with_popular_courses(strangers, to_cells(factors.users))
     shared = "user_id", "idle_probability", "rank", "course_id"

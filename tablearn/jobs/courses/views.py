@@ -23,8 +23,14 @@ def as_ratings(views: DataFrame) -> DataFrame:
     )
 
 
+def read_views(spark: SparkSession, data: Data) -> DataFrame:
+    """All views. A CSV export may leave out their times."""
+    return read_table(spark, data, "course_views", if_absent={"viewed_at": "NULL"})
+
+
 def read_ratings(spark: SparkSession, data: Data) -> DataFrame:
-    return as_ratings(read_table(spark, data, "course_views"))
+    """The usable views, as ratings."""
+    return as_ratings(read_views(spark, data))
 
 
 def histories(ratings: DataFrame) -> DataFrame:
@@ -33,8 +39,10 @@ def histories(ratings: DataFrame) -> DataFrame:
 
 
 def items_as_courses(rows: DataFrame) -> DataFrame:
+    """Rename the operators' columns to the site's, such as ``item_id`` to ``course_id``."""
     return rows.toDF(*(name.replace("item", "course") for name in rows.columns))
 
 
 def courses_as_items(rows: DataFrame) -> DataFrame:
+    """The inverse of ``items_as_courses``."""
     return rows.toDF(*(name.replace("course", "item") for name in rows.columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.functions.sql import exprs
-from tablearn.jobs.courses.views import histories, items_as_courses, read_ratings
+from tablearn.jobs.courses.views import histories, items_as_courses, read_ratings, read_views
 from tablearn.operators.item_similarity import related_items
 from tablearn.operators.profile import SKETCH_BITS
 from tablearn.operators.ratings import dense_indexes, merge_repeats, to_histories, wide_panels
@@ -13,7 +13,7 @@ from tablearn.operators.user_segments import segment_users
 from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
 from tablearn.sources.outputs import JobFolder
-from tablearn.sources.tables import Data, read_table
+from tablearn.sources.tables import Data
 
 _SUMMED = "zip_with(counts, ratings, (n, mean) -> n * mean)"
 
@@ -69,7 +69,7 @@ def course_audience_estimates(spark: SparkSession, data: Data) -> DataFrame:
 
     The overall figure merges the quarters' sketches, so the views are read only once.
     """
-    views = read_table(spark, data, "course_views").dropna(subset=["user_id", "course_id"])
+    views = read_views(spark, data).dropna(subset=["user_id", "course_id"])
     quarters = views.groupBy("course_id", *exprs("trunc(date(viewed_at), 'quarter') AS start")).agg(
         *exprs("count(1) AS n_views", f"hll_sketch_agg(user_id, {SKETCH_BITS}) AS sketch")
     )
@@ -83,7 +83,7 @@ def course_audience_estimates(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def related_courses(spark: SparkSession, data: Data, count: int = 5) -> DataFrame:
-    """For each course, the five whose columns of the user-by-course table correlate most with it."""
+    """For each course, the five whose columns of the user-by-course table correlate most."""
     return items_as_courses(related_items(histories(read_ratings(spark, data)), count))
 
 

@@ -1,7 +1,8 @@
 -- The lines of CSV files that do not fit their file's header, with the first reason that applies.
 WITH lines AS (
     SELECT *,
-           CASE WHEN raw_line != '' AND regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),)+')
+           CASE WHEN raw_line != ''
+                     AND regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),)+')
                 THEN len(regexp_extract_all(raw_line || ',', '("([^"]|"")*"|[^",]*),'))::INTEGER
            END AS n_fields
     FROM csv_lines WHERE file_name LIKE '%.csv'

@@ -17,10 +17,12 @@ WITH records AS (
 ), fits AS (
     SELECT folder, position,
            bool_and(regexp_full_match(v, '-?\d+') AND try_cast(v AS INTEGER) IS NOT NULL) AS is_int,
-           bool_and(regexp_full_match(v, '-?\d+') AND try_cast(v AS BIGINT) IS NOT NULL) AS is_bigint,
+           bool_and(regexp_full_match(v, '-?\d+')
+                    AND try_cast(v AS BIGINT) IS NOT NULL) AS is_bigint,
            bool_and(regexp_full_match(v, '-?\d+(\.\d+)?([eE][+-]?\d+)?')) AS is_double,
            bool_and(lower(v) IN ('true', 'false')) AS is_boolean,
-           bool_and(regexp_full_match(v, '\d{4}-\d\d-\d\d') AND try_cast(v AS DATE) IS NOT NULL) AS is_date,
+           bool_and(regexp_full_match(v, '\d{4}-\d\d-\d\d')
+                    AND try_cast(v AS DATE) IS NOT NULL) AS is_date,
            bool_and(regexp_full_match(v, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
                     AND try_strptime(v, '%Y-%m-%d %H:%M:%S') IS NOT NULL) AS is_timestamp
     FROM cells WHERE v IS NOT NULL GROUP BY ALL

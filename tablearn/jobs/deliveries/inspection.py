@@ -17,7 +17,9 @@ def csv_schema_inference(spark: SparkSession, data: Data) -> DataFrame:
     return infer_schemas(_csv_lines(spark, data))
 
 
-def csv_bad_line_quarantine(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def csv_bad_line_quarantine(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """Check every delivered CSV file against its own header and list the lines no job could read.
 
     Stores the failing lines, with their text unchanged, as ``quarantine``.

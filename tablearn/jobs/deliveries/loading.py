@@ -9,7 +9,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablearn.functions.sql import exprs, literal
+from tablearn.functions.sql import literal
 from tablearn.functions.values import finite
 from tablearn.operators.csv_checks import bad_lines, good_lines, matches_file_pattern, parse_lines
 from tablearn.plans.concurrent import run_together
@@ -17,9 +17,13 @@ from tablearn.plans.lineage import cached
 from tablearn.sources.csv_files import file_pattern
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.schemas import SCHEMAS
+from tablearn.sources.stored import MergeRule
 from tablearn.sources.tables import Data, read_table
 
 SALE_KEY = ("house_id", "sale_date")
+# The register's own row of a sale has no line_id, and so ranks below every delivered line.
+MERGE_SALES = MergeRule(SALE_KEY, latest_by=["line_id"], combined={"registered": "bool_or"})
+ACTION = "CASE WHEN line_id IS NULL THEN 'kept' WHEN registered THEN 'updated' ELSE 'inserted' END"
 
 
 def parse_feed(lines: DataFrame, table: str, required: Collection[str] = ()) -> DataFrame:
@@ -28,7 +32,9 @@ def parse_feed(lines: DataFrame, table: str, required: Collection[str] = ()) ->
     return parse_lines(lines.where(f"{own_files} AND line_no > 1"), SCHEMAS[table], required)
 
 
-def chapter_view_files_load(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def chapter_view_files_load(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """Load all part-r-*.csv subscriber exports into one typed table, setting bad lines aside.
 
     Every line ends up in either ``observations`` or ``quarantine``. A rerun replaces both.
@@ -47,18 +53,18 @@ def house_sales_merge(spark: SparkSession, data: Data, output: str | None = None
     row, so merging a line again changes nothing. ``action`` is 'kept', 'updated' or 'inserted'.
     """
     folder = JobFolder(spark, "house_sales_merge", output)
-    sales = folder.table("sales", merge=_latest_sales)
+    sales = folder.table("sales", merge=MERGE_SALES)
 
     def copy_register() -> None:
         if not sales.exists():
             register = read_table(spark, data, "house_sales").dropDuplicates(list(SALE_KEY))
             sales.replace(_sale_rows(register, line_id="bigint(NULL)", registered=True))
 
-    with cached(parse_feed(read_table(spark, data, "csv_lines"), "house_sales", SALE_KEY)) as parsed:
+    lines = read_table(spark, data, "csv_lines")
+    with cached(parse_feed(lines, "house_sales", required=SALE_KEY)) as parsed:
         run_together(spark, copy_register, lambda: folder.publish(quarantine=bad_lines(parsed)))
         sales.upsert(_sale_rows(good_lines(parsed), line_id="line_id", registered=False))
-    action = "CASE WHEN line_id IS NULL THEN 'kept' WHEN registered THEN 'updated' ELSE 'inserted' END"
-    return sales.read().selectExpr(*SCHEMAS["house_sales"], f"{action} AS action")
+    return sales.read().selectExpr(*SCHEMAS["house_sales"], f"{ACTION} AS action")
 
 
 def _sale_rows(rows: DataFrame, line_id: str, registered: bool) -> DataFrame:
@@ -67,11 +73,3 @@ def _sale_rows(rows: DataFrame, line_id: str, registered: bool) -> DataFrame:
         for name, kind in SCHEMAS["house_sales"].items()
     )
     return rows.selectExpr(*columns, f"{line_id} AS line_id", f"{registered} AS registered")
-
-
-def _latest_sales(rows: DataFrame) -> DataFrame:
-    """One row per sale. The register's own row has no ``line_id`` and so ranks below every line."""
-    fields = ", ".join(name for name in SCHEMAS["house_sales"] if name not in SALE_KEY)
-    latest = f"max_by(struct({fields}, line_id), struct(line_id)) AS latest"
-    merged = rows.groupBy(*SALE_KEY).agg(*exprs(latest, "bool_or(registered) AS registered"))
-    return merged.select(*SALE_KEY, "latest.*", "registered")

@@ -32,4 +32,5 @@ def gym_centres_refinement(spark: SparkSession, data: Data) -> DataFrame:
     with cached(materialize(measure_points(read_table(spark, data, "gym_results")))) as points:
         [fit] = kmeans.fit(points, [STARTING_CENTRES])
     records = zip(range(len(fit.centres)), fit.centres, fit.sizes, fit.costs)
-    return local_table(spark, records, "cluster int, centre array<double>, size bigint, cost double")
+    schema = "cluster int, centre array<double>, size bigint, cost double"
+    return local_table(spark, records, schema)

@@ -12,7 +12,7 @@ from tablearn.operators.correlation import correlations
 from tablearn.operators.profile import summarize
 from tablearn.sources.tables import Data, read_table
 
-SHORTLIST = ("price", "bedrooms", "bathrooms", "sqft_living", "floors", "sqft_above", "sqft_basement")
+SHORTLIST = "price bedrooms bathrooms sqft_living floors sqft_above sqft_basement".split()
 CANDIDATES = (*SHORTLIST, "sqft_lot", "yr_built", "sqft_living15", "sqft_lot15")
 
 

@@ -1,0 +1,95 @@
+"""What the ridge price model needs to be good: which features, how many sales, what margin."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablearn.functions.sql import exprs, nullable_double
+from tablearn.jobs.houses.sales import BUCKET, DESIGN, RIDGE, SIDE, read_training_rows
+from tablearn.operators.features import FeatureLayout
+from tablearn.operators.linear_model import Score
+from tablearn.operators.profile import quantiles
+from tablearn.operators.training import Trainer
+from tablearn.plans.bounded import local_table
+from tablearn.plans.joins import lookup_join
+from tablearn.plans.lineage import materialize
+from tablearn.sources.tables import Data
+
+TRAINING_BUCKETS = 8
+# A grade with fewer calibration sales than this takes the margin of all grades together.
+MIN_SALES_FOR_MARGIN = 50
+
+
+def house_feature_contributions(spark: SparkSession, data: Data) -> DataFrame:
+    """What the price model loses on the holdout when it is refitted without each feature.
+
+    Unlike a correlation with price, this shows what a feature adds to all the others. ``r2_lost``
+    is the fall from the full model's r2. All refits come from one scan.
+    """
+    trainer = Trainer.of(read_training_rows(spark, data), DESIGN, SIDE)
+
+    def on_holdout(layout: FeatureLayout) -> Score:
+        [model] = trainer.fit_each([RIDGE], layout, ["train"])
+        return trainer.score(model, ["holdout"])
+
+    all_features = trainer.layout(["train"])
+    full_r2 = on_holdout(all_features).r2
+    records = []
+    for feature in (*DESIGN.numbers, *DESIGN.categories):
+        n_holdout, rmse, r2 = on_holdout(all_features.without(feature))
+        records.append((feature, n_holdout, rmse, r2, None if r2 is None else full_r2 - r2))
+    schema = "feature string, n_holdout bigint, rmse double, r2 double, r2_lost double"
+    return local_table(spark, records, schema)
+
+
+def house_learning_curve(spark: SparkSession, data: Data) -> DataFrame:
+    """The price model's errors when it learns from 10% to 80% of the houses, in one scan.
+
+    While ``holdout_rmse`` still falls with ``train_share``, more sales will help; once it has met
+    ``train_rmse``, only better features will. The holdout is the same fifth throughout.
+    """
+    trainer = Trainer.of(
+        read_training_rows(spark, data), DESIGN, part=f"least({BUCKET}, {TRAINING_BUCKETS})"
+    )
+    records = []
+    for n_buckets in range(1, TRAINING_BUCKETS + 1):
+        model = trainer.fit(RIDGE, range(n_buckets))
+        train = trainer.score(model, range(n_buckets))
+        holdout = trainer.score(model, [TRAINING_BUCKETS])
+        records.append((n_buckets / 10, train.n_rows, train.rmse, holdout.rmse, holdout.r2))
+    schema = """train_share double, n_train bigint, train_rmse double, holdout_rmse double,
+                holdout_r2 double"""
+    return local_table(spark, records, schema)
+
+
+def house_price_intervals(spark: SparkSession, data: Data, coverage: float = 0.9) -> DataFrame:
+    """Give each held-out sale a range that holds its price in nine cases out of ten.
+
+    The model learns from 60% of the houses, and its errors on another 20% set a margin for each
+    grade, since it errs more on grand houses (split conformal prediction). The last 20% are
+    returned with ``low`` and ``high``; ``covered`` says whether the price really lay between them.
+    """
+    role = f"IF({BUCKET} < 6, 'train', IF({BUCKET} < 8, 'calibration', 'holdout')) AS role"
+    rows = read_training_rows(spark, data).selectExpr("*", role)
+    scored = Trainer.of(rows.where("role = 'train'"), DESIGN).fit(RIDGE).transform(rows)
+
+    margin = f"{quantiles('abs(label - prediction)', [coverage])}[0] AS margin"
+    margins = materialize(
+        scored.where("role = 'calibration'").rollup("grade").agg(*exprs("count(1) AS n", margin))
+    )
+    overall = margins.where("grade IS NULL").selectExpr("max(margin)").first()[0]
+    own = margins.where(f"n >= {MIN_SALES_FOR_MARGIN}")
+    return (
+        lookup_join(scored.where("role = 'holdout'"), own, ["grade"], "left")
+        .selectExpr("* EXCEPT (margin)", f"coalesce(margin, {nullable_double(overall)}) AS margin")
+        .selectExpr(
+            "house_id",
+            "sale_date",
+            "grade",
+            "label",
+            "prediction",
+            "prediction - margin AS low",
+            "prediction + margin AS high",
+            "abs(label - prediction) <= margin AS covered",
+        )
+    )

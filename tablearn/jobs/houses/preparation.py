@@ -18,12 +18,12 @@ def house_training_table(spark: SparkSession, data: Data, output: str | None = N
     the others, with their reason, as ``rejected``; returns both.
     """
     sales = read_table(spark, data, "house_sales")
-    reason = f"{TRAINABLE.reject_reason} AS reject_reason"
     stored = JobFolder(spark, "house_training_table", output).publish(
         training=training_rows(sales),
-        rejected=sales.selectExpr(*MODEL_COLUMNS, reason).where("reject_reason IS NOT NULL"),
+        rejected=TRAINABLE.rejected(sales).selectExpr(*MODEL_COLUMNS, "reject_reason"),
     )
-    return stored["training"].read().unionByName(stored["rejected"].read(), allowMissingColumns=True)
+    training, rejected = stored["training"].read(), stored["rejected"].read()
+    return training.unionByName(rejected, allowMissingColumns=True)
 
 
 def house_keyed_split(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

@@ -7,24 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from tablearn.functions import metrics
 from tablearn.functions.sql import exprs
 from tablearn.functions.values import is_finite
-from tablearn.jobs.houses.sales import BUCKET, DESIGN, HAS_FEATURES, MODEL_COLUMNS, training_rows
+from tablearn.jobs.houses.sales import (
+    BUCKET,
+    DESIGN,
+    HAS_FEATURES,
+    MODEL_COLUMNS,
+    RIDGE,
+    SIDE,
+    read_training_rows,
+    training_rows,
+)
 from tablearn.operators.least_squares import fit_per_group
-from tablearn.operators.linear_model import LinearModel, Setting
+from tablearn.operators.linear_model import LinearModel
 from tablearn.operators.training import Trainer
 from tablearn.plans.bounded import local_table
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.stored import StoredTable
 from tablearn.sources.tables import Data, read_table
 
-RIDGE = Setting(penalty=0.1)
-SIDE = f"IF({BUCKET} < 8, 'train', 'holdout')"
 FOLD = f"{BUCKET} % 5"
 LOCAL_FEATURES = ("sqft_living", "bedrooms", "bathrooms", "floors")
 
 
 def house_price_model_report(spark: SparkSession, data: Data) -> DataFrame:
     """What each feature is worth in a ridge price model, with its training and holdout scores."""
-    trainer = Trainer.of(training_rows(read_table(spark, data, "house_sales")), DESIGN, SIDE)
+    trainer = Trainer.of(read_training_rows(spark, data), DESIGN, SIDE)
     model = trainer.fit(RIDGE, ["train"])
     train, holdout = trainer.score(model, ["train"]), trainer.score(model, ["holdout"])
     return model.coefficients(
@@ -41,7 +48,7 @@ def house_error_by_zipcode(spark: SparkSession, data: Data) -> DataFrame:
 
     ``bias`` is the mean of prediction minus price. Districts without holdout sales have no row.
     """
-    rows = training_rows(read_table(spark, data, "house_sales")).selectExpr("*", f"{SIDE} AS side")
+    rows = read_training_rows(spark, data).selectExpr("*", f"{SIDE} AS side")
     model = Trainer.of(rows, DESIGN, "side").fit(RIDGE, ["train"])
     held_out = "IF(side = 'holdout', label, NULL) AS price"
     return (
@@ -66,7 +73,7 @@ def house_cross_validation(spark: SparkSession, data: Data) -> DataFrame:
 
     Each fold's model, its categories too, comes from the other four. All five take one scan.
     """
-    trainer = Trainer.of(training_rows(read_table(spark, data, "house_sales")), DESIGN, FOLD)
+    trainer = Trainer.of(read_training_rows(spark, data), DESIGN, FOLD)
     records = []
     for fold in sorted(trainer.sizes):
         model = trainer.fit(RIDGE, trainer.sizes.keys() - {fold})
@@ -76,7 +83,7 @@ def house_cross_validation(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def house_models_per_zipcode(spark: SparkSession, data: Data, min_sales: int = 20) -> DataFrame:
-    """A least-squares price model for every district, to compare what space and rooms are worth."""
+    """A least-squares price model per district, to compare what space and rooms are worth."""
     known = " AND ".join(is_finite(f"double({name})") for name in ("price", *LOCAL_FEATURES))
     sales = read_table(spark, data, "house_sales").where(f"zipcode IS NOT NULL AND {known}")
     coefficients = (f"weights[{i}] AS coef_{name}" for i, name in enumerate(LOCAL_FEATURES))
@@ -84,7 +91,9 @@ def house_models_per_zipcode(spark: SparkSession, data: Data, min_sales: int = 2
     return models.selectExpr("zipcode", "n_rows", "intercept", *coefficients, "r2", "rmse")
 
 
-def unpriced_house_valuation(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def unpriced_house_valuation(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """Train and store a ridge price ``model``, then load it to value the sales without a price."""
     sales = read_table(spark, data, "house_sales")
     path = f"{JobFolder(spark, 'unpriced_house_valuation', output).path}/model"

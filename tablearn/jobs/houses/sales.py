@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.functions.splits import md5_bucket
 from tablearn.functions.values import finite, is_finite, ratio
-from tablearn.operators.linear_model import grid
+from tablearn.operators.linear_model import Setting, grid
 from tablearn.operators.screening import Screen
 from tablearn.operators.training import Design
+from tablearn.sources.tables import Data, read_table
 
 DESIGN = Design(
     numbers=("bedrooms", "bathrooms", "sqft_living", "sqft_above_percent", "floors", "waterfront"),
     categories=("condition_score", "zipcode", "grade"),
 )
 GRID = grid(penalties=(0.01, 0.1, 0.5), mixes=(0, 0.5, 1))
+# The setting used where the model is not tuned.
+RIDGE = Setting(penalty=0.1)
 
 # The share of the living area that lies above ground: a fraction, despite the column's name.
 ABOVE_GROUND = ratio("sqft_above", "sqft_living")
 
 # Splits go by house, so that no model is tested on a house it has seen sold.
 BUCKET = md5_bucket("house_id")
+SIDE = f"IF({BUCKET} < 8, 'train', 'holdout')"
 
 # Conditions on a raw sale, named after the model column that each one protects.
 HAS_PRICE = Screen({"label": is_finite("price")})
@@ -52,3 +56,8 @@ MODEL_COLUMNS = (
 def training_rows(sales: DataFrame) -> DataFrame:
     """The model columns of the sales that have a price and every feature."""
     return TRAINABLE.usable(sales).selectExpr(*MODEL_COLUMNS)
+
+
+def read_training_rows(spark: SparkSession, data: Data) -> DataFrame:
+    """``training_rows`` of the ``house_sales`` table."""
+    return training_rows(read_table(spark, data, "house_sales"))

@@ -38,11 +38,12 @@ def category_index_labels(spark: SparkSession, data: Data, output: str | None =
 
     Subscriber categories are counted over active observations only.
     """
-    houses, views, gym = read_tables(spark, data, "house_sales", "chapter_views", "gym_results").values()
+    tables = read_tables(spark, data, "house_sales", "chapter_views", "gym_results")
+    active = observations.ACTIVE.usable(tables["chapter_views"])
     counts = {
-        "house_sales": count_values(houses, sales.DESIGN.categories),
-        "chapter_views": count_values(observations.ACTIVE.usable(views), observations.CATEGORIES),
-        "gym_results": count_values(gym, ["gender"]),
+        "house_sales": count_values(tables["house_sales"], sales.DESIGN.categories),
+        "chapter_views": count_values(active, observations.CATEGORIES),
+        "gym_results": count_values(tables["gym_results"], ["gender"]),
     }
     labels = rank_values(_by_table(counts), by=["table_name", "column_name"]).select(
         "table_name", "column_name", "value", "category_index", "n_rows"
@@ -51,5 +52,7 @@ def category_index_labels(spark: SparkSession, data: Data, output: str | None =
 
 
 def _by_table(findings: Mapping[str, DataFrame]) -> DataFrame:
-    named = (rows.selectExpr(f"{literal(name)} AS table_name", "*") for name, rows in findings.items())
+    named = [
+        rows.selectExpr(f"{literal(name)} AS table_name", "*") for name, rows in findings.items()
+    ]
     return reduce(DataFrame.union, named)

@@ -18,7 +18,13 @@ from tablearn.jobs.subscribers.observations import (
     read_labelled,
     stays_idle_rule,
 )
-from tablearn.operators.evaluation import confusion_counts, curve_summary, rates_by_label, roc_curve
+from tablearn.operators.evaluation import (
+    confusion_counts,
+    curve_summary,
+    gains,
+    rates_by_label,
+    roc_curve,
+)
 from tablearn.operators.linear_model import Setting, transform_each
 from tablearn.operators.training import Trainer
 from tablearn.plans.bounded import local_table
@@ -28,6 +34,7 @@ from tablearn.plans.ordering import with_position
 from tablearn.sources.tables import Data, read_table
 
 ELASTIC_NET = Setting(penalty=0.01, mix=0.5)
+LABEL = INACTIVITY.label
 BANDS = 10
 
 
@@ -39,10 +46,10 @@ def inactivity_baseline_rates(spark: SparkSession, data: Data) -> DataFrame:
 
 def inactivity_coefficients(spark: SparkSession, data: Data) -> DataFrame:
     """What makes subscribers stop watching, in log odds per unit, with the training accuracy."""
-    rows = read_labelled(spark, data)
-    model = Trainer.of(rows, INACTIVITY).fit(ELASTIC_NET, drop_last=True)
-    scored = model.transform(rows)
-    [(accuracy,)] = scored.selectExpr(metrics.accuracy("inactive_label", "prediction")).collect()
+    trainer = Trainer.of(read_labelled(spark, data), INACTIVITY)
+    model = trainer.fit(ELASTIC_NET, drop_last=True)
+    scored = model.transform(trainer.rows())
+    [accuracy] = scored.selectExpr(metrics.accuracy(LABEL, "prediction", "copies")).first()
     return model.coefficients(spark, accuracy=accuracy)
 
 
@@ -51,26 +58,23 @@ def inactivity_grid_scores(spark: SparkSession, data: Data) -> DataFrame:
 
     Validation skips rows with a value unseen in training.
     """
-    rows = read_labelled(spark, data)
-    trainer = Trainer.of(rows, INACTIVITY, SIDE)
+    trainer = Trainer.of(read_labelled(spark, data), INACTIVITY, SIDE)
     models = trainer.fit_each(GRID, trainer.layout(["train"]), ["train"])
-    validation = rows.where(f"{SIDE} = 'holdout'").withColumnRenamed("inactive_label", "label")
+    validation = trainer.rows(["holdout"]).withColumnRenamed(LABEL, "label")
     scored = transform_each(models, validation).where("NOT unseen")
-    summary = curve_summary(roc_curve(scored, "probability", ["model"]), ["model"])
-    found = {number: scores for number, *scores in summary.collect()}
-    records = ((*setting, *found.get(number, (0, None, None))) for number, setting in enumerate(GRID))
+    curves = roc_curve(scored, "probability", by=["model"], copies="copies")
+    found = {number: scores for number, *scores in curve_summary(curves, by=["model"]).collect()}
+    records = ((*setting, *found.get(i, (0, None, None))) for i, setting in enumerate(GRID))
     schema = "penalty double, mix double, n_validation bigint, accuracy double, auc double"
     return local_table(spark, records, schema)
 
 
 def inactivity_calibration(spark: SparkSession, data: Data) -> DataFrame:
-    """Whether the probabilities can be believed: observed inactivity in ten bands of the holdout."""
-    rows = read_labelled(spark, data)
-    model = Trainer.of(rows, INACTIVITY, SIDE).fit(INACTIVITY_RIDGE, ["train"])
+    """Whether the probabilities can be believed: the holdout's real inactivity in ten bands."""
     bands = (
-        model.transform(rows.where(f"{SIDE} = 'holdout'"))
+        _scored_holdout(spark, data)
         .groupBy(*exprs(f"least(floor({BANDS} * probability), {BANDS - 1})"))
-        .agg(*exprs("count(1)", "sum(inactive_label)", "avg(probability)"))
+        .agg(*exprs("sum(copies)", "sum(copies * label)", metrics.mean("probability", "copies")))
     )
     found = {band: totals for band, *totals in bands.collect()}
     n_holdout = sum(n_rows for n_rows, _, _ in found.values())
@@ -79,6 +83,16 @@ def inactivity_calibration(spark: SparkSession, data: Data) -> DataFrame:
     return local_table(spark, records, schema)
 
 
+def inactivity_gains(spark: SparkSession, data: Data) -> DataFrame:
+    """How many of those who go idle a campaign reaches, tenth by tenth of the ranked holdout.
+
+    Band 1 is the tenth most at risk, and ``threshold`` is a band's lowest probability. ``captured``
+    is the share of all inactive observations reached up to it, ``lift`` the gain over chance.
+    """
+    curve = roc_curve(_scored_holdout(spark, data), "probability", copies="copies")
+    return gains(curve, BANDS).withColumnRenamed("n_positive", "n_inactive")
+
+
 def at_risk_subscribers(spark: SparkSession, data: Data) -> DataFrame:
     """Rank all current subscribers by their chance of watching nothing next month."""
     risks = current_risks(read_table(spark, data, "chapter_views"))
@@ -93,6 +107,13 @@ def current_risks(observations: DataFrame) -> DataFrame:
     latest = observations.groupBy("user_id").agg(*exprs("max(observation_date) AS latest_date"))
     usable = USABLE.usable(observations).selectExpr(*FEATURE_COLUMNS, INACTIVE_LABEL)
     rows = materialize(salted_join(usable, latest, ["user_id"]))
-    model = Trainer.of(rows.where("observation_date < latest_date"), INACTIVITY).fit(INACTIVITY_RIDGE)
-    scored = model.transform(rows.where("observation_date = latest_date"))
+    trainer = Trainer.of(rows.where("observation_date < latest_date"), INACTIVITY)
+    scored = trainer.fit(INACTIVITY_RIDGE).transform(rows.where("observation_date = latest_date"))
     return scored.select("user_id", "observation_date", "probability").dropDuplicates(["user_id"])
+
+
+def _scored_holdout(spark: SparkSession, data: Data) -> DataFrame:
+    """The holdout's distinct rows with their ``copies``, ``label`` and ridge ``probability``."""
+    trainer = Trainer.of(read_labelled(spark, data), INACTIVITY, SIDE)
+    model = trainer.fit(INACTIVITY_RIDGE, ["train"])
+    return model.transform(trainer.rows(["holdout"])).withColumnRenamed(LABEL, "label")

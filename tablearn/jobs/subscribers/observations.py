@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.functions.splits import md5_bucket, random_role
@@ -22,6 +24,9 @@ GRID = grid(penalties=(0.001, 0.01, 0.1, 0.3, 0.5, 0.7, 1), mixes=(0, 0.5, 1))
 VIEWS_RIDGE = Setting(penalty=0.1)
 INACTIVITY_RIDGE = Setting(penalty=0.01)
 
+# The deployed models have learned from the observations before this day.
+DEPLOYED_ON = datetime.date(2024, 1, 1)
+
 ACTIVE = Screen({"is_cancelled": "is_cancelled = false"})
 USABLE = ACTIVE & Screen.filled("age", *CATEGORIES)
 
@@ -52,6 +57,7 @@ def labelled(observations: DataFrame, screen: Screen = USABLE) -> DataFrame:
 
 
 def read_labelled(spark: SparkSession, data: Data, screen: Screen = USABLE) -> DataFrame:
+    """``labelled`` rows of the ``chapter_views`` table."""
     return labelled(read_table(spark, data, "chapter_views"), screen)
 
 

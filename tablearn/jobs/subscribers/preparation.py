@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tablearn.functions.sql import array_of
-from tablearn.jobs.subscribers.observations import ACTIVE, CATEGORIES, NUMBERS, SIDE, read_labelled
-from tablearn.operators.correlation import encoded_correlations
+from tablearn.functions.sql import array_of, literal
+from tablearn.jobs.subscribers.observations import (
+    ACTIVE,
+    CATEGORIES,
+    DEPLOYED_ON,
+    NUMBERS,
+    SIDE,
+    read_labelled,
+)
+from tablearn.operators.drift import feature_drift
+from tablearn.operators.encoded_correlation import encoded_correlations
 from tablearn.operators.features import hot_slots, index_categories
 from tablearn.operators.profile import summarize
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data, read_table
 
 
-def active_subscriber_table(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def active_subscriber_table(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """The table both subscriber models train on: active observations, counts filled, two labels.
 
     ``views_label`` is next month's views and ``inactive_label`` is 1 unless they are positive.
@@ -48,6 +60,19 @@ def subscriber_category_encoding(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def subscriber_encoded_correlations(spark: SparkSession, data: Data) -> DataFrame:
-    """Correlate all encoded features with the label and each other, to find links and redundancy."""
+    """Correlate the encoded features with the label and each other, for links and redundancy."""
     rows = read_labelled(spark, data).withColumnRenamed("views_label", "next_month_views")
     return encoded_correlations(rows, (*NUMBERS, "next_month_views"), CATEGORIES)
+
+
+def subscriber_feature_drift(
+    spark: SparkSession, data: Data, deployed_on: datetime.date = DEPLOYED_ON
+) -> DataFrame:
+    """How far each feature has moved from the training period, by month, to tell when to retrain.
+
+    It needs no outcomes, so it warns a month before any accuracy can. ``shift`` runs from 0 for the
+    same mix of values to 1 for none in common; ``unseen_share`` counts values new since training.
+    """
+    month = f"IF(observation_date < {literal(deployed_on)}, NULL, trunc(observation_date, 'month'))"
+    rows = read_labelled(spark, data).selectExpr("*", f"{month} AS month_start")
+    return feature_drift(rows, "month_start", NUMBERS, CATEGORIES)

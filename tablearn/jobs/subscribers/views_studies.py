@@ -44,14 +44,15 @@ def views_penalty_path(spark: SparkSession, data: Data) -> DataFrame:
     trainer = Trainer.of(read_labelled(spark, data), VIEWS)
     models = trainer.fit_each(GRID, trainer.layout(drop_last=True))
     records = ((*model.setting, *entry) for model in models for entry in model.named_weights)
-    return local_table(spark, records, "penalty double, mix double, term string, coefficient double")
+    schema = "penalty double, mix double, term string, coefficient double"
+    return local_table(spark, records, schema)
 
 
 def views_grid_scores(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Every setting's validation score and the winner, as a search that can be resumed.
 
     Each score is stored as soon as it is known. A rerun with the same ``output`` and the same input
-    files fits only the settings still missing. Validation skips rows with a value unseen in training.
+    files fits only the missing settings. Validation skips rows with a value unseen in training.
     """
     rows = read_labelled(spark, data)
     folder = JobFolder(spark, "views_grid_scores", output)
@@ -83,7 +84,7 @@ def watching_subscriber_forecasts(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def views_monthly_backtest(spark: SparkSession, data: Data) -> DataFrame:
-    """Replay monthly retraining: learn from all earlier months and test on the next, in one scan."""
+    """Replay monthly retraining in one scan: learn from all earlier months, test on the next."""
     trainer = Trainer.of(read_labelled(spark, data), VIEWS, "trunc(observation_date, 'month')")
     months = sorted(trainer.sizes)
     records = []

@@ -11,8 +11,9 @@ from tablearn.cli import run_job
 from tablearn.functions import metrics
 from tablearn.functions.splits import random_role
 from tablearn.functions.sql import nullable_double
+from tablearn.functions.values import predicted
 from tablearn.jobs.trials.trials import DEPTH, N_TREES, USABLE, conversion_trainer, read_trials
-from tablearn.operators.trees import vectorize
+from tablearn.operators.trees import TreeModel, vectorize
 from tablearn.plans.bounded import local_table
 from tablearn.plans.concurrent import run_together
 from tablearn.sources.outputs import JobFolder
@@ -32,27 +33,43 @@ def trial_conversion_tree_and_forest(
     trials = read_trials(spark, data)
     rows = USABLE.usable(trials).selectExpr("*", f"{ROLE} AS role")
     with conversion_trainer(rows.where("role = 'train'")) as trainer:
-        fits = partial(trainer.tree, DEPTH), partial(trainer.forest, DEPTH, N_TREES)
-        models = dict(zip(("tree", "forest"), run_together(spark, *fits)))
-
-    scored = vectorize(rows, trainer.layout)
-    rules = {}
-    for name, model in models.items():
-        prediction = f"int({name}_probability > 0.5) AS {name}_prediction"
-        scored = model.with_probability(scored, f"{name}_probability").selectExpr("*", prediction)
-        lines = enumerate(model.text().splitlines(), start=1)
-        rules[f"{name}_rules"] = local_table(spark, lines, "line int, rule string")
+        tree, forest = run_together(
+            spark, partial(trainer.tree, DEPTH), partial(trainer.forest, DEPTH, N_TREES)
+        )
     JobFolder(spark, "trial_conversion_tree_and_forest", output).publish(
-        row_counts=USABLE.counts(trials), country_indexes=trainer.layout.labels(spark), **rules
+        row_counts=USABLE.counts(trials),
+        country_indexes=trainer.layout.labels(spark),
+        tree_rules=_rule_lines(spark, tree),
+        forest_rules=_rule_lines(spark, forest),
     )
 
-    accuracies = (metrics.accuracy("label", f"{name}_prediction") for name in models)
-    [on_holdout] = scored.where("role = 'holdout'").selectExpr(*accuracies).collect()
-    columns = ["trial_id", "country_group", "label", "role"]
-    for name, accuracy in zip(models, on_holdout):
-        columns += [f"{name}_probability", f"{name}_prediction"]
-        columns.append(f"{nullable_double(accuracy)} AS {name}_accuracy")
-    return scored.selectExpr(*columns)
+    scored = tree.with_probability(vectorize(rows, trainer.layout), "tree_probability")
+    scored = forest.with_probability(scored, "forest_probability").selectExpr(
+        "*",
+        f"{predicted('tree_probability')} AS tree_prediction",
+        f"{predicted('forest_probability')} AS forest_prediction",
+    )
+    holdout = scored.where("role = 'holdout'")
+    tree_accuracy, forest_accuracy = holdout.selectExpr(
+        metrics.accuracy("label", "tree_prediction"), metrics.accuracy("label", "forest_prediction")
+    ).first()
+    return scored.selectExpr(
+        "trial_id",
+        "country_group",
+        "label",
+        "role",
+        "tree_probability",
+        "tree_prediction",
+        f"{nullable_double(tree_accuracy)} AS tree_accuracy",
+        "forest_probability",
+        "forest_prediction",
+        f"{nullable_double(forest_accuracy)} AS forest_accuracy",
+    )
+
+
+def _rule_lines(spark: SparkSession, model: TreeModel) -> DataFrame:
+    lines = enumerate(model.text().splitlines(), start=1)
+    return local_table(spark, lines, "line int, rule string")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -8,12 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablearn.functions import metrics
 from tablearn.functions.splits import md5_bucket
-from tablearn.jobs.trials.trials import DEPTH, N_TREES, USABLE, conversion_trainer, read_trials
-from tablearn.operators.trees import TreeModel, vectorize
+from tablearn.functions.sql import array_of, exprs
+from tablearn.jobs.trials.trials import (
+    DEPTH,
+    USABLE,
+    conversion_forest,
+    conversion_trainer,
+    read_trials,
+)
+from tablearn.operators.trees import vectorize
 from tablearn.plans.bounded import local_table
 from tablearn.sources.tables import Data
 
+SIDE = f"IF({md5_bucket('trial_id')} < 8, 'train', 'validation') AS side"
+
 _RULE = "node int, feature string, threshold double, left_groups array<string>"
 
 
@@ -31,14 +41,14 @@ def trial_forest_rules(spark: SparkSession, data: Data) -> DataFrame:
 
     A trial's probability of converting is the mean ``probability`` of its leaf in each tree.
     """
-    nodes = _forest(spark, data).nodes(spark)
+    nodes = conversion_forest(read_trials(spark, data)).nodes(spark)
     records = ((node.tree, *node.rule, node.probability) for node in nodes)
     return local_table(spark, records, f"tree int, {_RULE}, probability double")
 
 
 def trial_feature_importance(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the features by their share of the impurity that the conversion forest removes."""
-    importances = _forest(spark, data).importances()
+    importances = conversion_forest(read_trials(spark, data)).importances()
     ranked = sorted(importances.items(), key=lambda entry: (-entry[1], entry[0]))
     records = ((rank, *entry) for rank, entry in enumerate(ranked, start=1))
     return local_table(spark, records, "rank int, feature string, importance double")
@@ -49,25 +59,40 @@ def trial_tree_depth_tuning(spark: SparkSession, data: Data, max_depth: int = 6)
 
     ``is_best`` marks the least depth with the highest validation accuracy.
     """
-    depths = range(1, max_depth + 1)
-    is_train = f"{md5_bucket('trial_id')} < 8 AS is_train"
-    rows = USABLE.usable(read_trials(spark, data)).selectExpr("*", is_train)
-    with conversion_trainer(rows.where("is_train")) as trainer:
+    rows = USABLE.usable(read_trials(spark, data)).selectExpr("*", SIDE)
+    with conversion_trainer(rows.where("side = 'train'")) as trainer:
         tree = trainer.tree(max_depth)
-    sides = tree.accuracy_by_depth(vectorize(rows, tree.layout), "is_train", depths)
-    (n_train, train), (n_validation, validation) = (
-        sides.get(side, (0, [None] * max_depth)) for side in (True, False)
-    )
-    best = max(depths, key=lambda depth: validation[depth - 1] or 0.0)
+    scored = tree.with_predictions_by_depth(vectorize(rows, tree.layout), max_depth)
+    by_depth = array_of(metrics.accuracy("label", f"predictions[{i}]") for i in range(max_depth))
+    totals = scored.groupBy("side").agg(*exprs("count(1) AS n_rows", f"{by_depth} AS accuracies"))
+    sides = {side: (n_rows, accuracies) for side, n_rows, accuracies in totals.collect()}
+
+    n_train, train = sides.get("train", (0, [None] * max_depth))
+    n_validation, validation = sides.get("validation", (0, [None] * max_depth))
+    best = max(range(max_depth), key=lambda i: validation[i] or 0.0)
     records = (
-        (depth, n_train, n_validation, *accuracies, depth == best)
-        for depth, *accuracies in zip(depths, train, validation)
+        (i + 1, n_train, n_validation, train[i], validation[i], i == best) for i in range(max_depth)
     )
     schema = """max_depth int, n_train bigint, n_validation bigint, train_accuracy double,
                 validation_accuracy double, is_best boolean"""
     return local_table(spark, records, schema)
 
 
-def _forest(spark: SparkSession, data: Data) -> TreeModel:
-    with conversion_trainer(USABLE.usable(read_trials(spark, data))) as trainer:
-        return trainer.forest(DEPTH, N_TREES)
+def trial_errors_by_country(spark: SparkSession, data: Data) -> DataFrame:
+    """Find the country groups that the conversion forest misjudges, on a fifth of the trials.
+
+    Where ``mean_probability`` is far from ``conversion_rate``, the forest is biased for that group.
+    """
+    trials = read_trials(spark, data).selectExpr("*", SIDE)
+    forest = conversion_forest(trials.where("side = 'train'"))
+    scored = forest.transform(USABLE.usable(trials).where("side = 'validation'"))
+    return scored.groupBy("country_group").agg(
+        *exprs(
+            "count(1) AS n_trials",
+            "avg(label) AS conversion_rate",
+            "avg(probability) AS mean_probability",
+            f"{metrics.accuracy('label', 'prediction')} AS accuracy",
+            "avg(IF(label = 1, prediction, NULL)) AS tpr",
+            "avg(IF(label = 0, prediction, NULL)) AS fpr",
+        )
+    )

@@ -18,7 +18,8 @@ WITH trials AS (
 ), splits AS (
     SELECT *, ones_right / n_right AS rate_right,
            2 * rate * (1 - rate)
-               - 2 * (n_left * rate_left * (1 - rate_left) + n_right * rate_right * (1 - rate_right))
+               - 2 * (n_left * rate_left * (1 - rate_left)
+                      + n_right * rate_right * (1 - rate_right))
                    / (n_left + n_right) AS gain
     FROM sides WHERE n_right > 0
 ), best AS (

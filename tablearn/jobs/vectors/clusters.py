@@ -27,7 +27,8 @@ def nearest_centre_assignment(spark: SparkSession, data: Data, width: int = WIDT
     points = _points(spark, data, width)
     centres = cluster_centres(points).select("label", "centre")
     assigned = nearest_centres(points, centres, "vec_id", width)
-    return assigned.selectExpr("vec_id", "label", "cluster", "distance", "cluster != label AS moved")
+    moved = "cluster != label AS moved"
+    return assigned.selectExpr("vec_id", "label", "cluster", "distance", moved)
 
 
 def _points(spark: SparkSession, data: Data, width: int) -> DataFrame:

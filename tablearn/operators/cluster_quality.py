@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tablearn.functions.metrics import varies
+from tablearn.functions.metrics import variance
 from tablearn.functions.sql import exprs, nullable_double
 from tablearn.operators.matching import best_matches, closeness
 from tablearn.plans.joins import lookup_join
@@ -20,7 +20,7 @@ def cluster_centres(points: DataFrame) -> DataFrame:
         points.where("label IS NOT NULL")
         .selectExpr("label", "posexplode(point) AS (axis, x)")
         .groupBy("label", "axis")
-        .agg(*exprs("count(1) AS n", "avg(x) AS mean", f"IF({varies('x')}, var_pop(x), 0) AS spread"))
+        .agg(*exprs("count(1) AS n", "avg(x) AS mean", f"{variance('x')} AS spread"))
     )
     return axes.groupBy("label").agg(
         *exprs(
@@ -61,7 +61,13 @@ def cluster_quality(points: DataFrame, key: str, width: int) -> DataFrame:
         f"try_divide(size * {to_own} + cost, size - 1) AS inside",
     )
     matched = best_matches(
-        members, lifted, key=key, vector="point", width=width + 1, similarity=closeness, exclude="own"
+        members,
+        lifted,
+        key=key,
+        vector="point",
+        width=width + 1,
+        similarity=closeness,
+        exclude="own",
     )
     silhouette = """
         CASE WHEN outside IS NULL THEN NULL

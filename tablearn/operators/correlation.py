@@ -1,4 +1,8 @@
-"""Pearson correlations between columns, all pairs from one scan."""
+"""Pearson correlations between numeric columns with gaps, all pairs from one scan.
+
+Each task reduces its rows to one set of moments per pair, by matrix products. A ``corr`` aggregate
+per pair would give the same numbers, but hundreds of them do not fit in generated code.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +10,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tablearn.functions.sql import array_of, exprs, literal, quoted
 from tablearn.functions.values import finite, or_zero, ratio
-from tablearn.operators.features import FeatureLayout
-from tablearn.operators.moments import Cells
-from tablearn.plans.bounded import TooLarge
-
-MAX_ENCODED_VARIABLES = 4096
 
-_PARTIAL_MOMENTS = """
+# Squares and products are summed about the task's own means.
+_TASK_MOMENTS = """
     a int, b int, n bigint, mean_a double, mean_b double, squares_a double, squares_b double,
     products double, low_a double, low_b double, high_a double, high_b double"""
 
@@ -30,80 +29,89 @@ def correlations(rows: DataFrame, columns: Sequence[str], gaps_as_zero: bool = F
     """
     values = [finite(f"double({quoted(column)})") for column in columns]
     if gaps_as_zero:
-        values = list(map(or_zero, values))
+        values = [or_zero(value) for value in values]
     numbers = rows.selectExpr(*(f"{value} AS value_{i}" for i, value in enumerate(values)))
     # A row of gaps counts for nothing, but makes sure that even an empty table reports every pair.
     padded = numbers.union(rows.sparkSession.sql(f"SELECT {', '.join(['NULL'] * len(columns))}"))
-    partials = padded.mapInArrow(_partial_moments, _PARTIAL_MOMENTS)
-
-    pair = Window.partitionBy("a", "b")
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}")
-        - F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), F.sum("n").over(pair))
-        for side in "ab"
-    }
-    spread = " * ".join(f"sqrt(sum(squares_{s} + n * shift_{s} * shift_{s}))" for s in "ab")
-    both_vary = " AND ".join(f"min(low_{side}) < max(high_{side})" for side in "ab")
-    value = finite(ratio("sum(products + n * shift_a * shift_b)", spread))
     names = array_of(map(literal, columns))
+    return _pool_tasks(padded.mapInArrow(_task_moments, _TASK_MOMENTS)).selectExpr(
+        f"{names}[a] AS column_a",
+        f"{names}[b] AS column_b",
+        "n_pairs",
+        "IF(abs(r) > 1, sign(r), r) AS correlation",
+    )
+
+
+def _pool_tasks(moments: DataFrame) -> DataFrame:
+    """Move each task's moments to the pair's overall means, add them up and correlate."""
+
+    def shift(mean: str) -> str:
+        of_pair = "OVER (PARTITION BY a, b)"
+        return f"{mean} - try_divide(sum(n * {mean}) {of_pair}, sum(n) {of_pair})"
+
+    r = ratio(
+        "sum(products + n * shift_a * shift_b)",
+        "sqrt(sum(squares_a + n * pow(shift_a, 2))) * sqrt(sum(squares_b + n * pow(shift_b, 2)))",
+    )
+    both_vary = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
     return (
-        partials.withColumns(shifts)
+        moments.selectExpr("*", f"{shift('mean_a')} AS shift_a", f"{shift('mean_b')} AS shift_b")
         .groupBy("a", "b")
-        .agg(*exprs("sum(n) AS n_pairs", f"IF({both_vary}, IF(a = b, 1D, {value}), NULL) AS r"))
-        .selectExpr(
-            f"{names}[a] AS column_a",
-            f"{names}[b] AS column_b",
-            "n_pairs",
-            "IF(abs(r) > 1, sign(r), r) AS correlation",
-        )
+        .agg(*exprs("sum(n) AS n_pairs", f"IF({both_vary}, IF(a = b, 1D, {finite(r)}), NULL) AS r"))
     )
 
 
-def encoded_correlations(
-    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
-) -> DataFrame:
-    """The ``correlation`` of each two numbers or category indicators, for rows without nulls.
-
-    ``variable_a`` comes before ``variable_b`` by code point. No row is encoded: the matrix follows
-    from the moments of the cells, and only it, not the table, must fit in one process.
-    """
-    cells = Cells.measure(rows.selectExpr("*", "0 AS part"), numbers, categories)
-    layout = FeatureLayout.from_counts(numbers[:-1], categories, cells.value_counts(categories))
-    names = [*(term.name for term in layout.terms), numbers[-1]]
-    if len(names) > MAX_ENCODED_VARIABLES:
-        raise TooLarge(f"{len(names):,} encoded variables; group the rare values first")
-    order = np.array(sorted(range(len(names)), key=names.__getitem__))
-    a, b = (order[side] for side in np.triu_indices(len(names), 1))
-    pairs = {
-        "variable_a": pa.array(names).take(a),
-        "variable_b": pa.array(names).take(b),
-        "correlation": pa.array(cells.pool(layout).correlation[a, b], from_pandas=True),
-    }
-    return rows.sparkSession.createDataFrame(pa.table(pairs))
-
-
-def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's moments for every pair. Entry (a, b) is about column a where b is known too."""
-    anchor, sums, low, high = None, 0.0, np.inf, -np.inf
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = None
     for batch in filter(len, batches):
         values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        sums = sums or _PairSums(values)
+        sums.add(values)
+    if sums:
+        yield sums.to_batch()
+
+
+class _PairSums:
+    """Running sums over columns with NaN for a gap. Entry (a, b) is about a where b is known."""
+
+    def __init__(self, first_values: np.ndarray):
+        # Sums about a typical value keep their precision for columns far from zero.
+        known = (column[~np.isnan(column)] for column in first_values)
+        self._origin = np.array([[np.median(column) if len(column) else 0.0] for column in known])
+        shape = len(first_values), len(first_values)
+        self._n, self._totals, self._squares, self._products = np.zeros((4, *shape))
+        self._low, self._high = np.full(shape, np.inf), np.full(shape, -np.inf)
+
+    def add(self, values: np.ndarray) -> None:
         known = ~np.isnan(values)
-        if anchor is None:
-            # Sums about a typical value keep their precision for columns far from zero.
-            anchor = np.array([[np.median(v[k]) if k.any() else 0.0] for v, k in zip(values, known)])
-        offsets, ones = np.where(known, values - anchor, 0.0), known.astype(float)
-        sums += np.array([ones @ ones.T, offsets @ ones.T, offsets**2 @ ones.T, offsets @ offsets.T])
-        shared = [values if mask.all() else values.compress(mask, axis=1) for mask in known]
-        low = np.fmin(low, np.array([np.fmin.reduce(v, 1, initial=np.inf) for v in shared]).T)
-        high = np.fmax(high, np.array([np.fmax.reduce(v, 1, initial=-np.inf) for v in shared]).T)
-    if anchor is None:
-        return
-    n, totals, squares, products = sums
-    shift = totals / np.maximum(n, 1)
-    mean, squares = anchor + shift, (squares - n * shift**2).clip(min=0)
-    products = products - n * (shift * shift.T)
-    a, b = np.indices(n.shape, dtype=np.int32)
-    fields = a, b, n.astype(np.int64), mean, mean.T, squares, squares.T, products
-    fields += low, low.T, high, high.T
-    names = [field.split()[0] for field in _PARTIAL_MOMENTS.split(",")]
-    yield pa.record_batch([field.ravel() for field in fields], names=names)
+        offsets, ones = np.where(known, values - self._origin, 0.0), known.astype(float)
+        self._n += ones @ ones.T
+        self._totals += offsets @ ones.T
+        self._squares += np.square(offsets) @ ones.T
+        self._products += offsets @ offsets.T
+        # The extremes only tell whether a column varies, so they are followed only until it does.
+        for a, b in zip(*np.nonzero(self._low >= self._high)):
+            shared = values[a, known[a] & known[b]]
+            self._low[a, b] = shared.min(initial=self._low[a, b])
+            self._high[a, b] = shared.max(initial=self._high[a, b])
+
+    def to_batch(self) -> pa.RecordBatch:
+        shift = self._totals / np.maximum(self._n, 1)
+        mean = self._origin + shift
+        squares = (self._squares - self._n * np.square(shift)).clip(min=0)
+        a, b = np.indices(self._n.shape, dtype=np.int32)
+        matrices = {
+            "a": a,
+            "b": b,
+            "n": self._n.astype(np.int64),
+            "mean_a": mean,
+            "mean_b": mean.T,
+            "squares_a": squares,
+            "squares_b": squares.T,
+            "products": self._products - self._n * (shift * shift.T),
+            "low_a": self._low,
+            "low_b": self._low.T,
+            "high_a": self._high,
+            "high_b": self._high.T,
+        }
+        return pa.record_batch({name: matrix.ravel() for name, matrix in matrices.items()})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablearn.functions.csv import count_fields, is_blank, is_record, split_fields, typed
-from tablearn.functions.sql import exprs, literal, quoted
+from tablearn.functions.sql import case, exprs, literal, quoted
 from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
 
@@ -113,10 +113,10 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .transform(materialize)
     )
     body = lines.where("line_no > 1").select("folder", "raw_line")
-    fitting = " ".join(
-        f"WHEN {typed('value', kind)} IS NOT NULL THEN {sum(_BITS[fit] for fit in fits)}"
+    fitting = {"value = ''": "NULL"} | {
+        f"{typed('value', kind)} IS NOT NULL": literal(sum(_BITS[fit] for fit in fits))
         for kind, fits in _FITS.items()
-    )
+    }
     found = (
         lookup_join(body, headers, ["folder"])
         .where("raw_line != header")
@@ -127,13 +127,13 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
             *exprs(
                 "count_if(value != '') AS n_values",
                 "count_if(value = '') AS n_empty",
-                f"bit_and(CASE WHEN value = '' THEN NULL {fitting} ELSE 0 END) AS fits",
+                f"bit_and({case(fitting, otherwise='0')}) AS fits",
             )
         )
     )
-    narrowest = " ".join(
-        f"WHEN (fits & {bit}) != 0 THEN {literal(kind.removesuffix('_ntz'))}"
-        for kind, bit in _BITS.items()
+    narrowest = case(
+        {f"(fits & {bit}) != 0": literal(kind.removesuffix("_ntz")) for kind, bit in _BITS.items()},
+        otherwise="'string'",
     )
     return (
         headers.select("folder", F.posexplode("names").alias("slot", "column_name"))
@@ -142,7 +142,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
             "folder",
             "slot + 1 AS position",
             "column_name",
-            f"CASE {narrowest} ELSE 'string' END AS inferred_type",
+            f"{narrowest} AS inferred_type",
             "coalesce(n_values, 0) AS n_values",
             "coalesce(n_empty, 0) AS n_empty",
         )
@@ -150,5 +150,4 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
 
 def _first_fault(faults: Mapping[str, str]) -> str:
-    branches = " ".join(f"WHEN {test} THEN {literal(name)}" for name, test in faults.items())
-    return f"CASE {branches} END"
+    return case({condition: literal(name) for name, condition in faults.items()})

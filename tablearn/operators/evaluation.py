@@ -51,14 +51,14 @@ def rates_by_label(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def roc_curve(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_curve(rows: DataFrame, score: str, by: Sequence[str] = (), copies: str = "1") -> DataFrame:
     """``tp``, ``fp``, ``tpr`` and ``fpr`` at every distinct score, taken as ``threshold``.
 
     ``positives`` and ``negatives`` count the rows with just that score, and ``area`` is the strip
-    that they add under the curve.
+    that they add under the curve. Each row counts as often as ``copies`` says.
     """
     steps = rows.groupBy(*by, *exprs(f"{score} AS threshold")).agg(
-        *exprs("count_if(label = 1) AS positives", "count_if(label = 0) AS negatives")
+        *exprs(f"sum(label * {copies}) AS positives", f"sum((1 - label) * {copies}) AS negatives")
     )
     curve = with_running_totals(steps, ["positives", "negatives"], [F.desc("threshold")], by)
     height = ratio("running_positives - positives / 2", "total_positives")
@@ -85,3 +85,22 @@ def curve_summary(curve: DataFrame, by: Sequence[str] = (), cut_off: float = 0.5
     return curve.groupBy(*by).agg(
         *exprs(f"{n_rows} AS n_rows", f"{n_right} / {n_rows} AS accuracy", "sum(area) AS auc")
     )
+
+
+def gains(curve: DataFrame, bands: int) -> DataFrame:
+    """A ROC curve cut into about equally full bands from the highest score down.
+
+    Equal scores stay in one band, so a band may be missing. ``captured`` is the share of all
+    label-1 rows found up to and in the band, and ``lift`` is that over the share of rows taken.
+    """
+    n_rows = curve.selectExpr("coalesce(max(tp + fp), 1)").first()[0]
+    band = f"int(ceil({bands} * (tp + fp) / {n_rows})) AS band"
+    return curve.groupBy(*exprs(band)).agg(
+        *exprs(
+            "min(threshold) AS threshold",
+            "sum(positives + negatives) AS n_rows",
+            "sum(positives) AS n_positive",
+            "max(tpr) AS captured",
+            f"max(tpr) * {n_rows} / max(tp + fp) AS lift",
+        )
+    )

@@ -1,4 +1,7 @@
-"""Choosing the penalty of a factor model by its error on held-out ratings."""
+"""Judging factor models on held-out ratings: by their error, and by what they recommend.
+
+``is_train`` is always a condition on ``user_id`` and ``item_id``, so a cell lies on one side.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tablearn.functions.sql import exprs, nullable_double
-from tablearn.operators.factorization import RANK, dot_product, factorize_each
-from tablearn.operators.ratings import to_histories
+from tablearn.functions.metrics import mean
+from tablearn.functions.sql import exprs, literal, nullable_double
+from tablearn.operators.factor_model import FactorModel, dot_product
+from tablearn.operators.factorization import RANK, factorize, factorize_each
+from tablearn.operators.ratings import merge_repeats, to_cells, to_histories
 from tablearn.plans.bounded import local_table
 from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
@@ -22,30 +27,33 @@ _ERRORS = """
 def holdout_errors(ratings: DataFrame, is_train: str, penalties: Sequence[float]) -> DataFrame:
     """Each penalty's RMSE on the held-out ratings, beside that of the mean training rating.
 
-    ``is_train`` is a condition on ``user_id`` and ``item_id``. All penalties share their passes.
+    A held-out rating is scored if training saw its user and its item. All penalties share their
+    passes.
     """
     cells = materialize(
         ratings.groupBy("user_id", "item_id")
         .agg(*exprs("count(1) AS n_ratings", "avg(rating) AS rating", "var_pop(rating) AS spread"))
         .selectExpr("*", f"{is_train} AS is_train")
     )
-    [(n_held_out, mean)] = cells.selectExpr(
+    n_held_out, mean_rating = cells.selectExpr(
         "coalesce(sum(IF(is_train, 0, n_ratings)), 0)",
         "try_divide(sum(IF(is_train, n_ratings * rating, 0)), sum(IF(is_train, n_ratings, 0)))",
-    ).collect()
-    models = factorize_each(materialize(to_histories(cells.where("is_train"))), penalties)
-    users = _numbered([model.users.selectExpr("user_id", "factors AS taste") for model in models])
+    ).first()
+    models = factorize_each(_histories_with_holdout(cells), penalties)
+    held_out = _numbered(
+        [model.users.selectExpr("factors AS taste", "inline(held_out)") for model in models]
+    )
     items = _numbered([model.items.select("item_id", "factors") for model in models])
 
     def rmse(prediction: str) -> str:
-        return f"sqrt(sum(n_ratings * (spread + pow(rating - {prediction}, 2))) / sum(n_ratings))"
+        squared_error = f"(spread + pow(rating - {prediction}, 2))"
+        return f"sqrt({mean(squared_error, copies='n_ratings')})"
 
-    # A user has at most one cell per item, so only the join on items can meet a hot key.
-    known_users = cells.where("NOT is_train").join(users, "user_id")
+    predictions = nullable_double(mean_rating), dot_product("taste", "factors", RANK)
     errors = (
-        lookup_join(known_users, items, ["model", "item_id"])
+        lookup_join(held_out, items, ["model", "item_id"])
         .groupBy("model")
-        .agg(*exprs("sum(n_ratings)", rmse(nullable_double(mean)), rmse(dot_product(RANK))))
+        .agg(*exprs("sum(n_ratings)", *map(rmse, predictions)))
     )
     found = {number: totals for number, *totals in errors.collect()}
     best = min(sorted(found), key=lambda number: found[number][-1], default=0)
@@ -56,6 +64,46 @@ def holdout_errors(ratings: DataFrame, is_train: str, penalties: Sequence[float]
     return local_table(ratings.sparkSession, records, _ERRORS)
 
 
+def ranking_quality(ratings: DataFrame, is_train: str, count: int) -> DataFrame:
+    """How many held-out items turn up among each user's ``count`` best unrated ones.
+
+    One row for the ``method`` 'factors' and one for 'popularity', which offers the items that most
+    users rated. Only users with ratings on both sides count.
+    """
+    cells = merge_repeats(ratings).selectExpr("*", f"{is_train} AS is_train")
+    histories = _histories_with_holdout(cells)
+    # Popularity is a model with a single factor, on which all users agree.
+    audiences = to_cells(histories).groupBy("item_id")
+    popularity = FactorModel(
+        users=histories.selectExpr("*", "array(1D) AS factors"),
+        items=audiences.agg(*exprs("array(double(count(1))) AS factors")),
+        rank=1,
+    )
+
+    def judge(method: str, model: FactorModel) -> DataFrame:
+        tested = FactorModel(model.users.where("size(held_out) > 0"), model.items, model.rank)
+        hits = tested.top_items(count, unrated_only=True).selectExpr(
+            "size(array_intersect(matches, held_out.item_id)) AS n_hits",
+            "size(held_out) AS n_held_out",
+        )
+        return hits.selectExpr(
+            f"{literal(method)} AS method",
+            "count(1) AS n_users",
+            "avg(int(n_hits > 0)) AS hit_rate",
+            f"avg(n_hits / {count}) AS precision",
+            "avg(n_hits / n_held_out) AS recall",
+        )
+
+    return judge("factors", factorize(histories)).union(judge("popularity", popularity))
+
+
+def _histories_with_holdout(cells: DataFrame) -> DataFrame:
+    """Training histories that carry their user's ``held_out`` cells, which saves a join."""
+    fields = ", ".join(name for name in cells.columns if name not in ("user_id", "is_train"))
+    held_out = f"collect_list(struct({fields})) FILTER (WHERE NOT is_train) AS held_out"
+    return materialize(to_histories(cells, "is_train", held_out).where("size(item_ids) > 0"))
+
+
 def _numbered(tables: Sequence[DataFrame]) -> DataFrame:
     marked = (table.selectExpr("*", f"{number} AS model") for number, table in enumerate(tables))
     return reduce(DataFrame.union, marked)

@@ -5,17 +5,12 @@ MLlib's estimator, though, takes only 32-bit ids and gathers all ratings of an i
 which fails for an item that a third of the ratings are about. Here ratings stay partitioned by
 user. A task solves its own users and adds up their share of each item's normal equations, and only
 those small sums are exchanged.
-
-An ``equations`` array holds the upper triangle of the sum of ff', the sum of rating * f, and the
-number of ratings, where f are the factors on the other side of each rating.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,19 +20,18 @@ from pyspark.sql import functions as F
 
 from tablearn.functions.splits import SEED, uniform
 from tablearn.functions.sql import array_of, exprs
-from tablearn.operators.matching import best_matches, dot_products
-from tablearn.operators.moments import from_upper_triangle
-from tablearn.operators.ratings import own_rating, to_cells
+from tablearn.operators.factor_model import FactorModel
+from tablearn.operators.normal_equations import RatingBatch, row_length, solve
+from tablearn.operators.ratings import rated_items, to_cells
 from tablearn.plans.batches import (
     elements,
-    owners,
     sum_over_batches,
     to_lists,
     to_matrix,
     with_batch_columns,
 )
 from tablearn.plans.bounded import TooLarge, collect_bounded
-from tablearn.plans.joins import lookup_join, salted_join
+from tablearn.plans.joins import salted_join
 from tablearn.plans.lineage import cached, materialize
 
 log = logging.getLogger(__name__)
@@ -48,59 +42,8 @@ PENALTY = 0.1
 # Up to this many items, their factors are sent to every task. Beyond it they are joined in.
 MAX_BROADCAST_ITEMS = 50_000
 
-_RATED_BY = ("item_ids", "counts", "ratings", "factors")
-
-
-@dataclass(frozen=True)
-class FactorModel:
-    """``users`` are histories with ``factors``; ``items`` have ``n_ratings`` and ``factors``."""
-
-    users: DataFrame
-    items: DataFrame
-    rank: int = RANK
-
-    def for_users(self, wanted: DataFrame) -> FactorModel:
-        """The model of just the users named in ``wanted``; unknown and repeated ones do no harm."""
-        users = self.users.join(wanted.select("user_id").distinct(), "user_id", "left_semi")
-        return FactorModel(users, self.items, self.rank)
-
-    def top_items(self, count: int, unrated_only: bool = False) -> DataFrame:
-        """The histories, with each user's best items as ``matches`` and ``scores``."""
-        return best_matches(
-            self.users,
-            self.items.select("item_id", "factors"),
-            key="user_id",
-            vector="factors",
-            width=self.rank,
-            similarity=dot_products,
-            count=count,
-            exclude="item_ids" if unrated_only else None,
-        )
-
-    def recommend(self, count: int, unrated_only: bool = False) -> DataFrame:
-        """``top_items`` as rows of ``user_id``, ``rank``, ``item_id``, ``score``, ``own_rating``."""
-        picks = "posexplode(arrays_zip(matches, scores)) AS (place, pick)"
-        return (
-            self.top_items(count, unrated_only)
-            .selectExpr("user_id", "item_ids", "ratings", picks)
-            .selectExpr(
-                "user_id",
-                "place + 1 AS rank",
-                "pick.matches AS item_id",
-                "pick.scores AS score",
-                f"{own_rating('pick.matches')} AS own_rating",
-            )
-        )
-
-    def score(self, pairs: DataFrame) -> DataFrame:
-        """Add ``own_rating`` and ``score`` to pairs, dropping those of unknown users or items."""
-        users = self.users.selectExpr("user_id", "item_ids", "ratings", "factors AS taste")
-        items = self.items.select("item_id", "factors")
-        return lookup_join(salted_join(pairs, users, ["user_id"]), items, ["item_id"]).selectExpr(
-            *pairs.columns,
-            f"{own_rating('item_id')} AS own_rating",
-            f"{dot_product(self.rank)} AS score",
-        )
+_RATINGS = ("item_ids", "counts", "ratings")
+_RATED_BY = (*_RATINGS, "factors")
 
 
 def factorize(histories: DataFrame, penalty: float = PENALTY, **options: int) -> FactorModel:
@@ -120,21 +63,18 @@ def factorize_each(
     Users start from unit vectors drawn by their ids, so the same ratings always give the same
     model. An iteration solves the items and then the users.
     """
-    with cached(histories):
-        start = histories.selectExpr("*", f"{random_factors('user_id', rank, seed)} AS factors")
-        equations = item_equations(start, rank)
+    if min(penalties) <= 0:
+        raise ValueError(f"penalties must be positive, got {list(penalties)}")
+    with cached(histories.select("user_id", *_RATINGS)) as ratings:
+        start = ratings.selectExpr("*", f"{random_factors('user_id', rank, seed)} AS factors")
         try:
-            first = collect_bounded(equations, MAX_BROADCAST_ITEMS, "items").sort_by("item_id")
+            items = collect_bounded(rated_items(ratings), MAX_BROADCAST_ITEMS, "items")
         except TooLarge as reason:
             log.info("alternating by joins: %s", reason)
-            alternate = partial(_alternate_by_joins, histories, equations, rank, iterations)
-            items = list(map(alternate, penalties))
-        else:
-            items = _alternate_in_place(histories, first, iterations, penalties)
-    return [
-        FactorModel(solve_users(histories, factors, penalty, rank), factors, rank)
-        for factors, penalty in zip(items, penalties)
-    ]
+            alternate = partial(_alternate_by_joins, histories, start, rank, iterations)
+            return [alternate(penalty) for penalty in penalties]
+        ids = np.sort(items["item_id"].to_numpy())
+        return _alternate_in_place(histories, start, rank, iterations, ids, penalties)
 
 
 def random_factors(key: str, rank: int = RANK, seed: int = SEED) -> str:
@@ -144,11 +84,6 @@ def random_factors(key: str, rank: int = RANK, seed: int = SEED) -> str:
     return f"zip_with({array_of(draws)}, array_repeat({norm}, {rank}), (x, norm) -> x / norm)"
 
 
-def dot_product(rank: int) -> str:
-    """The score of a row that holds a user's factors as ``taste`` and an item's as ``factors``."""
-    return f"({' + '.join(f'taste[{axis}] * factors[{axis}]' for axis in range(rank))})"
-
-
 def item_equations(users: DataFrame, rank: int = RANK) -> DataFrame:
     """Each item's ``equations`` over the given histories with ``factors``."""
     return _add_shares(_shares(users.select(*_RATED_BY)), rank)
@@ -157,7 +92,7 @@ def item_equations(users: DataFrame, rank: int = RANK) -> DataFrame:
 def exchange_users(
     items: DataFrame, before: DataFrame, after: DataFrame, rank: int = RANK
 ) -> DataFrame:
-    """The items' ``equations`` without some users as they were ``before``, and with them ``after``."""
+    """The items' ``equations`` less some users as they were ``before``, plus them ``after``."""
     withdrawn = before.withColumn("counts", F.expr("transform(counts, n -> -n)"))
     changes = _shares(withdrawn.select(*_RATED_BY).union(after.select(*_RATED_BY)))
     return _add_shares(changes.union(items.select("item_id", "equations")), rank)
@@ -166,10 +101,11 @@ def exchange_users(
 def solve_items(equations: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Add ``n_ratings`` and the ``factors`` that solve each row's ``equations``."""
 
-    def solve(batch: pa.RecordBatch) -> list[pa.Array]:
-        return _solution_columns(to_matrix(batch["equations"]), penalty)
+    def solve_batch(batch: pa.RecordBatch) -> list[pa.Array]:
+        rows = to_matrix(batch["equations"])
+        return [_n_ratings(rows), to_lists(solve(rows, penalty))]
 
-    return with_batch_columns(equations, solve, "n_ratings bigint, factors array<double>")
+    return with_batch_columns(equations, solve_batch, "n_ratings bigint, factors array<double>")
 
 
 def solve_users(
@@ -180,77 +116,79 @@ def solve_users(
     try:
         table = collect_bounded(items, MAX_BROADCAST_ITEMS, "items").sort_by("item_id")
     except TooLarge:
-        # Seen from the other side, a rating is an item's history with one user in it.
-        mirrored = salted_join(to_cells(histories), items, ["item_id"]).selectExpr(
-            "array(user_id) AS item_ids",
-            "array(n_ratings) AS counts",
-            "array(rating) AS ratings",
-            "factors",
-        )
-        solved = solve_items(item_equations(mirrored, rank), penalty)
-        return histories.join(solved.selectExpr("item_id AS user_id", "factors"), "user_id")
+        return _solve_users_by_joins(histories, items, penalty, rank)
     ids, factors = table["item_id"].to_numpy(), to_matrix(table["factors"])
-
-    def solve(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [to_lists(_Block(batch, ids).solve_users(factors, penalty))]
-
-    return with_batch_columns(histories, solve, "factors array<double>")
+    return _solve_users_in_place(histories, ids, factors, penalty)
 
 
 def _alternate_in_place(
-    histories: DataFrame, first: pa.Table, iterations: int, penalties: Sequence[float]
-) -> list[DataFrame]:
+    histories: DataFrame,
+    start: DataFrame,
+    rank: int,
+    iterations: int,
+    ids: np.ndarray,
+    penalties: Sequence[float],
+) -> list[FactorModel]:
     """Iterate with one pass each, which shuffles no rating and stores no user factor."""
-    ids = first["item_id"].to_numpy()
-    equations = np.array([to_matrix(first["equations"])] * len(penalties))
 
-    def alternate(item_factors: list[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
-        block = _Block(batch, ids)
-        user_factors = map(block.solve_users, item_factors, penalties)
-        return np.array([block.item_equations(factors) for factors in user_factors])
+    def first_pass(batch: pa.RecordBatch) -> np.ndarray:
+        return RatingBatch(batch, ids).item_equations(to_matrix(batch["factors"]))
 
+    def later_pass(item_factors: list[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
+        rated, shares = RatingBatch(batch, ids), []
+        for factors, penalty in zip(item_factors, penalties):
+            user_factors = solve(rated.user_equations(factors), penalty)
+            shares.append(rated.item_equations(user_factors))
+        return np.array(shares)
+
+    ratings = start.select(*_RATINGS)
+    first = sum_over_batches(start, first_pass, (len(ids), row_length(rank)))
+    item_factors = [solve(first, penalty) for penalty in penalties]
     for _ in range(iterations - 1 if len(ids) else 0):
-        measure = partial(alternate, list(map(_solve, equations, penalties)))
-        equations = sum_over_batches(histories, measure, equations.shape)
-    names = ["item_id", "n_ratings", "factors"]
-    return [
-        histories.sparkSession.createDataFrame(pa.table([ids, *_solution_columns(*solved)], names))
-        for solved in zip(equations, penalties)
-    ]
+        measure = partial(later_pass, item_factors)
+        equations = sum_over_batches(ratings, measure, (len(penalties), *first.shape))
+        item_factors = [solve(each, penalty) for each, penalty in zip(equations, penalties)]
+
+    models = []
+    for factors, penalty in zip(item_factors, penalties):
+        users = _solve_users_in_place(histories, ids, factors, penalty)
+        items = {"item_id": ids, "n_ratings": _n_ratings(first), "factors": to_lists(factors)}
+        models.append(FactorModel(users, start.sparkSession.createDataFrame(pa.table(items)), rank))
+    return models
 
 
 def _alternate_by_joins(
-    histories: DataFrame, equations: DataFrame, rank: int, iterations: int, penalty: float
+    histories: DataFrame, start: DataFrame, rank: int, iterations: int, penalty: float
+) -> FactorModel:
+    """Iterate with the items' factors in a table, for any number of items."""
+    users = start
+    for _ in range(iterations):
+        items = materialize(solve_items(item_equations(users, rank), penalty).drop("equations"))
+        users = _solve_users_by_joins(histories, items.drop("n_ratings"), penalty, rank)
+    return FactorModel(users, items, rank)
+
+
+def _solve_users_in_place(
+    histories: DataFrame, ids: np.ndarray, item_factors: np.ndarray, penalty: float
 ) -> DataFrame:
-    items = materialize(solve_items(equations, penalty).drop("equations"))
-    for _ in range(iterations - 1):
-        equations = item_equations(solve_users(histories, items, penalty, rank), rank)
-        items = materialize(solve_items(equations, penalty).drop("equations"))
-    return items
-
-
-class _Block:
-    """The ratings of one batch of histories, with items numbered by their place in ``ids``."""
+    def solve_batch(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [to_lists(solve(RatingBatch(batch, ids).user_equations(item_factors), penalty))]
 
-    def __init__(self, batch: pa.RecordBatch, ids: np.ndarray):
-        self._users, self._n_users = owners(batch["item_ids"]), len(batch)
-        self._items, self._n_items = np.searchsorted(ids, elements(batch["item_ids"])), len(ids)
-        self._counts = elements(batch["counts"]).astype(float)
-        self._ratings = elements(batch["ratings"])
+    return with_batch_columns(histories, solve_batch, "factors array<double>")
 
-    def solve_users(self, item_factors: np.ndarray, penalty: float) -> np.ndarray:
-        return _solve(self._equations(self._users, self._n_users, item_factors[self._items]), penalty)
 
-    def item_equations(self, user_factors: np.ndarray) -> np.ndarray:
-        return self._equations(self._items, self._n_items, user_factors[self._users])
-
-    def _equations(self, owner: np.ndarray, n_owners: int, factors: np.ndarray) -> np.ndarray:
-        axes = np.ascontiguousarray(factors.T)
-        weighted = axes * self._counts
-        total = partial(np.bincount, owner, minlength=n_owners)
-        products = [total(weighted[i] * axes[j]) for i, j in zip(*np.triu_indices(len(axes)))]
-        targets = [total(axis * self._ratings) for axis in weighted]
-        return np.array([*products, *targets, total(self._counts)]).T
+def _solve_users_by_joins(
+    histories: DataFrame, items: DataFrame, penalty: float, rank: int
+) -> DataFrame:
+    # Seen from the other side, a rating is an item's history with one user in it.
+    mirrored = salted_join(to_cells(histories), items, ["item_id"]).selectExpr(
+        "array(user_id) AS item_ids",
+        "array(n_ratings) AS counts",
+        "array(rating) AS ratings",
+        "factors",
+    )
+    solved = solve_items(item_equations(mirrored, rank), penalty)
+    return histories.join(solved.selectExpr("item_id AS user_id", "factors"), "user_id")
 
 
 def _shares(users: DataFrame) -> DataFrame:
@@ -259,26 +197,16 @@ def _shares(users: DataFrame) -> DataFrame:
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             ids = np.unique(elements(batch["item_ids"]))
-            equations = _Block(batch, ids).item_equations(to_matrix(batch["factors"]))
+            equations = RatingBatch(batch, ids).item_equations(to_matrix(batch["factors"]))
             yield pa.record_batch({"item_id": ids, "equations": to_lists(equations)})
 
     return users.mapInArrow(per_batch, "item_id bigint, equations array<double>")
 
 
 def _add_shares(shares: DataFrame, rank: int) -> DataFrame:
-    sums = (f"sum(equations[{entry}])" for entry in range((rank + 1) * (rank + 2) // 2))
+    sums = (f"sum(equations[{entry}])" for entry in range(row_length(rank)))
     return shares.groupBy("item_id").agg(*exprs(f"{array_of(sums)} AS equations"))
 
 
-def _solve(equations: np.ndarray, penalty: float) -> np.ndarray:
-    rank = math.isqrt(2 * equations.shape[1]) - 1
-    gram = from_upper_triangle(np.ascontiguousarray(equations), rank)
-    gram[:, range(rank), range(rank)] += penalty * equations[:, -1:]
-    return np.linalg.solve(gram, equations[:, -rank - 1 : -1, None])[:, :, 0]
-
-
-def _solution_columns(equations: np.ndarray, penalty: float) -> list[pa.Array]:
-    if not len(equations):
-        return [pa.array([], pa.int64()), pa.array([], pa.list_(pa.float64()))]
-    n_ratings = equations[:, -1].round().astype(np.int64)
-    return [pa.array(n_ratings), to_lists(_solve(equations, penalty))]
+def _n_ratings(equations: np.ndarray) -> pa.Array:
+    return pa.array(equations[:, -1].round().astype(np.int64))

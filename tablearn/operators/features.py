@@ -16,7 +16,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablearn.functions.sql import array_of, exprs, literal, quoted
+from tablearn.functions.sql import array_of, case, exprs, literal, quoted, stack
 from tablearn.plans.bounded import TooLarge, collect_bounded, local_table
 from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
@@ -27,6 +27,9 @@ MAX_VALUES = 200_000
 # Up to this many values, scanning a list in order of frequency beats a join.
 MAX_INLINE_VALUES = 256
 
+SAVED_LAYOUT = """
+    numbers array<string>, categories array<struct<name: string, values: array<string>>>,
+    drop_last boolean"""
 _LABELS = "column_name string, value string, category_index int"
 
 
@@ -38,6 +41,7 @@ class Term(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The column's name, or for an indicator a name like ``grade=7``."""
         return self.column if self.value is None else f"{self.column}={self.value}"
 
 
@@ -109,6 +113,28 @@ class FeatureLayout:
         checks = (f"{quoted(index_of(c))} = {len(v)}" for c, v in self.categories.items())
         return f"({' OR '.join(checks) or 'false'})"
 
+    def without(self, column: str) -> FeatureLayout:
+        """The same features less one number or category."""
+        numbers = tuple(name for name in self.numbers if name != column)
+        categories = {name: values for name, values in self.categories.items() if name != column}
+        return FeatureLayout(numbers, categories, self.drop_last)
+
+    def to_record(self) -> dict:
+        """The layout as plain values, of the types in ``SAVED_LAYOUT``."""
+        return {
+            "numbers": list(self.numbers),
+            "categories": [
+                {"name": name, "values": list(values)} for name, values in self.categories.items()
+            ],
+            "drop_last": self.drop_last,
+        }
+
+    @classmethod
+    def from_record(cls, record: Mapping) -> FeatureLayout:
+        """The inverse of ``to_record``."""
+        categories = {entry["name"]: tuple(entry["values"]) for entry in record["categories"]}
+        return cls(tuple(record["numbers"]), categories, record["drop_last"])
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the index of every category. Needs no shuffle and works on streams."""
         inline = {}
@@ -161,9 +187,9 @@ class Indexed(NamedTuple):
 
 def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` for each ``column_name`` and non-null ``value``, in one pass."""
-    pairs = ", ".join(f"{literal(column)}, string({quoted(column)})" for column in columns)
+    pairs = [(literal(column), f"string({quoted(column)})") for column in columns]
     return (
-        rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
+        rows.selectExpr(f"{stack(pairs)} AS (column_name, value)")
         .where("value IS NOT NULL")
         .groupBy("column_name", "value")
         .agg(*exprs("count(1) AS n_rows"))
@@ -212,14 +238,15 @@ def sparse_vector(numbers: Sequence[str], block_sizes: Mapping[str, int]) -> tup
     )
 
 
-def slot_names(numbers: Sequence[str], block_sizes: Mapping[str, int], labels: DataFrame) -> DataFrame:
+def slot_names(
+    numbers: Sequence[str], block_sizes: Mapping[str, int], labels: DataFrame
+) -> DataFrame:
     """The ``slot`` and ``name`` of every entry of ``sparse_vector``."""
-    slots = " ".join(
-        f"WHEN column_name = {literal(column)} AND category_index < {block_sizes[column]} "
-        f"THEN category_index + {start}"
-        for column, start in block_starts(block_sizes, len(numbers)).items()
-    )
-    indicators = labels.selectExpr(f"CASE {slots} END AS slot", "concat(column_name, '=', value)")
+    slots = {}
+    for column, start in block_starts(block_sizes, len(numbers)).items():
+        has_slot = f"column_name = {literal(column)} AND category_index < {block_sizes[column]}"
+        slots[has_slot] = f"category_index + {start}"
+    indicators = labels.selectExpr(f"{case(slots)} AS slot", "concat(column_name, '=', value)")
     names = local_table(labels.sparkSession, enumerate(numbers), "slot int, name string")
     return names.union(indicators.where("slot IS NOT NULL"))
 

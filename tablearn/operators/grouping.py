@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablearn.functions.sql import literal, one_of, quoted
+from tablearn.functions.sql import case, literal, one_of, quoted
 from tablearn.operators.features import MAX_INLINE_VALUES, FeatureLayout
 from tablearn.plans.bounded import TooLarge, collect_bounded
 
@@ -32,10 +32,7 @@ def register_grouping(name: str, groups: DataFrame, default: str = OTHER) -> Non
         by_group = defaultdict(list)
         for row in listed.to_pylist():
             by_group[row["member_group"]].append(row["member"])
-        branches = " ".join(
-            f"WHEN {one_of('text', values)} THEN {literal(key)}" for key, values in by_group.items()
-        )
-        group = f"CASE {branches} END" if branches else "NULL"
+        group = case({one_of("text", values): literal(key) for key, values in by_group.items()})
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}(text STRING) RETURNS STRING "
         f"RETURN coalesce({group}, {literal(default)})"

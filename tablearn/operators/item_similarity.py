@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablearn.functions.metrics import varies
+from tablearn.functions.metrics import variance
 from tablearn.functions.sql import exprs
 from tablearn.operators.ratings import to_cells
 from tablearn.plans.batches import elements, owners
@@ -26,8 +26,9 @@ def related_items(histories: DataFrame, count: int) -> DataFrame:
     unfolded into rows of pairs. ``histories`` is read three times.
     """
     n_users = histories.count()
-    within = f"IF({varies('rating')}, var_pop(rating), 0)"
-    squares = f"count(1) * ({within} + (1 - count(1) / {n_users}) * pow(avg(rating), 2))"
+    # A column varies among its ratings, and between them and the zeros of all other users.
+    against_zeros = f"(1 - count(1) / {n_users}) * pow(avg(rating), 2)"
+    squares = f"count(1) * ({variance('rating')} + {against_zeros})"
     columns = (
         to_cells(histories)
         .groupBy("item_id")

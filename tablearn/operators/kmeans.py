@@ -75,7 +75,7 @@ def fit(
     iterations: int = MAX_ITERATIONS,
     tolerance: float = 0.0,
 ) -> list[Clustering]:
-    """Lloyd's iterations from each start, until one would gain at most ``tolerance`` of the cost."""
+    """Lloyd's iterations from each start, until one gains at most ``tolerance`` of the cost."""
     fits = assign(points, starts)
     for _ in range(iterations):
         moving = [number for number, each in enumerate(fits) if not each.has_settled(tolerance)]
@@ -156,4 +156,5 @@ def _silhouettes(points: np.ndarray, clustering: Clustering) -> np.ndarray:
     distances[own] = np.inf
     outside = distances.min(axis=1)
     counted = (peers > 0) & (inside != outside)
-    return np.where(counted, outside - inside, 0) / np.where(counted, np.maximum(inside, outside), 1)
+    larger = np.maximum(inside, outside)
+    return np.divide(outside - inside, larger, out=np.zeros(len(points)), where=counted)

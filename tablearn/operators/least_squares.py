@@ -15,9 +15,11 @@ from tablearn.operators.moments import Cells, Moments, moment_aggregates
 from tablearn.plans.batches import with_batch_columns
 
 # Relative to the largest variance, anything smaller is taken for rounding noise.
-_NOISE = 1e-13
+_NOISE = 1e-12
 # A ridge too slight to matter, which keeps the lasso's systems solvable for collinear features.
 _LEAST_RIDGE = 1e-10
+# From this ridge on, rounding noise cannot move the weights of collinear features.
+_STEADY_RIDGE = 1e-5
 
 
 def fit(moments: Moments, layout: FeatureLayout, settings: Sequence[Setting]) -> list[LinearModel]:
@@ -26,20 +28,24 @@ def fit(moments: Moments, layout: FeatureLayout, settings: Sequence[Setting]) ->
     b is a coefficient times its feature's deviation and s the label's deviation, as in MLlib.
     Constant features get 0.
     """
-    deviation, correlation = moments.deviation, moments.correlation
-    spread = deviation[-1]
-    free = np.flatnonzero(deviation[:-1] * spread)
+    deviations, label_deviation = moments.deviation[:-1], moments.deviation[-1]
+    free = np.flatnonzero(deviations * label_deviation)
+    correlation = moments.correlation
+    gram, target = correlation[np.ix_(free, free)], correlation[free, -1]
+
+    # Each setting starts from the solution of the one before.
     solution = np.zeros(len(free))
     models = []
     for setting in settings:
-        weights = np.zeros(len(deviation) - 1)
+        weights = np.zeros(len(deviations))
         if len(free):
-            relative = Setting(setting.penalty / spread, setting.mix)
-            gram, target = correlation[np.ix_(free, free)], correlation[free, -1]
-            solution = minimise_quadratic(gram, target, relative, solution)
-            weights[free] = solution * spread / deviation[free]
+            standardised = Setting(setting.penalty / label_deviation, setting.mix)
+            solution = minimise_quadratic(gram, target, standardised, solution)
+            weights[free] = solution * label_deviation / deviations[free]
         intercept = float(moments.mean[-1] - weights @ moments.mean[:-1])
-        models.append(LinearModel(layout, setting, moments.n_rows, intercept, tuple(weights.tolist())))
+        models.append(
+            LinearModel(layout, setting, moments.n_rows, intercept, tuple(weights.tolist()))
+        )
     return models
 
 
@@ -48,12 +54,13 @@ def score(model: LinearModel, moments: Moments) -> Score:
     if not (moments.n_rows and model.n_rows):
         return Score(moments.n_rows)
     residual = np.array([*model.weights, -1.0])
-    variance, label_variance = residual @ moments.covariance @ residual, moments.covariance[-1, -1]
-    if variance < _NOISE * label_variance / 10:
-        variance = 0.0
-    error = float(variance + (model.intercept + residual @ moments.mean) ** 2)
-    r2 = float(1 - error / label_variance) if label_variance else None
-    return Score(moments.n_rows, math.sqrt(error), r2)
+    bias = model.intercept + residual @ moments.mean
+    error = float(residual @ moments.covariance @ residual + bias**2)
+    label_variance = float(moments.covariance[-1, -1])
+    if error < _NOISE * label_variance:
+        error = 0.0
+    r2 = 1 - error / label_variance if label_variance > 0 else None
+    return Score(moments.n_rows, math.sqrt(max(error, 0.0)), r2)
 
 
 def fit_per_group(
@@ -64,12 +71,12 @@ def fit_per_group(
     A group is reduced to its moments on the map side, so no task ever holds its rows. Returns the
     keys with ``n_rows``, ``intercept``, ``weights``, ``r2`` and ``rmse``.
     """
-    layout = FeatureLayout(tuple(numbers))
+    layout, columns = FeatureLayout(tuple(numbers)), [*numbers, label]
 
     def solve(groups: pa.RecordBatch) -> list[pa.Array]:
-        pooled = [Cells(groups.slice(row, 1)).pool(layout) for row in range(groups.num_rows)]
+        pooled = [Cells(groups.slice(row, 1), columns).pool(layout) for row in range(len(groups))]
         models = [fit(moments, layout, [Setting()])[0] for moments in pooled]
-        scores = list(map(score, models, pooled))
+        scores = [score(model, moments) for model, moments in zip(models, pooled)]
         return [
             pa.array([model.intercept for model in models], pa.float64()),
             pa.array([model.weights for model in models], pa.list_(pa.float64())),
@@ -77,10 +84,9 @@ def fit_per_group(
             pa.array([result.rmse for result in scores], pa.float64()),
         ]
 
-    cells = rows.groupBy(*by).agg(*moment_aggregates([*numbers, label]))
-    cells = cells.where(f"n_rows >= {min_rows}")
+    cells = rows.groupBy(*by).agg(*moment_aggregates(columns)).where(f"n_rows >= {min_rows}")
     added = "intercept double, weights array<double>, r2 double, rmse double"
-    return with_batch_columns(cells, solve, added, drop=("mean", "covariance", "low", "high"))
+    return with_batch_columns(cells, solve, added, drop=("sums", "products", "low", "high"))
 
 
 def minimise_quadratic(
@@ -89,13 +95,19 @@ def minimise_quadratic(
     """The b that minimises b'Gb/2 - target'b + penalty * (mix * |b|_1 + (1 - mix) * |b|^2 / 2)."""
     lasso, ridge = setting.penalty * setting.mix, setting.penalty * (1 - setting.mix)
     if lasso:
-        return _active_set(gram + max(ridge, _LEAST_RIDGE) * np.eye(len(gram)), target, lasso, start)
+        ridged = gram + max(ridge, _LEAST_RIDGE) * np.eye(len(gram))
+        return _active_set(ridged, target, lasso, start)
+    if ridge >= _STEADY_RIDGE:
+        return np.linalg.solve(gram + ridge * np.eye(len(gram)), target)
+    # Directions in which collinear features cancel out are left at 0.
     variances, directions = np.linalg.eigh(gram)
     real = variances > _NOISE * variances[-1]
     return directions[:, real] @ (target @ directions[:, real] / (variances[real] + ridge))
 
 
-def _active_set(gram: np.ndarray, target: np.ndarray, lasso: float, start: np.ndarray) -> np.ndarray:
+def _active_set(
+    gram: np.ndarray, target: np.ndarray, lasso: float, start: np.ndarray
+) -> np.ndarray:
     """The lasso by the method of Osborne, Presnell and Turlach (2000).
 
     It ends at the exact optimum even for nearly collinear indicators, on which coordinate descent
@@ -105,14 +117,18 @@ def _active_set(gram: np.ndarray, target: np.ndarray, lasso: float, start: np.nd
     for _ in range(100 * len(start)):
         active = np.flatnonzero(signs)
         goal = np.linalg.solve(gram[np.ix_(active, active)], (target - lasso * signs)[active])
-        move = goal - solution[active]
+
+        # On the way to the goal, the first coefficient to cross zero stops there and drops out.
         flips = np.flatnonzero(goal * signs[active] < 0)
         if len(flips):
+            move = goal - solution[active]
             reach = -solution[active[flips]] / move[flips]
             solution[active] += reach.min() * move
             leaving = active[flips[reach.argmin()]]
             solution[leaving] = signs[leaving] = 0.0
             continue
+
+        # At the goal, the idle coefficient that most outweighs its penalty comes in.
         solution[active] = goal
         pull = np.where(signs == 0, target - gram @ solution, 0.0)
         entering = np.abs(pull).argmax()

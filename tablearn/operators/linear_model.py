@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablearn.functions.sql import array_of, doubles, literal, quoted
-from tablearn.operators.features import FeatureLayout, block_starts, index_of
+from tablearn.functions.values import predicted
+from tablearn.operators.features import SAVED_LAYOUT, FeatureLayout, block_starts, index_of
 from tablearn.plans.bounded import local_table
 
-_SAVED_MODEL = """
-    numbers array<string>, categories array<struct<name: string, values: array<string>>>,
-    drop_last boolean, penalty double, mix double, n_rows bigint, intercept double,
+_SAVED_MODEL = f"""{SAVED_LAYOUT}, penalty double, mix double, n_rows bigint, intercept double,
     weights array<double>, logistic boolean"""
 
 
@@ -73,7 +72,7 @@ class LinearModel:
         if not self.logistic:
             return {"prediction": margin}
         probability = f"1 / (1 + exp(-{margin}))"
-        return {"probability": probability, "prediction": f"int({probability} > 0.5D)"}
+        return {"probability": probability, "prediction": predicted(probability)}
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, ``unseen`` and, if logistic, ``probability`` to unencoded rows."""
@@ -96,12 +95,7 @@ class LinearModel:
     def to_record(self) -> dict:
         """The model and its categories as plain values."""
         return {
-            "numbers": list(self.layout.numbers),
-            "categories": [
-                {"name": name, "values": list(values)}
-                for name, values in self.layout.categories.items()
-            ],
-            "drop_last": self.layout.drop_last,
+            **self.layout.to_record(),
             **self.setting._asdict(),
             "n_rows": self.n_rows,
             "intercept": self.intercept,
@@ -111,9 +105,9 @@ class LinearModel:
 
     @classmethod
     def from_record(cls, record: Mapping) -> LinearModel:
-        categories = {entry["name"]: tuple(entry["values"]) for entry in record["categories"]}
+        """The inverse of ``to_record``."""
         return cls(
-            FeatureLayout(tuple(record["numbers"]), categories, record["drop_last"]),
+            FeatureLayout.from_record(record),
             Setting(record["penalty"], record["mix"]),
             record["n_rows"],
             record["intercept"],
@@ -127,6 +121,7 @@ class LinearModel:
 
     @classmethod
     def from_table(cls, saved: DataFrame) -> LinearModel:
+        """The inverse of ``to_table``."""
         return cls.from_record(saved.first().asDict(recursive=True))
 
 

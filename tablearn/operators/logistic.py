@@ -1,7 +1,8 @@
 """Elastic-net logistic regression for a whole grid of settings in a handful of shared passes.
 
 Each pass sums the loss, gradient and Hessian of every unfinished setting over all rows, and each
-setting then takes a proximal Newton step (Friedman, Hastie and Tibshirani, 2010).
+setting then takes a proximal Newton step (Friedman, Hastie and Tibshirani, 2010). MLlib's
+estimator would read the rows dozens of times for each setting.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablearn.functions.sql import exprs, quoted
+from tablearn.functions.sql import quoted
 from tablearn.operators.features import FeatureLayout, hot_slots
 from tablearn.operators.least_squares import minimise_quadratic
 from tablearn.operators.linear_model import LinearModel, Setting
 from tablearn.operators.moments import Moments, weighted_gram
 from tablearn.plans.batches import sum_over_batches
-from tablearn.plans.lineage import cached, materialize
+from tablearn.plans.lineage import cached
 
 log = logging.getLogger(__name__)
 
@@ -33,27 +34,30 @@ _CERTAIN = 40.0
 
 
 def fit(
-    rows: DataFrame, label: str, moments: Moments, layout: FeatureLayout, settings: Sequence[Setting]
+    rows: DataFrame,
+    label: str,
+    moments: Moments,
+    layout: FeatureLayout,
+    settings: Sequence[Setting],
 ) -> list[LinearModel]:
     """For each setting, minimise log loss + penalty * (mix * sum|b| + (1 - mix) * sum(b^2) / 2).
 
-    b is a coefficient times its feature's deviation. ``moments`` are those of ``rows``; they give
-    the first step without a pass. Constant features get 0.
+    b is a coefficient times its feature's deviation; constant features get 0. Each row stands for
+    its number of ``copies``. The rows' ``moments`` give the first step without a pass.
     """
-    searches = [_Search(setting, moments, len(layout.numbers)) for setting in settings]
+    searches = [_Search(setting, moments, layout) for setting in settings]
     if not all(search.finished for search in searches):
-        with cached(materialize(_distinct_examples(rows, label, layout))) as examples:
+        with cached(_examples(rows, label, layout)) as examples:
             _run_passes(examples, searches, moments, len(layout.numbers))
-    return [search.model(layout, moments.n_rows) for search in searches]
+    return [search.model() for search in searches]
 
 
-def _distinct_examples(rows: DataFrame, label: str, layout: FeatureLayout) -> DataFrame:
-    """Equal feature rows merged: the numbers, the hot slots, then rows and label-1 rows."""
+def _examples(rows: DataFrame, label: str, layout: FeatureLayout) -> DataFrame:
+    """The columns that a pass reads: the numbers, the hot slots, the label and the copies."""
     sizes = layout.block_sizes
     features = [*map(quoted, layout.numbers), *hot_slots(sizes, none=sum(sizes.values()))]
-    keys = exprs(*(f"{feature} AS feature_{i}" for i, feature in enumerate(features)))
-    totals = exprs("count(1) AS n_rows", f"sum({quoted(label)}) AS n_positive")
-    return layout.encode(rows).groupBy(*keys).agg(*totals)
+    named = [f"{feature} AS feature_{position}" for position, feature in enumerate(features)]
+    return layout.encode(rows).selectExpr(*named, quoted(label), "copies")
 
 
 def _run_passes(
@@ -65,39 +69,43 @@ def _run_passes(
         if not running:
             return
         proposals = np.array([search.proposal for search in running])
-        measure = partial(_local_shape, proposals, moments.mean[:n_numbers])
-        shapes = sum_over_batches(examples, measure, (len(running), width + 2, width))
-        for search, shape in zip(running, shapes / moments.n_rows):
-            search.advance(loss=shape[0, 0], gradient=shape[1], hessian=shape[2:])
+        measure = partial(_derivatives, proposals, moments.mean[:n_numbers])
+        sums = sum_over_batches(examples, measure, (len(running), width + 2, width))
+        for search, means in zip(running, sums / moments.n_rows):
+            search.advance(loss=means[0, 0], gradient=means[1], hessian=means[2:])
     log.warning("logistic regression stopped after %d passes without converging", MAX_PASSES)
 
 
-def _local_shape(proposals: np.ndarray, centre: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+def _derivatives(proposals: np.ndarray, centre: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """For each proposal, the batch's loss, gradient and Hessian, stacked as rows."""
-    *features, n_rows, n_positive = (column.to_numpy() for column in batch.columns)
+    *features, label, copies = (column.to_numpy() for column in batch.columns)
     dense = np.array([np.ones(len(batch)), *(x - mean for x, mean in zip(features, centre))])
     slots = [slot.astype(np.intp) for slot in features[len(centre) :]]
     n_dense, width = len(dense), proposals.shape[1]
-    shapes = np.zeros((len(proposals), width + 2, width))
-    for shape, weights in zip(shapes, proposals):
+
+    stacks = np.zeros((len(proposals), width + 2, width))
+    for stack, weights in zip(stacks, proposals):
         effects = np.append(weights[n_dense:], 0.0)
         margin = weights[:n_dense] @ dense + sum(effects[slot] for slot in slots)
+        # The odds of the less likely label, which cannot overflow.
         odds = np.exp(-np.abs(margin))
         probability = np.where(margin > 0, 1.0, odds) / (1 + odds)
-        excess = n_rows * probability - n_positive
-        shape[0, 0] = np.sum(n_rows * (margin.clip(min=0) + np.log1p(odds)) - n_positive * margin)
-        shape[1, :n_dense] = dense @ excess
-        shape[1, n_dense:] = sum(np.bincount(slot, excess, len(effects))[:-1] for slot in slots)
-        shape[2:] = weighted_gram(dense, slots, n_rows * odds / (1 + odds) ** 2, width - n_dense)
-    return shapes
+        excess = copies * (probability - label)
+        stack[0, 0] = np.sum(copies * (margin.clip(min=0) + np.log1p(odds) - label * margin))
+        stack[1, :n_dense] = dense @ excess
+        stack[1, n_dense:] = sum(np.bincount(slot, excess, len(effects))[:-1] for slot in slots)
+        stack[2:] = weighted_gram(dense, slots, copies * odds / (1 + odds) ** 2, width - n_dense)
+    return stacks
 
 
 class _Search:
     """One setting's way to its optimum. A point is [intercept, weights], for centred numbers."""
 
-    def __init__(self, setting: Setting, moments: Moments, n_numbers: int):
-        self.setting = setting
-        self._centre = moments.mean[:n_numbers]
+    def __init__(self, setting: Setting, moments: Moments, layout: FeatureLayout):
+        self._setting = setting
+        self._layout = layout
+        self._n_rows = moments.n_rows
+        self._centre = moments.mean[: len(layout.numbers)]
         self._free = 1 + np.flatnonzero(moments.deviation[:-1])
         self._scale = moments.deviation[self._free - 1]
         self._objective = math.inf
@@ -110,14 +118,7 @@ class _Search:
             return
         self.proposal[0] = math.log(rate / (1 - rate))
         if len(self._free):
-            # While every row has the same probability, the sums over rows are just the moments.
-            mean = np.r_[1.0, np.zeros(n_numbers), moments.mean[n_numbers:-1]]
-            gram = np.pad(moments.covariance[:-1, :-1], (1, 0)) + np.outer(mean, mean)
-            self.advance(
-                loss=-rate * math.log(rate) - (1 - rate) * math.log(1 - rate),
-                gradient=np.r_[0.0, -moments.covariance[:-1, -1]],
-                hessian=rate * (1 - rate) * gram,
-            )
+            self._first_step(moments, rate)
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Accept the measured proposal and step on from it, or halve a step that overshot."""
@@ -131,10 +132,24 @@ class _Search:
         expected = loss + gradient @ step + step @ hessian @ step / 2 + self._penalty(self.proposal)
         self.finished = objective - expected < TOLERANCE * max(objective, 1e-3)
 
-    def model(self, layout: FeatureLayout, n_rows: int) -> LinearModel:
+    def model(self) -> LinearModel:
+        """The latest proposal, for numbers as they come."""
         weights = self.proposal[1:]
         intercept = float(self.proposal[0] - weights[: len(self._centre)] @ self._centre)
-        return LinearModel(layout, self.setting, n_rows, intercept, tuple(weights.tolist()), True)
+        return LinearModel(
+            self._layout, self._setting, self._n_rows, intercept, tuple(weights.tolist()), True
+        )
+
+    def _first_step(self, moments: Moments, rate: float) -> None:
+        """While every row has the same probability, the sums over rows are just the moments."""
+        n_numbers = len(self._centre)
+        mean = np.concatenate([[1.0], np.zeros(n_numbers), moments.mean[n_numbers:-1]])
+        gram = np.pad(moments.covariance[:-1, :-1], (1, 0)) + np.outer(mean, mean)
+        self.advance(
+            loss=-rate * math.log(rate) - (1 - rate) * math.log(1 - rate),
+            gradient=np.concatenate([[0.0], -moments.covariance[:-1, -1]]),
+            hessian=rate * (1 - rate) * gram,
+        )
 
     def _newton_step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         free, scale = self._free, self._scale
@@ -144,12 +159,13 @@ class _Search:
         gram /= np.outer(scale, scale)
         slope = (gradient[free] - follow * gradient[0]) / scale
         current = self._point[free] * scale
+        best = minimise_quadratic(gram, gram @ current - slope, self._setting, current)
         point = self._point.copy()
-        point[free] = minimise_quadratic(gram, gram @ current - slope, self.setting, current) / scale
+        point[free] = best / scale
         point[0] -= gradient[0] / hessian[0, 0] + follow @ (point - self._point)[free]
         return point
 
     def _penalty(self, point: np.ndarray) -> float:
-        penalty, mix = self.setting
+        penalty, mix = self._setting
         scaled = point[self._free] * self._scale
         return penalty * (mix * np.abs(scaled).sum() + (1 - mix) * scaled @ scaled / 2)

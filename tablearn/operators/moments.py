@@ -8,21 +8,25 @@ every least-squares fit and its error on any union of cells.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablearn.functions.sql import array_of, exprs, quoted
+from tablearn.functions.sql import array_of, exprs, literal, quoted
 from tablearn.operators.features import FeatureLayout
-from tablearn.plans.batches import elements
+from tablearn.plans.batches import to_matrix
 from tablearn.plans.bounded import collect_bounded
 
 # Cells number at most the product of the category sizes and the parts, whatever the row count.
 MAX_CELLS = 250_000
+# Sums of products lose precision for a column whose mean is many deviations away from zero. Beyond
+# this many, the table is measured a second time, about its means.
+MAX_DEVIATIONS_FROM_ZERO = 100
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,7 @@ class Moments:
 
     @property
     def deviation(self) -> np.ndarray:
+        """Population standard deviations."""
         return np.sqrt(np.diag(self.covariance).clip(min=0))
 
     @property
@@ -47,14 +52,19 @@ class Moments:
         return (self.covariance / np.outer(deviation, deviation)).clip(-1, 1)
 
 
-def moment_aggregates(columns: Sequence[str]) -> list[Column]:
-    """The aggregates that make up a cell, for the numbers followed by the label."""
+def moment_aggregates(columns: Sequence[str], copies: str | None = None) -> list[Column]:
+    """The aggregates that make up a cell. A row may stand for a number of ``copies`` of itself.
+
+    They are plain sums, as in MLlib's own solver. A ``covar_pop`` for each pair of columns would
+    need more buffers than generated code allows, and is several times slower.
+    """
     values = [f"double({quoted(column)})" for column in columns]
-    pairs = combinations_with_replacement(values, 2)
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(values, 2)]
+    times_copies = f" * {copies}" if copies else ""
     return exprs(
-        "count(1) AS n_rows",
-        f"{array_of(f'avg({value})' for value in values)} AS mean",
-        f"{array_of(f'covar_pop({a}, {b})' for a, b in pairs)} AS covariance",
+        f"sum({copies}) AS n_rows" if copies else "count(1) AS n_rows",
+        f"{array_of(f'sum({value}{times_copies})' for value in values)} AS sums",
+        f"{array_of(f'sum({product}{times_copies})' for product in products)} AS products",
         f"{array_of(f'min({value})' for value in values)} AS low",
         f"{array_of(f'max({value})' for value in values)} AS high",
     )
@@ -62,16 +72,40 @@ def moment_aggregates(columns: Sequence[str]) -> list[Column]:
 
 @dataclass(frozen=True)
 class Cells:
-    """``moment_aggregates`` for each combination of ``part`` and category values."""
+    """``moment_aggregates`` for each combination of ``part`` and category values.
+
+    ``columns`` are the numbers followed by the label; ``origin`` was subtracted from them first.
+    """
 
     table: pa.Table | pa.RecordBatch
+    columns: Sequence[str]
+    origin: np.ndarray | float = 0.0
 
     @classmethod
-    def measure(cls, rows: DataFrame, columns: Sequence[str], categories: Sequence[str]) -> Cells:
+    def measure(
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        categories: Sequence[str],
+        copies: str | None = None,
+    ) -> Cells:
         """Aggregate rows that have a ``part`` column and no null in ``columns``."""
-        values = exprs(*(f"string({quoted(name)}) AS {quoted(name)}" for name in categories))
-        cells = rows.groupBy("part", *values).agg(*moment_aggregates(columns))
-        return cls(collect_bounded(cells, MAX_CELLS, "combinations of category values"))
+
+        def aggregate(shifted: DataFrame) -> pa.Table:
+            keys = ["part", *map(quoted, categories)]
+            cells = shifted.groupBy(*keys).agg(*moment_aggregates(columns, copies))
+            as_text = {name: F.expr(f"string({quoted(name)})") for name in categories}
+            return collect_bounded(cells.withColumns(as_text), MAX_CELLS, "category combinations")
+
+        cells = cls(aggregate(rows), columns)
+        origin = cells._better_origin()
+        if origin is None:
+            return cells
+        shifts = {
+            name: F.expr(f"{quoted(name)} - {literal(start)}")
+            for name, start in zip(columns, origin.tolist())
+        }
+        return cls(aggregate(rows.withColumns(shifts)), columns, origin)
 
     def sizes(self, column: str) -> dict:
         """The number of rows for each non-null value of ``part`` or of a category."""
@@ -79,6 +113,7 @@ class Cells:
         return dict(zip(sums[column].to_pylist(), sums["n_rows_sum"].to_pylist()))
 
     def value_counts(self, categories: Sequence[str]) -> Iterator[tuple[str, str, int]]:
+        """Every category value as (column, value, number of rows)."""
         for column in categories:
             for value, n_rows in self.sizes(column).items():
                 yield column, value, n_rows
@@ -86,36 +121,48 @@ class Cells:
     def where(self, column: str, values: Collection) -> Cells:
         """The cells whose ``part`` or category is one of the values."""
         wanted = pa.array(list(values), self.table[column].type)
-        return Cells(self.table.filter(pc.is_in(self.table[column], wanted)))
+        return replace(self, table=self.table.filter(pc.is_in(self.table[column], wanted)))
 
     def pool(self, layout: FeatureLayout) -> Moments:
-        """The moments of all these cells together, as if their rows had been encoded."""
-        n_dense, n_slots = len(layout.numbers) + 1, sum(layout.block_sizes.values())
+        """The moments of all these cells together, as if their rows had been encoded.
+
+        The layout may leave out any of the numbers and categories that were measured.
+        """
+        n_dense, n_slots = len(self.columns), sum(layout.block_sizes.values())
+        wanted = [self.columns.index(name) for name in layout.numbers]
+        wanted += [*range(n_dense, n_dense + n_slots), n_dense - 1]
         counts = self.table["n_rows"].to_numpy()
         n_rows = int(counts.sum())
         if not n_rows:
-            return Moments(0, np.zeros(n_dense + n_slots), np.zeros((n_dense + n_slots,) * 2))
-        shares = counts / n_rows
-        means, within, low, high = (
-            elements(self.table[name]).reshape(len(counts), -1)
-            for name in ("mean", "covariance", "low", "high")
-        )
-        slots = self._slots(layout, n_slots)
-        slot_rows = sum((np.bincount(s, counts, n_slots + 1) for s in slots), np.zeros(n_slots + 1))
-        slot_shares = slot_rows[:-1] / n_rows
-
-        # The covariance of the cell means, plus the mean covariance within the cells.
-        covariance = weighted_gram((means - shares @ means).T, slots, shares, n_slots)
-        covariance[n_dense:, n_dense:] -= np.outer(slot_shares, slot_shares)
-        covariance[:n_dense, :n_dense] += from_upper_triangle(shares @ within, n_dense)
-
-        varies = np.r_[low.min(axis=0) < high.max(axis=0), (slot_shares > 0) & (slot_shares < 1)]
+            return Moments(0, np.zeros(len(wanted)), np.zeros((len(wanted), len(wanted))))
+
+        sums, products = to_matrix(self.table["sums"]), to_matrix(self.table["products"])
+        gram = weighted_gram(sums.T / counts, self._slots(layout, n_slots), counts, n_slots)
+        gram[:n_dense, :n_dense] = from_upper_triangle(products.sum(axis=0), n_dense)
+        slot_rows = np.diag(gram)[n_dense:]
+        mean = np.concatenate([sums.sum(axis=0), slot_rows]) / n_rows
+        covariance = gram / n_rows - np.outer(mean, mean)
+
+        low, high = self._extremes()
+        varies = np.concatenate([low < high, (slot_rows > 0) & (slot_rows < n_rows)])
         covariance = np.where(np.outer(varies, varies), covariance, 0.0)
-        mean = np.r_[np.clip(shares @ means, low.min(axis=0), high.max(axis=0)), slot_shares]
-        label_last = np.r_[: n_dense - 1, n_dense : n_dense + n_slots, n_dense - 1]
-        return Moments(n_rows, mean[label_last], covariance[np.ix_(label_last, label_last)])
+        mean[:n_dense] = self.origin + mean[:n_dense].clip(low, high)
+        return Moments(n_rows, mean[wanted], covariance[np.ix_(wanted, wanted)])
+
+    def _better_origin(self) -> np.ndarray | None:
+        """The means, if some column varies too little for its distance from zero."""
+        if not self.table.num_rows:
+            return None
+        moments = self.pool(FeatureLayout(tuple(self.columns[:-1])))
+        low, high = self._extremes()
+        is_far = np.abs(moments.mean) > MAX_DEVIATIONS_FROM_ZERO * moments.deviation
+        return moments.mean if np.any(is_far & (low < high)) else None
+
+    def _extremes(self) -> tuple[np.ndarray, np.ndarray]:
+        return to_matrix(self.table["low"]).min(axis=0), to_matrix(self.table["high"]).max(axis=0)
 
     def _slots(self, layout: FeatureLayout, n_slots: int) -> list[np.ndarray]:
+        """For each category, the slot of every cell's indicator, or ``n_slots`` for none."""
         slots, start = [], 0
         for column, size in layout.block_sizes.items():
             values = pa.array(layout.categories[column][:size], self.table[column].type)
@@ -134,7 +181,7 @@ def weighted_gram(
     or ``n_slots`` for none. The cost per observation does not depend on ``n_slots``.
     """
     n_dense, width = len(dense), n_slots + 1
-    gram = np.zeros((n_dense + width,) * 2)
+    gram = np.zeros((n_dense + width, n_dense + width))
     weighted = dense * weights
     gram[:n_dense, :n_dense] = weighted @ dense.T
     for position, slot in enumerate(slots):
@@ -151,4 +198,4 @@ def from_upper_triangle(entries: np.ndarray, size: int) -> np.ndarray:
     positions = np.empty((size, size), dtype=np.intp)
     rows, columns = np.triu_indices(size)
     positions[rows, columns] = positions[columns, rows] = np.arange(len(rows))
-    return entries[..., positions]
+    return np.ascontiguousarray(entries).take(positions, axis=-1)

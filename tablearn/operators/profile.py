@@ -103,7 +103,7 @@ def _per_column(
     """One aggregation for all columns, whose single row is then turned into a row per column."""
     structs = []
     for name in names:
-        fields = {"column_name": literal(name), **measures(quoted(name), rows.schema[name].dataType)}
+        fields = {"column_name": literal(name)} | measures(quoted(name), rows.schema[name].dataType)
         arguments = ", ".join(f"{literal(key)}, {value}" for key, value in fields.items())
         structs.append(f"named_struct({arguments})")
     return rows.selectExpr(f"inline({array_of(structs)})")

@@ -31,14 +31,19 @@ def add_cells(first: DataFrame, second: DataFrame) -> DataFrame:
     return cells.agg(*exprs("sum(n_ratings) AS n_ratings", mean))
 
 
-def to_histories(cells: DataFrame) -> DataFrame:
-    """One row per user: rising ``item_ids``, and their ``counts`` and ``ratings`` in that order."""
-    entries = "sort_array(collect_list(struct(item_id, n_ratings, rating))) AS entries"
+def to_histories(cells: DataFrame, belongs: str = "true", *aggregates: str) -> DataFrame:
+    """One row per user: rising ``item_ids``, and their ``counts`` and ``ratings`` in that order.
+
+    A history holds the cells for which ``belongs`` is true; further ``aggregates`` see them all.
+    """
+    entries = f"collect_list(struct(item_id, n_ratings, rating)) FILTER (WHERE {belongs})"
+    # Cells are distinct already, so gathering them before the shuffle would shrink nothing.
     return (
-        cells.groupBy("user_id")
-        .agg(*exprs(entries))
+        cells.repartition("user_id")
+        .groupBy("user_id")
+        .agg(*exprs(f"sort_array({entries}) AS entries", *aggregates))
         .selectExpr(
-            "user_id",
+            "* EXCEPT (entries)",
             "entries.item_id AS item_ids",
             "entries.n_ratings AS counts",
             "entries.rating AS ratings",

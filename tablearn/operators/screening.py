@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tablearn.functions.sql import exprs, literal, quoted
+from tablearn.functions.sql import case, exprs, literal, quoted
 
 
 @dataclass(frozen=True)
@@ -18,6 +18,7 @@ class Screen:
 
     @classmethod
     def filled(cls, *columns: str) -> Screen:
+        """The screen that asks for a value in each of the columns."""
         return cls({column: f"{quoted(column)} IS NOT NULL" for column in columns})
 
     def __and__(self, other: Screen) -> Screen:
@@ -31,15 +32,18 @@ class Screen:
     @property
     def reject_reason(self) -> str:
         """The name of the first condition that the row does not meet, or null."""
-        branches = " ".join(
-            f"WHEN ({condition}) IS NOT TRUE THEN {literal(name)}"
-            for name, condition in self.conditions.items()
-        )
-        return f"CASE {branches} END"
+        named = self.conditions.items()
+        return case({f"({condition}) IS NOT TRUE": literal(name) for name, condition in named})
 
     def usable(self, rows: DataFrame) -> DataFrame:
+        """The rows that meet every condition."""
         return rows.where(self.passed)
 
+    def rejected(self, rows: DataFrame) -> DataFrame:
+        """All other rows, with their ``reject_reason``."""
+        failing = rows.where(f"({self.passed}) IS NOT TRUE")
+        return failing.selectExpr("*", f"{self.reject_reason} AS reject_reason")
+
     def counts(self, rows: DataFrame) -> DataFrame:
         """``n_rows`` per ``reject_reason``; the usable rows have a null reason."""
         reasons = rows.selectExpr(f"{self.reject_reason} AS reject_reason")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablearn.functions.sql import exprs, literal, quoted
+from tablearn.functions.sql import exprs, literal, quoted, stack
 from tablearn.plans.ordering import with_running_totals
 
 # Gains closer than this count as equal.
@@ -20,17 +20,16 @@ def best_splits(rows: DataFrame, numbers: Sequence[str], categories: Sequence[st
     Values up to the threshold go left, and of tied thresholds the lowest wins. A category's value
     is its share of label 1, an order that is known to contain its best split.
     """
-    entries = [f"{literal(name)}, double({quoted(name)}), string(NULL)" for name in numbers]
-    entries += [f"{literal(name)}, double(NULL), string({quoted(name)})" for name in categories]
-    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (feature, number, category)"
+    entries = [(literal(name), f"double({quoted(name)})", "string(NULL)") for name in numbers]
+    entries += [(literal(name), "double(NULL)", f"string({quoted(name)})") for name in categories]
     steps = (
-        rows.selectExpr(stacked, "label")
+        rows.selectExpr(f"{stack(entries)} AS (feature, number, category)", "label")
         .groupBy("feature", "number", "category")
         .agg(*exprs("count(1) AS n", "sum(label) AS ones"))
         .groupBy("feature", *exprs("coalesce(number, ones / n) AS threshold"))
         .agg(*exprs("sum(n) AS n", "sum(ones) AS ones"))
     )
-    # For two classes the fall in impurity is 2 * left share * right share * (gap between rates)^2.
+    # With two classes, impurity falls by 2 * left share * right share * (gap between rates)^2.
     gain = "2 * (n_left / total_n) * (n_right / total_n) * pow(rate_left - rate_right, 2)"
     splits = (
         with_running_totals(steps, ["n", "ones"], ["threshold"], ["feature"])
@@ -46,6 +45,7 @@ def best_splits(rows: DataFrame, numbers: Sequence[str], categories: Sequence[st
         )
         .selectExpr("*", f"{gain} AS gain")
     )
+    # One row per feature, so it is safe to broadcast.
     per_feature = splits.groupBy("feature").agg(*exprs("max(gain) AS greatest_gain"))
     return (
         splits.join(F.broadcast(per_feature), "feature")

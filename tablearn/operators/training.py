@@ -26,7 +26,7 @@ from tablearn.operators.features import FeatureLayout
 from tablearn.operators.linear_model import LinearModel, Score, Setting, transform_each
 from tablearn.operators.moments import Cells
 from tablearn.plans.bounded import TooLarge, local_table
-from tablearn.plans.lineage import cached
+from tablearn.plans.lineage import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ Parts = Collection | None
 
 @dataclass(frozen=True)
 class Design:
-    """What a model learns from. The label and the numbers must not be null."""
+    """What a model learns from. The label and the numbers must be finite and not null."""
 
     numbers: tuple[str, ...]
     categories: tuple[str, ...] = ()
@@ -53,33 +53,31 @@ class Tuning(NamedTuple):
     scores: dict[Setting, Score]
 
     def table(self, spark: SparkSession) -> DataFrame:
-        records = ((*key, *score, key == self.model.setting) for key, score in self.scores.items())
-        schema = "penalty double, mix double, n_rows bigint, rmse double, r2 double, is_best boolean"
-        return local_table(spark, records, schema)
+        """One row per setting, with the winner marked ``is_best``."""
+        return local_table(
+            spark,
+            ((*each, *score, each == self.model.setting) for each, score in self.scores.items()),
+            "penalty double, mix double, n_rows bigint, rmse double, r2 double, is_best boolean",
+        )
 
 
 class Trainer(ABC):
     """Models of one design on one table. ``parts=None`` always means all rows."""
 
     def __init__(self, rows: DataFrame, design: Design):
-        self.rows = rows
         self.design = design
+        self._rows = rows
 
     @staticmethod
     def of(rows: DataFrame, design: Design, part: str = "0") -> Trainer:
         """The trainer that suits the table; ``part`` is an expression with few distinct values."""
-        numeric = [*design.numbers, design.label]
-        rows = rows.selectExpr(f"{part} AS part", *map(quoted, [*numeric, *design.categories]))
+        columns = [*design.numbers, *design.categories, design.label]
+        rows = rows.selectExpr(f"{part} AS part", *map(quoted, columns), "1L AS copies")
         try:
-            cells = Cells.measure(rows, numeric, design.categories)
+            return (LogisticTrainer if design.logistic else LeastSquaresTrainer)(rows, design)
         except TooLarge as reason:
             log.info("fitting with MLlib: %s", reason)
             return WideTrainer(rows, design)
-        n_values = sum(len(cells.sizes(column)) for column in design.categories)
-        if n_values > MAX_DENSE_VALUES["logistic" if design.logistic else "linear"]:
-            log.info("fitting with MLlib: %d category values", n_values)
-            return WideTrainer(rows, design)
-        return MomentTrainer(rows, design, cells)
 
     @property
     @abstractmethod
@@ -100,21 +98,27 @@ class Trainer(ABC):
         """One model, whose categories come from the same parts."""
         return self.fit_each([setting], self.layout(parts, drop_last), parts)[0]
 
+    def rows(self, parts: Parts = None) -> DataFrame:
+        """``part`` and the design's columns; each row stands for its number of ``copies``."""
+        return self._rows if parts is None else self._rows.where(one_of("part", parts))
+
     def score_each(
         self, models: Sequence[LinearModel], parts: Parts = None, seen_only: bool = False
     ) -> list[Score]:
         """The errors of models that share a layout, optionally without rows of unseen values."""
         label = quoted(self.design.label)
-        scored = transform_each(models, self._rows(parts))
-        totals = (scored.where("NOT unseen") if seen_only else scored).groupBy("model").agg(
-            *exprs("count(1)", metrics.rmse(label, "prediction"), metrics.r2(label, "prediction"))
-        )
+        scored = transform_each(models, self.rows(parts))
+        if seen_only:
+            scored = scored.where("NOT unseen")
+        errors = (measure(label, "prediction", "copies") for measure in (metrics.rmse, metrics.r2))
+        totals = scored.groupBy("model").agg(*exprs("sum(copies)", *errors))
         scores = [Score(0)] * len(models)
-        for number, n_rows, *errors in totals.collect():
-            scores[number] = Score(n_rows, *errors) if models[number].n_rows else Score(n_rows)
+        for number, n_rows, rmse, r2 in totals.collect():
+            scores[number] = Score(n_rows, rmse, r2) if models[number].n_rows else Score(n_rows)
         return scores
 
     def score(self, model: LinearModel, parts: Parts = None, seen_only: bool = False) -> Score:
+        """The errors of one model."""
         return self.score_each([model], parts, seen_only)[0]
 
     def tune(
@@ -126,16 +130,17 @@ class Trainer(ABC):
         [model] = self.fit_each([best_setting(scores)], layout, [fit, validation])
         return Tuning(model, scores)
 
-    def _rows(self, parts: Parts) -> DataFrame:
-        return self.rows if parts is None else self.rows.where(one_of("part", parts))
-
 
-class MomentTrainer(Trainer):
-    """Works from the moments of the parts; only logistic models go back to the rows."""
+class _CellTrainer(Trainer):
+    """Knows the moments of every part. Raises ``TooLarge`` if they would not fit in memory."""
 
-    def __init__(self, rows: DataFrame, design: Design, cells: Cells):
+    def __init__(self, rows: DataFrame, design: Design, copies: str | None = None):
         super().__init__(rows, design)
-        self._all_cells = cells
+        numeric = [*design.numbers, design.label]
+        self._all_cells = Cells.measure(rows, numeric, design.categories, copies)
+        bound = MAX_DENSE_VALUES["logistic" if design.logistic else "linear"]
+        if sum(len(self._all_cells.sizes(column)) for column in design.categories) > bound:
+            raise TooLarge(f"more than {bound:,} category values")
 
     @cached_property
     def sizes(self) -> dict:
@@ -146,19 +151,21 @@ class MomentTrainer(Trainer):
         counts = self._cells(parts).value_counts(categories)
         return FeatureLayout.from_counts(numbers, categories, counts, drop_last)
 
+    def _cells(self, parts: Parts) -> Cells:
+        return self._all_cells if parts is None else self._all_cells.where("part", parts)
+
+
+class LeastSquaresTrainer(_CellTrainer):
+    """Fits and scores from the moments alone, without going back to the rows."""
+
     def fit_each(
         self, settings: Sequence[Setting], layout: FeatureLayout, parts: Parts = None
     ) -> list[LinearModel]:
-        moments = self._cells(parts).pool(layout)
-        if self.design.logistic:
-            return logistic.fit(self._rows(parts), self.design.label, moments, layout, settings)
-        return least_squares.fit(moments, layout, settings)
+        return least_squares.fit(self._cells(parts).pool(layout), layout, settings)
 
     def score_each(
         self, models: Sequence[LinearModel], parts: Parts = None, seen_only: bool = False
     ) -> list[Score]:
-        if self.design.logistic:
-            return super().score_each(models, parts, seen_only)
         layout, cells = models[0].layout, self._cells(parts)
         if seen_only:
             for column, values in layout.categories.items():
@@ -166,8 +173,19 @@ class MomentTrainer(Trainer):
         moments = cells.pool(layout)
         return [least_squares.score(model, moments) for model in models]
 
-    def _cells(self, parts: Parts) -> Cells:
-        return self._all_cells if parts is None else self._all_cells.where("part", parts)
+
+class LogisticTrainer(_CellTrainer):
+    """Reads the table once and merges equal rows; all fits and scores then work on those."""
+
+    def __init__(self, rows: DataFrame, design: Design):
+        same = rows.groupBy(*(quoted(name) for name in rows.columns if name != "copies"))
+        super().__init__(materialize(same.agg(*exprs("count(1) AS copies"))), design, "copies")
+
+    def fit_each(
+        self, settings: Sequence[Setting], layout: FeatureLayout, parts: Parts = None
+    ) -> list[LinearModel]:
+        moments = self._cells(parts).pool(layout)
+        return logistic.fit(self.rows(parts), self.design.label, moments, layout, settings)
 
 
 class WideTrainer(Trainer):
@@ -175,32 +193,34 @@ class WideTrainer(Trainer):
 
     @cached_property
     def sizes(self) -> dict:
-        return dict(self.rows.groupBy("part").count().collect())
+        return dict(self.rows().groupBy("part").count().collect())
 
     def layout(self, parts: Parts = None, drop_last: bool = False) -> FeatureLayout:
         numbers, categories = self.design.numbers, self.design.categories
-        return FeatureLayout.learn(self._rows(parts), numbers, categories, drop_last)
+        return FeatureLayout.learn(self.rows(parts), numbers, categories, drop_last)
 
     def fit_each(
         self, settings: Sequence[Setting], layout: FeatureLayout, parts: Parts = None
     ) -> list[LinearModel]:
-        label, is_logistic = self.design.label, self.design.logistic
-        n_rows = sum(n for part, n in self.sizes.items() if parts is None or part in parts)
+        n_rows = sum(size for part, size in self.sizes.items() if parts is None or part in parts)
         if not n_rows:
-            zeros = (0.0,) * len(layout.terms)
+            zeros, is_logistic = (0.0,) * len(layout.terms), self.design.logistic
             return [LinearModel(layout, each, 0, 0.0, zeros, is_logistic) for each in settings]
+        vectors = layout.vectorize(self.rows(parts)).select(quoted(self.design.label), "features")
+        with cached(vectors):
+            return [self._fit_one(vectors, n_rows, layout, setting) for setting in settings]
+
+    def _fit_one(
+        self, vectors: DataFrame, n_rows: int, layout: FeatureLayout, setting: Setting
+    ) -> LinearModel:
+        is_logistic = self.design.logistic
         family = LogisticRegression if is_logistic else LinearRegression
-        estimator = family(labelCol=label, maxIter=500, tol=1e-9)
-        models = []
-        with cached(layout.vectorize(self._rows(parts)).select(quoted(label), "features")) as rows:
-            for setting in settings:
-                estimator.setParams(regParam=setting.penalty, elasticNetParam=setting.mix)
-                fitted = estimator.fit(rows)
-                weights = tuple(fitted.coefficients.toArray().tolist())
-                models.append(
-                    LinearModel(layout, setting, n_rows, fitted.intercept, weights, is_logistic)
-                )
-        return models
+        penalty, mix = _for_sample_deviations(setting, n_rows) if is_logistic else setting
+        fitted = family(
+            labelCol=self.design.label, regParam=penalty, elasticNetParam=mix, maxIter=500, tol=1e-9
+        ).fit(vectors)
+        weights = tuple(fitted.coefficients.toArray().tolist())
+        return LinearModel(layout, setting, n_rows, fitted.intercept, weights, is_logistic)
 
 
 def scores_table(spark: SparkSession, **scores: Score) -> DataFrame:
@@ -222,3 +242,11 @@ def best_setting(scores: dict[Setting, Score]) -> Setting:
         return round(-rmse if r2 is None else r2, 11)
 
     return max(scores, key=merit)
+
+
+def _for_sample_deviations(setting: Setting, n_rows: int) -> Setting:
+    """The same penalty for MLlib's logistic regression, which scales by sample deviations."""
+    shrink = (n_rows - 1) / n_rows
+    lasso = setting.penalty * setting.mix * math.sqrt(shrink)
+    ridge = setting.penalty * (1 - setting.mix) * shrink
+    return Setting(lasso + ridge, lasso / (lasso + ridge) if lasso else 0.0)

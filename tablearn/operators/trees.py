@@ -20,13 +20,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablearn.functions.splits import SEED
-from tablearn.operators.features import FeatureLayout
+from tablearn.functions.sql import array_of, literal
+from tablearn.functions.values import predicted
+from tablearn.operators.features import SAVED_LAYOUT, FeatureLayout
+from tablearn.plans.bounded import local_table
 from tablearn.plans.lineage import cached, shared_folder
 
 # Thresholds tried per feature. Many more than MLlib's default of 32, as long-tailed features need.
 MAX_BINS = 256
 
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# A test in MLlib's text of the rules: "feature 2 <= 3.5" or "feature 3 not in {0.0,4.0}".
+_TEST = re.compile(r"feature (?P<feature>\d+)(?P<relation> (not )?in \{(?P<indexes>[\d.,]+)\})?")
 
 
 class Node(NamedTuple):
@@ -46,16 +51,24 @@ class Node(NamedTuple):
 
     @property
     def rule(self) -> tuple:
+        """The node's number and its test."""
         return self.node, self.feature, self.threshold, self.left_groups
 
     @property
     def probability(self) -> float:
+        """The share of label 1."""
         return self.n_positive / max(self.n_rows, 1)
 
     @property
     def prediction(self) -> int:
+        """The majority label, 0 on a tie."""
         return int(2 * self.n_positive > self.n_rows)
 
+    def ancestor(self, depth: int) -> int:
+        """The number of the node at that depth on the way here; its own if it lies no deeper."""
+        own_depth = self.node.bit_length() - 1
+        return self.node >> max(own_depth - depth, 0)
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -66,6 +79,7 @@ class TreeModel:
 
     @property
     def features(self) -> list[str]:
+        """The columns, in the order in which MLlib numbers them."""
         return [*self.layout.numbers, *self.layout.categories]
 
     def with_probability(self, vectors: DataFrame, name: str) -> DataFrame:
@@ -75,6 +89,29 @@ class TreeModel:
         scored = self._transform(vectors, probabilityCol=name)
         return scored.withColumn(name, vector_to_array(F.col(name))[1])
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability`` and ``prediction`` to unencoded rows."""
+        scored = self.with_probability(vectorize(rows, self.layout), "probability")
+        prediction = F.expr(predicted("probability")).alias("prediction")
+        return scored.select(*rows.columns, "probability", prediction)
+
+    def with_predictions_by_depth(self, vectors: DataFrame, max_depth: int) -> DataFrame:
+        """Add ``predictions``: what a single tree says when cut at each depth from 1.
+
+        A greedy tree begins with the shallower ones, so one fit and one pass serve all depths.
+        """
+        if self.fitted is None:
+            return vectors.selectExpr("*", f"array_repeat(int(NULL), {max_depth}) AS predictions")
+        nodes = {node.node: node for node in self.nodes(vectors.sparkSession)}
+
+        def on_the_way_to(leaf: Node) -> str:
+            stops = (nodes[leaf.ancestor(depth)] for depth in range(1, max_depth + 1))
+            return array_of(literal(stop.prediction) for stop in stops)
+
+        by_leaf = array_of(on_the_way_to(node) for node in nodes.values() if node.feature is None)
+        reached = self._transform(vectors, leafCol="leaf")
+        return reached.selectExpr("* EXCEPT (leaf)", f"{by_leaf}[int(leaf)] AS predictions")
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the splits remove."""
         if self.fitted is None:
@@ -86,23 +123,22 @@ class TreeModel:
 
         def by_name(test: re.Match) -> str:
             feature = self.features[int(test["feature"])]
-            if not test["indexes"]:
+            if not test["relation"]:
                 return feature
             groups = self._groups(feature, test["indexes"].split(","))
-            return f"{feature}{test['relation']}{{{', '.join(groups)}}}"
+            return feature + test["relation"].replace(test["indexes"], ", ".join(groups))
 
-        pattern = r"feature (?P<feature>\d+)(?:(?P<relation> (?:not )?in )\{(?P<indexes>[\d.,]+)\})?"
-        rules = self.fitted.toDebugString.partition("\n")[2] if self.fitted else ""
-        return re.sub(pattern, by_name, rules)
+        if self.fitted is None:
+            return ""
+        _, _, rules = self.fitted.toDebugString.partition("\n")
+        return _TEST.sub(by_name, rules)
 
     def nodes(self, spark: SparkSession) -> list[Node]:
         """All nodes, each before its left and then its right subtree."""
         if self.fitted is None:
             return []
         # MLlib shows the statistics of its nodes only in the saved form of a model.
-        path = f"{shared_folder(spark)}/trees-{uuid.uuid4().hex}"
-        self.fitted.write().session(spark).save(path)
-        saved = spark.read.parquet(f"{path}/data")
+        saved = spark.read.parquet(f"{self._save(spark, shared_folder(spark))}/data")
         fields = ["treeID", "nodeData.*"] if "treeID" in saved.columns else ["0 AS treeID", "*"]
         by_id = {(row.treeID, row.id): row for row in saved.selectExpr(*fields).collect()}
 
@@ -112,39 +148,34 @@ class TreeModel:
                 yield from descend(by_id[row.treeID, row.leftChild], 2 * number)
                 yield from descend(by_id[row.treeID, row.rightChild], 2 * number + 1)
 
-        roots = [by_id[key] for key in sorted(by_id) if key[1] == 0]
-        return [node for root in roots for node in descend(root, 1)]
-
-    def accuracy_by_depth(
-        self, vectors: DataFrame, by: str, depths: Sequence[int]
-    ) -> dict[object, tuple[int, list[float | None]]]:
-        """For each value of ``by``: its rows, and a single tree's accuracy when cut at each depth.
-
-        A greedy tree begins with the shallower ones, so one fit and one pass serve all depths.
-        """
-        if self.fitted is None:
-            sizes = vectors.groupBy(by).count().collect()
-            return {side: (n_rows, [None] * len(depths)) for side, n_rows in sizes}
-        nodes = {node.node: node for node in self.nodes(vectors.sparkSession)}
-        leaves = [number for number, node in nodes.items() if node.feature is None]
-        reached = self._transform(vectors, leafCol="leaf").groupBy(by, "leaf", "label").count()
-        sides: dict[object, list] = {}
-        for side, leaf, label, n_rows in reached.collect():
-            sides.setdefault(side, []).append((leaves[int(leaf)], label, n_rows))
-
-        def n_right(counts: list, depth: int) -> int:
-            stops = (nodes[leaf >> max(leaf.bit_length() - 1 - depth, 0)] for leaf, _, _ in counts)
-            return sum(n for stop, (_, label, n) in zip(stops, counts) if stop.prediction == label)
-
-        sizes = {side: sum(n for _, _, n in counts) for side, counts in sides.items()}
-        return {
-            side: (sizes[side], [n_right(counts, depth) / sizes[side] for depth in depths])
-            for side, counts in sides.items()
-        }
+        trees = sorted({tree for tree, _ in by_id})
+        return [node for tree in trees for node in descend(by_id[tree, 0], 1)]
+
+    def to_table(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Save MLlib's model in the folder, and return one row with its path and the categories."""
+        path = self._save(spark, folder) if self.fitted else None
+        is_forest = isinstance(self.fitted, RandomForestClassificationModel)
+        record = *self.layout.to_record().values(), path, is_forest
+        return local_table(spark, [record], f"{SAVED_LAYOUT}, path string, is_forest boolean")
+
+    @classmethod
+    def from_table(cls, saved: DataFrame) -> TreeModel:
+        """The inverse of ``to_table``."""
+        row = saved.first()
+        kind = RandomForestClassificationModel if row.is_forest else DecisionTreeClassificationModel
+        fitted = kind.read().session(saved.sparkSession).load(row.path) if row.path else None
+        return cls(FeatureLayout.from_record(row), fitted)
+
+    def _save(self, spark: SparkSession, folder: str) -> str:
+        path = f"{folder}/trees-{uuid.uuid4().hex}"
+        self.fitted.write().session(spark).save(path)
+        return path
 
     def _transform(self, vectors: DataFrame, **outputs: str) -> DataFrame:
-        names = dict.fromkeys(["predictionCol", "rawPredictionCol", "probabilityCol"], "") | outputs
-        return self.fitted.transform(vectors, {self.fitted.getParam(k): v for k, v in names.items()})
+        """MLlib's ``transform``, with only the named outputs switched on."""
+        names = {"predictionCol": "", "rawPredictionCol": "", "probabilityCol": ""} | outputs
+        params = {self.fitted.getParam(param): name for param, name in names.items()}
+        return self.fitted.transform(vectors, params)
 
     def _node(self, row: Row, number: int) -> Node:
         node = Node(row.treeID, number, round(sum(row.impurityStats)), round(row.impurityStats[1]))
@@ -156,8 +187,8 @@ class TreeModel:
         return node._replace(feature=feature, threshold=left[0])
 
     def _groups(self, feature: str, indexes: Sequence[float | str]) -> list[str]:
-        chosen = set(map(float, indexes))
-        return sorted(v for index, v in enumerate(self.layout.categories[feature]) if index in chosen)
+        chosen, values = set(map(float, indexes)), self.layout.categories[feature]
+        return sorted(value for index, value in enumerate(values) if index in chosen)
 
 
 @dataclass(frozen=True)
@@ -169,6 +200,7 @@ class TreeTrainer:
     is_empty: bool
 
     def tree(self, depth: int) -> TreeModel:
+        """One greedy tree of at most that depth."""
         return self._fit(DecisionTreeClassifier(maxDepth=depth))
 
     def forest(self, depth: int, n_trees: int) -> TreeModel:
@@ -184,7 +216,7 @@ class TreeTrainer:
 
 
 def vectorize(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """Add the ``features`` that a tree reads: numbers as they are, categories as unordered codes."""
+    """Add the ``features`` that a tree reads: numbers as such, categories as unordered codes."""
     return layout.vectorize(rows, one_hot=False)
 
 

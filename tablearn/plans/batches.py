@@ -35,7 +35,8 @@ def sum_over_batches(
     if size * rows.rdd.getNumPartitions() > MAX_UNREDUCED_SUMS:
         sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
     table = sums.toArrow()
-    return np.bincount(table["cell"].to_numpy(), table["value"].to_numpy(), size).reshape(shape)
+    totals = np.bincount(table["cell"].to_numpy(), table["value"].to_numpy(), size)
+    return totals.astype(float).reshape(shape)
 
 
 def with_batch_columns(

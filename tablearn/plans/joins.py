@@ -11,7 +11,9 @@ from pyspark.sql.types import NumericType
 from tablearn.functions.sql import quoted
 
 MAX_BROADCAST_BYTES = 64 << 20
-ROWS_PER_SALT = 2_000_000
+ROWS_PER_SALT = 250_000
+# More shares of one key than a large cluster has cores would gain nothing.
+MAX_SALTS = 20_000
 # Any key beyond this many hottest ones holds too small a share of the rows to need salting.
 MAX_SALTED_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 32
@@ -44,7 +46,7 @@ def salted_join(
         .where(f"count > {ROWS_PER_SALT}")
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_SALTED_KEYS)
-        .selectExpr("_key", f"int(ceil(count / {ROWS_PER_SALT})) AS _salts")
+        .selectExpr("_key", f"int(least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS})) AS _salts")
     )
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:

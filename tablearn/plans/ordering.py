@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from tablearn.plans.bounded import collect_bounded, local_table
 from tablearn.plans.lineage import materialize
@@ -63,6 +64,7 @@ def _slice_offsets(sliced: DataFrame, counts: Sequence[str], by: Sequence[str])
         (*group, number, *before, *(totals[group][c] for c in counts))
         for group, number, before in starts
     ]
-    added = [StructField(f"{kind}_{c}", LongType()) for kind in ("running", "total") for c in counts]
-    schema = StructType(sums.schema.fields[: len(by) + 1] + added)
+    schema = StructType(sums.schema.fields[: len(by) + 1])
+    for kind, count in product(("running", "total"), counts):
+        schema.add(f"{kind}_{count}", LongType())
     return local_table(sliced.sparkSession, records, schema)

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tablearn.functions.sql import exprs, quoted
 from tablearn.plans.joins import lookup_join
@@ -36,7 +37,9 @@ def file_pattern(table: str) -> str:
     return _FILE_PATTERNS.get(table, "*.csv")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | StructType | None = None, **options: str
+) -> DataFrame:
     """A file, folder or glob of CSV with headers. Without a schema, a pass infers the types."""
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, **options)
     return reader.csv(str(path), schema=schema, inferSchema=schema is None)
@@ -52,11 +55,18 @@ def read_csv_table(
     """
     if Location(spark, path).is_folder():
         path = f"{escape_glob(path)}/{file_pattern(table)}"
-    rows = read_csv(spark, path, **_READ_OPTIONS.get(table, {}))
-    names = {_plain(name): name for name in SCHEMAS[table]} | _HEADER_ALIASES.get(table, {})
-    rows = rows.toDF(*(names.get(_plain(header), header) for header in rows.columns))
-    added = {name: F.expr(value) for name, value in if_absent.items() if name not in rows.columns}
-    return _untype_empty_columns(rows, SCHEMAS[table]).withColumns(added)
+    expected, options = SCHEMAS[table], _READ_OPTIONS.get(table, {})
+    known_headers = {_plain(name): name for name in expected} | _HEADER_ALIASES.get(table, {})
+    inferred = read_csv(spark, path, **options).schema
+    names = [known_headers.get(_plain(header), header) for header in inferred.names]
+
+    # Codes that happen to look like numbers must stay as they are written.
+    schema = StructType()
+    for name, field in zip(names, inferred):
+        schema.add(field.name, StringType() if expected.get(name) == "string" else field.dataType)
+    rows = read_csv(spark, path, schema, **options).toDF(*names)
+    added = {name: F.expr(value) for name, value in if_absent.items() if name not in names}
+    return _convert_where_lossless(rows, expected).withColumns(added)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -104,12 +114,25 @@ def _plain(header: str) -> str:
     return header.replace("_", "").lower()
 
 
-def _untype_empty_columns(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
-    """Inference calls a column without any value text; such a column fits every type."""
-    suspects = [
-        name for name, kind in rows.dtypes if kind == "string" and schema.get(name, kind) != kind
-    ]
-    if not suspects:
+def _convert_where_lossless(rows: DataFrame, expected: Mapping[str, str]) -> DataFrame:
+    """Give a column its expected type if inference missed it but every value has it.
+
+    Inference calls a column text if it is empty or spells ``nan`` in lower case, and double if
+    whole numbers are written as ``3.0``.
+    """
+    casts, losses = {}, []
+    for name, found in rows.dtypes:
+        wanted = expected.get(name, found)
+        cast = f"try_cast({quoted(name)} AS {wanted})"
+        if found == "string" and wanted != "string":
+            survives = f"{cast} IS NOT NULL"
+        elif found == "double" and wanted == "int":
+            survives = f"{cast} = {name}"
+        else:
+            continue
+        casts[name] = F.expr(cast)
+        losses.append(f"count({name}) - count_if({survives}) AS {name}")
+    if not casts:
         return rows
-    [counts] = rows.selectExpr(*(f"count({quoted(name)})" for name in suspects)).collect()
-    return rows.withColumns({name: F.lit(None) for name, n in zip(suspects, counts) if n == 0})
+    [n_lost] = rows.selectExpr(*losses).collect()
+    return rows.withColumns({name: cast for name, cast in casts.items() if n_lost[name] == 0})

@@ -1,9 +1,10 @@
-"""Listing and small writes on whatever file system the session uses: local, HDFS or object store."""
+"""Listings and small files on the session's file system: local, HDFS or an object store."""
 
 from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,9 @@ def escape_glob(path: str) -> str:
 
 def fingerprint(rows: DataFrame) -> str:
     """A short text that changes when a file behind the rows is added, removed or rewritten."""
-    files = rows.sparkSession.read.format("binaryFile").load(rows.inputFiles())
-    [(digest,)] = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").collect()
+    paths = [escape_glob(unquote(uri)) for uri in rows.inputFiles()]
+    files = rows.sparkSession.read.format("binaryFile").load(paths)
+    digest = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
     return digest or "0"
 
 
@@ -39,10 +41,6 @@ class Location:
         """The bytes of all files at or below the location."""
         return self._system.getContentSummary(self._root).getLength()
 
-    def modified_at(self) -> int:
-        """The time of the last change, in milliseconds."""
-        return self._system.getFileStatus(self._root).getModificationTime()
-
     def find(self, pattern: str) -> list[str]:
         """The paths below the folder that match a glob, relative to the folder and sorted."""
         matches = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
@@ -60,3 +58,11 @@ class Location:
             stream.close()
         if not self._system.rename(draft, self._to_path(f"{self.path}/{name}")):
             raise OSError(f"could not create {self.path}/{name}")
+
+    def read_text_file(self, name: str) -> str:
+        """The text of a small file in the folder."""
+        stream = self._system.open(self._to_path(f"{self.path}/{name}"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablearn.plans.concurrent import run_together
 from tablearn.plans.lineage import shared_folder
 from tablearn.sources.files import Location
-from tablearn.sources.stored import FINISHED_WRITES, StoredTable
+from tablearn.sources.stored import FINISHED_WRITES, MergeRule, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +28,8 @@ class JobFolder:
         if not output:
             log.info("%s writes to %s", job, self.path)
 
-    def table(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> StoredTable:
+    def table(self, name: str, merge: MergeRule | None = None) -> StoredTable:
+        """The table of that name, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.path}/{name}", merge)
 
     def table_names(self) -> list[str]:

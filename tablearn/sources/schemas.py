@@ -88,7 +88,11 @@ _ALSO_ACCEPTED = {
 
 
 class InvalidInput(ValueError):
-    """An input table is absent, lacks a column or holds one of the wrong type."""
+    """An input table cannot be used, as when it lacks a column or holds one of the wrong type."""
+
+
+class MissingTable(InvalidInput):
+    """An input table is absent."""
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -98,11 +102,16 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
         return rows
     problems = []
     for name, data_type in expected.items():
-        accepted = {data_type, "void", *_ALSO_ACCEPTED.get(data_type, ())}
         if name not in found:
             problems.append(f"column {name} is missing")
-        elif found[name].partition("(")[0] not in accepted:
+        elif not _is_accepted(found[name], data_type):
             problems.append(f"column {name} is {found[name]}, not {data_type}")
     if problems:
         raise InvalidInput(f"{table}: {'; '.join(problems)}")
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in expected.items()))
+    casts = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in expected.items()]
+    return rows.selectExpr(*casts)
+
+
+def _is_accepted(found: str, expected: str) -> bool:
+    without_precision = found.partition("(")[0]
+    return without_precision in {expected, "void", *_ALSO_ACCEPTED.get(expected, ())}

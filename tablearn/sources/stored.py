@@ -7,14 +7,17 @@ write per version. Nothing is changed in place and nothing is deleted. One write
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablearn.sources.files import Location
+from tablearn.functions.sql import exprs, quoted
+from tablearn.sources.files import Location, escape_glob
 
 # Parts are folded into a full write once there are this many and they weigh as much as the rest,
 # which keeps the total of rewritten bytes proportional to the table, or else at the upper count.
@@ -22,6 +25,35 @@ MIN_PARTS_TO_COMPACT = 8
 MAX_PARTS = 256
 
 FINISHED_WRITES = "[0-9]*-{full,part}-*/_SUCCESS"
+_RULE_FILE = "_merge_rule.json"
+
+
+@dataclass(frozen=True)
+class MergeRule:
+    """How the rows of one key become one row, whatever the order in which they came.
+
+    The row with the highest ``latest_by`` wins, and null is lower than any value. Columns named in
+    ``combined`` are instead aggregated over all rows, by a function such as ``sum``.
+    """
+
+    key: Sequence[str]
+    latest_by: Sequence[str] = ()
+    combined: Mapping[str, str] = field(default_factory=dict)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """An aggregation, not a window, so the copies of a hot key shrink before the shuffle."""
+        aggregates = [
+            f"{function}({quoted(name)}) AS {quoted(name)}"
+            for name, function in self.combined.items()
+        ]
+        carried = [name for name in rows.columns if name not in (*self.key, *self.combined)]
+        if carried:
+            ranked = [*self.latest_by, *(name for name in carried if name not in self.latest_by)]
+            aggregates.append(f"max(struct({', '.join(map(quoted, ranked))})) AS _latest")
+        columns = [
+            f"_latest.{quoted(name)}" if name in carried else quoted(name) for name in rows.columns
+        ]
+        return rows.groupBy(*self.key).agg(*exprs(*aggregates)).selectExpr(*columns)
 
 
 class _Write(NamedTuple):
@@ -33,24 +65,22 @@ class _Write(NamedTuple):
 class StoredTable:
     """A table at ``path``.
 
-    A keyed table is given ``merge``, an aggregation that reduces rows to one per key and may be
-    applied to its own output. An upsert then costs as much as its own rows, whatever the table's
-    size, and reads apply ``merge`` to the writes that have not been compacted yet.
+    The writer of a keyed table gives its ``merge`` rule, which is stored with the table for all
+    later readers. An upsert then costs as much as its own rows, whatever the table's size, and
+    reads apply the rule to the writes that have not been compacted yet.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, merge: MergeRule | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._folder = Location(spark, self.path)
         self._merge = merge
         self._schema: StructType | None = None
+        if merge and not self._folder.find(_RULE_FILE):
+            self._folder.add_text_file(_RULE_FILE, json.dumps(asdict(merge)))
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self._finished())
 
     def replace(
@@ -65,7 +95,10 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> StoredTable:
         """Merge rows into a keyed table. Repeating a version changes nothing."""
-        self.append(self._merge(rows), version)
+        rule = self._rule()
+        if rule is None:
+            raise ValueError(f"{self.path} has no merge rule")
+        self.append(rule.apply(rows), version)
         first, *later = self._current()
         if len(later) >= MAX_PARTS or (
             len(later) >= MIN_PARTS_TO_COMPACT and self._bytes(later) >= self._bytes([first])
@@ -84,13 +117,21 @@ class StoredTable:
         if not writes:
             raise FileNotFoundError(f"no finished write under {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(write.path for write in writes))
-        return self._merge(rows) if self._merge and len(writes) > 1 else rows
+        rows = reader.parquet(*(escape_glob(write.path) for write in writes))
+        rule = self._rule() if len(writes) > 1 else None
+        return rule.apply(rows) if rule else rows
 
     def superseded(self) -> list[str]:
-        """Finished writes that the current content no longer needs, for a retention job."""
-        current = self._current()
-        return [write.path for write in self._finished() if write not in current]
+        """Writes that a retention job may remove: neither a read nor a replay needs them."""
+        needed = self._current()
+        if needed:
+            needed += self._current(before=needed[-1].version)
+        return [write.path for write in self._finished() if write not in needed]
+
+    def _rule(self) -> MergeRule | None:
+        if self._merge is None and self._folder.find(_RULE_FILE):
+            self._merge = MergeRule(**json.loads(self._folder.read_text_file(_RULE_FILE)))
+        return self._merge
 
     def _write(
         self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablearn.plans.concurrent import run_together
 from tablearn.sources.csv_files import read_csv_lines, read_csv_table
 from tablearn.sources.files import Location, escape_glob
-from tablearn.sources.schemas import InvalidInput, conform
+from tablearn.sources.schemas import InvalidInput, MissingTable, conform
 
 # A folder that holds each table as <name>.parquet, <name>.csv or a folder <name> of CSV files,
 # or else the path of each table by its name.
@@ -24,13 +24,13 @@ def table_path(spark: SparkSession, data: Data, table: str) -> str:
     """Where the table lies."""
     if isinstance(data, Mapping):
         if table not in data:
-            raise InvalidInput(f"{table}: no path was given")
+            raise MissingTable(f"{table}: no path was given")
         return str(data[table]).rstrip("/")
     for suffix in (".parquet", ".csv", ""):
         location = Location(spark, f"{data}/{table}{suffix}")
         if location.exists():
             return location.path
-    raise InvalidInput(f"{table}: not found in {data}")
+    raise MissingTable(f"{table}: not found in {data}")
 
 
 def read_table(
@@ -61,6 +61,6 @@ def stream_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
         raise InvalidInput(f"{table}: streams read Parquet, but the table is at {path}")
     parent, slash, name = escape_glob(path).rpartition("/")
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
     # As a glob, the path may be a single file as well as a folder that keeps receiving files.
-    files = reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(f"{parent}{slash}{{{name}}}")
-    return conform(files, table)
+    return conform(reader.parquet(f"{parent}{slash}{{{name}}}"), table)

@@ -10,16 +10,18 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablearn.functions.sql import exprs, literal
-from tablearn.jobs.courses.views import N_RECOMMENDATIONS, as_ratings, histories, read_ratings
+from tablearn.functions.sql import literal
+from tablearn.jobs.courses.views import N_RECOMMENDATIONS, as_ratings, histories, items_as_courses
 from tablearn.operators import factorization
-from tablearn.operators.factorization import FactorModel
+from tablearn.operators.factor_model import FactorModel, one_row_per_match
 from tablearn.operators.ratings import add_cells, merge_repeats, to_cells, to_histories
+from tablearn.plans.concurrent import run_together
 from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
 from tablearn.sources.outputs import JobFolder
+from tablearn.sources.stored import MergeRule
 from tablearn.sources.tables import Data, stream_table
-from tablearn.streaming.runner import for_each_batch, keep_latest
+from tablearn.streaming.runner import FIRST_VERSION, for_each_batch
 
 RETRAINED_ON = datetime.date(2024, 7, 1)
 
@@ -32,42 +34,38 @@ def stream_course_model_refresh(
 ) -> DataFrame:
     """Refresh the factors and the affected users' recommendations as views arrive.
 
-    The first run trains in full on the views before ``retrained_on``; all other views are taken in
-    as a stream. A batch solves its users again from their whole history, then the courses, and then
-    gives those users five unwatched courses. ``version`` is the batch that last did so, 0 for the
-    full training. An older view that arrives after the first run waits for the next retraining.
+    The first batch trains in full on its views from before ``retrained_on``. Every other view,
+    however late it comes, refreshes that model: its user is solved again from their whole history,
+    then the courses are, and then the user is given five unwatched courses. ``version`` is the
+    batch that last did so, 0 for the full training. To retrain, name a new ``output``.
     """
     folder = JobFolder(spark, "stream_course_model_refresh", output)
-    state, is_past = _State(folder), f"viewed_at < {literal(retrained_on)}"
-    if not state.recommendations.exists():
-        state.start(factorization.factorize(histories(read_ratings(spark, data).where(is_past))))
-    arrivals = as_ratings(stream_table(spark, data, "course_views")).where(f"({is_past}) IS NOT TRUE")
-    for_each_batch(arrivals, folder, state.refresh)
-    picks = "posexplode(arrays_zip(matches, scores)) AS (place, pick)"
-    return (
-        state.recommendations.read()
-        .selectExpr("user_id", "version", picks)
-        .selectExpr(
-            "user_id",
-            "place + 1 AS rank",
-            "pick.matches AS course_id",
-            "pick.scores AS score",
-            "version",
-        )
-    )
+    model = _StoredModel(folder)
+    is_past = f"viewed_at < {literal(retrained_on)}"
+
+    def take_in(ratings: DataFrame, version: int) -> None:
+        if version == FIRST_VERSION:
+            if not model.recommendations.exists():
+                model.train(ratings.where(is_past))
+            ratings = ratings.where(f"({is_past}) IS NOT TRUE")
+        model.refresh(ratings, version)
 
+    for_each_batch(as_ratings(stream_table(spark, data, "course_views")), folder, take_in)
+    ranked = one_row_per_match(model.recommendations.read())
+    return items_as_courses(ranked.select("user_id", "rank", "item_id", "score", "version"))
 
-class _State:
-    """The stored model. A batch reads only earlier versions, so it can safely be repeated."""
+
+class _StoredModel:
+    """The model's three tables. A batch reads only earlier versions, so it can be repeated."""
 
     def __init__(self, folder: JobFolder):
-        newest = keep_latest(["user_id"], "version")
+        newest = MergeRule(key=["user_id"], latest_by=["version"])
         self.users = folder.table("users", merge=newest)
         self.courses = folder.table("courses")
         self.recommendations = folder.table("recommendations", merge=newest)
 
-    def start(self, model: FactorModel) -> None:
-        users = materialize(model.users)
+    def train(self, ratings: DataFrame) -> None:
+        users = materialize(factorization.factorize(histories(ratings)).users)
         self._store(0, users, factorization.item_equations(users))
 
     def refresh(self, ratings: DataFrame, version: int) -> None:
@@ -82,14 +80,18 @@ class _State:
         after = materialize(
             factorization.solve_users(
                 to_histories(add_cells(to_cells(before), fresh)),
-                all_courses.select("item_id", *exprs(known_or_drawn)),
+                all_courses.selectExpr("item_id", known_or_drawn),
             )
         )
         self._store(version, after, factorization.exchange_users(courses, before, after))
 
     def _store(self, version: int, users: DataFrame, equations: DataFrame) -> None:
-        stamp = f"{version}L AS version"
-        self.users.upsert(users.selectExpr("*", stamp), version)
-        self.courses.replace(factorization.solve_items(equations), version)
-        best = FactorModel(users, self.courses.read()).top_items(N_RECOMMENDATIONS, unrated_only=True)
-        self.recommendations.upsert(best.selectExpr("user_id", "matches", "scores", stamp), version)
+        stamped = users.selectExpr("*", f"{version}L AS version")
+        run_together(
+            users.sparkSession,
+            lambda: self.users.upsert(stamped, version),
+            lambda: self.courses.replace(factorization.solve_items(equations), version),
+        )
+        model = FactorModel(stamped, self.courses.read(), factorization.RANK)
+        best = model.top_items(N_RECOMMENDATIONS, unrated_only=True)
+        self.recommendations.upsert(best.select("user_id", "matches", "scores", "version"), version)

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tablearn.functions.sql import exprs
 from tablearn.jobs.courses.views import as_ratings, items_as_courses
 from tablearn.sources.outputs import JobFolder
+from tablearn.sources.stored import MergeRule
 from tablearn.sources.tables import Data, stream_table
-from tablearn.streaming.runner import first_arrivals, for_each_batch, keep_latest
+from tablearn.streaming.runner import first_arrivals, for_each_batch
+
+WEEK_START = "trunc(date(viewed_at), 'week') AS week_start"
+MERGE_CELLS = MergeRule(
+    key=["user_id", "course_id"],
+    latest_by=["last_viewed_at", "last_rating"],
+    combined={"n_ratings": "sum", "total_rating": "sum"},
+)
 
 
 def stream_course_ratings_upsert(
@@ -20,7 +28,7 @@ def stream_course_ratings_upsert(
     equal times the highest rating wins. So the order of arrival never matters.
     """
     folder = JobFolder(spark, "stream_course_ratings_upsert", output)
-    stored = folder.table("ratings", merge=_merge_cells)
+    stored = folder.table("ratings", merge=MERGE_CELLS)
     cells = _rating_stream(spark, data).selectExpr(
         "user_id",
         "course_id",
@@ -44,7 +52,7 @@ def stream_weekly_course_activity(
     ratings = (
         _rating_stream(spark, data)
         .where("viewed_at IS NOT NULL")
-        .selectExpr("trunc(date(viewed_at), 'week') AS week_start", "course_id", "user_id", "rating")
+        .selectExpr(WEEK_START, "course_id", "user_id", "rating")
     )
     # Streams cannot count distinct values, so a viewer's first view adds a row without a rating.
     viewers = first_arrivals(ratings.drop("rating"), [*key, "user_id"])
@@ -60,24 +68,10 @@ def stream_weekly_course_activity(
         )
     )
     folder = JobFolder(spark, "stream_weekly_course_activity", output)
-    weeks = folder.table("weeks", merge=keep_latest(key, "n_ratings"))
+    weeks = folder.table("weeks", merge=MergeRule(key, latest_by=["n_ratings"]))
     for_each_batch(activity, folder, weeks.upsert, "update", large_state=True)
     return weeks.read()
 
 
 def _rating_stream(spark: SparkSession, data: Data) -> DataFrame:
     return items_as_courses(as_ratings(stream_table(spark, data, "course_views")))
-
-
-def _merge_cells(cells: DataFrame) -> DataFrame:
-    return (
-        cells.groupBy("user_id", "course_id")
-        .agg(
-            *exprs(
-                "sum(n_ratings) AS n_ratings",
-                "sum(total_rating) AS total_rating",
-                "max(struct(last_viewed_at, last_rating)) AS latest",
-            )
-        )
-        .selectExpr("* EXCEPT (latest)", "latest.*")
-    )

@@ -7,25 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.jobs.gym.standing_segments import STARTING_CENTRES, measure_points
 from tablearn.operators import kmeans
+from tablearn.plans.batches import to_matrix
 from tablearn.plans.bounded import local_table
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data, stream_table
-from tablearn.streaming.runner import for_each_batch
+from tablearn.streaming.runner import FIRST_VERSION, for_each_batch
 
 
 def stream_gym_clusters(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Keep the four competitor segments current, seeing each competitor only once.
 
     A point joins the centre that is nearest when it arrives, for good, and a centre is the mean of
-    all that joined it. The ``centres`` are stored after every batch and are the stream's only state.
+    all that joined it. The ``centres`` stored after every batch are the stream's only state.
     """
     folder = JobFolder(spark, "stream_gym_clusters", output)
     stored = folder.table("centres")
 
     def absorb(batch: DataFrame, version: int) -> None:
         centres, absorbed = STARTING_CENTRES, np.zeros(len(STARTING_CENTRES), dtype=np.int64)
-        if version > 1:
-            _, centres, absorbed = map(np.array, zip(*sorted(stored.read(before=version).collect())))
+        if version > FIRST_VERSION:
+            earlier = stored.read(before=version).toArrow().sort_by("cluster")
+            centres, absorbed = to_matrix(earlier["centre"]), earlier["n_absorbed"].to_numpy()
         [arrivals] = kmeans.assign(measure_points(batch), [centres])
         records = zip(range(len(centres)), arrivals.means_with(absorbed), absorbed + arrivals.sizes)
         table = local_table(spark, records, "cluster int, centre array<double>, n_absorbed bigint")

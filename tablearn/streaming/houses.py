@@ -17,7 +17,8 @@ def stream_house_profile(spark: SparkSession, data: Data, output: str | None = N
 
     A sale counts once, however far apart its copies arrive. Stored as ``months``.
     """
-    sales = HAS_PRICE.usable(stream_table(spark, data, "house_sales")).where("sqft_living IS NOT NULL")
+    priced = HAS_PRICE.usable(stream_table(spark, data, "house_sales"))
+    sales = priced.where("sqft_living IS NOT NULL")
     key = ["house_id", "sale_date"]
     profile = (
         first_arrivals(sales.select(*key, "price", "sqft_living"), key)

@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablearn.functions.sql import exprs, quoted
 from tablearn.sources.outputs import JobFolder
 
+# Batches are numbered from here, which leaves version 0 of a stored table for its starting state.
+FIRST_VERSION = 1
+
 _STATE = "spark.sql.streaming.stateStore"
 # State that grows with the data belongs on disk, and only its changes in the shared folder.
 _STATE_ON_DISK = {
@@ -19,6 +21,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost one more lookup for every write.
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,12 +35,12 @@ def for_each_batch(
 ) -> None:
     """Call ``handle(batch, version)`` for all that has arrived.
 
-    Versions start at 1, which leaves version 0 of a stored table for its starting state. After a
-    stop the last batch comes again with the same version, which a stored table counts only once.
+    After a stop the last batch comes again with the same version, which a stored table counts only
+    once.
     """
 
     def numbered(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, batch_id + 1)
+        handle(batch, FIRST_VERSION + batch_id)
 
     with _settings(folder.spark, _STATE_ON_DISK if large_state else {}):
         _catch_up(stream.writeStream.outputMode(mode).foreachBatch(numbered), folder)
@@ -64,17 +68,6 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
 
 
-def keep_latest(key: Sequence[str], order: str) -> Callable[[DataFrame], DataFrame]:
-    """The ``merge`` of a stored table in which a key's row with the highest ``order`` wins."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        others = ", ".join(quoted(name) for name in rows.columns if name not in key)
-        latest = rows.groupBy(*key).agg(*exprs(f"max_by(struct({others}), {order}) AS latest"))
-        return latest.select(*key, "latest.*")
-
-    return merge
-
-
 def _catch_up(writer: DataStreamWriter, folder: JobFolder) -> None:
     writer = writer.option("checkpointLocation", f"{folder.path}/progress")
     query = writer.trigger(availableNow=True).start()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablearn.functions.sql import literal
 from tablearn.jobs.subscribers.observations import (
     ACTIVE,
+    DEPLOYED_ON,
     FEATURE_COLUMNS,
     INACTIVITY,
     INACTIVITY_RIDGE,
@@ -27,10 +28,9 @@ from tablearn.operators.moments import Cells, moment_aggregates
 from tablearn.operators.screening import Screen
 from tablearn.operators.training import Trainer
 from tablearn.sources.outputs import JobFolder
+from tablearn.sources.stored import MergeRule
 from tablearn.sources.tables import Data, stream_table
-from tablearn.streaming.runner import append_to_files, for_each_batch, keep_latest
-
-DEPLOYED_ON = datetime.date(2024, 1, 1)
+from tablearn.streaming.runner import append_to_files, for_each_batch
 
 
 def stream_active_subscribers(
@@ -42,30 +42,35 @@ def stream_active_subscribers(
     older observation which arrives late cannot bring the user back.
     """
     folder = JobFolder(spark, "stream_active_subscribers", output)
-    subscribers = folder.table("subscribers", merge=keep_latest(["user_id"], "observation_date"))
+    latest = MergeRule(key=["user_id"], latest_by=["observation_date"])
+    subscribers = folder.table("subscribers", merge=latest)
     removed = f"({ACTIVE.passed}) IS NOT TRUE AS removed"
     changes = stream_table(spark, data, "chapter_views").selectExpr(*FEATURE_COLUMNS, removed)
     for_each_batch(changes, folder, subscribers.upsert)
     return subscribers.read().where("NOT removed").drop("removed")
 
 
-def stream_views_regression(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def stream_views_regression(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """Update a ridge forecast of views as observations arrive, without reading old ones again.
 
     The stream's whole state is one row of moments, and the ``model`` stored after each batch is
     exactly the one that a fit on all rows so far would give.
     """
     folder = JobFolder(spark, "stream_views_regression", output)
-    stored, layout = folder.table("model"), FeatureLayout(NUMBERS)
+    stored = folder.table("model")
+    layout, columns = FeatureLayout(NUMBERS), [*NUMBERS, VIEWS.label]
 
     def publish(totals: DataFrame, version: int) -> None:
-        moments = Cells(totals.toArrow()).pool(layout)
+        moments = Cells(totals.toArrow(), columns).pool(layout)
         [model] = least_squares.fit(moments, layout, [VIEWS_RIDGE])
         n_rows, rmse, r2 = least_squares.score(model, moments)
         stored.replace(model.coefficients(spark, n_rows=n_rows, r2=r2, rmse=rmse), version)
 
     rows = labelled(stream_table(spark, data, "chapter_views"), ACTIVE & Screen.filled("age"))
-    for_each_batch(rows.agg(*moment_aggregates([*NUMBERS, VIEWS.label])), folder, publish, "complete")
+    totals = rows.agg(*moment_aggregates(columns))
+    for_each_batch(totals, folder, publish, "complete")
     return stored.read()
 
 

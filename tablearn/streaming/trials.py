@@ -1,16 +1,28 @@
-"""Trial deliveries, taken in as they arrive."""
+"""Trial deliveries, taken in and scored as they arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.jobs.deliveries.loading import parse_feed
-from tablearn.jobs.trials.trials import COUNTRY_GROUP, LABEL, NUMBERS, register_country_grouping
+from tablearn.jobs.trials.trials import (
+    COUNTRY_GROUP,
+    LABEL,
+    NUMBERS,
+    USABLE,
+    conversion_forest,
+    read_trials,
+    register_country_grouping,
+)
 from tablearn.operators.csv_checks import bad_lines, good_lines
+from tablearn.operators.trees import TreeModel
 from tablearn.plans.lineage import cached
 from tablearn.sources.outputs import JobFolder
+from tablearn.sources.stored import MergeRule
 from tablearn.sources.tables import Data, stream_table
-from tablearn.streaming.runner import for_each_batch, keep_latest
+from tablearn.streaming.runner import for_each_batch
+
+LAST_LINE_WINS = MergeRule(key=["trial_id"], latest_by=["line_id"])
 
 
 def stream_trial_files_ingest(
@@ -22,16 +34,47 @@ def stream_trial_files_ingest(
     added to ``quarantine`` with their reason.
     """
     folder = JobFolder(spark, "stream_trial_files_ingest", output)
-    trials = folder.table("trials", merge=keep_latest(["trial_id"], "line_id"))
-    quarantine = folder.table("quarantine")
+    trials, quarantine = folder.table("trials", merge=LAST_LINE_WINS), folder.table("quarantine")
     register_country_grouping(spark, data)
 
     def ingest(batch: DataFrame, version: int) -> None:
         with cached(batch) as parsed:
-            rows = good_lines(parsed).selectExpr("trial_id", "line_id", COUNTRY_GROUP, *NUMBERS, LABEL)
-            trials.upsert(rows, version)
+            trials.upsert(_as_trials(parsed), version)
             quarantine.append(bad_lines(parsed), version)
 
-    lines = stream_table(spark, data, "csv_lines")
-    for_each_batch(parse_feed(lines, "free_trials", required=["trial_id"]), folder, ingest)
+    for_each_batch(_parsed_lines(spark, data), folder, ingest)
     return trials.read()
+
+
+def stream_trial_conversion_scoring(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
+    """Give each newly delivered trial its chance of converting, from a saved forest.
+
+    The first run trains the ``model`` on ``free_trials``. In ``scores`` a corrected trial replaces
+    its earlier score, and a trial that lacks a feature has none. Bad lines are left to
+    ``stream_trial_files_ingest``, which quarantines them.
+    """
+    folder = JobFolder(spark, "stream_trial_conversion_scoring", output)
+    saved, scores = folder.table("model"), folder.table("scores", merge=LAST_LINE_WINS)
+    if not saved.exists():
+        saved.replace(conversion_forest(read_trials(spark, data)).to_table(spark, folder.path))
+    forest = TreeModel.from_table(saved.read())
+    register_country_grouping(spark, data)
+
+    def score(batch: DataFrame, version: int) -> None:
+        with cached(_as_trials(batch)) as trials:
+            scored = forest.transform(USABLE.usable(trials))
+            rows = scored.unionByName(USABLE.rejected(trials), allowMissingColumns=True)
+            scores.upsert(rows.select("trial_id", "line_id", "probability", "prediction"), version)
+
+    for_each_batch(_parsed_lines(spark, data), folder, score)
+    return scores.read()
+
+
+def _parsed_lines(spark: SparkSession, data: Data) -> DataFrame:
+    return parse_feed(stream_table(spark, data, "csv_lines"), "free_trials", required=["trial_id"])
+
+
+def _as_trials(parsed: DataFrame) -> DataFrame:
+    return good_lines(parsed).selectExpr("trial_id", "line_id", COUNTRY_GROUP, *NUMBERS, LABEL)

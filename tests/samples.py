@@ -1,4 +1,4 @@
-"""Small tables with every kind of odd row. All values, the broken lines too, are made up for tests."""
+"""Small tables with every kind of odd row. All values and broken lines are made up for tests."""
 
 from __future__ import annotations
 
@@ -169,7 +169,8 @@ def _free_trials(draw: random.Random) -> list[tuple]:
 def _gym_results(draw: random.Random) -> list[tuple]:
     rows = []
     for competitor_id in range(80):
-        weight, gender = draw.randint(55, 110), draw.choice(["M", "M", "M", "F", "F", "f", "", None])
+        weight = draw.randint(55, 110)
+        gender = draw.choice(["M", "M", "M", "F", "F", "f", "", None])
         age, reps = draw.choice([None, *range(18, 45)]), weight // 2 + draw.randint(0, 9)
         rows.append((competitor_id, gender, age, draw.randint(150, 195), weight, reps))
     return rows + [(MAX_LONG - number, *row[1:]) for number, row in enumerate(rows[:6])]
@@ -202,7 +203,10 @@ def _csv_lines() -> list[tuple]:
         "3,2023-02-29,false,CARD,US,1,1,3,10,2,1",
         "3,2024-1-5,false,CARD,US,1,1,3,10,2,1",
         "3,2024-01-05,yes,CARD,US,1,1,3,10,2,1",
-        *(f"3,2024-01-05,false, CARD ,US,1,1,{n},10,2,1" for n in ("+3", " 3", "3.0", "\u0663", "007")),
+        *(
+            f"3,2024-01-05,false, CARD ,US,1,1,{age},10,2,1"
+            for age in ("+3", " 3", "3.0", "\u0663", "007")
+        ),
         f"{MAX_LONG},2024-01-05,false,CARD,US,1,1,{MAX_INT + 1},10,2,1",
         f"{MAX_LONG + 1},2024-01-05,false,CARD,US,1,1,3,10,2,1",
         '4,2024-01-05,false,"CARD,US,1,1,3,10,2,1',

@@ -1,4 +1,4 @@
-"""Where an input outgrows what may be broadcast or collected, the other way gives the same result."""
+"""Where an input outgrows what may be broadcast or collected, the result stays the same."""
 
 from __future__ import annotations
 

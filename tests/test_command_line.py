@@ -11,8 +11,9 @@ from pyarrow import csv
 
 from tablearn.__main__ import main
 from tablearn.catalog import JOBS
+from tablearn.sources.schemas import SCHEMAS
 from tablearn.sources.stored import StoredTable
-from tests.support import assert_rows, stored
+from tests.support import Tables, assert_rows, stored
 
 PROJECT = tomllib.loads((Path(__file__).parents[1] / "pyproject.toml").read_text())
 SCRIPTS = {name: target for name, target in PROJECT["project"]["scripts"].items() if "-" in name}
@@ -33,12 +34,22 @@ def exports(small, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="module")
+def twins(small, tmp_path_factory) -> Tables:
+    """The exported values in Parquet. In CSV an empty field is null, whether quoted or not."""
+    tables = Tables(tmp_path_factory.mktemp("twins"))
+    for name, schema in SCHEMAS.items():
+        columns = (f"nullif({c}, '') AS {c}" if schema[c] == "string" else c for c in schema)
+        tables.add(name, small.sql(f"SELECT {', '.join(columns)} FROM {name}"))
+    return tables
+
+
 @pytest.mark.parametrize("script", SCRIPTS)
-def test_entry_point_gives_the_same_result_from_csv(spark, small, exports, output, capsys, script):
+def test_entry_point_gives_the_same_result_from_csv(spark, twins, exports, output, capsys, script):
     module, _, function = SCRIPTS[script].partition(":")
     getattr(importlib.import_module(module), function)(["--data", str(exports), "--output", output])
     assert f"result ({output}/result)" in capsys.readouterr().out
-    from_parquet = JOBS[script.replace("-", "_")](spark, small.path)
+    from_parquet = JOBS[script.replace("-", "_")](spark, twins.path)
     assert_rows(StoredTable(spark, f"{output}/result").read(), from_parquet, tolerance=1e-6)
 
 
@@ -49,7 +60,9 @@ def test_entry_point_gives_the_same_result_from_csv(spark, small, exports, outpu
         ("trial_conversion_tree_and_forest", "free_trials", "trial_id"),
     ],
 )
-def test_exports_without_ids_are_split_by_row(spark, small, exports, tmp_path, output, job, table, key):
+def test_exports_without_ids_are_split_by_row(
+    spark, small, exports, tmp_path, output, job, table, key
+):
     csv.write_csv(small.arrow(table).drop_columns(key), tmp_path / "anonymous.csv")
     paths = {table: tmp_path / "anonymous.csv", "country_groups": exports / "country_groups.csv"}
     flags = [f"--{name.replace('_', '-')}={path}" for name, path in paths.items()]
@@ -63,6 +76,14 @@ def test_a_job_takes_its_own_options(spark, small, output):
     assert stored(spark, output, "result")["country_group"].nunique() == 3
 
 
+def test_bare_exports_of_views_and_requests_are_enough(spark, tmp_path, output):
+    header = "userId,courseId,proportionWatched\n"
+    (tmp_path / "course_views.csv").write_text(f"{header}1,20,0.5\n1,21,1\n2,21,0.25\n")
+    (tmp_path / "course_requests.csv").write_text(f"{header}2,20,0.5\n3,21,0.5\n")
+    main(["course_pair_scores", "--data", str(tmp_path), "--output", output, "--keep-unknown"])
+    assert stored(spark, output, "result", "user_id")["score"].isna().tolist() == [False, True]
+
+
 def test_invalid_input_is_named(spark, tmp_path, capsys):
     (tmp_path / "gym.csv").write_text("competitor_id,gender,age,height,weight\n1,M,old,170,70\n")
     with pytest.raises(SystemExit, match="2"):

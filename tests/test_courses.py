@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,11 @@ import pytest
 from pytest import approx
 
 from tablearn.jobs.courses import recommendations, watch_table
-from tablearn.jobs.courses.model import course_model_factors, course_model_tuning
+from tablearn.jobs.courses.model import (
+    course_model_factors,
+    course_model_tuning,
+    course_ranking_quality,
+)
 from tablearn.jobs.courses.recommender import course_recommender
 from tablearn.jobs.courses.retention import retention_recommendations
 from tablearn.jobs.subscribers.inactivity_studies import at_risk_subscribers
@@ -41,6 +46,9 @@ class Published:
         rows = table.index.get_indexer(pairs["user_id"])
         return table.to_numpy()[rows, table.columns.get_indexer(pairs["course_id"])]
 
+    def assert_scores(self, pairs: pd.DataFrame) -> None:
+        np.testing.assert_allclose(pairs["score"], self.look_up(self.scores, pairs), atol=1e-3)
+
     def assert_best_five(self, found: pd.DataFrame, users=None, unwatched=False) -> None:
         scores = self.scores.where(self.own.isna().to_numpy()) if unwatched else self.scores
         wanted = scores if users is None else scores[scores.index.isin(users)]
@@ -72,12 +80,14 @@ def test_factors_minimise_the_loss(published):
         assert found.to_dict() == ratings[f"{side}_id"].value_counts().to_dict()
     loss = brute.factor_loss(ratings, users, courses)
     assert users.shape[1] == courses.shape[1] == 10
-    assert loss == approx(brute.factor_loss(ratings, brute.solve_side(ratings, "user_id", courses), courses))
+    best_users = brute.solve_side(ratings, "user_id", courses)
+    assert loss == approx(brute.factor_loss(ratings, best_users, courses))
 
     next_courses = brute.solve_side(ratings, "course_id", users)
     next_users = brute.solve_side(ratings, "user_id", next_courses)
     assert brute.factor_loss(ratings, next_users, next_courses) > 0.85 * loss
-    about_course_means = ratings["rating"] - ratings.groupby("course_id")["rating"].transform("mean")
+    course_means = ratings.groupby("course_id")["rating"].transform("mean")
+    about_course_means = ratings["rating"] - course_means
     assert brute.factor_loss(ratings, users, courses, 0) < np.square(about_course_means).sum()
 
 
@@ -89,7 +99,7 @@ def test_recommender_serves_all_users_and_the_requests(spark, published, output)
     requested = requested_users(published.tables)
     published.assert_best_five(stored(spark, output, "request_recommendations"), requested)
     pairs = stored(spark, output, "request_scores")
-    np.testing.assert_allclose(pairs["score"], published.look_up(published.scores, pairs), atol=1e-3)
+    published.assert_scores(pairs)
     assert len(stored(spark, output, "example_users")) == 5
     assert len(stored(spark, output, "watch_table")) == len(published.users)
     counts = stored(spark, output, "row_counts")
@@ -105,7 +115,7 @@ def test_pair_scores_keep_repeats_and_drop_strangers(spark, published):
     scored = recommendations.course_pair_scores(spark, published.tables.path, published.folder)
     found = frame(scored, "user_id", "course_id")
     assert found[["user_id", "course_id"]].equals(known)
-    np.testing.assert_allclose(found["score"], published.look_up(published.scores, found), atol=1e-3)
+    published.assert_scores(found)
     np.testing.assert_allclose(found["own_rating"], published.look_up(published.own, found))
 
 
@@ -136,9 +146,10 @@ def test_coverage_counts_every_course_of_the_catalogue(spark, published):
     # A user whose only ratings are 0 scores all courses alike, and ties go to the lowest id.
     order = np.argsort(-published.scores.to_numpy(), kind="stable")
     best = published.scores.columns.to_numpy()[order[:, :5]]
-    viewers = published.own.count()
+    viewers = published.own.count().to_dict()
+    recommended, first = Counter(best.ravel().tolist()), Counter(best[:, 0].tolist())
     expected = [
-        (course, title, int(viewers.get(course, 0)), *(int((b == course).sum()) for b in (best, best[:, 0])))
+        (course, title, viewers.get(course, 0), recommended[course], first[course])
         for course, title in zip(*published.tables.arrow("courses").to_pydict().values())
     ]
     assert_rows(job(spark, published.tables.path, published.folder), expected)
@@ -178,6 +189,28 @@ def test_tuning_agrees_with_an_independent_run(spark, medium):
         assert row[2:5] == approx((len(test), len(rest) - len(test), baseline))
 
 
+def test_ranking_quality_counts_hits_among_held_out_courses(spark, sample, tables):
+    ratings = sample.frame(RATINGS)
+    is_train = np.array([bucket(f"{u}:{c}") < 8 for u, c, _ in ratings.itertuples(index=False)])
+    watched = ratings[is_train].groupby("user_id")["course_id"].agg(set)
+    held_out = ratings[~is_train].groupby("user_id")["course_id"].agg(set)
+    held_out = held_out[held_out.index.isin(watched.index)]
+
+    views = ((u, c, r / 100, None) for u, c, r in ratings[is_train].itertuples(index=False))
+    personal = recommendations.course_recs_unwatched(spark, tables.add("course_views", views).path)
+    audiences = Counter(course for courses in watched for course in courses)
+    popular = sorted(audiences, key=lambda course: (-audiences[course], course))
+    offers = {
+        "factors": frame(personal).groupby("user_id")["course_id"].agg(set).to_dict(),
+        "popularity": {u: [c for c in popular if c not in own][:5] for u, own in watched.items()},
+    }
+    found = frame(course_ranking_quality(spark, sample.path)).set_index("method")
+    for method, offered in offers.items():
+        hits = np.array([len(own.intersection(offered.get(u, ()))) for u, own in held_out.items()])
+        expected = len(hits), np.mean(hits > 0), hits.mean() / 5, np.mean(hits / held_out.map(len))
+        assert found.loc[method].tolist() == approx(expected)
+
+
 def test_wide_table_holds_the_summed_ratings(spark, sample, output):
     watch_table.course_watch_pivot(spark, sample.path, output)
     expected = sample.frame(RATINGS).groupby(["user_id", "course_id"])["rating"].sum().unstack()
@@ -210,4 +243,5 @@ def test_audience_estimates_are_close(spark, sample):
     )
     found = frame(watch_table.course_audience_estimates(spark, sample.path), "course_id", "period")
     assert found.drop(columns="viewers").equals(exact.drop(columns="viewers"))
-    assert (abs(found["viewers"] - exact["viewers"]) <= np.maximum(0.05 * exact["viewers"], 2)).all()
+    allowed = np.maximum(0.05 * exact["viewers"], 2)
+    assert (abs(found["viewers"] - exact["viewers"]) <= allowed).all()

@@ -105,7 +105,8 @@ def test_a_stopped_merge_leaves_the_register_and_a_rerun_completes_it(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "append", stop)
         house_sales_merge(spark, awkward.path, output)
-    assert len(stored(spark, output, "sales")) == awkward.sql("SELECT DISTINCT * FROM house_sales").num_rows
+    register = awkward.sql("SELECT DISTINCT * FROM house_sales")
+    assert len(stored(spark, output, "sales")) == register.num_rows
     for _ in range(2):
         assert_matches_sql(spark, house_sales_merge, awkward, output)
 

@@ -12,8 +12,11 @@ from tests.support import Tables
 FIXED_ROW_COUNTS = {
     "column_cardinality_estimates": 44,
     "course_model_tuning": 4,
+    "course_ranking_quality": 2,
     "gym_centres_refinement": 4,
+    "house_feature_contributions": 9,
     "house_field_study": 160,
+    "house_learning_curve": 8,
     "house_pairwise_correlations": 361,
     "inactivity_baseline_rates": 2,
     "inactivity_calibration": 10,

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pytest import approx
 
-from tablearn.jobs.houses import preparation, price_studies
+from tablearn.jobs.houses import model_review, preparation, price_studies
 from tablearn.jobs.houses.profile import house_price_quantiles
 from tablearn.jobs.houses.raw_row_model import house_price_raw_row_model, price_estimator
 from tablearn.jobs.houses.sales import TRAINABLE
@@ -89,7 +89,8 @@ def test_holdout_rows_change_no_other_prediction(spark, tmp_path):
         changed = (sale(n, **(change if held_out[n] else {})) for n in range(200))
         after = Tables(tmp_path / job.__name__).add("house_sales", changed)
         second = frame(job(spark, after.path), *KEY)
-        assert second["prediction"][~held_out].tolist() == approx(first["prediction"][~held_out].tolist())
+        unchanged = first["prediction"][~held_out].tolist()
+        assert second["prediction"][~held_out].tolist() == approx(unchanged)
 
 
 def test_fitted_raw_row_model_survives_saving(spark, awkward, output):
@@ -165,7 +166,8 @@ def test_valuation_of_unpriced_sales(spark, sample, output):
 def test_quartiles_are_prices_of_about_the_right_rank(spark, sample):
     rows = sample.frame("FROM house_sales WHERE zipcode IS NOT NULL AND isfinite(price)")
     found = frame(house_price_quantiles(spark, sample.path), "zipcode")
-    for row, (zipcode, prices) in zip(found.itertuples(), rows.groupby("zipcode")["price"], strict=True):
+    districts = rows.groupby("zipcode")["price"]
+    for row, (zipcode, prices) in zip(found.itertuples(), districts, strict=True):
         assert (row.zipcode, row.n_sales) == (zipcode, len(prices))
         assert (row.min_price, row.max_price) == (prices.min(), prices.max())
         for share, value in [(0.25, row.p25), (0.5, row.p50), (0.75, row.p75)]:
@@ -193,3 +195,57 @@ def test_every_slot_is_named(spark, awkward, output):
     names = stored(spark, output, "slot_names", "slot")
     assert names["slot"].tolist() == list(range(vectors["vector_size"][0]))
     assert names["name"].tolist() == brute.term_names(sales(awkward), NUMBERS, CATEGORIES, True)
+
+
+def test_a_feature_far_from_zero_costs_no_precision(spark, tmp_path):
+    def weights(offset):
+        rows = (sale(n, bedrooms=offset + n % 5) for n in range(200))
+        tables = Tables(tmp_path / str(offset)).add("house_sales", rows)
+        report = price_studies.house_price_model_report(spark, tables.path)
+        return report.where("term != 'intercept'")
+
+    assert_rows(weights(2_000_000_000), weights(0), tolerance=1e-6)
+
+
+def test_contributions_equal_refits_without_each_feature(spark, sample):
+    rows = sales(sample)
+    train, holdout = rows[rows["bucket"] < 8], rows[rows["bucket"] >= 8]
+    full = brute.r2(holdout["label"], brute.predict(ridge(train), holdout))
+    found = frame(model_review.house_feature_contributions(spark, sample.path))
+    assert found["feature"].tolist() == NUMBERS + CATEGORIES
+    for row in found.itertuples():
+        names = brute.term_names(train, NUMBERS, CATEGORIES)
+        others = [name for name in names if name.partition("=")[0] != row.feature]
+        prediction = brute.predict(brute.fit(train, others, 0.1), holdout)
+        assert [row.rmse, row.r2] == errors(holdout["label"], prediction)
+        assert row.r2_lost == approx(full - row.r2, abs=1e-9)
+
+
+def test_learning_curve(spark, sample):
+    rows = sales(sample)
+    holdout = rows[rows["bucket"] >= 8]
+    found = frame(model_review.house_learning_curve(spark, sample.path), "train_share")
+    for row, n_buckets in zip(found.itertuples(), range(1, 9), strict=True):
+        train = rows[rows["bucket"] < n_buckets]
+        model = ridge(train)
+        assert (row.train_share, row.n_train) == (n_buckets / 10, len(train))
+        train_rmse = brute.rms(train["label"] - brute.predict(model, train))
+        assert row.train_rmse == approx(train_rmse, abs=1e-5 * rows["label"].std())
+        expected = errors(holdout["label"], brute.predict(model, holdout))
+        assert [row.holdout_rmse, row.holdout_r2] == expected
+
+
+def test_intervals_cover_nine_in_ten_held_out_prices(spark, medium):
+    rows = sales(medium)
+    model = ridge(rows[rows["bucket"] < 6])
+    calibration, holdout = rows[rows["bucket"].isin([6, 7])], rows[rows["bucket"] >= 8]
+    misses = abs(calibration["label"] - brute.predict(model, calibration))
+
+    found = frame(model_review.house_price_intervals(spark, medium.path), *KEY)
+    assert found["prediction"].to_numpy() == approx(brute.predict(model, holdout))
+    assert found["covered"].equals(found["label"].between(found["low"], found["high"]))
+    assert found["covered"].mean() == approx(0.9, abs=0.04)
+    for grade, margin in (found["high"] - found["prediction"]).groupby(found["grade"]):
+        own = misses[calibration["grade"] == grade]
+        basis = own if len(own) >= 50 else misses
+        assert margin.to_numpy() == approx(np.quantile(basis, 0.9, method="inverted_cdf"))

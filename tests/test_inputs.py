@@ -24,15 +24,18 @@ def test_missing_columns_and_wrong_types_are_refused_by_name(spark, awkward, tab
     for name in (*FEATURE_TABLES[:-1], "course_views"):
         tables.add(name, awkward.arrow(name))
     results = awkward.arrow("gym_results")
-    tables.add("gym_results", results.drop_columns(["age", "height"]).append_column("age", results["gender"]))
-    with pytest.raises(InvalidInput, match="column age is string, not int; column height is missing"):
+    misfit = results.drop_columns(["age", "height"]).append_column("age", results["gender"])
+    tables.add("gym_results", misfit)
+    complaint = "column age is string, not int; column height is missing"
+    with pytest.raises(InvalidInput, match=complaint):
         model_input_validation(spark, tables.path)
     with pytest.raises(InvalidInput, match="courses: not found"):
         read_table(spark, tables.path, "courses")
 
 
 def test_narrower_types_and_extra_columns_are_accepted(spark, tables):
-    tables.add("courses", pa.table({"title": ["a"], "note": [1], "course_id": pa.array([7], "int16")}))
+    columns = {"title": ["a"], "note": [1], "course_id": pa.array([7], "int16")}
+    tables.add("courses", pa.table(columns))
     assert dict(read_table(spark, tables.path, "courses").dtypes) == SCHEMAS["courses"]
 
 
@@ -44,6 +47,15 @@ def test_csv_headers_match_in_any_case_and_empty_columns_fit_any_type(spark, tab
     assert_rows(rows, [(1, 'a,"b"', 23, None, 88, 55)])
 
 
+def test_csv_values_take_their_expected_type_only_where_nothing_is_lost(spark, tables):
+    export, header = tables.folder / "gym_results.csv", ",".join(SCHEMAS["gym_results"])
+    export.write_text(f"{header}\n1,01,23.0,170,88,55\n")
+    assert_rows(read_table(spark, tables.path, "gym_results"), [(1, "01", 23, 170, 88, 55)])
+    export.write_text(f"{header}\n1,01,23.0,170,88,55\n2,02,23.5,170,88,55\n")
+    with pytest.raises(InvalidInput, match="column age is double, not int"):
+        read_table(spark, tables.path, "gym_results")
+
+
 def test_the_property_register_is_read_in_its_own_spelling(spark, tables):
     short = {"house_id": "id", "sale_date": "date", "view_score": "view", "latitude": "lat"}
     short |= {"condition_score": "condition", "longitude": "long"}
@@ -62,7 +74,8 @@ def test_csv_with_a_given_schema_and_a_glob(spark, tmp_path):
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    files = {"z first+%.csv": [f"line {n}" if n % 9 else "" for n in range(500)], "a.csv": ["x", "y"]}
+    long_file = [f"line {n}" if n % 9 else "" for n in range(500)]
+    files = {"z first+%.csv": long_file, "a.csv": ["x", "y"]}
     (tmp_path / "feed").mkdir()
     for delivered_at, (name, lines) in enumerate(files.items(), start=1):
         (tmp_path / "feed" / name).write_text("\r\n".join(lines) + "\n")

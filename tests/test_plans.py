@@ -42,7 +42,8 @@ def test_running_totals_equal_those_of_one_window(spark, by):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_large_lookup_is_joined_with_salt(spark, monkeypatch, how):
-    rows = spark.range(0, 6000, 1, 12).selectExpr("id", "IF(id % 2 = 0, 7, nullif(id % 90, 1)) AS key")
+    key = "IF(id % 2 = 0, 7, nullif(id % 90, 1)) AS key"
+    rows = spark.range(0, 6000, 1, 12).selectExpr("id", key)
     lookup = spark.range(80).selectExpr("id AS key", "string(id) AS name")
     assert "BroadcastHashJoin [key" in plan_of(joins.lookup_join(rows, lookup, ["key"], how))
 

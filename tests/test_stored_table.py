@@ -4,19 +4,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tablearn.sources import stored
-from tablearn.sources.stored import StoredTable
+from tablearn.sources.stored import MergeRule, StoredTable
 from tests.support import assert_rows, plan_of
 
-
-def add_up(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+ADD_UP = MergeRule(["key"], combined={"n": "sum"})
 
 
 def counts(spark, *pairs):
-    return spark.sql(f"SELECT col1 AS key, bigint(col2) AS n FROM VALUES {', '.join(map(str, pairs))}")
+    values = ", ".join(map(str, pairs))
+    return spark.sql(f"SELECT col1 AS key, bigint(col2) AS n FROM VALUES {values}")
 
 
 def test_replace_and_append(spark, output):
@@ -31,7 +29,7 @@ def test_replace_and_append(spark, output):
 
 
 def test_a_repeated_version_counts_once(spark, output):
-    table = StoredTable(spark, output, merge=add_up)
+    table = StoredTable(spark, output, merge=ADD_UP)
     table.upsert(counts(spark, ("a", 1), ("a", 1)), version=1)
     for _ in range(2):
         table.upsert(counts(spark, ("a", 10), ("b", 5)), version=2)
@@ -41,6 +39,15 @@ def test_a_repeated_version_counts_once(spark, output):
     assert "Exchange" not in plan_of(table.read())
 
 
+def test_any_reader_of_a_keyed_table_sees_the_latest_rows(spark, output):
+    table = StoredTable(spark, output, merge=MergeRule(["key"], latest_by=["n"]))
+    table.upsert(counts(spark, ("a", 2), ("b", 1)).selectExpr("'first' AS note", "*"))
+    table.upsert(counts(spark, ("a", 1), ("b", 3)).selectExpr("'second' AS note", "*"))
+    assert_rows(StoredTable(spark, output).read(), [("first", "a", 2), ("second", "b", 3)])
+    with pytest.raises(ValueError, match="no merge rule"):
+        StoredTable(spark, f"{output}-plain").upsert(counts(spark, ("a", 1)))
+
+
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, output):
     table = StoredTable(spark, output).replace(spark.range(2))
     with pytest.raises(PySparkException):
@@ -53,7 +60,7 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, output):
 
 def test_parts_are_compacted_as_they_pile_up(spark, output, monkeypatch):
     monkeypatch.setattr(stored, "MIN_PARTS_TO_COMPACT", 2)
-    table = StoredTable(spark, output, merge=add_up)
+    table = StoredTable(spark, output, merge=ADD_UP)
     for _ in range(3):
         table.upsert(counts(spark, ("a", 1)))
     assert len(table.read().inputFiles()) == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import numpy as np
@@ -109,7 +110,8 @@ def test_gym_centres_absorb_each_point_once(spark, medium, tables, output):
         clusters = np.r_[clusters, brute.distances(points, centres).argmin(axis=1)]
         centres = brute.cluster_means(absorbed, clusters, centres)
 
-        found = frame(stream_gym_clusters(spark, tables.add("gym_results", batch).path, output), "cluster")
+        tables.add("gym_results", batch)
+        found = frame(stream_gym_clusters(spark, tables.path, output), "cluster")
         assert np.stack(found["centre"]) == approx(centres)
         assert found["n_absorbed"].tolist() == np.bincount(clusters, minlength=4).tolist()
         forget_last_batch(output)
@@ -117,27 +119,31 @@ def test_gym_centres_absorb_each_point_once(spark, medium, tables, output):
 
 def test_refreshed_course_model_stays_consistent_with_all_ratings(spark, small, tables, output):
     past = small.sql("FROM course_views WHERE viewed_at < '2024-07-01'")
-    first, second, third = thirds(small.sql("FROM course_views WHERE (viewed_at < '2024-07-01') IS NOT true"))
+    recent = small.sql("FROM course_views WHERE (viewed_at < '2024-07-01') IS NOT true")
+    first, second, third = thirds(recent)
     tables.add("course_views", past).add("course_views", first).add("course_views", second)
     stream_course_model_refresh(spark, tables.path, output)
     forget_last_batch(output)
-    tables.add("course_views", [*third.to_pylist(), (-1, -1, 0.9, None)])
+    newcomer, very_late = (-1, -1, 0.9, None), (-2, 1001, 0.4, dt.datetime(2023, 1, 1))
+    tables.add("course_views", [*third.to_pylist(), newcomer, very_late])
     found = frame(stream_course_model_refresh(spark, tables.path, output), "user_id", "rank")
 
     ratings = tables.frame(
         """SELECT user_id, course_id, 100 * proportion_watched AS rating FROM course_views
            WHERE user_id + course_id IS NOT NULL AND proportion_watched BETWEEN 0 AND 1"""
     )
-    users, courses = stored(spark, output, "users", "user_id"), stored(spark, output, "courses", "item_id")
+    users = stored(spark, output, "users", "user_id")
+    courses = stored(spark, output, "courses", "item_id")
     assert courses["n_ratings"].tolist() == ratings.groupby("course_id").size().tolist()
     tastes = pd.DataFrame(np.stack(users["factors"]), users["user_id"])
     exact = brute.solve_side(ratings, "course_id", tastes)
     np.testing.assert_allclose(np.stack(courses["factors"]), exact, atol=1e-6)
-    assert brute.factor_loss(ratings, tastes, exact, 0) < 0.25 * len(ratings) * ratings["rating"].var()
+    squared_error = brute.factor_loss(ratings, tastes, exact, 0)
+    assert squared_error < 0.25 * len(ratings) * ratings["rating"].var()
 
     assert found["user_id"].tolist() == users["user_id"].repeat(5).tolist()
     assert found.merge(ratings, on=["user_id", "course_id"]).empty
     newest = found[found["version"] == 4]
-    assert -1 in set(newest["user_id"]) and set(found["version"]) == {0, 2, 3, 4}
+    assert {-1, -2} < set(newest["user_id"]) and set(found["version"]) == {0, 2, 3, 4}
     products = tastes.loc[newest["user_id"]].to_numpy() * exact.loc[newest["course_id"]].to_numpy()
     np.testing.assert_allclose(newest["score"], products.sum(axis=1), atol=1e-4)

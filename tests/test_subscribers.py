@@ -59,7 +59,9 @@ def test_views_regression_refits_the_best_setting(spark, sample, output):
     names = terms(rows, drop_last=True)
     fit, validation = rows[scored["role"] == "fit"], rows[scored["role"] == "validation"]
     merit = {
-        setting: brute.r2(validation["label"], brute.predict(brute.fit(fit, names, *setting), validation))
+        setting: brute.r2(
+            validation["label"], brute.predict(brute.fit(fit, names, *setting), validation)
+        )
         for setting in SETTINGS
     }
     [winner] = set(zip(scored["penalty"], scored["mix"]))
@@ -167,13 +169,15 @@ def test_classifier_refits_the_most_accurate_setting(spark, sample, output):
     [winner] = set(zip(scored["penalty"], scored["mix"]))
     assert accuracy[winner] == approx(max(accuracy.values()), abs=0.002)
     train = fit | validation
-    assert brute.rms(scored["probability"][train] - brute.sigmoid(margins(winner, train, train))) < 1e-4
+    exact = brute.sigmoid(margins(winner, train, train))
+    assert brute.rms(scored["probability"][train] - exact) < 1e-4
     assert (scored["prediction"] == (scored["probability"] > 0.5)).all()
 
     holdout = scored[~train]
     rates = stored(spark, output, "rates").set_index(["side", "label"]).loc["holdout", 1]
     assert rates["accuracy"] == approx(np.mean(holdout["label"] == holdout["prediction"]))
-    assert rates["positive_correctness"] == approx(holdout["prediction"][holdout["label"] == 1].mean())
+    recall = holdout["prediction"][holdout["label"] == 1].mean()
+    assert rates["positive_correctness"] == approx(recall)
     confusion = stored(spark, output, "confusion", "label", "prediction").query("side == 'holdout'")
     assert confusion["n_rows"].tolist() == holdout.groupby(["label", "prediction"]).size().tolist()
 
@@ -183,7 +187,8 @@ def test_inactivity_coefficients_reach_the_minimum(spark, sample):
     found = frame(inactivity_studies.inactivity_coefficients(spark, sample.path)).set_index("term")
     exact = brute.fit(rows, terms(rows, drop_last=True), 0.01, 0.5, logistic=True)
     assert set(found.index) == set(exact.index)
-    reached, least = (brute.objective(c, rows, 0.01, 0.5, True) for c in (found["coefficient"], exact))
+    reached = brute.objective(found["coefficient"], rows, 0.01, 0.5, logistic=True)
+    least = brute.objective(exact, rows, 0.01, 0.5, logistic=True)
     assert reached == approx(least)
     hits = (brute.predict(found["coefficient"], rows) > 0) == rows["label"]
     assert found["accuracy"].to_numpy() == approx(hits.mean())
@@ -213,6 +218,21 @@ def test_calibration_bands(spark, sample):
     assert found["mean_probability"].tolist() == approx(means.tolist(), abs=1e-4, nan_ok=True)
 
 
+def test_gains_follow_the_ranked_holdout(spark, sample):
+    rows = observations(sample, INACTIVE)
+    holdout = rows[~rows["is_train"]]
+    probability = idle_probabilities(rows[rows["is_train"]], holdout)
+    place = pd.Series(probability, holdout.index).rank(method="max", ascending=False)
+    bands = holdout["label"].groupby(np.ceil(10 * place / len(holdout))).agg(["size", "sum"])
+    captured = bands["sum"].cumsum() / holdout["label"].sum()
+
+    found = frame(inactivity_studies.inactivity_gains(spark, sample.path), "band")
+    assert found["band"].tolist() == bands.index.tolist()
+    assert found[["n_rows", "n_inactive"]].to_numpy().tolist() == bands.to_numpy().tolist()
+    assert found["captured"].tolist() == approx(captured.tolist())
+    assert found["lift"].tolist() == approx(list(captured * len(holdout) / bands["size"].cumsum()))
+
+
 def test_at_risk_subscribers_are_ranked_by_a_model_of_earlier_rows(spark, sample):
     rows = observations(sample, INACTIVE)
     current = rows[rows["is_current"]].drop_duplicates("user_id")
@@ -237,4 +257,5 @@ def test_streamed_scores_come_from_the_model_of_the_past(spark, sample):
 def test_classifier_of_a_single_label_predicts_it(spark, tables, views, label):
     tables.add("chapter_views", [observation(n, next_month_views=views) for n in range(40)])
     scored = frame(subscriber_inactivity_classifier(spark, tables.path))
-    assert scored["probability"].to_numpy() == approx(label) and set(scored["prediction"]) == {label}
+    assert scored["probability"].to_numpy() == approx(label)
+    assert set(scored["prediction"]) == {label}

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tablearn.jobs.trials import tree_studies
+from tablearn.jobs.trials.countries import trial_country_grouping
 from tablearn.jobs.trials.thresholds import trial_split_candidates
 from tablearn.jobs.trials.tree_and_forest import trial_conversion_tree_and_forest
 from tablearn.jobs.trials.trials import register_country_grouping
+from tablearn.streaming.trials import stream_trial_conversion_scoring
 from tests import brute_force as brute
-from tests.samples import COUNTRY_GROUPS
+from tests.samples import COUNTRY_GROUPS, deliveries
 from tests.support import assert_rows, assert_shares, bucket, frame, stored
 
 NUMBERS = ["rebill_period", "chapter_access_count", "seconds_watched"]
@@ -34,13 +37,25 @@ def follow_rules(nodes, rows):
         if node.feature is not None:
             values = rows[node.feature]
             assert (node.left_groups is None) != np.isnan(node.threshold)
-            left = values <= node.threshold if node.left_groups is None else values.isin(node.left_groups)
+            is_numeric = node.left_groups is None
+            left = values <= node.threshold if is_numeric else values.isin(node.left_groups)
             left = left.to_numpy()
             reaching |= {2 * node.node: here & left, 2 * node.node + 1: here & ~left}
         yield node, here, left
     assert not reaching
 
 
+def forest_probabilities(spark, tables, rows):
+    """The rows scored by hand, with the exported forest of the given tables."""
+    trees = frame(tree_studies.trial_forest_rules(spark, tables.path)).groupby("tree")
+    return sum(
+        here * node.probability / len(trees)
+        for _, nodes in trees
+        for node, here, left in follow_rules(nodes, rows)
+        if left is None
+    )
+
+
 def stump_accuracy(rows):
     return brute.greedy_tree_hits(rows, FEATURES, 1)[1] / len(rows)
 
@@ -88,7 +103,8 @@ def test_neither_holdout_labels_nor_file_layout_change_predictions(spark, small,
 def test_tree_rules_hold_true_counts_and_near_best_splits(spark, sample):
     rows = trials(sample)
     label, n_right = rows["label"].to_numpy(), 0
-    for node, here, left in follow_rules(frame(tree_studies.trial_tree_rules(spark, sample.path)), rows):
+    nodes = frame(tree_studies.trial_tree_rules(spark, sample.path))
+    for node, here, left in follow_rules(nodes, rows):
         assert node.node < 16
         assert (node.n_trials, node.n_converted) == (here.sum(), label[here].sum())
         assert node.prediction == int(label[here].mean() > 0.5)
@@ -122,15 +138,18 @@ def test_exported_forest_scores_trials_without_spark(spark, sample):
 
 def test_watch_time_is_the_most_important_feature_where_it_decides(spark, awkward):
     ranking = frame(tree_studies.trial_feature_importance(spark, awkward.path), "rank")
-    assert sorted(ranking["feature"]) == sorted(FEATURES) and ranking["feature"][0] == "seconds_watched"
-    assert ranking["importance"].sum() == approx(1) and ranking["importance"].is_monotonic_decreasing
+    assert sorted(ranking["feature"]) == sorted(FEATURES)
+    assert ranking["feature"][0] == "seconds_watched"
+    assert ranking["importance"].sum() == approx(1)
+    assert ranking["importance"].is_monotonic_decreasing
 
 
 def test_depth_tuning_tracks_the_exact_greedy_tree(spark, sample):
     rows = trials(sample)
     train = rows[rows["trial_id"].map(bucket) < 8]
     found = frame(tree_studies.trial_tree_depth_tuning(spark, sample.path), "max_depth")
-    assert set(zip(found["n_train"], found["n_validation"])) == {(len(train), len(rows) - len(train))}
+    assert set(found["n_train"]) == {len(train)}
+    assert set(found["n_validation"]) == {len(rows) - len(train)}
     exact = brute.greedy_tree_hits(train, FEATURES, 6)[1:] / len(train)
     assert found["train_accuracy"].to_numpy() == approx(exact, abs=0.03)
     assert np.flatnonzero(found["is_best"]).tolist() == [found["validation_accuracy"].argmax()]
@@ -139,7 +158,8 @@ def test_depth_tuning_tracks_the_exact_greedy_tree(spark, sample):
 def test_cutting_the_deep_tree_equals_fitting_a_shallow_one(spark, awkward, tables):
     rows, raw = trials(awkward), awkward.arrow("free_trials")
     validation = rows[rows["trial_id"].map(bucket) >= 8]
-    tables.add("free_trials", raw.filter(pa.array(bucket(n) < 8 for n in raw["trial_id"].to_pylist())))
+    is_train = pa.array(bucket(n) < 8 for n in raw["trial_id"].to_pylist())
+    tables.add("free_trials", raw.filter(is_train))
     tables.add("country_groups", COUNTRY_GROUPS)
     nodes = frame(tree_studies.trial_tree_rules(spark, tables.path, depth=3))
     n_right = sum(
@@ -164,6 +184,45 @@ def test_cut_points_divide_the_values_evenly(spark, sample):
 
 def test_country_grouping_is_callable_by_name(spark, awkward):
     register_country_grouping(spark, awkward.path)
-    query = "SELECT group_country(c), count(1) FROM VALUES ('DE'), ('de'), (NULL) AS t(c) GROUP BY 1"
+    codes = "VALUES ('DE'), ('de'), (NULL) AS t(c)"
+    query = f"SELECT group_country(c), count(1) FROM {codes} GROUP BY 1"
     assert_rows(spark.sql(query), [("EUROPE", 1), ("OTHER", 2)])
     assert spark.range(1).select(F.call_function("group_country", F.lit("GB"))).first()[0] == "GB"
+
+
+def test_the_standard_grouping_stands_in_for_a_missing_table(spark, small, tables):
+    tables.add("free_trials", small.arrow("free_trials"))
+    with_table = trial_country_grouping(spark, small.path).toArrow()
+    assert_rows(trial_country_grouping(spark, tables.path), with_table)
+
+
+def test_errors_by_country_are_those_of_the_forest_of_the_training_trials(spark, sample, tables):
+    raw, rows = sample.arrow("free_trials"), trials(sample)
+    is_train = pa.array(bucket(n) < 8 for n in raw["trial_id"].to_pylist())
+    tables.add("free_trials", raw.filter(is_train))
+    tables.add("country_groups", sample.arrow("country_groups"))
+    tested = rows[rows["trial_id"].map(bucket) >= 8]
+    tested = tested.assign(probability=forest_probabilities(spark, tables, tested))
+
+    found = frame(tree_studies.trial_errors_by_country(spark, sample.path), "country_group")
+    for row, (group, own) in zip(found.itertuples(), tested.groupby("country_group"), strict=True):
+        label, prediction = own["label"], own["probability"] > 0.5
+        assert row[1:3] == (group, len(own))
+        assert row[3:5] == approx((label.mean(), own["probability"].mean()))
+        rates = [prediction == label, prediction[label == 1], prediction[label == 0]]
+        assert row[5:] == approx([rate.mean() for rate in rates], nan_ok=True)
+
+
+def test_arriving_trials_are_scored_by_the_saved_forest(spark, small, tables, output):
+    lines = ["header", "1,US,1,0,9,5000", "2,XX,6,0,0,0", "3,GB,1,0,2,60", "3,GB,1,0,2,"]
+    *first, correction = deliveries([("free_trials", "a.csv", lines)])
+    tables.add("free_trials", small.arrow("free_trials")).add("csv_lines", first)
+    rows = pd.DataFrame([("US", 1, 9, 5000), ("OTHER", 6, 0, 0), ("GB", 1, 2, 60)], None, FEATURES)
+    expected = forest_probabilities(spark, tables, rows).tolist()
+    scores = frame(stream_trial_conversion_scoring(spark, tables.path, output), "trial_id")
+    assert scores["probability"].tolist() == approx(expected)
+
+    tables.add("free_trials", [(-n, "US", 1, 0, 9, 5000) for n in range(1, 500)])
+    tables.add("csv_lines", [correction, (99, *first[1][1:])])
+    scores = frame(stream_trial_conversion_scoring(spark, tables.path, output), "trial_id")
+    assert scores["probability"].tolist() == approx([*expected[:2], np.nan], nan_ok=True)
