@@ -42,7 +42,8 @@ def run_job(job: Job, tables: Iterable[str], argv: Sequence[str] | None = None)
         result = job(**{name: arguments[name] for name in parameters})
     except InvalidInput as error:
         parser.exit(2, f"{parser.prog}: invalid input: {error}\n")
-    folder.publish(result=result)
+    if not arguments["skip_result"]:
+        folder.publish(result=result)
     for name in folder.table_names():
         print(f"{name} ({folder.path}/{name})")
         if arguments["show"]:
@@ -61,6 +62,7 @@ def _parser(job: Job, tables: Sequence[str]) -> argparse.ArgumentParser:
         parser.add_argument(_flag(table), metavar="PATH", help="*.parquet, or a CSV file or folder")
     parser.add_argument("--output", metavar="FOLDER", help="default: new, in spark.checkpoint.dir")
     parser.add_argument("--show", metavar="N", type=int, default=20, help="rows printed per table")
+    parser.add_argument("--skip-result", action="store_true", help="store only the other tables")
     for name, parameter in inspect.signature(job).parameters.items():
         if name not in _STANDARD_PARAMETERS:
             _add_option(parser, name, parameter.default)

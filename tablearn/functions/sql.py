@@ -63,6 +63,11 @@ def doubles(values: Iterable[float]) -> str:
     return f"CAST(split('{text}', ',') AS ARRAY<DOUBLE>)"
 
 
+def strings(values: Iterable[str]) -> str:
+    """An array of strings, even if there are none."""
+    return f"CAST({array_of(map(literal, values))} AS ARRAY<STRING>)"
+
+
 def one_of(expression: str, values: Iterable) -> str:
     """Whether the expression equals any of the values; false if there are none."""
     listed = ", ".join(literal(value) for value in values)

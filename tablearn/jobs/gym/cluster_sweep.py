@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.cli import run_job
 from tablearn.functions.sql import array_of, exprs, nullable_double
-from tablearn.jobs.gym.competitors import COMPLETE, MEASURES
+from tablearn.jobs.gym.competitors import COMPLETE, MEASURE_VECTOR, MEASURES
 from tablearn.operators import kmeans
 from tablearn.operators.cluster_quality import nearest_centres
-from tablearn.operators.features import FeatureLayout
+from tablearn.operators.features import FeatureLayout, dense_indicators
 from tablearn.plans.bounded import local_table
 from tablearn.plans.lineage import cached, materialize
 from tablearn.sources.outputs import JobFolder
@@ -72,8 +72,8 @@ def gym_best_segments(spark: SparkSession, data: Data) -> DataFrame:
 def _sweep(competitors: DataFrame) -> tuple[DataFrame, list[_Fit]]:
     """Every competitor's point, and the fit for each k."""
     layout = FeatureLayout.learn(competitors, MEASURES, ["gender"], drop_last=True)
-    indicators = [f"gender_index = {slot}" for slot in range(layout.block_sizes["gender"])]
-    point = array_of(f"double({value})" for value in [*indicators, *MEASURES]) + " AS point"
+    genders = dense_indicators("gender", layout.block_sizes["gender"])
+    point = f"concat({genders}, {MEASURE_VECTOR}) AS point"
     encoded = layout.encode(competitors)
     distinct = encoded.groupBy("gender_index", *MEASURES).agg(*exprs("count(1) AS copies"))
     fits = []

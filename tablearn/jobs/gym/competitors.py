@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from tablearn.functions.sql import array_of
 from tablearn.operators.screening import Screen
 
 MEASURES = ("age", "height", "weight", "no_of_reps")
+MEASURE_VECTOR = array_of(f"double({measure})" for measure in MEASURES)
 
 MEASURED = Screen.filled(*MEASURES)
 COMPLETE = Screen.filled("competitor_id", "gender") & MEASURED

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tablearn.functions.sql import array_of, exprs
-from tablearn.jobs.gym.competitors import MEASURED, MEASURES
+from tablearn.functions.sql import exprs
+from tablearn.jobs.gym.competitors import MEASURE_VECTOR, MEASURED, MEASURES
 from tablearn.operators import kmeans
 from tablearn.plans.bounded import local_table
 from tablearn.plans.lineage import cached, materialize
@@ -21,7 +21,7 @@ STARTING_CENTRES = np.array(
 def measure_points(results: DataFrame) -> DataFrame:
     """The distinct points of the competitors who have all four measures, with their copies."""
     distinct = MEASURED.usable(results).groupBy(*MEASURES).agg(*exprs("count(1) AS copies"))
-    return distinct.selectExpr(f"{array_of(f'double({m})' for m in MEASURES)} AS point", "copies")
+    return distinct.selectExpr(f"{MEASURE_VECTOR} AS point", "copies")
 
 
 def gym_centres_refinement(spark: SparkSession, data: Data) -> DataFrame:

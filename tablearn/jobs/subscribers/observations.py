@@ -11,6 +11,7 @@ from tablearn.functions.values import label_not_positive, or_zero
 from tablearn.operators.linear_model import Setting, grid
 from tablearn.operators.screening import Screen
 from tablearn.operators.training import Design
+from tablearn.sources.csv_files import NEW_IDS
 from tablearn.sources.tables import Data, read_table
 
 NUMBERS = ("age", "first_sub", "all_time_views", "last_month_views")
@@ -35,7 +36,7 @@ SIDE = f"IF({md5_bucket('user_id')} < 9, 'train', 'holdout')"
 ROLE = random_role("user_id", {"fit": 0.81, "validation": 0.09, "holdout": 0.1})
 
 # In an anonymised CSV export, every observation stands for a user of its own.
-ANONYMOUS_USERS = {"user_id": "monotonically_increasing_id()"}
+ANONYMOUS_USERS = {"user_id": NEW_IDS}
 
 # The export leaves first_sub and the counts empty where it means 0.
 FEATURE_COLUMNS = (

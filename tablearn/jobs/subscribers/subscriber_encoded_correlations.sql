@@ -15,7 +15,10 @@ WITH used AS (
     FROM used
 ), variables AS (
     SELECT name, (SELECT count(*) FROM used) AS n, sum(x) AS total, sum(x * x) AS squares
-    FROM entries GROUP BY name
+    FROM (FROM entries UNION ALL BY NAME
+          SELECT unnest(['age', 'first_sub', 'all_time_views', 'last_month_views',
+                         'next_month_views']) AS name)
+    GROUP BY name
 ), products AS (
     SELECT a.name AS variable_a, b.name AS variable_b, sum(a.x * b.x) AS product
     FROM entries a JOIN entries b USING (row_id) GROUP BY ALL

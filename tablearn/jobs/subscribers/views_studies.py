@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,10 @@ from tablearn.jobs.subscribers.observations import (
     read_labelled,
 )
 from tablearn.operators.evaluation import regression_metrics
-from tablearn.operators.linear_model import Score, Setting
-from tablearn.operators.training import Trainer, best_setting
+from tablearn.operators.linear_model import Setting
+from tablearn.operators.training import Trainer
 from tablearn.plans.bounded import local_table
-from tablearn.sources.files import Location, fingerprint
+from tablearn.sources.files import Location, escape_glob, fingerprint
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data
 
@@ -67,9 +68,9 @@ def views_grid_scores(spark: SparkSession, data: Data, output: str | None = None
             score = {"n_train": model.n_rows, "n_validation": n_rows, "rmse": rmse, "r2": r2}
             stored.add_text_file(_file_name(setting), json.dumps(setting._asdict() | score))
 
-    scores = sorted(spark.read.json(stored.path, _SETTING_SCORE).collect())
-    best = best_setting({Setting(*row[:2]): Score(*row[3:]) for row in scores})
-    records = ((*row, Setting(*row[:2]) == best) for row in scores)
+    scores = sorted(spark.read.json(escape_glob(stored.path), _SETTING_SCORE).collect())
+    best = min(scores, key=lambda row: math.inf if row.rmse is None else row.rmse)
+    records = ((*row, row is best) for row in scores)
     return local_table(spark, records, f"{_SETTING_SCORE}, is_best boolean")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.functions.sql import exprs
 from tablearn.jobs.trials.trials import read_trials
-from tablearn.operators.features import rank_values
+from tablearn.operators.features import FeatureLayout
 from tablearn.operators.grouping import group_rare_values
 from tablearn.sources.tables import Data, read_table
 
@@ -18,14 +18,19 @@ def trial_country_grouping(spark: SparkSession, data: Data) -> DataFrame:
 
 def trial_country_index_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """Translate each country index back to its group, with the group's conversion rate."""
-    groups = read_trials(spark, data).groupBy(*exprs("country_group AS value"))
-    counts = groups.agg(*exprs("count(1) AS n_rows", "sum(label) AS n_converted"))
-    return rank_values(counts, by=()).selectExpr(
-        "category_index AS country_index",
-        "value AS country_group",
-        "n_rows AS n_trials",
+    trials = read_trials(spark, data)
+    layout = FeatureLayout.learn(trials, (), ["country_group"])
+    by_index = (
+        layout.encode(trials)
+        .groupBy("country_group_index")
+        .agg(*exprs("count(1) AS n_trials", "sum(label) AS n_converted"))
+    )
+    return layout.decode(by_index).selectExpr(
+        "country_group_index AS country_index",
+        "country_group",
+        "n_trials",
         "n_converted",
-        "n_converted / n_rows AS conversion_rate",
+        "n_converted / n_trials AS conversion_rate",
     )
 
 

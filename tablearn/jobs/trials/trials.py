@@ -12,6 +12,7 @@ from tablearn.operators.grouping import register_grouping
 from tablearn.operators.screening import Screen
 from tablearn.operators.trees import TreeModel, TreeTrainer, tree_trainer
 from tablearn.plans.bounded import local_table
+from tablearn.sources.csv_files import NEW_IDS
 from tablearn.sources.schemas import MissingTable
 from tablearn.sources.tables import Data, read_table
 
@@ -51,7 +52,7 @@ def register_country_grouping(spark: SparkSession, data: Data) -> None:
 
 def read_trials(spark: SparkSession, data: Data) -> DataFrame:
     """Every trial with its ``country_group`` and ``label``. A CSV export may omit the ids."""
-    trials = read_table(spark, data, "free_trials", {"trial_id": "monotonically_increasing_id()"})
+    trials = read_table(spark, data, "free_trials", if_absent={"trial_id": NEW_IDS})
     register_country_grouping(spark, data)
     return trials.selectExpr("*", COUNTRY_GROUP, LABEL)
 

@@ -16,7 +16,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablearn.functions.sql import array_of, case, exprs, literal, quoted, stack
+from tablearn.functions.sql import array_of, case, exprs, literal, quoted, stack, strings
 from tablearn.plans.bounded import TooLarge, collect_bounded, local_table
 from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
@@ -144,11 +144,19 @@ class FeatureLayout:
                 labels = local_table(rows.sparkSession, records, "_value string, _index int")
                 rows = _join_index(rows, column, labels, len(values))
                 continue
-            known = f"CAST({array_of(map(literal, values))} AS ARRAY<STRING>)"
-            position = f"coalesce(array_position({known}, string({quoted(column)})), 0)"
+            position = f"coalesce(array_position({strings(values)}, string({quoted(column)})), 0)"
             inline[index_of(column)] = F.expr(f"int(pmod({position} - 1, {len(values) + 1}))")
         return rows.withColumns(inline)
 
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Add every category's value as text, from its index; null for the index of unseen ones."""
+        return rows.withColumns(
+            {
+                column: F.expr(f"get({strings(values)}, {quoted(index_of(column))})")
+                for column, values in self.categories.items()
+            }
+        )
+
     def labels(self, spark: SparkSession) -> DataFrame:
         """The known values as a table of ``column_name``, ``value`` and ``category_index``."""
         records = (
@@ -225,6 +233,12 @@ def hot_slots(block_sizes: Mapping[str, int], first: int = 0, none: int = -1) ->
     ]
 
 
+def dense_indicators(column: str, size: int) -> str:
+    """For an indexed row, the category's whole block of indicators as an array of doubles."""
+    before, after = f"array_repeat(0D, {quoted(index_of(column))})", f"array_repeat(0D, {size})"
+    return f"slice(concat({before}, array(1D), {after}), 1, {size})"
+
+
 def sparse_vector(numbers: Sequence[str], block_sizes: Mapping[str, int]) -> tuple[int, str, str]:
     """An indexed row as a sparse vector: its size, its non-zero slots and their values."""
     indicators = hot_slots(block_sizes, len(numbers))

@@ -9,18 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tablearn.operators import elastic_net
 from tablearn.operators.features import FeatureLayout
 from tablearn.operators.linear_model import LinearModel, Score, Setting
-from tablearn.operators.moments import Cells, Moments, moment_aggregates
+from tablearn.operators.moments import Moments, moment_aggregates
 from tablearn.plans.batches import with_batch_columns
 
-# Relative to the largest variance, anything smaller is taken for rounding noise.
-_NOISE = 1e-12
-# A ridge too slight to matter, which keeps the lasso's systems solvable for collinear features.
-_LEAST_RIDGE = 1e-10
-# From this ridge on, rounding noise cannot move the weights of collinear features.
-_STEADY_RIDGE = 1e-5
-
 
 def fit(moments: Moments, layout: FeatureLayout, settings: Sequence[Setting]) -> list[LinearModel]:
     """For each setting, minimise MSE/2 + penalty * (mix * sum|b| + (1 - mix) * sum(b^2) / 2s).
@@ -40,7 +34,7 @@ def fit(moments: Moments, layout: FeatureLayout, settings: Sequence[Setting]) ->
         weights = np.zeros(len(deviations))
         if len(free):
             standardised = Setting(setting.penalty / label_deviation, setting.mix)
-            solution = minimise_quadratic(gram, target, standardised, solution)
+            solution = elastic_net.minimise(gram, target, standardised, solution)
             weights[free] = solution * label_deviation / deviations[free]
         intercept = float(moments.mean[-1] - weights @ moments.mean[:-1])
         models.append(
@@ -57,7 +51,7 @@ def score(model: LinearModel, moments: Moments) -> Score:
     bias = model.intercept + residual @ moments.mean
     error = float(residual @ moments.covariance @ residual + bias**2)
     label_variance = float(moments.covariance[-1, -1])
-    if error < _NOISE * label_variance:
+    if error < elastic_net.NOISE * label_variance:
         error = 0.0
     r2 = 1 - error / label_variance if label_variance > 0 else None
     return Score(moments.n_rows, math.sqrt(max(error, 0.0)), r2)
@@ -74,7 +68,7 @@ def fit_per_group(
     layout, columns = FeatureLayout(tuple(numbers)), [*numbers, label]
 
     def solve(groups: pa.RecordBatch) -> list[pa.Array]:
-        pooled = [Cells(groups.slice(row, 1), columns).pool(layout) for row in range(len(groups))]
+        pooled = [Moments.from_record(group) for group in groups.to_pylist()]
         models = [fit(moments, layout, [Setting()])[0] for moments in pooled]
         scores = [score(model, moments) for model, moments in zip(models, pooled)]
         return [
@@ -84,55 +78,6 @@ def fit_per_group(
             pa.array([result.rmse for result in scores], pa.float64()),
         ]
 
-    cells = rows.groupBy(*by).agg(*moment_aggregates(columns)).where(f"n_rows >= {min_rows}")
+    totals = rows.groupBy(*by).agg(*moment_aggregates(columns)).where(f"n_rows >= {min_rows}")
     added = "intercept double, weights array<double>, r2 double, rmse double"
-    return with_batch_columns(cells, solve, added, drop=("sums", "products", "low", "high"))
-
-
-def minimise_quadratic(
-    gram: np.ndarray, target: np.ndarray, setting: Setting, start: np.ndarray
-) -> np.ndarray:
-    """The b that minimises b'Gb/2 - target'b + penalty * (mix * |b|_1 + (1 - mix) * |b|^2 / 2)."""
-    lasso, ridge = setting.penalty * setting.mix, setting.penalty * (1 - setting.mix)
-    if lasso:
-        ridged = gram + max(ridge, _LEAST_RIDGE) * np.eye(len(gram))
-        return _active_set(ridged, target, lasso, start)
-    if ridge >= _STEADY_RIDGE:
-        return np.linalg.solve(gram + ridge * np.eye(len(gram)), target)
-    # Directions in which collinear features cancel out are left at 0.
-    variances, directions = np.linalg.eigh(gram)
-    real = variances > _NOISE * variances[-1]
-    return directions[:, real] @ (target @ directions[:, real] / (variances[real] + ridge))
-
-
-def _active_set(
-    gram: np.ndarray, target: np.ndarray, lasso: float, start: np.ndarray
-) -> np.ndarray:
-    """The lasso by the method of Osborne, Presnell and Turlach (2000).
-
-    It ends at the exact optimum even for nearly collinear indicators, on which coordinate descent
-    crawls.
-    """
-    solution, signs = start.copy(), np.sign(start)
-    for _ in range(100 * len(start)):
-        active = np.flatnonzero(signs)
-        goal = np.linalg.solve(gram[np.ix_(active, active)], (target - lasso * signs)[active])
-
-        # On the way to the goal, the first coefficient to cross zero stops there and drops out.
-        flips = np.flatnonzero(goal * signs[active] < 0)
-        if len(flips):
-            move = goal - solution[active]
-            reach = -solution[active[flips]] / move[flips]
-            solution[active] += reach.min() * move
-            leaving = active[flips[reach.argmin()]]
-            solution[leaving] = signs[leaving] = 0.0
-            continue
-
-        # At the goal, the idle coefficient that most outweighs its penalty comes in.
-        solution[active] = goal
-        pull = np.where(signs == 0, target - gram @ solution, 0.0)
-        entering = np.abs(pull).argmax()
-        if not abs(pull[entering]) > lasso + _NOISE:
-            break
-        signs[entering] = np.sign(pull[entering])
-    return solution
+    return with_batch_columns(totals, solve, added, drop=("mean", "covariance"))

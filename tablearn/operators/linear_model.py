@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablearn.functions.sql import array_of, doubles, literal, quoted
 from tablearn.functions.values import predicted
-from tablearn.operators.features import SAVED_LAYOUT, FeatureLayout, block_starts, index_of
+from tablearn.operators.features import SAVED_LAYOUT, FeatureLayout, hot_slots, index_of
 from tablearn.plans.bounded import local_table
 
 _SAVED_MODEL = f"""{SAVED_LAYOUT}, penalty double, mix double, n_rows bigint, intercept double,
@@ -55,30 +55,12 @@ class LinearModel:
     weights: tuple[float, ...]
     logistic: bool = False
 
-    @property
-    def margin(self) -> str:
-        """The linear formula over an encoded row. An unseen value adds nothing."""
-        numbers, sizes = self.layout.numbers, self.layout.block_sizes
-        parts = [literal(self.intercept)]
-        parts += [f"{literal(w)} * {quoted(name)}" for name, w in zip(numbers, self.weights)]
-        for column, start in block_starts(sizes, len(numbers)).items():
-            without_indicator = len(self.layout.categories[column]) - sizes[column] + 1
-            effects = self.weights[start : start + sizes[column]] + (0.0,) * without_indicator
-            parts.append(f"{doubles(effects)}[{quoted(index_of(column))}]")
-        return f"({' + '.join(parts)})"
-
-    def outputs(self, margin: str) -> dict[str, str]:
-        """What the model says about a row, given the value of its formula."""
-        if not self.logistic:
-            return {"prediction": margin}
-        probability = f"1 / (1 + exp(-{margin}))"
-        return {"probability": probability, "prediction": predicted(probability)}
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, ``unseen`` and, if logistic, ``probability`` to unencoded rows."""
-        added = self.outputs(self.margin) | {"unseen": self.layout.unseen}
-        scored = self.layout.encode(rows).withColumns({k: F.expr(v) for k, v in added.items()})
-        return scored.drop(*map(index_of, self.layout.categories))
+        """Add ``prediction``, ``unseen`` and, if logistic, ``probability`` to unencoded rows.
+
+        A category value that the model has not seen adds nothing to the prediction.
+        """
+        return _apply(self, rows, f"{_parameters(self)} AS _parameters")
 
     @property
     def named_weights(self) -> list[tuple[str, float]]:
@@ -127,9 +109,32 @@ class LinearModel:
 
 def transform_each(models: Sequence[LinearModel], rows: DataFrame) -> DataFrame:
     """Score every row with each of some models of one layout and kind, numbered in ``model``."""
-    first = models[0]
-    margins = array_of(model.margin for model in models)
-    scored = first.layout.encode(rows).selectExpr(
-        "*", f"{first.layout.unseen} AS unseen", f"posexplode({margins}) AS (model, margin)"
+    each = f"posexplode({array_of(map(_parameters, models))}) AS (model, _parameters)"
+    return _apply(models[0], rows, each)
+
+
+def _parameters(model: LinearModel) -> str:
+    """The weights, then a 0 for values without an indicator, then the intercept."""
+    return doubles([*model.weights, 0.0, model.intercept])
+
+
+def _apply(model: LinearModel, rows: DataFrame, parameters: str) -> DataFrame:
+    """Evaluate the model's formula with whichever ``_parameters`` the given column supplies."""
+    layout, n_terms = model.layout, len(model.weights)
+    slots = hot_slots(layout.block_sizes, first=len(layout.numbers), none=n_terms)
+    terms = [f"_parameters[{n_terms + 1}]"]
+    terms += [f"_parameters[{slot}] * {quoted(name)}" for slot, name in enumerate(layout.numbers)]
+    terms += [f"_parameters[{slot}]" for slot in slots]
+    margin = f"({' + '.join(terms)})"
+
+    outputs = {"prediction": margin}
+    if model.logistic:
+        probability = f"1 / (1 + exp(-{margin}))"
+        outputs = {"probability": probability, "prediction": predicted(probability)}
+    outputs["unseen"] = layout.unseen
+    return (
+        layout.encode(rows)
+        .selectExpr("*", parameters)
+        .withColumns({name: F.expr(value) for name, value in outputs.items()})
+        .drop("_parameters", *map(index_of, layout.categories))
     )
-    return scored.withColumns({name: F.expr(v) for name, v in first.outputs("margin").items()})

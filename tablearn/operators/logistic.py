@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablearn.functions.sql import quoted
+from tablearn.operators import elastic_net
 from tablearn.operators.features import FeatureLayout, hot_slots
-from tablearn.operators.least_squares import minimise_quadratic
 from tablearn.operators.linear_model import LinearModel, Setting
 from tablearn.operators.moments import Moments, weighted_gram
 from tablearn.plans.batches import sum_over_batches
@@ -159,7 +159,7 @@ class _Search:
         gram /= np.outer(scale, scale)
         slope = (gradient[free] - follow * gradient[0]) / scale
         current = self._point[free] * scale
-        best = minimise_quadratic(gram, gram @ current - slope, self._setting, current)
+        best = elastic_net.minimise(gram, gram @ current - slope, self._setting, current)
         point = self._point.copy()
         point[free] = best / scale
         point[0] -= gradient[0] / hessian[0, 0] + follow @ (point - self._point)[free]

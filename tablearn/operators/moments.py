@@ -7,7 +7,7 @@ every least-squares fit and its error on any union of cells.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablearn.functions.metrics import varies
 from tablearn.functions.sql import array_of, exprs, literal, quoted
 from tablearn.operators.features import FeatureLayout
 from tablearn.plans.batches import to_matrix
@@ -40,6 +41,13 @@ class Moments:
     mean: np.ndarray
     covariance: np.ndarray
 
+    @classmethod
+    def from_record(cls, record: Mapping) -> Moments:
+        """The moments in one row of ``moment_aggregates``."""
+        mean = np.array(record["mean"])
+        covariance = from_upper_triangle(np.array(record["covariance"]), len(mean))
+        return cls(record["n_rows"], mean, covariance)
+
     @property
     def deviation(self) -> np.ndarray:
         """Population standard deviations."""
@@ -52,11 +60,24 @@ class Moments:
         return (self.covariance / np.outer(deviation, deviation)).clip(-1, 1)
 
 
-def moment_aggregates(columns: Sequence[str], copies: str | None = None) -> list[Column]:
+def moment_aggregates(columns: Sequence[str]) -> list[Column]:
+    """``n_rows``, ``mean`` and ``covariance`` of a few columns without nulls, in one pass."""
+    values = [f"double({quoted(column)})" for column in columns]
+    means = [f"IF({varies(value)}, avg({value}), coalesce(min({value}), 0))" for value in values]
+    covariances = [
+        f"IF({varies(a)} AND {varies(b)}, covar_pop({a}, {b}), 0)"
+        for a, b in combinations_with_replacement(values, 2)
+    ]
+    return exprs(
+        "count(1) AS n_rows", f"{array_of(means)} AS mean", f"{array_of(covariances)} AS covariance"
+    )
+
+
+def _cell_aggregates(columns: Sequence[str], copies: str | None) -> list[Column]:
     """The aggregates that make up a cell. A row may stand for a number of ``copies`` of itself.
 
-    They are plain sums, as in MLlib's own solver. A ``covar_pop`` for each pair of columns would
-    need more buffers than generated code allows, and is several times slower.
+    They are plain sums, as in MLlib's own solver. Beyond five columns, ``moment_aggregates`` need
+    more buffers than generated code allows and are several times slower.
     """
     values = [f"double({quoted(column)})" for column in columns]
     products = [f"{a} * {b}" for a, b in combinations_with_replacement(values, 2)]
@@ -72,7 +93,7 @@ def moment_aggregates(columns: Sequence[str], copies: str | None = None) -> list
 
 @dataclass(frozen=True)
 class Cells:
-    """``moment_aggregates`` for each combination of ``part`` and category values.
+    """Counts, sums and extremes for each combination of ``part`` and category values.
 
     ``columns`` are the numbers followed by the label; ``origin`` was subtracted from them first.
     """
@@ -93,7 +114,7 @@ class Cells:
 
         def aggregate(shifted: DataFrame) -> pa.Table:
             keys = ["part", *map(quoted, categories)]
-            cells = shifted.groupBy(*keys).agg(*moment_aggregates(columns, copies))
+            cells = shifted.groupBy(*keys).agg(*_cell_aggregates(columns, copies))
             as_text = {name: F.expr(f"string({quoted(name)})") for name in categories}
             return collect_bounded(cells.withColumns(as_text), MAX_CELLS, "category combinations")
 

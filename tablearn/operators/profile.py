@@ -1,8 +1,10 @@
-"""Column-by-column profiles of a table. Each takes one scan, however many columns there are."""
+"""Column-by-column profiles of a table. Each reads every column once and shuffles only totals."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
@@ -15,6 +17,8 @@ from tablearn.functions.values import finite, is_finite
 SKETCH_BITS = 14
 # Approximate quantiles are off by about one part in this many of the rows.
 QUANTILE_ACCURACY = 5000
+# The measures of more columns than this no longer fit in one stage of generated code.
+COLUMNS_PER_SCAN = 7
 
 
 def summarize(rows: DataFrame) -> DataFrame:
@@ -98,12 +102,21 @@ def _usable(column: str, data_type: DataType) -> str:
 
 
 def _per_column(
-    rows: DataFrame, names: Sequence[str], measures: Callable[[str, DataType], Mapping[str, str]]
+    rows: DataFrame, names: Sequence[str], measures: Callable[[str, DataType], dict[str, str]]
 ) -> DataFrame:
-    """One aggregation for all columns, whose single row is then turned into a row per column."""
-    structs = []
-    for name in names:
+    """A row of measures per column.
+
+    A few columns are aggregated at a time, and text apart, whose extremes cannot be found in
+    generated code. On Parquet that reads no more than one wide aggregation, and is much faster.
+    """
+
+    def measured(name: str) -> str:
         fields = {"column_name": literal(name)} | measures(quoted(name), rows.schema[name].dataType)
         arguments = ", ".join(f"{literal(key)}, {value}" for key, value in fields.items())
-        structs.append(f"named_struct({arguments})")
-    return rows.selectExpr(f"inline({array_of(structs)})")
+        return f"named_struct({arguments})"
+
+    texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
+    others = [name for name in names if name not in texts]
+    groups = [*batched(others, COLUMNS_PER_SCAN), *batched(texts, COLUMNS_PER_SCAN)]
+    profiles = [rows.selectExpr(f"inline({array_of(map(measured, group))})") for group in groups]
+    return reduce(DataFrame.union, profiles)

@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml.classification import (
@@ -233,6 +233,9 @@ def tree_trainer(
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = rows.repartition(n_partitions, key).sortWithinPartitions(key)
     label = F.expr("double(label)").alias("label", metadata=_BINARY)
-    is_empty = not any(layout.categories.values()) and rows.isEmpty()
     with cached(vectorize(placed, layout).select(label, "features")) as vectors:
-        yield TreeTrainer(layout, vectors, is_empty)
+        n_rows = vectors.count()
+        if n_rows <= max(layout.block_sizes.values(), default=0):
+            # MLlib wants a row for every code, which leaves no room for that of unseen values.
+            vectors = vectorize(placed, replace(layout, drop_last=True)).select(label, "features")
+        yield TreeTrainer(layout, vectors, is_empty=not n_rows)

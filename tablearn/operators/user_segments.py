@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
@@ -37,14 +37,23 @@ def segment_users(histories: DataFrame, k: int) -> DataFrame:
 
     features = StructType([StructField("features", VectorUDT())])
     points = with_batch_columns(users, partial(_sparse_points, items), features)
-    model = KMeans(k=k, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="segment").fit(points)
-    members = model.transform(points).drop("features")
+    members = _fit(points, k).transform(points).drop("features")
     sums = sum_over_batches(members, partial(_segment_sums, items, k), (k, len(items) + 1))
     sizes = sums[:, -1].round().astype(np.int64)
     measure = partial(_measure, items, sizes, sums[:, :-1] / np.maximum(sizes, 1)[:, None])
     return with_batch_columns(members, measure, _MEASURES, drop=("item_ids", "ratings"))
 
 
+def _fit(points: DataFrame, k: int) -> KMeansModel:
+    """Start from typical users; k-means|| would spend whole segments on single heavy viewers."""
+    estimator = KMeans(k=k, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="segment")
+    model = estimator.setInitMode("random").fit(points)
+    if len(model.clusterCenters()) == k:
+        return model
+    # Some of the drawn users were alike, whereas k-means|| seeks out different ones.
+    return estimator.setInitMode("k-means||").fit(points)
+
+
 def _entries(items: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, coordinate and value of every non-zero entry of the batch's points."""
     values = elements(batch["ratings"])

@@ -15,6 +15,9 @@ from tablearn.plans.ordering import with_running_totals
 from tablearn.sources.files import Location, escape_glob
 from tablearn.sources.schemas import SCHEMAS
 
+# For ``if_absent``: gives every row an id of its own.
+NEW_IDS = "monotonically_increasing_id()"
+
 # Which files of a table's folder belong to it, where that is not every "*.csv".
 _FILE_PATTERNS = {"chapter_views": "part-r-*.csv"}
 
@@ -65,8 +68,11 @@ def read_csv_table(
     for name, field in zip(names, inferred):
         schema.add(field.name, StringType() if expected.get(name) == "string" else field.dataType)
     rows = read_csv(spark, path, schema, **options).toDF(*names)
-    added = {name: F.expr(value) for name, value in if_absent.items() if name not in names}
-    return _convert_where_lossless(rows, expected).withColumns(added)
+    rows = _convert_where_lossless(rows, expected)
+    added = {name: value for name, value in if_absent.items() if name not in names}
+    rows = rows.withColumns({name: F.expr(value) for name, value in added.items()})
+    # New ids depend on how the files are split, which can change when executors come or go.
+    return materialize(rows) if NEW_IDS in added.values() else rows
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tablearn.operators import least_squares
 from tablearn.operators.evaluation import confusion_counts
 from tablearn.operators.features import FeatureLayout
 from tablearn.operators.linear_model import LinearModel
-from tablearn.operators.moments import Cells, moment_aggregates
+from tablearn.operators.moments import Moments, moment_aggregates
 from tablearn.operators.screening import Screen
 from tablearn.operators.training import Trainer
 from tablearn.sources.outputs import JobFolder
@@ -60,16 +60,15 @@ def stream_views_regression(
     """
     folder = JobFolder(spark, "stream_views_regression", output)
     stored = folder.table("model")
-    layout, columns = FeatureLayout(NUMBERS), [*NUMBERS, VIEWS.label]
 
     def publish(totals: DataFrame, version: int) -> None:
-        moments = Cells(totals.toArrow(), columns).pool(layout)
-        [model] = least_squares.fit(moments, layout, [VIEWS_RIDGE])
+        [moments] = map(Moments.from_record, totals.collect())
+        [model] = least_squares.fit(moments, FeatureLayout(NUMBERS), [VIEWS_RIDGE])
         n_rows, rmse, r2 = least_squares.score(model, moments)
         stored.replace(model.coefficients(spark, n_rows=n_rows, r2=r2, rmse=rmse), version)
 
     rows = labelled(stream_table(spark, data, "chapter_views"), ACTIVE & Screen.filled("age"))
-    totals = rows.agg(*moment_aggregates(columns))
+    totals = rows.agg(*moment_aggregates([*NUMBERS, VIEWS.label]))
     for_each_batch(totals, folder, publish, "complete")
     return stored.read()
 

@@ -233,6 +233,15 @@ def test_taste_segments_hold_users_near_their_mean(spark, sample):
     assert np.mean(distances.argmin(axis=1) == segments) >= 0.95
 
 
+def test_one_viewer_among_many_equal_ones_gets_a_segment(spark, tables):
+    tables.add("course_views", [(user_id, 1, 0.5, None) for user_id in range(300)])
+    found = frame(watch_table.viewer_taste_segments(spark, tables.path))
+    assert set(found["segment_size"]) == {300}
+    tables.add("course_views", [(300, 2, 0.5, None)])
+    found = frame(watch_table.viewer_taste_segments(spark, tables.path))
+    assert set(found["segment_size"]) == {1, 300} and set(found["distance"]) == {0}
+
+
 def test_audience_estimates_are_close(spark, sample):
     exact = sample.frame(
         """SELECT course_id, period, count(*) AS n_views, count(DISTINCT user_id) AS viewers

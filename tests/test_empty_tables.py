@@ -1,12 +1,14 @@
-"""No job stops on tables without rows."""
+"""No job stops on tables without rows, and none ends in a cross join or row-by-row Python."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tablearn.catalog import JOBS
 from tablearn.sources.schemas import SCHEMAS
-from tests.support import Tables
+from tests.support import Tables, plan_of
 
 # The jobs that report on every column, label, band, centre or setting, with or without data.
 FIXED_ROW_COUNTS = {
@@ -41,4 +43,6 @@ def empty(tmp_path_factory) -> Tables:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty.path).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+    result = JOBS[name](spark, empty.path)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert len(result.collect()) == FIXED_ROW_COUNTS.get(name, 0)

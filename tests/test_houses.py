@@ -3,6 +3,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pytest import approx
 
@@ -197,14 +198,18 @@ def test_every_slot_is_named(spark, awkward, output):
     assert names["name"].tolist() == brute.term_names(sales(awkward), NUMBERS, CATEGORIES, True)
 
 
-def test_a_feature_far_from_zero_costs_no_precision(spark, tmp_path):
+# A district's running mean near 2e9 is itself only good to 2e-7, which costs its fit one digit.
+@pytest.mark.parametrize(("per_zipcode", "tolerance"), [(False, 1e-6), (True, 1e-5)])
+def test_a_feature_far_from_zero_keeps_its_weight(spark, tmp_path, per_zipcode, tolerance):
     def weights(offset):
         rows = (sale(n, bedrooms=offset + n % 5) for n in range(200))
         tables = Tables(tmp_path / str(offset)).add("house_sales", rows)
+        if per_zipcode:
+            return price_studies.house_models_per_zipcode(spark, tables.path).drop("intercept")
         report = price_studies.house_price_model_report(spark, tables.path)
         return report.where("term != 'intercept'")
 
-    assert_rows(weights(2_000_000_000), weights(0), tolerance=1e-6)
+    assert_rows(weights(2_000_000_000), weights(0), tolerance)
 
 
 def test_contributions_equal_refits_without_each_feature(spark, sample):

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -122,6 +123,16 @@ def test_trials_of_one_label_give_a_single_leaf(spark, tables):
     assert_rows(tree_studies.trial_tree_rules(spark, tables.path), [(1, None, None, None, 5, 0, 0)])
 
 
+@pytest.mark.parametrize("n_trials", [1, 2, 3])
+def test_a_tree_can_be_learned_from_one_trial_per_country_group(spark, tables, n_trials):
+    rows = [(1, "US", 1, 1, 0, 0), (2, "GB", 1, 0, 0, 0), (3, "DE", 1, 0, 0, 0)][:n_trials]
+    tables.add("free_trials", rows).add("country_groups", COUNTRY_GROUPS)
+    nodes = frame(tree_studies.trial_tree_rules(spark, tables.path))
+    leaves = nodes[nodes["feature"].isna()]
+    assert leaves["n_trials"].sum() == n_trials
+    assert (leaves["n_converted"] == leaves["prediction"] * leaves["n_trials"]).all()
+
+
 def test_exported_forest_scores_trials_without_spark(spark, sample):
     rows = trials(sample)
     trees = frame(tree_studies.trial_forest_rules(spark, sample.path)).groupby("tree")
