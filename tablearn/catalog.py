@@ -32,12 +32,12 @@ from tablearn.jobs.deliveries.loading import chapter_view_files_load, house_sale
 from tablearn.jobs.gym.cluster_sweep import gym_best_segments, gym_cluster_sweep
 from tablearn.jobs.gym.reps_regression import gym_reps_coefficients, gym_reps_regression
 from tablearn.jobs.gym.standing_segments import gym_centres_refinement
-from tablearn.jobs.houses.field_study import house_field_study
-from tablearn.jobs.houses.model_review import (
+from tablearn.jobs.houses.diagnostics import (
     house_feature_contributions,
     house_learning_curve,
     house_price_intervals,
 )
+from tablearn.jobs.houses.field_study import house_field_study
 from tablearn.jobs.houses.preparation import (
     house_feature_vectors,
     house_keyed_split,

@@ -15,6 +15,16 @@ from tablearn.sources.schemas import InvalidInput
 
 Job = Callable[..., DataFrame]
 
+# The master, the resources and the shared folder are left to spark-submit.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Lets Spark remove a checkpoint once nothing needs it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond this size the JVM only interprets a method, as it would the parser of a wide feed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 _STANDARD_PARAMETERS = ("spark", "data", "output")
 _PARSERS = {type(None): str, datetime.date: datetime.date.fromisoformat}
 
@@ -26,46 +36,55 @@ def summary(job: Job) -> str:
 
 def run_job(job: Job, tables: Iterable[str], argv: Sequence[str] | None = None) -> None:
     """Run a job on the named input tables, store its result and print all that it stored."""
-    tables, parameters = list(tables), inspect.signature(job).parameters
+    tables = list(tables)
     parser = _parser(job, tables)
-    arguments = vars(parser.parse_args(argv))
-    paths = {table: arguments[table] for table in tables if arguments[table]}
-    if bool(paths) == bool(arguments["data"]):
+    options = vars(parser.parse_args(argv))
+    paths = {table: options[table] for table in tables if options[table]}
+    if bool(paths) == bool(options["data"]):
         parser.error("give either --data or the path of each input table")
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tablearn").setLevel(logging.INFO)
-    spark = _session(job.__name__)
-    folder = JobFolder(spark, job.__name__, arguments["output"])
-    arguments |= {"spark": spark, "data": paths or arguments["data"], "output": folder.path}
+    spark = SparkSession.builder.appName(job.__name__).config(map=SESSION_SETTINGS).getOrCreate()
+    folder = JobFolder(spark, job.__name__, options["output"])
+    arguments = options | {"spark": spark, "data": paths or options["data"], "output": folder.path}
     try:
-        result = job(**{name: arguments[name] for name in parameters})
+        result = job(**{name: arguments[name] for name in inspect.signature(job).parameters})
     except InvalidInput as error:
         parser.exit(2, f"{parser.prog}: invalid input: {error}\n")
-    if not arguments["skip_result"]:
+    if not options["skip_result"]:
         folder.publish(result=result)
+    _print_tables(folder, options["show"])
+
+
+def _print_tables(folder: JobFolder, n_rows: int) -> None:
     for name in folder.table_names():
         print(f"{name} ({folder.path}/{name})")
-        if arguments["show"]:
-            folder.table(name).read().show(arguments["show"], truncate=False)
+        if n_rows:
+            folder.table(name).read().show(n_rows, truncate=False)
 
 
 def _parser(job: Job, tables: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog=job.__name__,
+        usage="%(prog)s (--data FOLDER | --<table> PATH ...) [options]",
         description=inspect.getdoc(job),
         formatter_class=argparse.RawDescriptionHelpFormatter,
         allow_abbrev=False,
     )
-    parser.add_argument("--data", metavar="FOLDER", help="a folder that holds the tables by name")
-    for table in tables:
-        parser.add_argument(_flag(table), metavar="PATH", help="*.parquet, or a CSV file or folder")
-    parser.add_argument("--output", metavar="FOLDER", help="default: new, in spark.checkpoint.dir")
-    parser.add_argument("--show", metavar="N", type=int, default=20, help="rows printed per table")
-    parser.add_argument("--skip-result", action="store_true", help="store only the other tables")
     for name, parameter in inspect.signature(job).parameters.items():
         if name not in _STANDARD_PARAMETERS:
             _add_option(parser, name, parameter.default)
+
+    inputs = parser.add_argument_group("input", "A PATH is *.parquet, a CSV file or a CSV folder.")
+    inputs.add_argument("--data", metavar="FOLDER", help="a folder that holds the tables by name")
+    for table in tables:
+        inputs.add_argument(_flag(table), metavar="PATH")
+
+    outputs = parser.add_argument_group("output")
+    outputs.add_argument("--output", metavar="FOLDER", help="default: new, in spark.checkpoint.dir")
+    outputs.add_argument("--show", metavar="N", type=int, default=20, help="rows printed per table")
+    outputs.add_argument("--skip-result", action="store_true", help="store only the other tables")
     return parser
 
 
@@ -80,14 +99,3 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
 
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
-
-
-def _session(name: str) -> SparkSession:
-    """The master, the resources and the shared folder are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )

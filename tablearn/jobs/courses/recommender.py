@@ -21,7 +21,6 @@ from tablearn.jobs.courses.views import (
 from tablearn.jobs.courses.watch_table import store_watch_table
 from tablearn.operators.factorization import factorize
 from tablearn.plans.concurrent import run_together
-from tablearn.plans.lineage import materialize
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data, read_table
 
@@ -42,7 +41,7 @@ def course_recommender(spark: SparkSession, data: Data, output: str | None = Non
     learned, _ = run_together(
         spark, partial(factorize, users), partial(store_watch_table, users, folder)
     )
-    model = replace(learned, users=materialize(learned.users))
+    model = learned.materialized()
     examples = replace(model, users=model.users.orderBy("user_id").limit(N_EXAMPLE_USERS))
     folder.publish(
         row_counts=IS_RATING.counts(views),

@@ -8,6 +8,7 @@ from tablearn.functions.sql import literal
 from tablearn.jobs.courses.model import course_model
 from tablearn.jobs.courses.recommendations import ranked_courses, with_popular_courses
 from tablearn.jobs.subscribers.inactivity_studies import current_risks
+from tablearn.operators.factor_model import FactorModel
 from tablearn.operators.ratings import to_cells
 from tablearn.plans.concurrent import run_together
 from tablearn.plans.lineage import materialize
@@ -28,7 +29,11 @@ def retention_recommendations(
         likely = risks.where(f"probability > {literal(min_probability)}")
         return materialize(likely.selectExpr("user_id", "probability AS idle_probability"))
 
-    at_risk, factors = run_together(spark, find_at_risk, lambda: course_model(spark, data, model))
+    def find_tastes() -> FactorModel:
+        tastes = course_model(spark, data, model)
+        return tastes if model else tastes.materialized()
+
+    at_risk, factors = run_together(spark, find_at_risk, find_tastes)
     unwatched = ranked_courses(factors.for_users(at_risk), unwatched_only=True)
     personal = at_risk.join(unwatched, "user_id")
     strangers = at_risk.join(factors.users, "user_id", "left_anti")

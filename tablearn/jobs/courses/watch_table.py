@@ -8,7 +8,7 @@ from tablearn.functions.sql import exprs
 from tablearn.jobs.courses.views import histories, items_as_courses, read_ratings, read_views
 from tablearn.operators.item_similarity import related_items
 from tablearn.operators.profile import SKETCH_BITS
-from tablearn.operators.ratings import dense_indexes, merge_repeats, to_histories, wide_panels
+from tablearn.operators.ratings import dense_indexes, merge_repeats, wide_panels
 from tablearn.operators.user_segments import segment_users
 from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
@@ -89,4 +89,4 @@ def related_courses(spark: SparkSession, data: Data, count: int = 5) -> DataFram
 
 def viewer_taste_segments(spark: SparkSession, data: Data, k: int = 8) -> DataFrame:
     """Cluster viewers by their mean rating of every course, to find audiences of a common taste."""
-    return segment_users(to_histories(merge_repeats(read_ratings(spark, data))), k)
+    return segment_users(read_ratings(spark, data), k)

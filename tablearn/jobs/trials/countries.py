@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.functions.sql import exprs
 from tablearn.jobs.trials.trials import read_trials
-from tablearn.operators.features import FeatureLayout
+from tablearn.operators.features import index_categories
 from tablearn.operators.grouping import group_rare_values
 from tablearn.sources.tables import Data, read_table
 
@@ -19,13 +19,11 @@ def trial_country_grouping(spark: SparkSession, data: Data) -> DataFrame:
 def trial_country_index_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """Translate each country index back to its group, with the group's conversion rate."""
     trials = read_trials(spark, data)
-    layout = FeatureLayout.learn(trials, (), ["country_group"])
-    by_index = (
-        layout.encode(trials)
-        .groupBy("country_group_index")
-        .agg(*exprs("count(1) AS n_trials", "sum(label) AS n_converted"))
+    indexed = index_categories(trials, trials, ["country_group"])
+    by_index = indexed.rows.groupBy("country_group_index").agg(
+        *exprs("count(1) AS n_trials", "sum(label) AS n_converted")
     )
-    return layout.decode(by_index).selectExpr(
+    return indexed.decode(by_index, "country_group").selectExpr(
         "country_group_index AS country_index",
         "country_group",
         "n_trials",

@@ -59,7 +59,7 @@ def parse_lines(
     return (
         lines.selectExpr(*LINE_COLUMNS, f"{split_fields('raw_line')} AS fields")
         .selectExpr("*", *values)
-        .selectExpr("* EXCEPT (fields)", f"{_first_fault(faults)} AS reason")
+        .selectExpr(*LINE_COLUMNS, *map(quoted, schema), f"{_first_fault(faults)} AS reason")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tablearn.operators.matching import best_matches, dot_products
 from tablearn.operators.ratings import own_rating
 from tablearn.plans.joins import lookup_join, salted_join
+from tablearn.plans.lineage import materialize
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,10 @@ class FactorModel:
     items: DataFrame
     rank: int
 
+    def materialized(self) -> FactorModel:
+        """The same model with its users solved once and kept, for more than one use."""
+        return replace(self, users=materialize(self.users))
+
     def for_users(self, wanted: DataFrame) -> FactorModel:
         """The model of just the users named in ``wanted``; unknown and repeated ones do no harm."""
         ids = wanted.select("user_id").distinct()

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -81,7 +82,7 @@ def ranking_quality(ratings: DataFrame, is_train: str, count: int) -> DataFrame:
     )
 
     def judge(method: str, model: FactorModel) -> DataFrame:
-        tested = FactorModel(model.users.where("size(held_out) > 0"), model.items, model.rank)
+        tested = replace(model, users=model.users.where("size(held_out) > 0"))
         hits = tested.top_items(count, unrated_only=True).selectExpr(
             "size(array_intersect(matches, held_out.item_id)) AS n_hits",
             "size(held_out) AS n_held_out",

@@ -148,15 +148,6 @@ class FeatureLayout:
             inline[index_of(column)] = F.expr(f"int(pmod({position} - 1, {len(values) + 1}))")
         return rows.withColumns(inline)
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """Add every category's value as text, from its index; null for the index of unseen ones."""
-        return rows.withColumns(
-            {
-                column: F.expr(f"get({strings(values)}, {quoted(index_of(column))})")
-                for column, values in self.categories.items()
-            }
-        )
-
     def labels(self, spark: SparkSession) -> DataFrame:
         """The known values as a table of ``column_name``, ``value`` and ``category_index``."""
         records = (
@@ -192,6 +183,12 @@ class Indexed(NamedTuple):
     sizes: dict[str, int]
     labels: DataFrame
 
+    def decode(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add a category's value as text to rows that have its index; null for unseen values."""
+        own = self.labels.where(f"column_name = {literal(column)}")
+        lookup = own.select("category_index", "value").toDF(index_of(column), column)
+        return lookup_join(rows, lookup, [index_of(column)], "left")
+
 
 def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` for each ``column_name`` and non-null ``value``, in one pass."""

@@ -25,7 +25,10 @@ def related_items(histories: DataFrame, count: int) -> DataFrame:
     Products of columns come from matrix products over blocks of users, so a long history is never
     unfolded into rows of pairs. ``histories`` is read three times.
     """
-    n_users = histories.count()
+    n_users, longest = histories.selectExpr("count(1)", "coalesce(max(size(item_ids)), 0)").first()
+    pieces = histories.select("item_ids", "ratings")
+    if longest > BLOCK_ITEMS:
+        pieces = _split_long_histories(pieces)
     # A column varies among its ratings, and between them and the zeros of all other users.
     against_zeros = f"(1 - count(1) / {n_users}) * pow(avg(rating), 2)"
     squares = f"count(1) * ({variance('rating')} + {against_zeros})"
@@ -38,7 +41,7 @@ def related_items(histories: DataFrame, count: int) -> DataFrame:
     both_ways = "stack(2, low, high, high, low) AS (item_id, related_item_id)"
     centred = f"product - total * related_total / {n_users}"
     pairs = (
-        histories.mapInArrow(_column_products, "low long, high long, shared long, product double")
+        pieces.mapInArrow(_column_products, "low long, high long, shared long, product double")
         .groupBy("low", "high")
         .agg(*exprs("sum(shared) AS n_shared", "sum(product) AS product"))
         .selectExpr(both_ways, "n_shared", "product")
@@ -57,7 +60,27 @@ def related_items(histories: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _split_long_histories(histories: DataFrame) -> DataFrame:
+    """Share a long history among tasks, as its tails from every ``BLOCK_ITEMS``-th item on."""
+    is_long = f"size(item_ids) > {BLOCK_ITEMS}"
+    n_tasks = int(histories.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tails = (
+        histories.where(is_long)
+        .selectExpr("*", f"explode(sequence(1, size(item_ids), {BLOCK_ITEMS})) AS start")
+        .selectExpr(
+            "slice(item_ids, start, size(item_ids)) AS item_ids",
+            "slice(ratings, start, size(ratings)) AS ratings",
+        )
+        .repartition(n_tasks, "item_ids", "ratings")
+    )
+    return histories.where(f"NOT {is_long}").union(tails)
+
+
 def _column_products(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Multiply a block's first ``BLOCK_ITEMS`` columns with all later ones.
+
+    Only the tail of a long history has more columns than that, and its next tail covers the rest.
+    """
     for block in blocks:
         items, columns = np.unique(elements(block["item_ids"]), return_inverse=True)
         if len(items) > BLOCK_ITEMS and len(block) > 1:
@@ -67,16 +90,14 @@ def _column_products(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rated, ratings = np.zeros((2, len(items), len(block)))
         filled = columns, owners(block["item_ids"])
         rated[filled], ratings[filled] = 1.0, elements(block["ratings"])
-        for start in range(0, len(items), BLOCK_ITEMS):
-            strip = slice(start, start + BLOCK_ITEMS)
-            shared = np.triu(rated[strip] @ rated[start:].T, 1)
-            products = ratings[strip] @ ratings[start:].T
-            low, high = np.nonzero(shared)
-            yield pa.record_batch(
-                {
-                    "low": items[start + low],
-                    "high": items[start + high],
-                    "shared": shared[low, high].astype(np.int64),
-                    "product": products[low, high],
-                }
-            )
+        shared = np.triu(rated[:BLOCK_ITEMS] @ rated.T, 1)
+        products = ratings[:BLOCK_ITEMS] @ ratings.T
+        low, high = np.nonzero(shared)
+        yield pa.record_batch(
+            {
+                "low": items[low],
+                "high": items[high],
+                "shared": shared[low, high].astype(np.int64),
+                "product": products[low, high],
+            }
+        )

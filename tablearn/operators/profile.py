@@ -50,6 +50,8 @@ def count_defects(rows: DataFrame) -> DataFrame:
             return f"count_if({condition})" if isinstance(data_type, types) else "0L"
 
         value = _usable(column, data_type)
+        # The extremes of text are copied for every row, so text is told apart by its hash.
+        identity = _hashed(value) if isinstance(data_type, StringType) else value
         return {
             "n_rows": "count(1)",
             "n_null": f"count(1) - count({column})",
@@ -57,7 +59,7 @@ def count_defects(rows: DataFrame) -> DataFrame:
             "n_negative": count(f"{value} < 0", NumericType),
             "n_zero": count(f"{column} = 0", NumericType),
             "n_blank": count(f"trim({column}) = ''", StringType),
-            "is_constant": f"({varies(value)}) IS NOT TRUE",
+            "is_constant": f"({varies(identity)}) IS NOT TRUE",
         }
 
     return _per_column(rows, rows.columns, measures)
@@ -69,7 +71,7 @@ def estimate_cardinalities(rows: DataFrame) -> DataFrame:
     def measures(column: str, data_type: DataType) -> dict[str, str]:
         value = _usable(column, data_type)
         # Sketches take only a few types and skip the empty string, so values are hashed first.
-        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
+        sketch = f"hll_sketch_agg({_hashed(value)}, {SKETCH_BITS})"
         return {
             "n_values": f"count({value})",
             "n_distinct": f"least(hll_sketch_estimate({sketch}), count({value}))",
@@ -101,6 +103,10 @@ def _usable(column: str, data_type: DataType) -> str:
     return finite(column) if isinstance(data_type, (DoubleType, FloatType)) else column
 
 
+def _hashed(value: str) -> str:
+    return f"IF({value} IS NULL, NULL, xxhash64({value}))"
+
+
 def _per_column(
     rows: DataFrame, names: Sequence[str], measures: Callable[[str, DataType], dict[str, str]]
 ) -> DataFrame:

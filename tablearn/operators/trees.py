@@ -24,7 +24,9 @@ from tablearn.functions.sql import array_of, literal
 from tablearn.functions.values import predicted
 from tablearn.operators.features import SAVED_LAYOUT, FeatureLayout
 from tablearn.plans.bounded import local_table
+from tablearn.plans.concurrent import run_together
 from tablearn.plans.lineage import cached, shared_folder
+from tablearn.plans.ordering import place_by_key
 
 # Thresholds tried per feature. Many more than MLlib's default of 32, as long-tailed features need.
 MAX_BINS = 256
@@ -224,18 +226,13 @@ def vectorize(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
 def tree_trainer(
     rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], key: str
 ) -> Iterator[TreeTrainer]:
-    """Prepare rows with a unique ``key`` for fitting.
-
-    MLlib's resampling depends on which row comes where. Placing the rows by their key makes a fit
-    the same for any layout of the input files, and after the loss of an executor.
-    """
-    layout = FeatureLayout.learn(rows, numbers, categories)
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = rows.repartition(n_partitions, key).sortWithinPartitions(key)
+    """Prepare rows with a unique ``key`` for fitting, so that equal rows give equal models."""
+    layout, n_rows = run_together(
+        rows.sparkSession, lambda: FeatureLayout.learn(rows, numbers, categories), rows.count
+    )
+    # MLlib wants a row for every code. With very few rows, that of unseen values has to go.
+    codes = replace(layout, drop_last=n_rows <= max(layout.block_sizes.values(), default=0))
     label = F.expr("double(label)").alias("label", metadata=_BINARY)
-    with cached(vectorize(placed, layout).select(label, "features")) as vectors:
-        n_rows = vectors.count()
-        if n_rows <= max(layout.block_sizes.values(), default=0):
-            # MLlib wants a row for every code, which leaves no room for that of unseen values.
-            vectors = vectorize(placed, replace(layout, drop_last=True)).select(label, "features")
+    vectors = vectorize(place_by_key(rows, key, n_rows), codes).select(label, "features")
+    with cached(vectors):
         yield TreeTrainer(layout, vectors, is_empty=not n_rows)

@@ -13,10 +13,11 @@ from pyspark.sql.types import StructField, StructType
 
 from tablearn.functions.splits import SEED
 from tablearn.operators.kmeans import MAX_ITERATIONS
-from tablearn.operators.ratings import rated_items
+from tablearn.operators.ratings import merge_repeats, rated_items, to_histories
 from tablearn.plans.batches import elements, owners, sum_over_batches, with_batch_columns
 from tablearn.plans.bounded import collect_bounded, local_table
 from tablearn.plans.lineage import materialize
+from tablearn.plans.ordering import place_by_key
 
 # A centre has a coordinate for every item, and MLlib holds all centres in one process.
 MAX_ITEMS = 2_000_000
@@ -24,13 +25,11 @@ MAX_ITEMS = 2_000_000
 _MEASURES = "segment_size bigint, distance double"
 
 
-def segment_users(histories: DataFrame, k: int) -> DataFrame:
+def segment_users(ratings: DataFrame, k: int) -> DataFrame:
     """Each user's k-means ``segment``, its size, and the squared ``distance`` to its mean."""
-    spark = histories.sparkSession
-    # MLlib's starting centres depend on which row comes where, so users are placed by their id.
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = histories.drop("counts").repartition(n_partitions, "user_id")
-    users = materialize(placed.sortWithinPartitions("user_id"))
+    spark = ratings.sparkSession
+    histories = to_histories(merge_repeats(ratings)).drop("counts")
+    users = materialize(place_by_key(histories, "user_id", ratings.count()))
     items = np.sort(collect_bounded(rated_items(users), MAX_ITEMS, "items")["item_id"].to_numpy())
     if not len(items):
         return local_table(spark, [], f"user_id bigint, segment int, {_MEASURES}")

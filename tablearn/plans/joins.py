@@ -26,7 +26,7 @@ def lookup_join(
 
     Measuring reads the lookup once more, so materialize one that is costly to compute.
     """
-    if lookup.isLocal() or _measure_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
@@ -58,7 +58,10 @@ def salted_join(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _measure_bytes(rows: DataFrame) -> int:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows are few and narrow enough to be sent to every executor."""
+    if rows.isLocal():
+        return True
     widths = [
         "8"
         if isinstance(field.dataType, NumericType)
@@ -66,4 +69,4 @@ def _measure_bytes(rows: DataFrame) -> int:
         for field in rows.schema
     ]
     [(total,)] = rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)})").collect()
-    return total or 0
+    return (total or 0) <= MAX_BROADCAST_BYTES

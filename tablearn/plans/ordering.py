@@ -1,4 +1,4 @@
-"""Ranks and running totals over a whole table, without sorting it in one task."""
+"""Ranks, running totals and a fixed order for a whole table, without sorting it in one task."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from tablearn.plans.bounded import collect_bounded, local_table
 from tablearn.plans.lineage import materialize
 
 MAX_SLICES = 1_000_000
+ROWS_PER_PARTITION = 500_000
+MIN_PARTITIONS = 8
 
 
 def with_running_totals(
@@ -51,6 +53,16 @@ def with_position(
     return counted.select(*rows.columns, (F.col("running__row") + (start - 1)).alias(name))
 
 
+def place_by_key(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Arrange the rows in a way that depends only on their unique key and on ``n_rows``.
+
+    MLlib's random draws depend on which row comes where. After this they are the same for any
+    layout of the input files, on any cluster, and after the loss of an executor.
+    """
+    n_partitions = max(n_rows // ROWS_PER_PARTITION, MIN_PARTITIONS)
+    return rows.repartition(n_partitions, key).sortWithinPartitions(key)
+
+
 def _slice_offsets(sliced: DataFrame, counts: Sequence[str], by: Sequence[str]) -> DataFrame:
     """For each group and slice, the sums of the slices before it and of the whole group."""
     sums = sliced.groupBy(*by, "_slice").agg(*(F.sum(c).alias(c) for c in counts))

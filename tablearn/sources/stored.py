@@ -14,9 +14,11 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablearn.functions.sql import exprs, quoted
+from tablearn.plans.joins import fits_broadcast
 from tablearn.sources.files import Location, escape_glob
 
 # Parts are folded into a full write once there are this many and they weigh as much as the rest,
@@ -55,6 +57,18 @@ class MergeRule:
         ]
         return rows.groupBy(*self.key).agg(*exprs(*aggregates)).selectExpr(*columns)
 
+    def apply_changes(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        """Merge changes into rows of one per key. If they are few, no other row is shuffled."""
+        # If two keys share a hash, one row is merged that need not have been, to the same effect.
+        key_hash = F.xxhash64(*self.key)
+        keys = changes.select(key_hash.alias("_changed"))
+        if not fits_broadcast(keys):
+            return self.apply(table.union(changes))
+        is_changed = key_hash == F.col("_changed")
+        touched = table.join(F.broadcast(keys), is_changed, "left_semi")
+        untouched = table.join(F.broadcast(keys), is_changed, "left_anti")
+        return untouched.union(self.apply(touched.union(changes)))
+
 
 class _Write(NamedTuple):
     version: int
@@ -90,15 +104,11 @@ class StoredTable:
         return self._write(rows, "full", version, partition_by)
 
     def append(self, rows: DataFrame, version: int | None = None) -> StoredTable:
-        """Add rows. Repeating a version adds nothing, which makes a replayed batch harmless."""
-        return self._write(rows, "part", version)
+        """Add rows; in a keyed table, at most one per key.
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> StoredTable:
-        """Merge rows into a keyed table. Repeating a version changes nothing."""
-        rule = self._rule()
-        if rule is None:
-            raise ValueError(f"{self.path} has no merge rule")
-        self.append(rule.apply(rows), version)
+        Repeating a version adds nothing, which makes a replayed batch harmless.
+        """
+        self._write(rows, "part", version)
         first, *later = self._current()
         if len(later) >= MAX_PARTS or (
             len(later) >= MIN_PARTS_TO_COMPACT and self._bytes(later) >= self._bytes([first])
@@ -106,20 +116,30 @@ class StoredTable:
             self.compact()
         return self
 
+    def upsert(self, rows: DataFrame, version: int | None = None) -> StoredTable:
+        """Merge any rows into a keyed table. Repeating a version changes nothing."""
+        rule = self._rule()
+        if rule is None:
+            raise ValueError(f"{self.path} has no merge rule")
+        return self.append(rule.apply(rows), version)
+
     def compact(self) -> StoredTable:
         """Rewrite the current content as one full write, which is read by a plain scan."""
         writes = self._current()
-        return self.replace(self.read(), writes[-1].version) if len(writes) > 1 else self
+        if len(writes) < 2:
+            return self
+        rows, rule = self._scan(writes), self._rule()
+        return self.replace(rule.apply(rows) if rule else rows, writes[-1].version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the given version was written."""
         writes = self._current(before)
         if not writes:
             raise FileNotFoundError(f"no finished write under {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(escape_glob(write.path) for write in writes))
-        rule = self._rule() if len(writes) > 1 else None
-        return rule.apply(rows) if rule else rows
+        first, *later = writes
+        if later and (rule := self._rule()):
+            return rule.apply_changes(self._scan([first]), self._scan(later))
+        return self._scan(writes)
 
     def superseded(self) -> list[str]:
         """Writes that a retention job may remove: neither a read nor a replay needs them."""
@@ -128,6 +148,10 @@ class StoredTable:
             needed += self._current(before=needed[-1].version)
         return [write.path for write in self._finished() if write not in needed]
 
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*(escape_glob(write.path) for write in writes))
+
     def _rule(self) -> MergeRule | None:
         if self._merge is None and self._folder.find(_RULE_FILE):
             self._merge = MergeRule(**json.loads(self._folder.read_text_file(_RULE_FILE)))

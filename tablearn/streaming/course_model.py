@@ -89,9 +89,9 @@ class _StoredModel:
         stamped = users.selectExpr("*", f"{version}L AS version")
         run_together(
             users.sparkSession,
-            lambda: self.users.upsert(stamped, version),
+            lambda: self.users.append(stamped, version),
             lambda: self.courses.replace(factorization.solve_items(equations), version),
         )
         model = FactorModel(stamped, self.courses.read(), factorization.RANK)
         best = model.top_items(N_RECOMMENDATIONS, unrated_only=True)
-        self.recommendations.upsert(best.select("user_id", "matches", "scores", "version"), version)
+        self.recommendations.append(best.select("user_id", "matches", "scores", "version"), version)

@@ -69,7 +69,7 @@ def stream_weekly_course_activity(
     )
     folder = JobFolder(spark, "stream_weekly_course_activity", output)
     weeks = folder.table("weeks", merge=MergeRule(key, latest_by=["n_ratings"]))
-    for_each_batch(activity, folder, weeks.upsert, "update", large_state=True)
+    for_each_batch(activity, folder, weeks.upsert, "update", state="growing")
     return weeks.read()
 
 

@@ -36,5 +36,5 @@ def stream_house_profile(spark: SparkSession, data: Data, output: str | None = N
     )
     folder = JobFolder(spark, "stream_house_profile", output)
     months = folder.table("months")
-    for_each_batch(profile, folder, months.replace, "complete", large_state=True)
+    for_each_batch(profile, folder, months.replace, "complete", state="growing")
     return months.read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,19 @@ from tablearn.sources.outputs import JobFolder
 # Batches are numbered from here, which leaves version 0 of a stored table for its starting state.
 FIRST_VERSION = 1
 
-_STATE = "spark.sql.streaming.stateStore"
+State = Literal["none", "small", "growing"]
+
+# Every shuffle partition gets a state store of its own, which is wasted on a few hundred keys.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # State that grows with the data belongs on disk, and only its changes in the shared folder.
-_STATE_ON_DISK = {
-    f"{_STATE}.providerClass": (
+_STORE = "spark.sql.streaming.stateStore"
+_GROWING_STATE = {
+    f"{_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the keys would cost one more lookup for every write.
-    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,25 +36,24 @@ def for_each_batch(
     folder: JobFolder,
     handle: Callable[[DataFrame, int], object],
     mode: str = "append",
-    large_state: bool = False,
+    state: State = "none",
 ) -> None:
     """Call ``handle(batch, version)`` for all that has arrived.
 
     After a stop the last batch comes again with the same version, which a stored table counts only
-    once.
+    once. ``state`` says how much the stream itself remembers from batch to batch.
     """
 
     def numbered(batch: DataFrame, batch_id: int) -> None:
         handle(batch, FIRST_VERSION + batch_id)
 
-    with _settings(folder.spark, _STATE_ON_DISK if large_state else {}):
-        _catch_up(stream.writeStream.outputMode(mode).foreachBatch(numbered), folder)
+    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(numbered), folder, state)
 
 
 def append_to_files(stream: DataFrame, folder: JobFolder, name: str) -> DataFrame:
     """Append all that has arrived to a Parquet table exactly once, and return that table."""
     path = f"{folder.path}/{name}"
-    _catch_up(stream.writeStream.format("parquet").option("path", path), folder)
+    _catch_up(stream.writeStream.format("parquet").option("path", path), folder, state="none")
     return folder.spark.read.schema(stream.schema).parquet(path)
 
 
@@ -68,9 +72,10 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
 
 
-def _catch_up(writer: DataStreamWriter, folder: JobFolder) -> None:
+def _catch_up(writer: DataStreamWriter, folder: JobFolder, state: State) -> None:
     writer = writer.option("checkpointLocation", f"{folder.path}/progress")
-    query = writer.trigger(availableNow=True).start()
+    with _state_settings(folder.spark, state):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -78,13 +83,21 @@ def _catch_up(writer: DataStreamWriter, folder: JobFolder) -> None:
 
 
 @contextmanager
-def _settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings that the session does not set itself."""
-    applied = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in applied.items():
+def _state_settings(spark: SparkSession, state: State) -> Iterator[None]:
+    """Adjust the session just while a stream starts and copies it. A chosen state store stands."""
+    settings = {}
+    if state == "small":
+        settings = _SMALL_STATE
+    elif state == "growing" and spark.conf.get(f"{_STORE}.providerClass", None) is None:
+        settings = _GROWING_STATE
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

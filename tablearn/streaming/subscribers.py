@@ -69,7 +69,7 @@ def stream_views_regression(
 
     rows = labelled(stream_table(spark, data, "chapter_views"), ACTIVE & Screen.filled("age"))
     totals = rows.agg(*moment_aggregates([*NUMBERS, VIEWS.label]))
-    for_each_batch(totals, folder, publish, "complete")
+    for_each_batch(totals, folder, publish, "complete", state="small")
     return stored.read()
 
 
@@ -111,5 +111,6 @@ def stream_inactivity_confusion(
         stored.replace(counts.selectExpr("*", f"{accuracy} AS month_accuracy"), version)
 
     outcomes = stays_idle_rule(stream_table(spark, data, "chapter_views"))
-    for_each_batch(confusion_counts(outcomes, ["month_start"]), folder, publish, "complete")
+    by_month = confusion_counts(outcomes, ["month_start"])
+    for_each_batch(by_month, folder, publish, "complete", state="small")
     return stored.read()

@@ -69,16 +69,16 @@ def output(tmp_path: Path) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Sets session options for one test."""
-    changed = []
+    before = {}
 
     def apply(options: dict[str, str]) -> None:
         for key, value in options.items():
+            before.setdefault(key, spark.conf.get(key))
             spark.conf.set(key, value)
-            changed.append(key)
 
     yield apply
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -42,12 +42,14 @@ def shrink_bounds(monkeypatch):
         "csv_bad_line_quarantine",
         "csv_schema_inference",
         "house_feature_vectors",
+        "house_sales_merge",
         "labelled_cluster_quality",
         "nearest_centre_assignment",
         "related_courses",
         "stream_trial_files_ingest",
         "subscriber_category_encoding",
         "subscriber_encoded_correlations",
+        "subscriber_feature_drift",
         "trial_best_splits",
         "trial_country_index_lookup",
     ],

@@ -189,6 +189,20 @@ def test_tuning_agrees_with_an_independent_run(spark, medium):
         assert row[2:5] == approx((len(test), len(rest) - len(test), baseline))
 
 
+def test_tuning_reports_the_error_of_the_model_of_the_training_ratings(spark, awkward, tables):
+    ratings = awkward.frame(RATINGS)
+    is_train = np.array([bucket(f"{u}:{c}") < 8 for u, c, _ in ratings.itertuples(index=False)])
+    train, rest = ratings[is_train], ratings[~is_train]
+    tables.add("course_views", ((u, c, r / 100) for u, c, r in train.itertuples(index=False)))
+    model = Published(tables, "", train, frame(course_model_factors(spark, tables.path), "id"))
+    test = rest[rest["user_id"].isin(train["user_id"]) & rest["course_id"].isin(train["course_id"])]
+
+    found = frame(course_model_tuning(spark, awkward.path), "penalty").iloc[0]
+    assert (found["n_scored"], found["n_dropped"]) == (len(test), len(rest) - len(test))
+    errors = test["rating"] - model.look_up(model.scores, test)
+    assert found["rmse"] == approx(brute.rms(errors), rel=1e-5)
+
+
 def test_ranking_quality_counts_hits_among_held_out_courses(spark, sample, tables):
     ratings = sample.frame(RATINGS)
     is_train = np.array([bucket(f"{u}:{c}") < 8 for u, c, _ in ratings.itertuples(index=False)])

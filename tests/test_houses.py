@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pytest import approx
 
-from tablearn.jobs.houses import model_review, preparation, price_studies
+from tablearn.jobs.houses import diagnostics, preparation, price_studies
 from tablearn.jobs.houses.profile import house_price_quantiles
 from tablearn.jobs.houses.raw_row_model import house_price_raw_row_model, price_estimator
 from tablearn.jobs.houses.sales import TRAINABLE
@@ -216,7 +216,7 @@ def test_contributions_equal_refits_without_each_feature(spark, sample):
     rows = sales(sample)
     train, holdout = rows[rows["bucket"] < 8], rows[rows["bucket"] >= 8]
     full = brute.r2(holdout["label"], brute.predict(ridge(train), holdout))
-    found = frame(model_review.house_feature_contributions(spark, sample.path))
+    found = frame(diagnostics.house_feature_contributions(spark, sample.path))
     assert found["feature"].tolist() == NUMBERS + CATEGORIES
     for row in found.itertuples():
         names = brute.term_names(train, NUMBERS, CATEGORIES)
@@ -229,7 +229,7 @@ def test_contributions_equal_refits_without_each_feature(spark, sample):
 def test_learning_curve(spark, sample):
     rows = sales(sample)
     holdout = rows[rows["bucket"] >= 8]
-    found = frame(model_review.house_learning_curve(spark, sample.path), "train_share")
+    found = frame(diagnostics.house_learning_curve(spark, sample.path), "train_share")
     for row, n_buckets in zip(found.itertuples(), range(1, 9), strict=True):
         train = rows[rows["bucket"] < n_buckets]
         model = ridge(train)
@@ -240,17 +240,21 @@ def test_learning_curve(spark, sample):
         assert [row.holdout_rmse, row.holdout_r2] == expected
 
 
-def test_intervals_cover_nine_in_ten_held_out_prices(spark, medium):
-    rows = sales(medium)
+def test_interval_margins_are_quantiles_of_the_calibration_errors(spark, sample):
+    rows = sales(sample)
     model = ridge(rows[rows["bucket"] < 6])
     calibration, holdout = rows[rows["bucket"].isin([6, 7])], rows[rows["bucket"] >= 8]
     misses = abs(calibration["label"] - brute.predict(model, calibration))
 
-    found = frame(model_review.house_price_intervals(spark, medium.path), *KEY)
+    found = frame(diagnostics.house_price_intervals(spark, sample.path), *KEY)
     assert found["prediction"].to_numpy() == approx(brute.predict(model, holdout))
     assert found["covered"].equals(found["label"].between(found["low"], found["high"]))
-    assert found["covered"].mean() == approx(0.9, abs=0.04)
     for grade, margin in (found["high"] - found["prediction"]).groupby(found["grade"]):
         own = misses[calibration["grade"] == grade]
         basis = own if len(own) >= 50 else misses
         assert margin.to_numpy() == approx(np.quantile(basis, 0.9, method="inverted_cdf"))
+
+
+def test_intervals_cover_nine_in_ten_held_out_prices(spark, medium):
+    found = frame(diagnostics.house_price_intervals(spark, medium.path))
+    assert found["covered"].mean() == approx(0.9, abs=0.04)

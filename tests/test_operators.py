@@ -18,7 +18,7 @@ from tablearn.functions.sql import literal, quoted
 from tablearn.operators import elastic_net
 from tablearn.operators.correlation import correlations
 from tablearn.operators.evaluation import curve_summary, roc_curve
-from tablearn.operators.features import FeatureLayout
+from tablearn.operators.features import FeatureLayout, index_categories
 from tablearn.operators.linear_model import Setting, grid
 from tablearn.operators.training import Design, Trainer
 from tests.samples import ODD_TEXTS
@@ -60,10 +60,9 @@ def test_vectors_equal_those_of_mllib(orders, mllib_vectors):
 
 
 def test_decoding_an_index_gives_the_value_back(orders):
-    layout = FeatureLayout.learn(orders.where("region != 'west'"), (), DESIGN.categories)
-    decoded = layout.decode(layout.encode(orders).drop(*DESIGN.categories))
-    expected = orders.selectExpr("order_id", "nullif(region, 'west')", "string(size)")
-    assert_rows(decoded.select("order_id", *DESIGN.categories), expected)
+    indexed = index_categories(orders, orders.where("region != 'west'"), DESIGN.categories)
+    decoded = indexed.decode(indexed.rows.drop("region"), "region").select("order_id", "region")
+    assert_rows(decoded, orders.selectExpr("order_id", "nullif(region, 'west')"))
 
 
 @pytest.mark.parametrize("setting", [Setting(), *grid([0.5], [0, 0.5, 1])])

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from tablearn.plans import joins
 from tablearn.sources import stored
 from tablearn.sources.stored import MergeRule, StoredTable
 from tests.support import assert_rows, plan_of
@@ -48,6 +49,16 @@ def test_any_reader_of_a_keyed_table_sees_the_latest_rows(spark, output):
         StoredTable(spark, f"{output}-plain").upsert(counts(spark, ("a", 1)))
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
+def test_few_changes_are_merged_like_many(spark, output, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS key", "1L AS n")
+    table = StoredTable(spark, output, merge=ADD_UP).upsert(rows.where("key IS DISTINCT FROM 2"))
+    merged = table.upsert(rows.where("key IS NULL OR key < 3")).read()
+    assert_rows(merged, rows.selectExpr("key", "IF(key IS NULL OR key = 1, 2, 1)"))
+    assert ("LeftAnti" in plan_of(merged)) == bool(max_broadcast_bytes)
+
+
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, output):
     table = StoredTable(spark, output).replace(spark.range(2))
     with pytest.raises(PySparkException):

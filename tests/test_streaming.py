@@ -102,9 +102,9 @@ def test_scoring_keeps_its_model_and_scores_each_row_once(spark, tables, output)
     assert after["probability"].tolist() == before["probability"].repeat(2).tolist()
 
 
-def test_gym_centres_absorb_each_point_once(spark, medium, tables, output):
+def test_gym_centres_absorb_each_point_once(spark, sample, tables, output):
     centres, absorbed, clusters = STARTING_CENTRES, np.empty((0, 4)), np.empty(0, dtype=int)
-    for batch in thirds(medium.arrow("gym_results")):
+    for batch in thirds(sample.arrow("gym_results")):
         points = batch.to_pandas().iloc[:, 2:].dropna().to_numpy()
         absorbed = np.vstack([absorbed, points])
         clusters = np.r_[clusters, brute.distances(points, centres).argmin(axis=1)]
@@ -147,3 +147,11 @@ def test_refreshed_course_model_stays_consistent_with_all_ratings(spark, small,
     assert {-1, -2} < set(newest["user_id"]) and set(found["version"]) == {0, 2, 3, 4}
     products = tastes.loc[newest["user_id"]].to_numpy() * exact.loc[newest["course_id"]].to_numpy()
     np.testing.assert_allclose(newest["score"], products.sum(axis=1), atol=1e-4)
+
+
+def test_growing_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, awkward, output):
+    before = spark.conf.getAll
+    JOBS["stream_inactivity_confusion"](spark, awkward.path)
+    JOBS["stream_house_profile"](spark, awkward.path, output)
+    assert spark.conf.getAll == before
+    assert any(Path(output, "progress", "state").rglob("*.changelog"))

@@ -11,7 +11,7 @@ from tablearn.jobs.trials import tree_studies
 from tablearn.jobs.trials.countries import trial_country_grouping
 from tablearn.jobs.trials.thresholds import trial_split_candidates
 from tablearn.jobs.trials.tree_and_forest import trial_conversion_tree_and_forest
-from tablearn.jobs.trials.trials import register_country_grouping
+from tablearn.jobs.trials.trials import conversion_forest, read_trials, register_country_grouping
 from tablearn.streaming.trials import stream_trial_conversion_scoring
 from tests import brute_force as brute
 from tests.samples import COUNTRY_GROUPS, deliveries
@@ -87,7 +87,7 @@ def test_tree_and_forest_side_by_side(spark, sample, output):
     assert "Predict" in stored(spark, output, "tree_rules", "line")["rule"].iloc[-1]
 
 
-def test_neither_holdout_labels_nor_file_layout_change_predictions(spark, small, tables):
+def test_neither_holdout_labels_nor_partitions_change_predictions(spark, small, tables, configure):
     first = frame(trial_conversion_tree_and_forest(spark, small.path), "trial_id")
     held_out = set(first["trial_id"][first["role"] == "holdout"])
     rows = [
@@ -96,6 +96,7 @@ def test_neither_holdout_labels_nor_file_layout_change_predictions(spark, small,
     ]
     tables.add("free_trials", rows[::2]).add("free_trials", rows[1::2])
     tables.add("country_groups", small.arrow("country_groups"))
+    configure({"spark.sql.shuffle.partitions": "3"})
     second = frame(trial_conversion_tree_and_forest(spark, tables.path), "trial_id")
     columns = ["tree_probability", "forest_probability"]
     assert second[columns].equals(first[columns])
@@ -155,6 +156,18 @@ def test_watch_time_is_the_most_important_feature_where_it_decides(spark, awkwar
     assert ranking["importance"].is_monotonic_decreasing
 
 
+def test_importance_is_the_share_of_impurity_removed_in_the_average_tree(spark, awkward):
+    nodes = pd.DataFrame(conversion_forest(read_trials(spark, awkward.path)).nodes(spark))
+    nodes = nodes.set_index(["tree", "node"])
+    impurity = nodes["n_positive"] * (1 - nodes["n_positive"] / nodes["n_rows"])
+    splits = nodes.dropna(subset="feature")
+    remaining = [impurity[tree, 2 * n] + impurity[tree, 2 * n + 1] for tree, n in splits.index]
+    removed = impurity[splits.index] - remaining
+    shares = (removed / removed.groupby("tree").transform("sum")).groupby(splits["feature"]).sum()
+    found = frame(tree_studies.trial_feature_importance(spark, awkward.path), "feature")
+    assert found["importance"].tolist() == approx((shares / shares.sum()).tolist())
+
+
 def test_depth_tuning_tracks_the_exact_greedy_tree(spark, sample):
     rows = trials(sample)
     train = rows[rows["trial_id"].map(bucket) < 8]
