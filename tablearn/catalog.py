@@ -27,7 +27,11 @@ from tablearn.jobs.courses.watch_table import (
     related_courses,
     viewer_taste_segments,
 )
-from tablearn.jobs.deliveries.inspection import csv_bad_line_quarantine, csv_schema_inference
+from tablearn.jobs.deliveries.inspection import (
+    csv_bad_line_quarantine,
+    csv_schema_inference,
+    delivery_acceptance_report,
+)
 from tablearn.jobs.deliveries.loading import chapter_view_files_load, house_sales_merge
 from tablearn.jobs.gym.cluster_sweep import gym_best_segments, gym_cluster_sweep
 from tablearn.jobs.gym.reps_regression import gym_reps_coefficients, gym_reps_regression
@@ -134,6 +138,7 @@ JOBS: dict[str, Job] = {
         viewer_taste_segments,
         csv_schema_inference,
         csv_bad_line_quarantine,
+        delivery_acceptance_report,
         chapter_view_files_load,
         house_sales_merge,
         gym_cluster_sweep,

@@ -1,12 +1,16 @@
 """What the delivered files hold, before any job relies on them.
 
-Both jobs read the ``csv_lines`` table, or a folder of real files given as its path.
+These jobs read the ``csv_lines`` table, or a folder of real files given as its path.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tablearn.functions.sql import exprs
+from tablearn.jobs.deliveries.feeds import REQUIRED_FIELDS, parse_feed
 from tablearn.operators.csv_checks import check_against_headers, infer_schemas, matches_file_pattern
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data, read_table
@@ -28,5 +32,21 @@ def csv_bad_line_quarantine(
     return stored.replace(check_against_headers(_csv_lines(spark, data))).read().drop("raw_line")
 
 
+def delivery_acceptance_report(spark: SparkSession, data: Data) -> DataFrame:
+    """Count for every feed the lines that would load, and the others by what is wrong with them.
+
+    It shows which sender to talk to about which column. ``outcome`` is 'accepted' or a reason such
+    as 'invalid_age', and ``first_line_id`` points to an example.
+    """
+    lines = read_table(spark, data, "csv_lines")
+    columns = "folder", "line_id", "coalesce(reason, 'accepted') AS outcome"
+    outcomes = [parse_feed(lines, feed).selectExpr(*columns) for feed in REQUIRED_FIELDS]
+    return (
+        reduce(DataFrame.union, outcomes)
+        .groupBy("folder", "outcome")
+        .agg(*exprs("count(1) AS n_lines", "min(line_id) AS first_line_id"))
+    )
+
+
 def _csv_lines(spark: SparkSession, data: Data) -> DataFrame:
     return read_table(spark, data, "csv_lines").where(matches_file_pattern("*.csv"))

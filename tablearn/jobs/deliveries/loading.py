@@ -5,33 +5,23 @@ Both jobs read the ``csv_lines`` table, or a folder of real files given as its p
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tablearn.functions.sql import literal
 from tablearn.functions.values import finite
-from tablearn.operators.csv_checks import bad_lines, good_lines, matches_file_pattern, parse_lines
+from tablearn.jobs.deliveries.feeds import SALE_KEY, parse_feed
+from tablearn.operators.csv_checks import bad_lines, good_lines
 from tablearn.plans.concurrent import run_together
 from tablearn.plans.lineage import cached
-from tablearn.sources.csv_files import file_pattern
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.schemas import SCHEMAS
 from tablearn.sources.stored import MergeRule
 from tablearn.sources.tables import Data, read_table
 
-SALE_KEY = ("house_id", "sale_date")
 # The register's own row of a sale has no line_id, and so ranks below every delivered line.
 MERGE_SALES = MergeRule(SALE_KEY, latest_by=["line_id"], combined={"registered": "bool_or"})
 ACTION = "CASE WHEN line_id IS NULL THEN 'kept' WHEN registered THEN 'updated' ELSE 'inserted' END"
 
 
-def parse_feed(lines: DataFrame, table: str, required: Collection[str] = ()) -> DataFrame:
-    """Parse the lines below the headers of the files that belong to a table's feed."""
-    own_files = f"folder = {literal(table)} AND {matches_file_pattern(file_pattern(table))}"
-    return parse_lines(lines.where(f"{own_files} AND line_no > 1"), SCHEMAS[table], required)
-
-
 def chapter_view_files_load(
     spark: SparkSession, data: Data, output: str | None = None
 ) -> DataFrame:
@@ -60,8 +50,7 @@ def house_sales_merge(spark: SparkSession, data: Data, output: str | None = None
             register = read_table(spark, data, "house_sales").dropDuplicates(list(SALE_KEY))
             sales.replace(_sale_rows(register, line_id="bigint(NULL)", registered=True))
 
-    lines = read_table(spark, data, "csv_lines")
-    with cached(parse_feed(lines, "house_sales", required=SALE_KEY)) as parsed:
+    with cached(parse_feed(read_table(spark, data, "csv_lines"), "house_sales")) as parsed:
         run_together(spark, copy_register, lambda: folder.publish(quarantine=bad_lines(parsed)))
         sales.upsert(_sale_rows(good_lines(parsed), line_id="line_id", registered=False))
     return sales.read().selectExpr(*SCHEMAS["house_sales"], f"{ACTION} AS action")

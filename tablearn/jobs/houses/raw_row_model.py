@@ -31,7 +31,8 @@ def house_price_raw_row_model(
     """Split first, learn encoding and tuned regression together, and score raw sales with them.
 
     Nothing of the holdout reaches the model, not even its categories; ``unseen`` marks the rows
-    with a value that training lacked. Stores ``row_counts``, ``coefficients`` and ``scores``.
+    with a value that training lacked. Stores ``row_counts``, the ``model``, its ``coefficients``
+    with the chosen setting, and its ``scores``.
     """
     sales = read_table(spark, data, "house_sales")
     raw = TRAINABLE.usable(sales).selectExpr("*", f"{ROLE} AS role")
@@ -39,6 +40,7 @@ def house_price_raw_row_model(
     scored, winner = fitted.transform(raw), fitted.stages[-1].best
     JobFolder(spark, "house_price_raw_row_model", output).publish(
         row_counts=TRAINABLE.counts(sales),
+        model=winner.to_table(spark),
         coefficients=winner.coefficients(spark, **winner.setting._asdict()),
         scores=scored.groupBy("role").agg(*regression_metrics()),
     )

@@ -24,7 +24,7 @@ def house_price_tuned_regression(
 
     Categories come from all usable sales. The best validation r2 wins and is refitted on all but
     the holdout. ``r2`` and ``rmse`` are those of the row's side: the holdout, or all the rest.
-    Stores ``row_counts``, ``settings``, ``coefficients`` and ``scores``.
+    Stores ``row_counts``, ``settings``, the ``model``, its ``coefficients`` and ``scores``.
     """
     sales = read_table(spark, data, "house_sales")
     rows = training_rows(sales).selectExpr("*", f"{ROLE} AS role")
@@ -35,6 +35,7 @@ def house_price_tuned_regression(
     JobFolder(spark, "house_price_tuned_regression", output).publish(
         row_counts=TRAINABLE.counts(sales),
         settings=tuning.table(spark),
+        model=model.to_table(spark),
         coefficients=model.coefficients(spark),
         scores=scores_table(spark, train=train, holdout=holdout),
     )

@@ -29,8 +29,8 @@ def subscriber_inactivity_classifier(
 
     Settings are compared by the r2 of their 0/1 predictions, which ranks them as accuracy does.
     Returns every usable observation's ``role``, ``probability`` and ``prediction``. Stores
-    ``row_counts``, ``settings`` and ``coefficients``, and for training and holdout the
-    ``confusion`` counts and the ``rates`` by label, accuracy among them.
+    ``row_counts``, ``settings``, the ``model`` and its ``coefficients``, and for training and
+    holdout the ``confusion`` counts and the ``rates`` by label, accuracy among them.
     """
     observations = read_table(spark, data, "chapter_views", ANONYMOUS_USERS)
     rows = labelled(observations).selectExpr("*", f"{ROLE} AS role")
@@ -50,6 +50,7 @@ def subscriber_inactivity_classifier(
     JobFolder(spark, "subscriber_inactivity_classifier", output).publish(
         row_counts=USABLE.counts(observations),
         settings=tuning.table(spark),
+        model=tuning.model.to_table(spark),
         coefficients=tuning.model.coefficients(spark),
         confusion=confusion,
         rates=rates_by_label(confusion, ["side"]),

@@ -26,8 +26,8 @@ def next_month_views_regression(
     """Forecast next month's views with a penalised regression tuned over 21 settings.
 
     The best validation r2 wins and is refitted on all but the holdout. Returns every usable
-    observation's ``role`` and ``prediction``. Stores ``row_counts``, ``settings``,
-    ``coefficients``, ``scores`` and ``watching_holdout``, the holdout rows with a non-zero label.
+    observation's ``role`` and ``prediction``. Stores ``row_counts``, ``settings``, the ``model``,
+    its ``coefficients`` and ``scores``, and as ``watching_holdout`` the held-out rows with views.
     """
     observations = read_table(spark, data, "chapter_views", ANONYMOUS_USERS)
     rows = labelled(observations).selectExpr("*", f"{ROLE} AS role")
@@ -46,6 +46,7 @@ def next_month_views_regression(
     JobFolder(spark, "next_month_views_regression", output).publish(
         row_counts=USABLE.counts(observations),
         settings=tuning.table(spark),
+        model=model.to_table(spark),
         coefficients=model.coefficients(spark),
         scores=scores_table(spark, train=train, holdout=holdout),
         watching_holdout=forecasts.where("role = 'holdout' AND label != 0"),

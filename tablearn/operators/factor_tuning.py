@@ -81,7 +81,7 @@ def ranking_quality(ratings: DataFrame, is_train: str, count: int) -> DataFrame:
         rank=1,
     )
 
-    def judge(method: str, model: FactorModel) -> DataFrame:
+    def measure(method: str, model: FactorModel) -> DataFrame:
         tested = replace(model, users=model.users.where("size(held_out) > 0"))
         hits = tested.top_items(count, unrated_only=True).selectExpr(
             "size(array_intersect(matches, held_out.item_id)) AS n_hits",
@@ -95,7 +95,7 @@ def ranking_quality(ratings: DataFrame, is_train: str, count: int) -> DataFrame:
             "avg(n_hits / n_held_out) AS recall",
         )
 
-    return judge("factors", factorize(histories)).union(judge("popularity", popularity))
+    return measure("factors", factorize(histories)).union(measure("popularity", popularity))
 
 
 def _histories_with_holdout(cells: DataFrame) -> DataFrame:

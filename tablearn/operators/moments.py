@@ -98,7 +98,7 @@ class Cells:
     ``columns`` are the numbers followed by the label; ``origin`` was subtracted from them first.
     """
 
-    table: pa.Table | pa.RecordBatch
+    table: pa.Table
     columns: Sequence[str]
     origin: np.ndarray | float = 0.0
 

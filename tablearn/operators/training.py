@@ -38,7 +38,11 @@ Parts = Collection | None
 
 @dataclass(frozen=True)
 class Design:
-    """What a model learns from. The label and the numbers must be finite and not null."""
+    """What a model learns from.
+
+    The label and the numbers must be finite and not null. No column may be called ``part`` or
+    ``copies``, which the trainers use.
+    """
 
     numbers: tuple[str, ...]
     categories: tuple[str, ...] = ()

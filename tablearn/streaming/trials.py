@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablearn.jobs.deliveries.loading import parse_feed
+from tablearn.jobs.deliveries.feeds import parse_feed
 from tablearn.jobs.trials.trials import (
     COUNTRY_GROUP,
     LABEL,
@@ -73,7 +73,7 @@ def stream_trial_conversion_scoring(
 
 
 def _parsed_lines(spark: SparkSession, data: Data) -> DataFrame:
-    return parse_feed(stream_table(spark, data, "csv_lines"), "free_trials", required=["trial_id"])
+    return parse_feed(stream_table(spark, data, "csv_lines"), "free_trials")
 
 
 def _as_trials(parsed: DataFrame) -> DataFrame:

@@ -1,0 +1,4 @@
+import os
+
+# On the small matrices of these tests, BLAS threads would only take cores away from Spark.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import re
 import tomllib
 from pathlib import Path
 
@@ -15,7 +16,8 @@ from tablearn.sources.schemas import SCHEMAS
 from tablearn.sources.stored import StoredTable
 from tests.support import Tables, assert_rows, stored
 
-PROJECT = tomllib.loads((Path(__file__).parents[1] / "pyproject.toml").read_text())
+ROOT = Path(__file__).parents[1]
+PROJECT = tomllib.loads((ROOT / "pyproject.toml").read_text())
 SCRIPTS = {name: target for name, target in PROJECT["project"]["scripts"].items() if "-" in name}
 
 
@@ -96,3 +98,13 @@ def test_all_jobs_are_listed(capsys):
     assert set(JOBS) < set(capsys.readouterr().out.splitlines())
     with pytest.raises(SystemExit, match="no job is called nonsense"):
         main(["nonsense"])
+
+
+def test_all_jobs_are_documented():
+    documented = re.findall(r"^\| \[`(\w+)`", (ROOT / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(JOBS)
+
+
+def test_a_scheduled_stream_need_not_copy_its_whole_table(spark, small, output):
+    main(["stream_gym_clusters", "--data", small.path, "--output", output, "--skip-result"])
+    assert {path.name for path in Path(output).iterdir()} == {"centres", "progress"}

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
+import re
+from collections import defaultdict
+from fnmatch import fnmatchcase
 from itertools import product
 
 import pytest
@@ -11,7 +15,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablearn.functions.csv import count_fields, split_fields
-from tablearn.jobs.deliveries.inspection import csv_bad_line_quarantine, csv_schema_inference
+from tablearn.jobs.deliveries.inspection import (
+    csv_bad_line_quarantine,
+    csv_schema_inference,
+    delivery_acceptance_report,
+)
 from tablearn.jobs.deliveries.loading import chapter_view_files_load, house_sales_merge
 from tablearn.plans.bounded import local_table
 from tablearn.sources.schemas import SCHEMAS
@@ -43,6 +51,49 @@ def read_by_hand(line):
     return None if state == "quoted" else fields
 
 
+def fits(text, kind):
+    if kind in ("int", "bigint"):
+        bound = 2**31 if kind == "int" else 2**63
+        return bool(re.fullmatch("-?[0-9]+", text)) and -bound <= int(text) < bound
+    if kind in ("date", "timestamp_ntz"):
+        form = "%Y-%m-%d" if kind == "date" else "%Y-%m-%d %H:%M:%S"
+        try:
+            return dt.datetime.strptime(text, form).strftime(form) == text
+        except ValueError:
+            return False
+    if kind == "double":
+        return bool(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", text))
+    return kind == "string" or text.lower() in ("true", "false")
+
+
+def outcome_by_hand(line, schema):
+    if not line:
+        return "blank"
+    if (fields := read_by_hand(line)) is None:
+        return "quoting"
+    if len(fields) != len(schema):
+        return "too_few_fields" if len(fields) < len(schema) else "too_many_fields"
+    if line == ",".join(schema):
+        return "repeated_header"
+    for text, (name, kind) in zip(fields, schema.items()):
+        if text and not fits(text, kind):
+            return f"invalid_{name}"
+        if not text and name in ("house_id", "sale_date", "trial_id", "competitor_id"):
+            return f"missing_{name}"
+    return "accepted"
+
+
+def test_the_acceptance_report_agrees_with_reading_every_line_by_hand(spark, sample):
+    line_ids = defaultdict(list)
+    for line in sample.frame("FROM csv_lines WHERE line_no > 1").itertuples():
+        pattern = "part-r-*.csv" if line.folder == "chapter_views" else "*.csv"
+        if line.folder in SCHEMAS and fnmatchcase(line.file_name, pattern):
+            outcome = outcome_by_hand(line.raw_line, SCHEMAS[line.folder])
+            line_ids[line.folder, outcome].append(line.line_id)
+    expected = [(*key, len(ids), min(ids)) for key, ids in line_ids.items()]
+    assert_rows(delivery_acceptance_report(spark, sample.path), expected)
+
+
 def test_every_short_line_is_split_or_refused_correctly(spark):
     lines = ["".join(each) for length in range(1, 8) for each in product('a,"', repeat=length)]
     assert parsed(spark, lines) == {line: read_by_hand(line) for line in lines}

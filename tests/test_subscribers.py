@@ -9,8 +9,11 @@ from pytest import approx
 
 from tablearn.jobs.subscribers import inactivity_studies, views_studies
 from tablearn.jobs.subscribers.inactivity_classifier import subscriber_inactivity_classifier
+from tablearn.jobs.subscribers.observations import read_labelled
 from tablearn.jobs.subscribers.views_regression import next_month_views_regression
 from tablearn.operators import least_squares
+from tablearn.operators.linear_model import LinearModel
+from tablearn.sources.stored import StoredTable
 from tablearn.streaming.subscribers import stream_inactivity_scoring, stream_views_regression
 from tests import brute_force as brute
 from tests.samples import observation
@@ -182,6 +185,14 @@ def test_classifier_refits_the_most_accurate_setting(spark, sample, output):
     assert confusion["n_rows"].tolist() == holdout.groupby(["label", "prediction"]).size().tolist()
 
 
+@pytest.mark.parametrize("job", [next_month_views_regression, subscriber_inactivity_classifier])
+def test_the_stored_winner_scores_as_the_job_did(spark, awkward, output, job):
+    scored = job(spark, awkward.path, output)
+    model = LinearModel.from_table(StoredTable(spark, f"{output}/model").read())
+    again = model.transform(read_labelled(spark, awkward.path))
+    assert_rows(again.select(*KEY, "prediction"), scored.select(*KEY, "prediction"))
+
+
 def test_inactivity_coefficients_reach_the_minimum(spark, sample):
     rows = observations(sample, INACTIVE)
     found = frame(inactivity_studies.inactivity_coefficients(spark, sample.path)).set_index("term")
