@@ -32,7 +32,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    # Naming the columns anew gives them ids of their own, so that they can be joined to ``rows``.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 @contextmanager

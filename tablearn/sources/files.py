@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,20 +33,25 @@ class Location:
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether anything lies at the path."""
         return self._system.exists(self._root)
 
     def is_folder(self) -> bool:
+        """Whether a folder lies at the path."""
         return self._system.isDirectory(self._root)
 
     def size(self) -> int:
         """The bytes of all files at or below the location."""
         return self._system.getContentSummary(self._root).getLength()
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any path below the folder matches a glob."""
+        return bool(self._glob(pattern))
+
     def find(self, pattern: str) -> list[str]:
         """The paths below the folder that match a glob, relative to the folder and sorted."""
-        matches = self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
         depth = pattern.count("/") + 1
-        paths = (match.getPath().toString() for match in matches or ())
+        paths = (match.getPath().toString() for match in self._glob(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def add_text_file(self, name: str, text: str) -> None:
@@ -66,3 +72,6 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or ()

@@ -90,12 +90,12 @@ class StoredTable:
         self._folder = Location(spark, self.path)
         self._merge = merge
         self._schema: StructType | None = None
-        if merge and not self._folder.find(_RULE_FILE):
+        if merge and not self._folder.holds(_RULE_FILE):
             self._folder.add_text_file(_RULE_FILE, json.dumps(asdict(merge)))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        return self._folder.holds(FINISHED_WRITES)
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
@@ -153,7 +153,7 @@ class StoredTable:
         return reader.parquet(*(escape_glob(write.path) for write in writes))
 
     def _rule(self) -> MergeRule | None:
-        if self._merge is None and self._folder.find(_RULE_FILE):
+        if self._merge is None and self._folder.holds(_RULE_FILE):
             self._merge = MergeRule(**json.loads(self._folder.read_text_file(_RULE_FILE)))
         return self._merge
 

@@ -12,8 +12,9 @@ from tablearn.plans.concurrent import run_together
 from tablearn.sources.csv_files import read_csv_lines, read_csv_table
 from tablearn.sources.files import Location, escape_glob
 from tablearn.sources.schemas import InvalidInput, MissingTable, conform
+from tablearn.sources.stored import StoredTable
 
-# A folder that holds each table as <name>.parquet, <name>.csv or a folder <name> of CSV files,
+# A folder that holds each table as <name>.parquet, <name>.csv or a folder <name> of such files,
 # or else the path of each table by its name.
 Data = str | os.PathLike | Mapping[str, str]
 
@@ -36,13 +37,15 @@ def table_path(spark: SparkSession, data: Data, table: str) -> str:
 def read_table(
     spark: SparkSession, data: Data, table: str, if_absent: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A validated input table. A path ending in ``.parquet`` is Parquet; any other is CSV.
+    """A validated input table: from Parquet, from a table that a job stored, or else from CSV.
 
     ``if_absent`` gives expressions for columns that the job can do without in a CSV export.
     """
     path = table_path(spark, data, table)
-    if path.endswith(".parquet"):
+    if _is_parquet(spark, path):
         return conform(spark.read.parquet(path), table)
+    if (stored := StoredTable(spark, path)).exists():
+        return conform(stored.read(), table)
     if table == "csv_lines":
         return read_csv_lines(spark, path)
     return conform(read_csv_table(spark, path, table, if_absent or {}), table)
@@ -57,10 +60,14 @@ def read_tables(spark: SparkSession, data: Data, *tables: str) -> dict[str, Data
 def stream_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """A validated Parquet table as a stream of its files, oldest first."""
     path = table_path(spark, data, table)
-    if not path.endswith(".parquet"):
+    if not _is_parquet(spark, path):
         raise InvalidInput(f"{table}: streams read Parquet, but the table is at {path}")
     parent, slash, name = escape_glob(path).rpartition("/")
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
     # As a glob, the path may be a single file as well as a folder that keeps receiving files.
     return conform(reader.parquet(f"{parent}{slash}{{{name}}}"), table)
+
+
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return path.endswith(".parquet") or Location(spark, path).holds("*.parquet")

@@ -8,6 +8,7 @@ import os
 import pyarrow as pa
 import pytest
 
+from tablearn.jobs.deliveries.loading import house_sales_merge
 from tablearn.jobs.inputs.checks import (
     FEATURE_TABLES,
     column_cardinality_estimates,
@@ -39,6 +40,13 @@ def test_narrower_types_and_extra_columns_are_accepted(spark, tables):
     assert dict(read_table(spark, tables.path, "courses").dtypes) == SCHEMAS["courses"]
 
 
+def test_a_stored_table_and_a_plain_parquet_folder_serve_as_inputs(spark, awkward, output):
+    merged = house_sales_merge(spark, awkward.path, output).drop("action")
+    assert_rows(read_table(spark, {"house_sales": f"{output}/sales"}, "house_sales"), merged)
+    merged.write.parquet(f"{output}/house_sales")
+    assert_rows(read_table(spark, output, "house_sales"), merged)
+
+
 def test_csv_headers_match_in_any_case_and_empty_columns_fit_any_type(spark, tables):
     text = 'CompetitorID,Gender,Age,Height,Weight,NoOfReps\n1,"a,""b""",23,,88,55\n'
     (tables.folder / "gym_results.csv").write_text(text)

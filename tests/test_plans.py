@@ -69,7 +69,8 @@ def test_batch_sums_with_and_without_a_shuffle(spark, monkeypatch, max_unreduced
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     rows = materialize(spark.range(10))
-    checkpoint = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    checkpoint = source.rdd().getCheckpointFile().get()
     assert spark.conf.get("spark.checkpoint.dir") in checkpoint
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablearn.catalog import JOBS
 from tablearn.operators.ratings import merge_repeats, to_histories
-from tests.support import assert_rows, plan_of
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 
 @pytest.mark.parametrize(
@@ -34,6 +34,12 @@ def test_scoring_and_country_grouping_are_plain_projections(spark, small):
         assert not re.search("Exchange|Arrow|Python|UDF", plan_of(JOBS[name](spark, small.path)))
 
 
+@pytest.mark.parametrize("name", ["csv_bad_line_quarantine", "labelled_cluster_quality"])
+def test_a_checkpoint_joins_its_source_without_adaptive_execution(spark, medium, configure, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert_matches_sql(spark, JOBS[name], medium)
+
+
 def test_a_hot_user_and_a_hot_item_leave_the_tasks_even(spark, many_partitions):
     ratings = spark.range(0, 90_000, 1, 6).selectExpr(
         "IF(id % 3 = 0, 7, pmod(xxhash64(id), 5000)) AS user_id",
