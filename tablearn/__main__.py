@@ -11,6 +11,7 @@ from tablearn.sources.schemas import SCHEMAS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the first argument names."""
     name, *options = (sys.argv[1:] if argv is None else argv) or ["--help"]
     if name in JOBS:
         run_job(JOBS[name], SCHEMAS, options)

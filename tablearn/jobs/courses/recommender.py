@@ -53,6 +53,7 @@ def course_recommender(spark: SparkSession, data: Data, output: str | None = Non
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The job's own command. It reads Parquet, or CSV with a header and inferred types."""
     run_job(course_recommender, ["course_views", "course_requests"], argv)
 
 

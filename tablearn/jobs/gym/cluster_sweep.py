@@ -86,6 +86,7 @@ def _sweep(competitors: DataFrame) -> tuple[DataFrame, list[_Fit]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The job's own command. It reads Parquet, or CSV with a header and inferred types."""
     run_job(gym_cluster_sweep, ["gym_results"], argv)
 
 

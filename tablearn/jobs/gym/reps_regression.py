@@ -49,6 +49,7 @@ def _fit(competitors: DataFrame) -> tuple[LinearModel, DataFrame]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The job's own command. It reads Parquet, or CSV with a header and inferred types."""
     run_job(gym_reps_regression, ["gym_results"], argv)
 
 

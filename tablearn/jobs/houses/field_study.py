@@ -42,6 +42,7 @@ def house_field_study(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The job's own command. It reads Parquet, or CSV with a header and inferred types."""
     run_job(house_field_study, ["house_sales"], argv)
 
 

@@ -50,6 +50,7 @@ def house_price_raw_row_model(
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The job's own command. It reads Parquet, or CSV with a header and inferred types."""
     run_job(house_price_raw_row_model, ["house_sales"], argv)
 
 

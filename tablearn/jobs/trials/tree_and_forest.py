@@ -73,6 +73,7 @@ def _rule_lines(spark: SparkSession, model: TreeModel) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """The job's own command. It reads Parquet, or CSV with a header and inferred types."""
     run_job(trial_conversion_tree_and_forest, ["free_trials", "country_groups"], argv)
 
 

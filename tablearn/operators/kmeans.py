@@ -35,6 +35,7 @@ class Clustering:
 
     @classmethod
     def from_sums(cls, centres: np.ndarray, sums: np.ndarray) -> Clustering:
+        """From a row per centre: its points' number, squared distances and summed coordinates."""
         return cls(centres, sums[:, 0].round().astype(np.int64), sums[:, 2:], sums[:, 1])
 
     @property
@@ -54,6 +55,7 @@ class Clustering:
         return self.sizes * np.square(self.means - self.centres).sum(axis=1)
 
     def has_settled(self, tolerance: float) -> bool:
+        """Whether another iteration would lower the cost by at most that share."""
         return self.gains.sum() <= tolerance * self.costs.sum()
 
 

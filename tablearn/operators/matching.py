@@ -27,6 +27,7 @@ Similarity = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def dot_products(vectors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """The similarity of a factor model, for every vector and candidate."""
     return vectors @ candidates.T
 
 
@@ -38,6 +39,7 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def closeness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The similarity under which the nearest centre is the best match."""
     return -squared_distances(points, centres)
 
 

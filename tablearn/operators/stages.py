@@ -21,6 +21,7 @@ class TunedModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     @property
     def best(self) -> LinearModel:
+        """The fitted model, with its coefficients and its chosen setting."""
         return LinearModel.from_record(self.getOrDefault(self.record))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

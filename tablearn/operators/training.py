@@ -12,7 +12,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,6 +26,7 @@ from tablearn.operators.features import FeatureLayout
 from tablearn.operators.linear_model import LinearModel, Score, Setting, transform_each
 from tablearn.operators.moments import Cells
 from tablearn.plans.bounded import TooLarge, local_table
+from tablearn.plans.concurrent import run_together
 from tablearn.plans.lineage import cached, materialize
 
 log = logging.getLogger(__name__)
@@ -211,8 +212,9 @@ class WideTrainer(Trainer):
             zeros, is_logistic = (0.0,) * len(layout.terms), self.design.logistic
             return [LinearModel(layout, each, 0, 0.0, zeros, is_logistic) for each in settings]
         vectors = layout.vectorize(self.rows(parts)).select(quoted(self.design.label), "features")
+        fits = [partial(self._fit_one, vectors, n_rows, layout, setting) for setting in settings]
         with cached(vectors):
-            return [self._fit_one(vectors, n_rows, layout, setting) for setting in settings]
+            return run_together(vectors.sparkSession, *fits)
 
     def _fit_one(
         self, vectors: DataFrame, n_rows: int, layout: FeatureLayout, setting: Setting

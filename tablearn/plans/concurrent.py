@@ -8,9 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_AT_ONCE = 8
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run the actions at once, in the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    """Run the actions side by side, in the caller's job group, and list their results in order."""
+    with ThreadPoolExecutor(max_workers=MAX_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

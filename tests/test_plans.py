@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from types import SimpleNamespace
 
 import numpy as np
@@ -81,6 +82,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_a_single_machine_is_given_a_temporary_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[8]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})).startswith(str(tmp_path))
+
+
 def test_concurrent_actions_return_in_order_and_raise(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
