@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
 from tablearn.catalog import JOBS
-from tablearn.cli import run_job, summary
+from tablearn.cli import run_named_job
 from tablearn.sources.schemas import SCHEMAS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the first argument names."""
-    name, *options = (sys.argv[1:] if argv is None else argv) or ["--help"]
-    if name in JOBS:
-        run_job(JOBS[name], SCHEMAS, options)
-    elif name in ("-h", "--help"):
-        print("usage: python -m tablearn <job> [--help] [options]\n")
-        for job_name, job in JOBS.items():
-            print(f"{job_name}\n    {summary(job)}")
-    else:
-        sys.exit(f"no job is called {name}; python -m tablearn --help lists them")
+    run_named_job("tablearn", JOBS, SCHEMAS, argv)
 
 
 if __name__ == "__main__":

@@ -214,6 +214,5 @@ JOBS: dict[str, Job] = {
 
 def defining_sql(job: Job) -> str | None:
     """The DuckDB query that returns what the job returns, given its input tables as views."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

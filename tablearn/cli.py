@@ -6,7 +6,8 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Callable, Iterable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,21 @@ def summary(job: Job) -> str:
     return " ".join(inspect.getdoc(job).split("\n\n")[0].split())
 
 
+def run_named_job(
+    module: str, jobs: Mapping[str, Job], tables: Iterable[str], argv: Sequence[str] | None = None
+) -> None:
+    """Run the job that the first argument names, or list the jobs."""
+    name, *options = (sys.argv[1:] if argv is None else argv) or ["--help"]
+    if name in jobs:
+        run_job(jobs[name], tables, options)
+    elif name in ("-h", "--help"):
+        print(f"usage: python -m {module} <job> [--help] [options]\n")
+        for job_name, job in jobs.items():
+            print(f"{job_name}\n    {summary(job)}")
+    else:
+        sys.exit(f"no job is called {name}; python -m {module} --help lists them")
+
+
 def run_job(job: Job, tables: Iterable[str], argv: Sequence[str] | None = None) -> None:
     """Run a job on the named input tables, store its result and print all that it stored."""
     tables = list(tables)

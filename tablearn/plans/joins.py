@@ -32,12 +32,17 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    distinct: bool = False,
 ) -> DataFrame:
     """An inner or left shuffle join that spreads each hot key of ``rows`` over several tasks.
 
     Only the lookup rows of hot keys are copied. The salt comes from the input partition, so even
-    identical rows spread out.
+    identical rows spread out. With ``distinct``, a repeated lookup row counts once, at no cost of
+    a further shuffle.
     """
     key_hash = F.xxhash64(*map(quoted, on))
     hot_keys = F.broadcast(
@@ -55,7 +60,9 @@ def salted_join(
 
     spread = with_salt(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
     copied = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    keys = [*on, "_salt"]
+    copied = copied.dropDuplicates(keys) if distinct else copied
+    return spread.join(copied, keys, how).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

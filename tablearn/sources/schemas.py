@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -95,9 +97,12 @@ class MissingTable(InvalidInput):
     """An input table is absent."""
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The table's columns in their declared order and types; every misfit is refused by name."""
-    expected, found = SCHEMAS[table], dict(rows.dtypes)
+def conform(rows: DataFrame, table: str, schema: Mapping[str, str] | None = None) -> DataFrame:
+    """The table's columns in their declared order and types; every misfit is refused by name.
+
+    ``schema`` declares a table that ``SCHEMAS`` does not.
+    """
+    expected, found = schema or SCHEMAS[table], dict(rows.dtypes)
     if list(found.items()) == list(expected.items()):
         return rows
     problems = []

@@ -51,6 +51,16 @@ def read_table(
     return conform(read_csv_table(spark, path, table, if_absent or {}), table)
 
 
+def read_parquet_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    """A Parquet table, or one that a job stored, with whatever columns it has."""
+    path = table_path(spark, data, table)
+    if _is_parquet(spark, path):
+        return spark.read.parquet(path)
+    if (stored := StoredTable(spark, path)).exists():
+        return stored.read()
+    raise InvalidInput(f"{table}: no Parquet files at {path}")
+
+
 def read_tables(spark: SparkSession, data: Data, *tables: str) -> dict[str, DataFrame]:
     """Several validated tables by name, with their files listed side by side."""
     reads = (partial(read_table, spark, data, table) for table in tables)
