@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+PORTION_BYTES = 2 << 20
 # 2^64 divided by the golden ratio: an odd multiplier that spreads every bit over the higher ones.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -21,11 +22,28 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def portions(texts: pa.Array, n_bytes: int) -> list[slice]:
-    """Consecutive rows of about ``n_bytes`` of text each, which bounds a task's working memory."""
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts in a row, and how many each text has."""
+    characters = flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(characters, np.uint32), pc.utf8_length(texts).to_numpy()
+
+
+def portions(texts: pa.Array, n_bytes: int = PORTION_BYTES) -> Iterator[slice]:
+    """Consecutive rows of about ``n_bytes`` of text each, which bounds a task's working memory.
+
+    No texts make one empty portion.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = np.flatnonzero(run_starts(first_places(sizes) // n_bytes))
-    return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)])]
+    for start, end in pairwise([0, *starts[1:].tolist(), len(texts)]):
+        yield slice(start, end)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would sit on it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:

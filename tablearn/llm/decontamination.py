@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tablearn.llm.arrays import as_lists, portions, ranges
 from tablearn.llm.bloom import bloom_filter, may_be_in
 from tablearn.llm.corpus import document_key, merged_spans, packed, total_length, unpacked
-from tablearn.llm.words import PORTION_BYTES, Words
+from tablearn.llm.words import Words
 from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
 
@@ -203,5 +203,5 @@ def _probes(
 
 def _in_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
-        for rows in portions(batch["text"], PORTION_BYTES):
+        for rows in portions(batch["text"]):
             yield batch[rows], Words(batch["text"][rows])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablearn.llm.alignment import MAX_LENGTH, align
 from tablearn.llm.arrays import as_lists, portions, ranges, run_starts
 from tablearn.llm.license_templates import TEMPLATES, Template
-from tablearn.llm.words import PORTION_BYTES, Words
+from tablearn.llm.words import Words
 from tablearn.plans.bounded import TooLarge
 
 SHINGLE = 3
@@ -49,8 +49,7 @@ def with_licenses(
 
     @F.arrow_udf("array<struct<license:string,kind:string,coverage:double,start:long,end:long>>")
     def licenses(texts: pa.Array) -> pa.Array:
-        parts = portions(texts, PORTION_BYTES) or [slice(0)]
-        return pa.concat_arrays([index.scan(texts[rows]) for rows in parts])
+        return pa.concat_arrays([index.scan(texts[rows]) for rows in portions(texts)])
 
     return docs.withColumn("licenses", licenses(F.col("text").cast("binary")))
 

@@ -13,9 +13,8 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tablearn.llm.arrays import first_places, flat_bytes, run_starts, scramble
+from tablearn.llm.arrays import code_points, first_places, run_starts, scramble
 
 LENGTH = 3
 DECAY = 0.7
@@ -26,6 +25,7 @@ NEWTON_STEPS = 200
 
 _SKIP_BITS = MAX_SKIPPED.bit_length()
 _CHARACTERS_AT_ONCE = 20_000
+_POINTS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class Landmarks:
             self._vectors[self._row_of[features], landmark] = values
         strengths, directions = np.linalg.eigh(self.kernel(strings).astype(float))
         is_real = strengths > 1e-4
-        self._whitening = directions[:, is_real] / np.sqrt(strengths[is_real])
+        self._whitening = (directions[:, is_real] / np.sqrt(strengths[is_real])).astype(np.float32)
 
     def kernel(self, strings: pa.Array) -> np.ndarray:
         """The kernel between each string and each landmark."""
@@ -78,7 +78,10 @@ class Landmarks:
 
     def fit(self, strings: pa.Array, signs: np.ndarray, costs: np.ndarray) -> KernelMachine:
         """The support vector machine for strings of class +1 or -1, with a cost for each error."""
-        plane, bias = widest_margin(self.kernel(strings) @ self._whitening, signs, costs)
+        points = np.empty((len(strings), self._whitening.shape[1]), dtype=np.float32)
+        for rows in _in_steps(np.arange(len(strings)), _POINTS_AT_ONCE):
+            points[rows] = self.kernel(strings.take(rows)) @ self._whitening
+        plane, bias = widest_margin(points, signs, costs)
         weights = self._vectors[:-1] @ (self._whitening @ plane).astype(np.float32)
         return KernelMachine(self._features, weights, bias)
 
@@ -87,19 +90,22 @@ def widest_margin(
     points: np.ndarray, signs: np.ndarray, costs: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear SVM with squared hinge loss, by Newton's method."""
-    points = np.pad(points, ((0, 0), (0, 1)), constant_values=1)
+
+    def margins(plane: np.ndarray) -> np.ndarray:
+        return signs * (np.einsum("ij,j", points, plane[:-1]) + plane[-1])
 
     def objective(plane: np.ndarray) -> float:
-        return plane @ plane + costs @ np.maximum(1 - signs * (points @ plane), 0) ** 2
+        return plane @ plane + costs @ np.maximum(1 - margins(plane), 0) ** 2
 
-    plane = np.zeros(points.shape[1])
+    plane = np.zeros(points.shape[1] + 1)
     for _ in range(NEWTON_STEPS):
-        inside = signs * (points @ plane) < 1
-        roots = np.sqrt(costs[inside])
-        scaled = points[inside]
-        scaled *= roots[:, None]
-        hessian = scaled.T @ scaled + np.eye(len(plane))
-        step = np.linalg.solve(hessian, scaled.T @ (signs[inside] * roots)) - plane
+        hessian, pull = np.eye(len(plane)), np.zeros(len(plane))
+        for rows in _in_steps(np.flatnonzero(margins(plane) < 1), _POINTS_AT_ONCE):
+            roots = np.sqrt(costs[rows])
+            scaled = np.column_stack([points[rows] * roots[:, None], roots])
+            hessian += scaled.T @ scaled
+            pull += (signs[rows] * roots) @ scaled
+        step = np.linalg.solve(hessian, pull) - plane
         now = objective(plane)
         while objective(plane + step) > now:
             step /= 2
@@ -114,18 +120,18 @@ def feature_vectors(strings: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
 
     Yields the strings' row numbers, where each vector starts, and all features and values.
     """
-    data, _ = flat_bytes(strings)
-    characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    lengths = pc.utf8_length(strings).to_numpy()
+    characters, lengths = code_points(strings)
     starts = first_places(lengths)
     for length in np.unique(lengths[lengths > 0]).tolist():
-        alike = np.flatnonzero(lengths == length)
-        step = _CHARACTERS_AT_ONCE // length + 1
-        for rows in np.split(alike, range(step, len(alike), step)):
+        for rows in _in_steps(np.flatnonzero(lengths == length), _CHARACTERS_AT_ONCE // length + 1):
             matrix = characters.take(starts[rows, None] + np.arange(length))
             yield rows, *_subsequence_weights(np.pad(matrix, ((0, 0), (1, 1))))
 
 
+def _in_steps(rows: np.ndarray, step: int) -> list[np.ndarray]:
+    return np.split(rows, range(step, len(rows), step))
+
+
 def _subsequence_weights(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     width, shift = matrix.shape[1], np.uint64(64 - FEATURE_BITS)
     as_nth = [

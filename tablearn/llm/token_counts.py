@@ -22,7 +22,6 @@ from tablearn.sources.schemas import InvalidInput
 
 CHUNK_SYMBOLS = 256
 LOOK_BACK = 24
-PORTION_BYTES = 2 << 20
 
 # Shows how a model treats case, width, spaces, digits, unknown characters and special strings.
 _PROBE = "  The Ａﬁ tokenizer's  unbelievable\t2024 résumé <s> \U0001fae0\n  end "
@@ -42,7 +41,7 @@ def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
         if "machine" not in shared.value:
             shared.value["machine"] = Transducer(shared.value["ranks"])
         counts = np.zeros(len(texts), dtype=np.int64)
-        for rows in portions(texts, PORTION_BYTES):
+        for rows in portions(texts):
             decoded = [(text or b"").decode(errors="replace") for text in texts[rows].to_pylist()]
             counts[rows] = count_tokens(shared.value["machine"], decoded)
         return pa.array(counts)

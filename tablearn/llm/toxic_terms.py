@@ -10,13 +10,23 @@ labels how to weigh a text's worst term against its second worst and against its
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablearn.llm.arrays import as_lists, first_places, ranges, run_starts
+from tablearn.llm.arrays import (
+    as_lists,
+    code_points,
+    first_places,
+    portions,
+    ranges,
+    release_memory,
+    run_starts,
+    scramble,
+)
 from tablearn.llm.string_kernel import KernelMachine, Landmarks, widest_margin
 
 # A longer word is read as overlapping terms of this length.
@@ -34,6 +44,18 @@ CLUE_CHARACTERS = 5
 CLEAN_SHARE_OF_INSULTS = 0.03
 WORST_SHARE = 0.02
 
+SAVED_MODEL = pa.schema(
+    {
+        "features": pa.list_(pa.int32()),
+        "feature_weights": pa.list_(pa.float32()),
+        "term_bias": pa.float64(),
+        "weights": pa.list_(pa.float64()),
+        "bias": pa.float64(),
+    }
+)
+
+_CLUE_BITS = 23
+_TRAINING_PORTION_BYTES = 1 << 19
 _NO_INSULTS = KernelMachine(np.empty(0, np.uint32), np.empty(0, np.float32), bias=-1.0)
 
 
@@ -51,6 +73,18 @@ class ToxicityModel:
         pooled = _pool(self.machine.margins(terms).take(term), text, len(texts))
         return (pooled * self.weights).sum(axis=1) + self.bias
 
+    def to_record(self) -> dict:
+        """The model as plain values, of the types in ``SAVED_MODEL``."""
+        of_terms = self.machine.features.tolist(), self.machine.weights.tolist(), self.machine.bias
+        return dict(zip(SAVED_MODEL.names, (*of_terms, self.weights, self.bias)))
+
+    @classmethod
+    def from_record(cls, record: Mapping) -> ToxicityModel:
+        """The inverse of ``to_record``."""
+        features, values, term_bias, weights, bias = (record[name] for name in SAVED_MODEL.names)
+        machine = KernelMachine(np.array(features, int), np.array(values), term_bias)
+        return cls(machine, tuple(weights), bias)
+
 
 def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct terms, and for each occurrence the numbers of its text and its term.
@@ -81,7 +115,7 @@ def fit_sentences(
 
     Groups are numbered from 0 without gaps.
     """
-    terms, sentence, term = split_terms(sentences)
+    terms, sentence, term = _split_in_portions(sentences)
     suspect = is_toxic[sentence]
     if suspect.all() or not suspect.any():
         return ToxicityModel()
@@ -98,6 +132,19 @@ def fit_sentences(
         pooled[:, weights.argmin()] = 0
 
 
+def _split_in_portions(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """``split_terms`` in little more memory than its result takes."""
+    parts, n_terms = [], 0
+    for rows in portions(texts, _TRAINING_PORTION_BYTES):
+        terms, text, term = split_terms(texts[rows])
+        parts.append((terms, text.astype(np.int32) + rows.start, term + n_terms))
+        n_terms += len(terms)
+    terms, text, term = zip(*parts)
+    merged = pa.concat_arrays(terms).dictionary_encode()
+    release_memory()
+    return merged.dictionary, np.concatenate(text), merged.indices.to_numpy()[np.concatenate(term)]
+
+
 def _pool(margins: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
     """Per text, the mean of its one, its two and its ``WORST_SHARE`` highest margins.
 
@@ -125,12 +172,13 @@ def _fit_machine(
     n_toxic = _independent_uses(term, groups[sentence], len(terms))
     may_insult = n_clean <= n_toxic // 2
     clean = np.flatnonzero(~may_insult)
+    sentence, term = sentence[may_insult[term]], term[may_insult[term]]
     random = np.random.default_rng(0)
     against = random.permutation(clean)[:CLEAN_TERMS_PER_FIT]
     machine, margins = _NO_INSULTS, _evidence(terms, n_toxic, n_clean)
     for _ in range(REFITS):
-        scores = np.where(may_insult, margins, -np.inf)
-        witnesses, n_uses = _witnesses(scores[term], term, sentence, groups)
+        release_memory()
+        witnesses, n_uses = _witnesses(margins[term], term, sentence, groups)
         if not len(witnesses):
             break
         machine = _fit_terms(terms, witnesses, n_uses, against, n_clean, n_landmarks, random)
@@ -166,7 +214,8 @@ def _independent_uses(term: np.ndarray, group: np.ndarray, n_terms: int) -> np.n
     """Per term, its groups or the terms before it, whichever are fewer, so copies count once."""
 
     def n_distinct(company: np.ndarray) -> np.ndarray:
-        pairs = np.sort(term.astype(np.int64) << 32 | company)
+        pairs = term.astype(np.int64) << 32 | company
+        pairs.sort()
         return np.bincount(pairs[run_starts(pairs)] >> 32, minlength=n_terms)
 
     return np.minimum(n_distinct(group), n_distinct(np.roll(term, 1)))
@@ -174,24 +223,27 @@ def _independent_uses(term: np.ndarray, group: np.ndarray, n_terms: int) -> np.n
 
 def _evidence(terms: pa.Array, n_toxic: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
     """Per term, the log odds that its most telling substring marks an insult rather than chance."""
-    marked = pc.binary_join_element_wise("<", terms, ">", "")
-    n_clues = np.maximum(pc.utf8_length(marked).to_numpy() - CLUE_CHARACTERS + 1, 1)
-    holders = [np.flatnonzero(n_clues > start) for start in range(n_clues.max())]
-    clues = [
-        pc.utf8_slice_codeunits(marked.take(rows), start, start + CLUE_CHARACTERS)
-        for start, rows in enumerate(holders)
-    ]
-    term, clue = np.concatenate(holders), pa.concat_arrays(clues).dictionary_encode().indices
+    by_chance = n_toxic.sum() / (n_toxic.sum() + n_clean.sum())
+    evidence = n_toxic * np.log((1 - CLEAN_SHARE_OF_INSULTS) / by_chance)
+    evidence += n_clean * np.log(CLEAN_SHARE_OF_INSULTS / (1 - by_chance))
+    of_clue = np.zeros(1 << _CLUE_BITS, dtype=np.float32)
+    for term, clue in _clues(terms):
+        np.add.at(of_clue, clue, evidence[term].astype(np.float32))
+    for term, clue in _clues(terms):
+        np.maximum.at(evidence, term, of_clue[clue].astype(float))
+    return evidence - np.log(len(terms))
 
-    def log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        by_chance = n_toxic.sum() / (n_toxic.sum() + n_clean.sum())
-        for_toxic = np.log((1 - CLEAN_SHARE_OF_INSULTS) / by_chance)
-        return toxic * for_toxic + clean * np.log(CLEAN_SHARE_OF_INSULTS / (1 - by_chance))
 
-    of_clue = log_odds(np.bincount(clue, n_toxic[term]), np.bincount(clue, n_clean[term]))
-    evidence = log_odds(n_toxic, n_clean)
-    np.maximum.at(evidence, term, of_clue[clue])
-    return evidence - np.log(len(terms))
+def _clues(terms: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of terms and the hashes of their substrings, ends included."""
+    for rows in portions(terms, _TRAINING_PORTION_BYTES):
+        characters, lengths = code_points(pc.binary_join_element_wise("<", terms[rows], ">", ""))
+        n_clues = np.maximum(lengths - CLUE_CHARACTERS + 1, 0)
+        starts = ranges(first_places(lengths), n_clues)
+        hashes = np.zeros(len(starts), dtype=np.uint64)
+        for offset in range(CLUE_CHARACTERS):
+            hashes = scramble(hashes + characters[starts + offset])
+        yield np.repeat(np.arange(rows.start, rows.stop), n_clues), hashes >> 64 - _CLUE_BITS
 
 
 def _witnesses(
@@ -199,7 +251,6 @@ def _witnesses(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best term of each group, and of each sentence that it makes toxic; commonest first."""
     by_score = np.argsort(-scores, kind="stable")
-    by_score = by_score[np.isfinite(scores[by_score])]
     of_sentence = by_score[np.sort(np.unique(sentence[by_score], return_index=True)[1])]
     of_group = of_sentence[np.unique(groups[sentence[of_sentence]], return_index=True)[1]]
     chosen = np.union1d(of_group, of_sentence[scores[of_sentence] > 0])

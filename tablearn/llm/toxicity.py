@@ -10,14 +10,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablearn.llm.arrays import portions
-from tablearn.llm.toxic_terms import ToxicityModel, fit_sentences
+from tablearn.llm.arrays import portions, release_memory
+from tablearn.llm.toxic_terms import SAVED_MODEL, ToxicityModel, fit_sentences
 
 THRESHOLD = 0.5
 # The margins -1 and 1 of the training examples become the scores 0.02 and 0.98.
 SCORE_SLOPE = 4.0
-PORTION_BYTES = 8 << 20
 
 _SENTENCE_END = r"[.!?]\s+|\n"
 _AT_MOST_500_CHARACTERS = r"(?s).{1,499}(?:\s|\z)|.{1,500}"
@@ -54,11 +54,18 @@ def train_toxicity_model(
     A toxic label need be true of only one sentence of its ``doc_id``; give sentences that were
     labelled one by one an id each. Without examples of both kinds, nothing is found toxic.
     """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        groups = np.unique(sample["doc_id"].to_numpy(), return_inverse=True)[1].astype(np.int32)
+        is_toxic = sample["toxic"].to_numpy() == 1
+        model = fit_sentences(sample["sentence"].combine_chunks(), groups, is_toxic, n_landmarks)
+        release_memory()
+        return pa.Table.from_pylist([model.to_record()], SAVED_MODEL)
+
+    # The sample stays in the task that drew it, and only the model comes back.
     sample = sentences.orderBy(F.hash("doc_id"), "doc_id", "sentence").limit(max_sentences)
-    table = sample.toArrow()
-    groups = np.unique(table["doc_id"].to_numpy(), return_inverse=True)[1]
-    is_toxic = table["toxic"].to_numpy() == 1
-    return fit_sentences(table["sentence"].combine_chunks(), groups, is_toxic, n_landmarks)
+    fitted = sample.groupBy().applyInArrow(fit, from_arrow_schema(SAVED_MODEL)).collect()
+    return ToxicityModel.from_record(fitted[0]) if fitted else ToxicityModel()
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -67,7 +74,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         margins = np.zeros(len(texts))
-        for rows in portions(texts, PORTION_BYTES):
+        for rows in portions(texts):
             margins[rows] = model.margins(texts[rows])
         return pa.array(1 / (1 + np.exp(-SCORE_SLOPE * margins)))
 

@@ -9,8 +9,6 @@ import pyarrow as pa
 
 from tablearn.llm.arrays import SPREAD, eight_bytes_at, flat_bytes, ranges, scramble
 
-PORTION_BYTES = 4 << 20
-
 # Each byte as it stands in a word, or zero if it separates words.
 _FOLDED = bytes(
     byte if byte >= 0x80 or chr(byte) in string.digits + string.ascii_letters else 0
