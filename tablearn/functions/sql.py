@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 _PLAIN_TEXT = re.compile(r"[\w .=-]*", re.ASCII)
 
@@ -74,6 +75,17 @@ def one_of(expression: str, values: Iterable) -> str:
     return f"({expression}) IN ({listed})" if listed else "false"
 
 
+def row_bytes(schema: StructType) -> str:
+    """About how many bytes the values of a row take."""
+    widths = (
+        "8"
+        if isinstance(field.dataType, NumericType)
+        else f"8 + coalesce(octet_length(string({quoted(field.name)})), 0)"
+        for field in schema
+    )
+    return " + ".join(["0L", *widths])
+
+
 def exprs(*expressions: str) -> list[Column]:
     """Columns for the places that take no SQL text, such as ``agg``."""
     return [F.expr(expression) for expression in expressions]

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 # Up to this many variables, their matrix is worked out in one process.
 MAX_MATRIX_VARIABLES = 1000
+PAIRS_PER_TASK = 250_000
 
 
 def encoded_correlations(
@@ -95,4 +96,6 @@ def _matrix_entries(variables: DataFrame) -> DataFrame:
     last = numbered.count() - 1
     a, b = (numbered.toDF(*(f"{name}_{side}" for name in numbered.columns)) for side in "ab")
     later = f"explode(sequence(position_a + 1, {last})) AS position_b"
-    return a.where(f"position_a < {last}").selectExpr("*", later).join(b, "position_b")
+    # The variables are few and their pairs many, so Spark would leave them all to one task.
+    spread = a.where(f"position_a < {last}").repartition(last**2 // 2 // PAIRS_PER_TASK + 1)
+    return spread.selectExpr("*", later).join(b, "position_b")

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 # Up to this many partial sums in all are fetched as they are; more are first added up by a shuffle.
 MAX_UNREDUCED_SUMS = 2_000_000
+CHUNK_SIZE = 8192
+FAN_IN = 512
 
 
 def sum_over_batches(
@@ -20,23 +22,33 @@ def sum_over_batches(
 ) -> np.ndarray:
     """The sum of ``measure`` over all rows, for a measure of a fixed shape.
 
-    Rows stay where they are and each task emits one array, so no key can make a task slow.
+    Rows stay where they are and each task emits one array, so no key can make a task slow. Many or
+    large arrays are added up in a tree of shuffles, a chunk at a time.
     """
+    size = math.prod(shape)
+    n_chunks = size // CHUNK_SIZE + 1
+    chunked, schema = (n_chunks, size // n_chunks + 1), "chunk bigint, sums array<double>"
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.zeros(chunked)
         for batch in filter(len, batches):
-            total += measure(batch)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
-
-    size = math.prod(shape)
-    sums = rows.mapInArrow(partial_sums, "cell bigint, value double")
-    if size * rows.rdd.getNumPartitions() > MAX_UNREDUCED_SUMS:
-        sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
-    table = sums.toArrow()
-    totals = np.bincount(table["cell"].to_numpy(), table["value"].to_numpy(), size)
-    return totals.astype(float).reshape(shape)
+            total.ravel()[:size] += measure(batch).ravel()
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch({"chunk": used, "sums": to_lists(total[used])})
+
+    def add_up(same_chunk: pa.Table) -> pa.Table:
+        total = to_matrix(same_chunk["sums"]).sum(axis=0, keepdims=True)
+        return pa.table({"chunk": same_chunk["chunk"][:1], "sums": to_lists(total)})
+
+    sums, n_partial = rows.mapInArrow(partial_sums, schema), rows.rdd.getNumPartitions()
+    while n_partial > 1 and size * n_partial > MAX_UNREDUCED_SUMS:
+        n_partial = -(-n_partial // FAN_IN)
+        branched = sums.withColumn("branch", F.spark_partition_id() % n_partial)
+        sums = branched.groupBy("chunk", "branch").applyInArrow(add_up, schema)
+    table, totals = sums.toArrow(), np.zeros(chunked)
+    for chunk, values in zip(table["chunk"].to_numpy(), to_matrix(table["sums"])):
+        totals[chunk] += values
+    return totals.ravel()[:size].reshape(shape)
 
 
 def with_batch_columns(

@@ -9,17 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablearn.functions.sql import row_bytes
+
+MAX_BYTES = 128 << 20
+
+_IS_FIRST_OF_TASK = "monotonically_increasing_id() % shiftleft(1L, 33) = 0"
+
 
 class TooLarge(ValueError):
     """A table that was to be held in one process has outgrown its bound."""
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
-    """All rows, or ``TooLarge`` if there are more than ``max_rows``. Never a part of them."""
-    table = rows.limit(max_rows + 1).toArrow()
+    """All rows, or ``TooLarge`` beyond ``max_rows`` or ``MAX_BYTES``. Never a part of them."""
+    head = rows.limit(max_rows + 1)
+    # Callers know how wide their numbers and vectors are, but a text can be of any length.
+    if has_text := any(kind == "string" for _, kind in rows.dtypes):
+        total = f"sum({row_bytes(rows.schema)}) OVER (PARTITION BY spark_partition_id())"
+        weighed = head.selectExpr("*", f"{total} <= {MAX_BYTES} AS _fits")
+        head = weighed.where(f"_fits OR {_IS_FIRST_OF_TASK}")
+    table = head.toArrow()
     if table.num_rows > max_rows:
         raise TooLarge(f"more than {max_rows:,} {what}")
-    return table
+    if has_text and not table["_fits"].to_numpy().all():
+        raise TooLarge(f"more than {MAX_BYTES:,} bytes of {what}")
+    return table.select(rows.columns)
 
 
 def local_table(

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from tablearn.functions.sql import quoted
+from tablearn.functions.sql import quoted, row_bytes
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 250_000
@@ -69,11 +68,5 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows are few and narrow enough to be sent to every executor."""
     if rows.isLocal():
         return True
-    widths = [
-        "8"
-        if isinstance(field.dataType, NumericType)
-        else f"8 + coalesce(octet_length(string({quoted(field.name)})), 0)"
-        for field in rows.schema
-    ]
-    [(total,)] = rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)})").collect()
+    [(total,)] = rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + {row_bytes(rows.schema)})").collect()
     return (total or 0) <= MAX_BROADCAST_BYTES

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablearn.plans import batches, joins
+from tablearn.plans import batches, bounded, joins
 from tablearn.plans.bounded import TooLarge, collect_bounded
 from tablearn.plans.concurrent import run_together
 from tablearn.plans.lineage import materialize, shared_folder
@@ -26,6 +26,14 @@ def test_collect_bounded_gives_all_rows_or_none(spark):
         collect_bounded(spark.range(5), 4, "numbers")
 
 
+def test_collect_bounded_weighs_texts(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BYTES", 3000)
+    texts = materialize(spark.range(5).selectExpr("repeat('x', 1000) AS text"))
+    assert collect_bounded(texts.limit(2), 9, "texts").to_pydict() == {"text": ["x" * 1000] * 2}
+    with pytest.raises(TooLarge, match="more than 3,000 bytes of texts"):
+        collect_bounded(texts, 9, "texts")
+
+
 @pytest.mark.parametrize("by", [[], ["side"]])
 def test_running_totals_equal_those_of_one_window(spark, by):
     rows = spark.range(3000).selectExpr("id", "IF(id % 7 = 0, 'a', 'b') AS side", "id % 5 AS n")
@@ -60,6 +68,8 @@ def test_a_large_lookup_is_joined_with_salt(spark, monkeypatch, how):
 @pytest.mark.parametrize("max_unreduced", [0, 1000])
 def test_batch_sums_with_and_without_a_shuffle(spark, monkeypatch, max_unreduced):
     monkeypatch.setattr(batches, "MAX_UNREDUCED_SUMS", max_unreduced)
+    monkeypatch.setattr(batches, "CHUNK_SIZE", 3)
+    monkeypatch.setattr(batches, "FAN_IN", 3)
 
     def measure(batch):
         return np.array([[len(batch), 0], [0, batch["id"].to_numpy().sum()]])
