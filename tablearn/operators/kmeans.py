@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from tablearn.functions.splits import SEED, uniform
 from tablearn.operators.matching import squared_distances
-from tablearn.plans.batches import sum_over_batches, to_matrix
+from tablearn.plans.batches import sum_over_batches, to_matrix, with_batch_columns
 
 MAX_ITERATIONS = 20
-SEED_CANDIDATES = 1000
+SEED_DRAWS = 3
+CANDIDATES_PER_DRAW = 64
 
 
 @dataclass(frozen=True)
@@ -91,17 +92,18 @@ def fit(
 def choose_starts(points: DataFrame, ks: Sequence[int], seed: int = SEED) -> list[np.ndarray]:
     """Starting centres for each k, fewer if the distinct points are; nothing without points.
 
-    As in k-means||, a small set of candidates is drawn and clustered. The draw goes by a hash of
-    the point, so the starts do not depend on row order or partitioning.
+    This is k-means|| (Bahmani et al., 2012): candidates are drawn from all points by their squared
+    distance to the earlier ones, weighted by the points nearest to them, and clustered. The draws
+    go by a hash of the point, so the starts do not depend on row order or partitioning.
     """
-    # Priority sampling (Duffield, Lund and Thorup, 2007) keeps the candidates' weights unbiased.
-    ranked = points.selectExpr("point", "copies", f"copies / {uniform('point', seed)} AS priority")
-    drawn = ranked.orderBy(F.desc("priority"), "point").limit(SEED_CANDIDATES).toArrow()
-    if not drawn.num_rows:
+    candidates = _draw(points.withColumn("distance", F.lit(1.0)), seed, 0)
+    if not candidates:
         return []
-    candidates, copies = _unpack(drawn)
-    floor = drawn["priority"][-1].as_py() if drawn.num_rows == SEED_CANDIDATES else 0.0
-    start = partial(_cluster_candidates, candidates, copies.clip(min=floor))
+    for number in range(1, SEED_DRAWS):
+        measure = partial(_distances_to, np.array(candidates))
+        candidates += _draw(with_batch_columns(points, measure, "distance double"), seed, number)
+    [nearest] = assign(points, [np.array(candidates)])
+    start = partial(_cluster_candidates, nearest.centres, nearest.sizes.astype(float))
     return [start(k, np.random.default_rng([seed, k])) for k in ks]
 
 
@@ -122,6 +124,17 @@ def silhouettes(points: DataFrame, fits: Sequence[Clustering]) -> list[float | N
     return [float(s / each.sizes.sum()) if ok else None for s, each, ok in zip(sums, fits, defined)]
 
 
+def _draw(points: DataFrame, seed: int, number: int) -> list[list[float]]:
+    """A priority sample (Duffield et al., 2007) of the points, by ``copies`` times ``distance``."""
+    priority = F.expr(f"copies * distance / {uniform(f'point, {number}', seed)}")
+    ranked = points.where("distance > 0").orderBy(priority.desc(), "point")
+    return [row.point for row in ranked.take(CANDIDATES_PER_DRAW)]
+
+
+def _distances_to(candidates: np.ndarray, batch: pa.RecordBatch) -> list[pa.Array]:
+    return [pa.array(squared_distances(_unpack(batch)[0], candidates).min(axis=1))]
+
+
 def _unpack(points: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.asfortranarray(to_matrix(points["point"])), points["copies"].to_numpy().astype(float)
 
