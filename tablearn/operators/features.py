@@ -75,6 +75,18 @@ class FeatureLayout:
         counts = collect_bounded(count_values(rows, categories), MAX_VALUES, "category values")
         return cls.from_counts(numbers, categories, zip(*counts.to_pydict().values()), drop_last)
 
+    @classmethod
+    def learn_and_count(
+        cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
+    ) -> tuple[FeatureLayout, int]:
+        """The layout and the number of rows. That is the count of a value which they all share."""
+        values = count_values(rows.selectExpr("*", "'' AS _all"), [*categories, "_all"])
+        table = collect_bounded(values, MAX_VALUES, "category values")
+        counts = list(zip(*table.to_pydict().values()))
+        own = (count for count in counts if count[0] != "_all")
+        n_rows = sum(n for column, _, n in counts if column == "_all")
+        return cls.from_counts(numbers, categories, own), n_rows
+
     @classmethod
     def from_counts(
         cls,

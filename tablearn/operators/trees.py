@@ -24,7 +24,6 @@ from tablearn.functions.sql import array_of, literal
 from tablearn.functions.values import predicted
 from tablearn.operators.features import SAVED_LAYOUT, FeatureLayout
 from tablearn.plans.bounded import local_table
-from tablearn.plans.concurrent import run_together
 from tablearn.plans.lineage import cached, shared_folder
 from tablearn.plans.ordering import place_by_key
 
@@ -227,9 +226,7 @@ def tree_trainer(
     rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], key: str
 ) -> Iterator[TreeTrainer]:
     """Prepare rows with a unique ``key`` for fitting, so that equal rows give equal models."""
-    layout, n_rows = run_together(
-        rows.sparkSession, lambda: FeatureLayout.learn(rows, numbers, categories), rows.count
-    )
+    layout, n_rows = FeatureLayout.learn_and_count(rows, numbers, categories)
     # MLlib wants a row for every code. With very few rows, that of unseen values has to go.
     codes = replace(layout, drop_last=n_rows <= max(layout.block_sizes.values(), default=0))
     label = F.expr("double(label)").alias("label", metadata=_BINARY)

@@ -28,14 +28,14 @@ _MEASURES = "segment_size bigint, distance double"
 def segment_users(ratings: DataFrame, k: int) -> DataFrame:
     """Each user's k-means ``segment``, its size, and the squared ``distance`` to its mean."""
     spark = ratings.sparkSession
-    histories = to_histories(merge_repeats(ratings)).drop("counts")
-    users = materialize(place_by_key(histories, "user_id", ratings.count()))
+    users = materialize(to_histories(merge_repeats(ratings)).drop("counts"))
     items = np.sort(collect_bounded(rated_items(users), MAX_ITEMS, "items")["item_id"].to_numpy())
     if not len(items):
         return local_table(spark, [], f"user_id bigint, segment int, {_MEASURES}")
 
     features = StructType([StructField("features", VectorUDT())])
-    points = with_batch_columns(users, partial(_sparse_points, items), features)
+    placed = place_by_key(users, "user_id", users.selectExpr("sum(size(item_ids))").first()[0])
+    points = materialize(with_batch_columns(placed, partial(_sparse_points, items), features))
     members = _fit(points, k).transform(points).drop("features")
     sums = sum_over_batches(members, partial(_segment_sums, items, k), (k, len(items) + 1))
     sizes = sums[:, -1].round().astype(np.int64)
