@@ -11,6 +11,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablearn.operators.linear_model import NotConverged
+from tablearn.plans.bounded import TooLarge
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.schemas import InvalidInput
 
@@ -68,6 +70,10 @@ def run_job(job: Job, tables: Iterable[str], argv: Sequence[str] | None = None)
         result = job(**{name: arguments[name] for name in inspect.signature(job).parameters})
     except InvalidInput as error:
         parser.exit(2, f"{parser.prog}: invalid input: {error}\n")
+    except TooLarge as error:
+        parser.exit(3, f"{parser.prog}: too large for this job: {error}\n")
+    except NotConverged as error:
+        parser.exit(4, f"{parser.prog}: no model: {error}\n")
     if not options["skip_result"]:
         folder.publish(result=result)
     _print_tables(folder, options["show"])

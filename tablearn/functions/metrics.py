@@ -17,7 +17,7 @@ def mean(value: str, copies: str | None = None) -> str:
 
 
 def variance(value: str, copies: str | None = None) -> str:
-    """The population variance, exactly 0 for equal values."""
+    """The population variance, exactly 0 for equal values. With ``copies``, centre large ones."""
     spread = f"var_pop({value})"
     if copies:
         spread = f"{mean(f'pow({value}, 2)', copies)} - pow({mean(f'double({value})', copies)}, 2)"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tablearn.operators.linear_model import Setting
+from tablearn.operators.linear_model import NotConverged, Setting
 
 # Relative to the largest variance, anything smaller is taken for rounding noise.
 NOISE = 1e-12
@@ -47,8 +47,8 @@ def _lasso(gram: np.ndarray, target: np.ndarray, lasso: float, start: np.ndarray
         _settle_non_zeros(gram, target, lasso, solution)
         pulls_on_zeros = (target - gram @ solution)[solution == 0]
         if not np.any(np.abs(pulls_on_zeros) > lasso + NOISE):
-            break
-    return solution
+            return solution
+    raise NotConverged(f"the lasso is not at its optimum after {_MAX_STEPS} steps")
 
 
 def _settle_non_zeros(

@@ -23,9 +23,9 @@ def regression_metrics(label: str = "label", prediction: str = "prediction") ->
     )
 
 
-def confusion_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def confusion_counts(rows: DataFrame, by: Sequence[str] = (), copies: str = "1") -> DataFrame:
     """``n_rows`` for each ``label`` and ``prediction`` that occur together."""
-    return rows.groupBy(*by, "label", "prediction").agg(*exprs("count(1) AS n_rows"))
+    return rows.groupBy(*by, "label", "prediction").agg(*exprs(f"sum({copies}) AS n_rows"))
 
 
 def rates_by_label(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:

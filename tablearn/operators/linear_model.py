@@ -19,6 +19,10 @@ _SAVED_MODEL = f"""{SAVED_LAYOUT}, penalty double, mix double, n_rows bigint, in
     weights array<double>, logistic boolean"""
 
 
+class NotConverged(ArithmeticError):
+    """A solver ran out of steps, so there is no model that could be trusted."""
+
+
 class Setting(NamedTuple):
     """An elastic-net penalty on standardised coefficients; ``mix`` is its L1 share."""
 
@@ -56,9 +60,9 @@ class LinearModel:
     logistic: bool = False
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, ``unseen`` and, if logistic, ``probability`` to unencoded rows.
+        """Add ``prediction``, ``unseen`` and, if logistic, ``margin`` and ``probability`` to rows.
 
-        A category value that the model has not seen adds nothing to the prediction.
+        The margin is the log odds. A category value that the model has not seen adds nothing.
         """
         return _apply(self, rows, f"{_parameters(self)} AS _parameters")
 
@@ -130,7 +134,8 @@ def _apply(model: LinearModel, rows: DataFrame, parameters: str) -> DataFrame:
     outputs = {"prediction": margin}
     if model.logistic:
         probability = f"1 / (1 + exp(-{margin}))"
-        outputs = {"probability": probability, "prediction": predicted(probability)}
+        outputs = {"margin": margin, "probability": probability}
+        outputs["prediction"] = predicted(probability)
     outputs["unseen"] = layout.unseen
     return (
         layout.encode(rows)

@@ -7,7 +7,6 @@ estimator would read the rows dozens of times for each setting.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from functools import partial
@@ -19,13 +18,11 @@ from pyspark.sql import DataFrame
 from tablearn.functions.sql import quoted
 from tablearn.operators import elastic_net
 from tablearn.operators.features import FeatureLayout, hot_slots
-from tablearn.operators.linear_model import LinearModel, Setting
+from tablearn.operators.linear_model import LinearModel, NotConverged, Setting
 from tablearn.operators.moments import Moments, weighted_gram
 from tablearn.plans.batches import sum_over_batches
 from tablearn.plans.lineage import cached
 
-log = logging.getLogger(__name__)
-
 MAX_PASSES = 100
 # A setting is finished by a step that promises to lower its objective by less than this share.
 TOLERANCE = 1e-6
@@ -73,7 +70,8 @@ def _run_passes(
         sums = sum_over_batches(examples, measure, (len(running), width + 2, width))
         for search, means in zip(running, sums / moments.n_rows):
             search.advance(loss=means[0, 0], gradient=means[1], hessian=means[2:])
-    log.warning("logistic regression stopped after %d passes without converging", MAX_PASSES)
+    if not all(search.finished for search in searches):
+        raise NotConverged(f"logistic regression is not at its optimum after {MAX_PASSES} passes")
 
 
 def _derivatives(proposals: np.ndarray, centre: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:

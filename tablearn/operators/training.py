@@ -11,7 +11,7 @@ import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -20,19 +20,28 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.functions import metrics
-from tablearn.functions.sql import exprs, one_of, quoted
+from tablearn.functions.sql import exprs, literal, one_of, quoted
 from tablearn.operators import least_squares, logistic
+from tablearn.operators.evaluation import curve_summary, roc_curve
 from tablearn.operators.features import FeatureLayout
-from tablearn.operators.linear_model import LinearModel, Score, Setting, transform_each
+from tablearn.operators.linear_model import (
+    LinearModel,
+    NotConverged,
+    Score,
+    Setting,
+    transform_each,
+)
 from tablearn.operators.moments import Cells
 from tablearn.plans.bounded import TooLarge, local_table
 from tablearn.plans.concurrent import run_together
 from tablearn.plans.lineage import cached, materialize
+from tablearn.sources.schemas import InvalidInput
 
 log = logging.getLogger(__name__)
 
 # The most category values for which dense matrices of all pairs of features are worked with.
 MAX_DENSE_VALUES = {"linear": 2000, "logistic": 500}
+MAX_WIDE_ITERATIONS = 500
 
 Parts = Collection | None
 
@@ -56,19 +65,24 @@ class Tuning(NamedTuple):
 
     model: LinearModel
     scores: dict[Setting, Score]
+    areas: dict[Setting, float | None]
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """One row per setting, with the winner marked ``is_best``."""
-        return local_table(
-            spark,
-            ((*each, *score, each == self.model.setting) for each, score in self.scores.items()),
-            "penalty double, mix double, n_rows bigint, rmse double, r2 double, is_best boolean",
+        """One row per setting, with the winner marked ``is_best``. ``auc`` is null unless used."""
+        records = (
+            (*setting, *score, self.areas.get(setting), setting == self.model.setting)
+            for setting, score in self.scores.items()
         )
+        scores = "n_rows bigint, rmse double, r2 double, auc double"
+        return local_table(spark, records, f"penalty double, mix double, {scores}, is_best boolean")
 
 
 class Trainer(ABC):
     """Models of one design on one table. ``parts=None`` always means all rows."""
 
+    # Rows are weighted only where they were merged, since a plain variance keeps more digits.
+    _copies: str | None = None
+
     def __init__(self, rows: DataFrame, design: Design):
         self.design = design
         self._rows = rows
@@ -115,7 +129,7 @@ class Trainer(ABC):
         scored = transform_each(models, self.rows(parts))
         if seen_only:
             scored = scored.where("NOT unseen")
-        errors = (measure(label, "prediction", "copies") for measure in (metrics.rmse, metrics.r2))
+        errors = (error(label, "prediction", self._copies) for error in (metrics.rmse, metrics.r2))
         totals = scored.groupBy("model").agg(*exprs("sum(copies)", *errors))
         scores = [Score(0)] * len(models)
         for number, n_rows, rmse, r2 in totals.collect():
@@ -126,23 +140,48 @@ class Trainer(ABC):
         """The errors of one model."""
         return self.score_each([model], parts, seen_only)[0]
 
+    def areas_under_curve(
+        self, models: Sequence[LinearModel], parts: Parts = None
+    ) -> list[float | None]:
+        """The exact area under each classifier's ROC curve; None without both labels."""
+        scored = transform_each(models, self.rows(parts)).selectExpr(
+            "model", "probability", "copies", f"int({quoted(self.design.label)}) AS label"
+        )
+        curves = roc_curve(scored, "probability", by=["model"], copies="copies")
+        areas = dict(curve_summary(curves, by=["model"]).select("model", "auc").collect())
+        return [areas.get(number) for number in range(len(models))]
+
     def tune(
-        self, settings: Sequence[Setting], layout: FeatureLayout, fit: str, validation: str
+        self,
+        settings: Sequence[Setting],
+        layout: FeatureLayout,
+        fit: str,
+        validation: str,
+        metric: str = "r2",
     ) -> Tuning:
-        """Fit every setting on one part, pick the best r2 on another, and refit it on both."""
+        """Fit every setting on one part, pick the best on another, and refit it on both.
+
+        The ``metric`` is 'r2', which ranks as RMSE and accuracy do, or for a classifier 'auc'.
+        """
+        if metric not in (("r2", "auc") if self.design.logistic else ("r2",)):
+            raise InvalidInput(f"this model cannot be tuned by {metric}")
         models = self.fit_each(settings, layout, [fit])
         scores = dict(zip(settings, self.score_each(models, [validation])))
-        [model] = self.fit_each([best_setting(scores)], layout, [fit, validation])
-        return Tuning(model, scores)
+        best, areas = best_setting(scores), {}
+        if metric == "auc":
+            areas = dict(zip(settings, self.areas_under_curve(models, [validation])))
+            best = max(areas, key=lambda setting: round(areas[setting] or 0, 11))
+        [model] = self.fit_each([best], layout, [fit, validation])
+        return Tuning(model, scores, areas)
 
 
 class _CellTrainer(Trainer):
     """Knows the moments of every part. Raises ``TooLarge`` if they would not fit in memory."""
 
-    def __init__(self, rows: DataFrame, design: Design, copies: str | None = None):
+    def __init__(self, rows: DataFrame, design: Design):
         super().__init__(rows, design)
         numeric = [*design.numbers, design.label]
-        self._all_cells = Cells.measure(rows, numeric, design.categories, copies)
+        self._all_cells = Cells.measure(rows, numeric, design.categories, self._copies)
         bound = MAX_DENSE_VALUES["logistic" if design.logistic else "linear"]
         if sum(len(self._all_cells.sizes(column)) for column in design.categories) > bound:
             raise TooLarge(f"more than {bound:,} category values")
@@ -182,9 +221,11 @@ class LeastSquaresTrainer(_CellTrainer):
 class LogisticTrainer(_CellTrainer):
     """Reads the table once and merges equal rows; all fits and scores then work on those."""
 
+    _copies = "copies"
+
     def __init__(self, rows: DataFrame, design: Design):
         same = rows.groupBy(*(quoted(name) for name in rows.columns if name != "copies"))
-        super().__init__(materialize(same.agg(*exprs("count(1) AS copies"))), design, "copies")
+        super().__init__(materialize(same.agg(*exprs("count(1) AS copies"))), design)
 
     def fit_each(
         self, settings: Sequence[Setting], layout: FeatureLayout, parts: Parts = None
@@ -211,10 +252,15 @@ class WideTrainer(Trainer):
         if not n_rows:
             zeros, is_logistic = (0.0,) * len(layout.terms), self.design.logistic
             return [LinearModel(layout, each, 0, 0.0, zeros, is_logistic) for each in settings]
-        vectors = layout.vectorize(self.rows(parts)).select(quoted(self.design.label), "features")
+        # MLlib loses a label that lies far from zero in rounding, so it is given a centred one.
+        rows, label = self.rows(parts), quoted(self.design.label)
+        centre = 0.0 if self.design.logistic else rows.selectExpr(f"avg({label})").first()[0]
+        centred = f"{label} - ({literal(centre)}) AS label"
+        vectors = layout.vectorize(rows).selectExpr(centred, "features")
         fits = [partial(self._fit_one, vectors, n_rows, layout, setting) for setting in settings]
         with cached(vectors):
-            return run_together(vectors.sparkSession, *fits)
+            models = run_together(vectors.sparkSession, *fits)
+        return [replace(model, intercept=model.intercept + centre) for model in models]
 
     def _fit_one(
         self, vectors: DataFrame, n_rows: int, layout: FeatureLayout, setting: Setting
@@ -222,9 +268,12 @@ class WideTrainer(Trainer):
         is_logistic = self.design.logistic
         family = LogisticRegression if is_logistic else LinearRegression
         penalty, mix = _for_sample_deviations(setting, n_rows) if is_logistic else setting
-        fitted = family(
-            labelCol=self.design.label, regParam=penalty, elasticNetParam=mix, maxIter=500, tol=1e-9
-        ).fit(vectors)
+        estimator = family(regParam=penalty, elasticNetParam=mix)
+        fitted = estimator.setParams(maxIter=MAX_WIDE_ITERATIONS, tol=1e-9).fit(vectors)
+        if fitted.summary.totalIterations >= MAX_WIDE_ITERATIONS:
+            *_, before, last = fitted.summary.objectiveHistory
+            if before - last > logistic.TOLERANCE * last:
+                raise NotConverged(f"MLlib is still improving after {MAX_WIDE_ITERATIONS} passes")
         weights = tuple(fitted.coefficients.toArray().tolist())
         return LinearModel(layout, setting, n_rows, fitted.intercept, weights, is_logistic)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from pytest import approx
 
 from tablearn.functions.splits import random_role
 from tablearn.functions.sql import literal, quoted
-from tablearn.operators import elastic_net
+from tablearn.operators import elastic_net, encoded_correlation, training
 from tablearn.operators.correlation import correlations
 from tablearn.operators.evaluation import curve_summary, roc_curve
 from tablearn.operators.features import FeatureLayout, index_categories
@@ -89,6 +90,50 @@ def test_tuning_on_a_table_with_awkward_column_names(orders):
     assert tuning.model.transform(renamed).columns == [*renamed.columns, "prediction", "unseen"]
 
 
+def test_a_classifier_can_be_tuned_by_the_area_under_its_curve(orders):
+    # So rare a label is never predicted, and only the ranking tells the settings apart.
+    rare = orders.selectExpr("*", "int(margin > 28 AND order_id % 5 = 0) AS is_rare")
+    design = Design(("quantity", "discount"), label="is_rare", logistic=True)
+    trainer = Trainer.of(rare, design, random_role("order_id", {"fit": 0.5, "validation": 0.5}))
+    by_r2, by_area = (
+        trainer.tune(grid([5], [1, 0]), trainer.layout(), "fit", "validation", metric)
+        for metric in ("r2", "auc")
+    )
+    assert (by_r2.model.setting.mix, by_area.model.setting.mix) == (1, 0)
+    assert by_area.areas[Setting(5, 1)] == 0.5 < by_area.areas[Setting(5, 0)]
+    scored = frame(by_area.model.transform(rare))
+    assert scored["margin"].to_numpy() == approx(-np.log(1 / scored["probability"].to_numpy() - 1))
+
+
+@pytest.mark.parametrize("kind", training.MAX_DENSE_VALUES)
+def test_a_lasso_beyond_the_dense_bound_is_at_its_optimum(spark, kind):
+    n_values, random, penalty = training.MAX_DENSE_VALUES[kind] + 20, np.random.default_rng(0), 0.01
+    value, x = np.arange(20 * n_values) % n_values, random.normal(size=20 * n_values)
+    label = x + random.normal(size=n_values)[value] + random.normal(size=len(x))
+    label = (label > 0) * 1.0 if kind == "logistic" else label + 1e9
+    rows = spark.createDataFrame(pa.table({"x": x, "value": value, "label": label}))
+    trainer = Trainer.of(rows, Design(("x",), ("value",), logistic=kind == "logistic"))
+    assert isinstance(trainer, training.WideTrainer)
+    model = trainer.fit(Setting(penalty, mix=1.0))
+
+    order, weights = np.array(model.layout.categories["value"], int), np.array(model.weights)
+    margin = model.intercept + weights[0] * x + weights[1:][np.argsort(order)][value]
+    residual = label - (1 / (1 + np.exp(-margin)) if kind == "logistic" else margin)
+    per_value = np.bincount(value, residual)[order] / (value == 0).std()
+    pull = np.append(residual @ x / x.std(), per_value) / len(x)
+    assert 0.1 < np.mean(weights != 0) < 0.9 and np.abs(pull).max() < 1.01 * penalty
+    assert pull[weights != 0] == approx(penalty * np.sign(weights[weights != 0]), rel=0.01)
+    if kind == "linear":
+        assert trainer.score(model).r2 == approx(1 - np.mean(residual**2) / label.var(), rel=1e-5)
+
+
+def test_the_pairs_of_thousands_of_variables_are_made_by_many_tasks(spark):
+    variables = spark.range(3000).selectExpr("string(id) AS variable", "1D AS total", "1D AS norm")
+    pairs = encoded_correlation._matrix_entries(variables).selectExpr("spark_partition_id() task")
+    per_task = frame(pairs.groupBy("task").count())["count"]
+    assert per_task.sum() == 3000 * 2999 / 2 and per_task.max() < per_task.sum() / 6
+
+
 def test_area_under_the_curve_equals_that_of_mllib(orders):
     rows = orders.selectExpr("discount", "int(margin > 28) AS label")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="discount", numBins=0)
