@@ -14,7 +14,7 @@ from tablearn.jobs.courses.views import (
 )
 from tablearn.operators.factor_model import FactorModel
 from tablearn.operators.factor_tuning import holdout_errors, ranking_quality
-from tablearn.operators.factorization import RANK, factorize
+from tablearn.operators.factorization import PENALTY, RANK, factorize
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.stored import StoredTable
 from tablearn.sources.tables import Data
@@ -24,10 +24,12 @@ PENALTIES = (0.1, 1.0, 3.0, 10.0)
 IS_TRAIN = md5_bucket("concat(user_id, ':', item_id)") + " < 8"
 
 
-def course_model(spark: SparkSession, data: Data, model: str | None = None) -> FactorModel:
+def course_model(
+    spark: SparkSession, data: Data, model: str | None = None, penalty: float = PENALTY
+) -> FactorModel:
     """The model that ``course_model_factors`` stored in the folder ``model``, else a new one."""
     if model is None:
-        return factorize(histories(read_ratings(spark, data)))
+        return factorize(histories(read_ratings(spark, data)), penalty)
     users, courses = (
         courses_as_items(StoredTable(spark, f"{model}/{name}").read())
         for name in ("user_factors", "course_factors")
@@ -35,13 +37,15 @@ def course_model(spark: SparkSession, data: Data, model: str | None = None) -> F
     return FactorModel(users, courses, RANK)
 
 
-def course_model_factors(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def course_model_factors(
+    spark: SparkSession, data: Data, output: str | None = None, penalty: float = PENALTY
+) -> DataFrame:
     """Learn ten factors per user and course and publish them, so that later jobs need not train.
 
     Stores ``user_factors`` and ``course_factors``. The recommendation jobs load them when they are
     given this job's ``output`` as their ``model``.
     """
-    model = course_model(spark, data)
+    model = course_model(spark, data, penalty=penalty)
     stored = JobFolder(spark, "course_model_factors", output).publish(
         user_factors=items_as_courses(model.users), course_factors=items_as_courses(model.items)
     )
@@ -64,10 +68,10 @@ def course_model_tuning(spark: SparkSession, data: Data) -> DataFrame:
     return holdout_errors(read_ratings(spark, data), IS_TRAIN, PENALTIES)
 
 
-def course_ranking_quality(spark: SparkSession, data: Data) -> DataFrame:
+def course_ranking_quality(spark: SparkSession, data: Data, penalty: float = PENALTY) -> DataFrame:
     """Whether five recommendations foresee what users watch, better than the most popular five do.
 
     A low rating error does not show that. A fifth of the pairs of user and course are held out, and
     each ``method`` gets its ``hit_rate``, ``precision`` and ``recall`` at finding them.
     """
-    return ranking_quality(read_ratings(spark, data), IS_TRAIN, N_RECOMMENDATIONS)
+    return ranking_quality(read_ratings(spark, data), IS_TRAIN, N_RECOMMENDATIONS, penalty)

@@ -1,7 +1,8 @@
 """Recommendations in the shapes that their consumers need.
 
 Each job that takes ``model`` loads the factors that ``course_model_factors`` stored in that folder,
-and learns them anew without it. A score is an unclipped estimate of the percentage watched.
+and without it learns them anew, with the given ``penalty``. A score is an unclipped estimate of the
+percentage watched.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tablearn.jobs.courses.views import (
     read_ratings,
 )
 from tablearn.operators.factor_model import FactorModel
+from tablearn.operators.factorization import PENALTY
 from tablearn.operators.ratings import merge_repeats, most_popular
 from tablearn.sources.tables import Data, read_table
 
@@ -24,7 +26,11 @@ _POPULAR = "ARRAY<STRUCT<rank: INT, course_id: BIGINT, n_viewers: BIGINT, mean_r
 
 
 def course_pair_scores(
-    spark: SparkSession, data: Data, model: str | None = None, keep_unknown: bool = False
+    spark: SparkSession,
+    data: Data,
+    model: str | None = None,
+    keep_unknown: bool = False,
+    penalty: float = PENALTY,
 ) -> DataFrame:
     """Predict how much of a requested course a user would watch.
 
@@ -32,36 +38,40 @@ def course_pair_scores(
     without a score.
     """
     requests = read_table(spark, data, "course_requests")
-    return score_requests(course_model(spark, data, model), requests, keep_unknown)
+    return score_requests(course_model(spark, data, model, penalty), requests, keep_unknown)
 
 
 def course_recs_for_requested_users(
-    spark: SparkSession, data: Data, model: str | None = None
+    spark: SparkSession, data: Data, model: str | None = None, penalty: float = PENALTY
 ) -> DataFrame:
     """Five courses for each known user named in the requests."""
     requests = read_table(spark, data, "course_requests")
-    return ranked_courses(course_model(spark, data, model).for_users(requests))
+    return ranked_courses(course_model(spark, data, model, penalty).for_users(requests))
 
 
 def course_recs_with_history(
-    spark: SparkSession, data: Data, model: str | None = None
+    spark: SparkSession, data: Data, model: str | None = None, penalty: float = PENALTY
 ) -> DataFrame:
     """Every user's five best courses beside all that the user has really watched."""
-    return beside_history(course_model(spark, data, model))
+    return beside_history(course_model(spark, data, model, penalty))
 
 
-def course_recs_unwatched(spark: SparkSession, data: Data, model: str | None = None) -> DataFrame:
+def course_recs_unwatched(
+    spark: SparkSession, data: Data, model: str | None = None, penalty: float = PENALTY
+) -> DataFrame:
     """For every user, the five best courses among those they have not watched yet."""
-    return ranked_courses(course_model(spark, data, model), unwatched_only=True)
+    return ranked_courses(course_model(spark, data, model, penalty), unwatched_only=True)
 
 
-def course_recs_coverage(spark: SparkSession, data: Data, model: str | None = None) -> DataFrame:
+def course_recs_coverage(
+    spark: SparkSession, data: Data, model: str | None = None, penalty: float = PENALTY
+) -> DataFrame:
     """How often each course of the catalogue is recommended, compared with its real audience."""
     catalogue = read_table(spark, data, "courses")
     # Watched courses come first, so the recommended ones get places from 0 and the others below.
     entries = "posexplode(concat(item_ids, matches)) AS (position, course_id)"
     counts = (
-        course_model(spark, data, model)
+        course_model(spark, data, model, penalty)
         .top_items(N_RECOMMENDATIONS)
         .selectExpr("size(item_ids) AS n_watched", entries)
         .selectExpr("course_id", "position - n_watched AS place")

@@ -19,7 +19,7 @@ from tablearn.jobs.courses.views import (
     read_views,
 )
 from tablearn.jobs.courses.watch_table import store_watch_table
-from tablearn.operators.factorization import factorize
+from tablearn.operators.factorization import PENALTY, factorize
 from tablearn.plans.concurrent import run_together
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data, read_table
@@ -27,27 +27,30 @@ from tablearn.sources.tables import Data, read_table
 N_EXAMPLE_USERS = 5
 
 
-def course_recommender(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def course_recommender(
+    spark: SparkSession, data: Data, output: str | None = None, penalty: float = PENALTY
+) -> DataFrame:
     """Learn tastes from how much of each course was watched, and recommend five to every user.
 
     Courses already watched may be among them; ``own_rating`` is then the user's mean rating. Stores
     ``row_counts``, the wide ``watch_table``, five ``example_users`` beside their history, and for
-    the requests ``request_scores`` and ``request_recommendations``.
+    the requests ``request_scores`` and ``request_recommendations``. ``course_model_tuning`` shows
+    which ``penalty`` suits the data.
     """
-    views = read_views(spark, data)
+    views = read_views(spark, data, keep_malformed=True)
     requests = read_table(spark, data, "course_requests")
     folder = JobFolder(spark, "course_recommender", output)
     users = histories(as_ratings(views))
     learned, _ = run_together(
-        spark, partial(factorize, users), partial(store_watch_table, users, folder)
+        spark, partial(factorize, users, penalty), partial(store_watch_table, users, folder)
     )
     model = learned.materialized()
     examples = replace(model, users=model.users.orderBy("user_id").limit(N_EXAMPLE_USERS))
     folder.publish(
         row_counts=IS_RATING.counts(views),
-        example_users=beside_history(examples),
-        request_scores=score_requests(model, requests),
-        request_recommendations=ranked_courses(model.for_users(requests)),
+        example_users=lambda: beside_history(examples),
+        request_scores=lambda: score_requests(model, requests),
+        request_recommendations=lambda: ranked_courses(model.for_users(requests)),
     )
     return items_as_courses(model.recommend(N_RECOMMENDATIONS))
 

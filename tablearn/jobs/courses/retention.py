@@ -9,6 +9,7 @@ from tablearn.jobs.courses.model import course_model
 from tablearn.jobs.courses.recommendations import ranked_courses, with_popular_courses
 from tablearn.jobs.subscribers.inactivity_studies import current_risks
 from tablearn.operators.factor_model import FactorModel
+from tablearn.operators.factorization import PENALTY
 from tablearn.operators.ratings import to_cells
 from tablearn.plans.concurrent import run_together
 from tablearn.plans.lineage import materialize
@@ -16,7 +17,11 @@ from tablearn.sources.tables import Data, read_table
 
 
 def retention_recommendations(
-    spark: SparkSession, data: Data, model: str | None = None, min_probability: float = 0.5
+    spark: SparkSession,
+    data: Data,
+    model: str | None = None,
+    min_probability: float = 0.5,
+    penalty: float = PENALTY,
 ) -> DataFrame:
     """Five unwatched courses for each current subscriber who is likely to watch nothing next month.
 
@@ -30,7 +35,7 @@ def retention_recommendations(
         return materialize(likely.selectExpr("user_id", "probability AS idle_probability"))
 
     def find_tastes() -> FactorModel:
-        tastes = course_model(spark, data, model)
+        tastes = course_model(spark, data, model, penalty)
         return tastes if model else tastes.materialized()
 
     at_risk, factors = run_together(spark, find_at_risk, find_tastes)

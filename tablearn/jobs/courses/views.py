@@ -23,9 +23,9 @@ def as_ratings(views: DataFrame) -> DataFrame:
     )
 
 
-def read_views(spark: SparkSession, data: Data) -> DataFrame:
+def read_views(spark: SparkSession, data: Data, keep_malformed: bool = False) -> DataFrame:
     """All views. A CSV export may leave out their times."""
-    return read_table(spark, data, "course_views", if_absent={"viewed_at": "NULL"})
+    return read_table(spark, data, "course_views", {"viewed_at": "NULL"}, keep_malformed)
 
 
 def read_ratings(spark: SparkSession, data: Data) -> DataFrame:

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.functions.sql import exprs
 from tablearn.jobs.courses.views import histories, items_as_courses, read_ratings, read_views
 from tablearn.operators.item_similarity import related_items
 from tablearn.operators.profile import SKETCH_BITS
-from tablearn.operators.ratings import dense_indexes, merge_repeats, wide_panels
+from tablearn.operators.ratings import dense_indexes, merge_repeats, rated_items, wide_table
 from tablearn.operators.user_segments import segment_users
+from tablearn.plans.bounded import TooLarge
 from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data
 
+log = logging.getLogger(__name__)
+
 _SUMMED = "zip_with(counts, ratings, (n, mean) -> n * mean)"
 
 
@@ -37,13 +42,17 @@ def course_watch_pivot(spark: SparkSession, data: Data, output: str | None = Non
 def store_watch_table(users: DataFrame, folder: JobFolder) -> int:
     """Store the wide table of summed ratings and return its number of courses.
 
-    Courses beyond the first panel go on in ``watch_table_2``, ``watch_table_3`` and so on.
+    If the courses are too many for a column each, all cells go into one map ``percents`` instead.
     """
     summed = users.selectExpr("user_id", "item_ids", f"{_SUMMED} AS ratings")
-    n_courses = 0
-    for number, panel in enumerate(wide_panels(summed), start=1):
-        folder.table("watch_table" if number == 1 else f"watch_table_{number}").replace(panel)
-        n_courses += len(panel.columns) - 1
+    try:
+        table = wide_table(summed)
+        n_courses = len(table.columns) - 1
+    except TooLarge as reason:
+        log.warning("storing watch_table as a map by course: %s", reason)
+        table = summed.selectExpr("user_id", "map_from_arrays(item_ids, ratings) AS percents")
+        n_courses = rated_items(users).count()
+    folder.table("watch_table").replace(table)
     return n_courses
 
 

@@ -39,7 +39,7 @@ def gym_cluster_sweep(spark: SparkSession, data: Data, output: str | None = None
     Returns each cluster's ``size`` and ``centre`` with the ``cost`` and ``silhouette`` of its k,
     both in squared distances. Competitors with a null are left out, as ``row_counts`` records.
     """
-    results = read_table(spark, data, "gym_results")
+    results = read_table(spark, data, "gym_results", keep_malformed=True)
     JobFolder(spark, "gym_cluster_sweep", output).publish(row_counts=COMPLETE.counts(results))
     _, fits = _sweep(COMPLETE.usable(results))
     records = (

@@ -22,7 +22,7 @@ def gym_reps_regression(spark: SparkSession, data: Data, output: str | None = No
     Competitors with a null are left out. Returns ``label`` and fitted ``prediction`` for the rest,
     and stores ``row_counts`` and ``coefficients``.
     """
-    results = read_table(spark, data, "gym_results")
+    results = read_table(spark, data, "gym_results", keep_malformed=True)
     competitors = COMPLETE.usable(results)
     model, coefficients = _fit(competitors)
     JobFolder(spark, "gym_reps_regression", output).publish(

@@ -10,20 +10,27 @@ from tablearn.cli import run_job
 from tablearn.functions.sql import one_of
 from tablearn.operators.correlation import correlations
 from tablearn.operators.profile import summarize
+from tablearn.operators.screening import READABLE
+from tablearn.sources.outputs import JobFolder
+from tablearn.sources.schemas import MALFORMED
 from tablearn.sources.tables import Data, read_table
 
 SHORTLIST = "price bedrooms bathrooms sqft_living floors sqft_above sqft_basement".split()
 CANDIDATES = (*SHORTLIST, "sqft_lot", "yr_built", "sqft_living15", "sqft_lot15")
 
 
-def house_field_study(spark: SparkSession, data: Data) -> DataFrame:
+def house_field_study(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Summarise every house field, and correlate candidate features with price and each other.
 
     ``statistic`` is count, mean, stddev, min or max for each numeric field, corr_price for each
     candidate, and corr_matrix for each pair on the shortlist. Summaries skip gaps, while the
-    correlations count them as 0; ``house_pairwise_correlations`` leaves them out instead.
+    correlations count them as 0; ``house_pairwise_correlations`` leaves them out instead. From
+    CSV, ``row_counts`` is stored with the number of malformed lines, the only rows left out.
     """
-    sales = read_table(spark, data, "house_sales")
+    sales = read_table(spark, data, "house_sales", keep_malformed=True)
+    if MALFORMED in sales.columns:
+        JobFolder(spark, "house_field_study", output).publish(row_counts=READABLE.counts(sales))
+        sales = READABLE.usable(sales).drop(MALFORMED)
     summaries = summarize(sales).selectExpr(
         """stack(5, 'count', double(n_values), 'mean', mean, 'stddev', stddev,
                  'min', double(min_value), 'max', double(max_value)) AS (statistic, value)""",

@@ -4,43 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.cli import run_job
-from tablearn.functions.splits import random_role
+from tablearn.functions.splits import SEED, random_role
 from tablearn.jobs.houses.sales import ABOVE_GROUND, DESIGN, GRID, TRAINABLE
 from tablearn.operators.evaluation import regression_metrics
-from tablearn.operators.stages import Tuner
+from tablearn.operators.stages import Tuner, pipeline_from_table, pipeline_to_table
 from tablearn.sources.outputs import JobFolder
+from tablearn.sources.stored import StoredTable
 from tablearn.sources.tables import Data, read_table
 
-ROLE = random_role("house_id", {"train": 0.8, "holdout": 0.2})
+SHARES = {"train": 0.8, "holdout": 0.2}
 
 
-def price_estimator() -> Pipeline:
+def price_estimator(seed: int = SEED + 1) -> Pipeline:
     """The estimator whose fitted model leads from a row of ``house_sales`` to its prediction."""
     derive = f"SELECT *, price AS label, {ABOVE_GROUND} AS sqft_above_percent FROM __THIS__"
-    return Pipeline(stages=[SQLTransformer(statement=derive), Tuner(DESIGN, GRID, key="house_id")])
+    tuner = Tuner(DESIGN, GRID, key="house_id", seed=seed)
+    return Pipeline(stages=[SQLTransformer(statement=derive), tuner])
+
+
+def load_price_model(spark: SparkSession, output: str) -> PipelineModel:
+    """The model that the job last stored in ``output``. It scores raw sales."""
+    return pipeline_from_table(StoredTable(spark, f"{output}/model").read())
 
 
 def house_price_raw_row_model(
-    spark: SparkSession, data: Data, output: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Split first, learn encoding and tuned regression together, and score raw sales with them.
 
     Nothing of the holdout reaches the model, not even its categories; ``unseen`` marks the rows
-    with a value that training lacked. Stores ``row_counts``, the ``model``, its ``coefficients``
-    with the chosen setting, and its ``scores``.
+    with a value that training lacked. Stores ``row_counts``, the whole ``model`` for
+    ``load_price_model``, its ``coefficients`` with the chosen setting, and its ``scores``. Another
+    ``seed`` draws another split.
     """
-    sales = read_table(spark, data, "house_sales")
-    raw = TRAINABLE.usable(sales).selectExpr("*", f"{ROLE} AS role")
-    fitted = price_estimator().fit(raw.where("role = 'train'"))
+    sales = read_table(spark, data, "house_sales", keep_malformed=True)
+    role = random_role("house_id", SHARES, seed)
+    raw = TRAINABLE.usable(sales).selectExpr("*", f"{role} AS role")
+    fitted = price_estimator(seed + 1).fit(raw.where("role = 'train'"))
     scored, winner = fitted.transform(raw), fitted.stages[-1].best
     JobFolder(spark, "house_price_raw_row_model", output).publish(
         row_counts=TRAINABLE.counts(sales),
-        model=winner.to_table(spark),
+        model=pipeline_to_table(spark, fitted),
         coefficients=winner.coefficients(spark, **winner.setting._asdict()),
         scores=scored.groupBy("role").agg(*regression_metrics()),
     )

@@ -7,27 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.cli import run_job
-from tablearn.functions.splits import random_role
+from tablearn.functions.splits import SEED, random_role
 from tablearn.functions.sql import nullable_double
 from tablearn.jobs.houses.sales import DESIGN, GRID, TRAINABLE, training_rows
 from tablearn.operators.training import Trainer, scores_table
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data, read_table
 
-ROLE = random_role("house_id", {"fit": 0.64, "validation": 0.16, "holdout": 0.2})
+SHARES = {"fit": 0.64, "validation": 0.16, "holdout": 0.2}
 
 
 def house_price_tuned_regression(
-    spark: SparkSession, data: Data, output: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Tune a penalised price regression over nine settings, then score every usable sale.
 
     Categories come from all usable sales. The best validation r2 wins and is refitted on all but
     the holdout. ``r2`` and ``rmse`` are those of the row's side: the holdout, or all the rest.
     Stores ``row_counts``, ``settings``, the ``model``, its ``coefficients`` and ``scores``.
+    Another ``seed`` draws another split.
     """
-    sales = read_table(spark, data, "house_sales")
-    rows = training_rows(sales).selectExpr("*", f"{ROLE} AS role")
+    sales = read_table(spark, data, "house_sales", keep_malformed=True)
+    role = random_role("house_id", SHARES, seed)
+    rows = training_rows(sales).selectExpr("*", f"{role} AS role")
     trainer = Trainer.of(rows, DESIGN, "role")
     tuning = trainer.tune(GRID, trainer.layout(drop_last=True), "fit", "validation")
     model = tuning.model

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.cli import run_job
+from tablearn.functions.splits import SEED
 from tablearn.jobs.subscribers.observations import (
     ANONYMOUS_USERS,
     GRID,
     INACTIVITY,
-    ROLE,
     USABLE,
-    labelled,
+    with_roles,
 )
 from tablearn.operators.evaluation import confusion_counts, rates_by_label
 from tablearn.operators.training import Trainer
@@ -23,19 +23,21 @@ from tablearn.sources.tables import Data, read_table
 
 
 def subscriber_inactivity_classifier(
-    spark: SparkSession, data: Data, output: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None, seed: int = SEED, metric: str = "r2"
 ) -> DataFrame:
     """Predict who will watch nothing next month, with a logistic model tuned over 21 settings.
 
-    Settings are compared by the r2 of their 0/1 predictions, which ranks them as accuracy does.
+    Settings are compared by the r2 of their 0/1 predictions, which ranks them as accuracy does, or
+    with ``metric`` 'auc' by the area under their ROC curve. Another ``seed`` draws another split.
+
     Returns every usable observation's ``role``, ``probability`` and ``prediction``. Stores
     ``row_counts``, ``settings``, the ``model`` and its ``coefficients``, and for training and
     holdout the ``confusion`` counts and the ``rates`` by label, accuracy among them.
     """
-    observations = read_table(spark, data, "chapter_views", ANONYMOUS_USERS)
-    rows = labelled(observations).selectExpr("*", f"{ROLE} AS role")
+    observations = read_table(spark, data, "chapter_views", ANONYMOUS_USERS, keep_malformed=True)
+    rows = with_roles(observations, seed)
     trainer = Trainer.of(rows, INACTIVITY, "role")
-    tuning = trainer.tune(GRID, trainer.layout(drop_last=True), "fit", "validation")
+    tuning = trainer.tune(GRID, trainer.layout(drop_last=True), "fit", "validation", metric)
     scored = tuning.model.transform(rows).selectExpr(
         "user_id",
         "observation_date",
@@ -45,8 +47,10 @@ def subscriber_inactivity_classifier(
         "prediction",
         *tuning.model.setting.columns,
     )
-    sides = scored.selectExpr("*", "IF(role = 'holdout', role, 'train') AS side")
-    confusion = materialize(confusion_counts(sides, ["side"]))
+    sides = tuning.model.transform(trainer.rows()).selectExpr(
+        "*", "inactive_label AS label", "IF(part = 'holdout', part, 'train') AS side"
+    )
+    confusion = materialize(confusion_counts(sides, ["side"], copies="copies"))
     JobFolder(spark, "subscriber_inactivity_classifier", output).publish(
         row_counts=USABLE.counts(observations),
         settings=tuning.table(spark),

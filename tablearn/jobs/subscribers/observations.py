@@ -33,7 +33,7 @@ USABLE = ACTIVE & Screen.filled("age", *CATEGORIES)
 
 # Splits go by user, so that no model is tested on a subscriber it has learned from.
 SIDE = f"IF({md5_bucket('user_id')} < 9, 'train', 'holdout')"
-ROLE = random_role("user_id", {"fit": 0.81, "validation": 0.09, "holdout": 0.1})
+SHARES = {"fit": 0.81, "validation": 0.09, "holdout": 0.1}
 
 # In an anonymised CSV export, every observation stands for a user of its own.
 ANONYMOUS_USERS = {"user_id": NEW_IDS}
@@ -57,6 +57,11 @@ def labelled(observations: DataFrame, screen: Screen = USABLE) -> DataFrame:
     return screen.usable(observations).selectExpr(*FEATURE_COLUMNS, VIEWS_LABEL, INACTIVE_LABEL)
 
 
+def with_roles(observations: DataFrame, seed: int) -> DataFrame:
+    """The ``labelled`` observations, each with the ``role`` that the seed draws for its user."""
+    return labelled(observations).selectExpr("*", f"{random_role('user_id', SHARES, seed)} AS role")
+
+
 def read_labelled(spark: SparkSession, data: Data, screen: Screen = USABLE) -> DataFrame:
     """``labelled`` rows of the ``chapter_views`` table."""
     return labelled(read_table(spark, data, "chapter_views"), screen)

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.cli import run_job
+from tablearn.functions.splits import SEED
 from tablearn.jobs.subscribers.observations import (
     ANONYMOUS_USERS,
     GRID,
-    ROLE,
     USABLE,
     VIEWS,
-    labelled,
+    with_roles,
 )
 from tablearn.operators.training import Trainer, scores_table
 from tablearn.sources.outputs import JobFolder
@@ -21,16 +21,17 @@ from tablearn.sources.tables import Data, read_table
 
 
 def next_month_views_regression(
-    spark: SparkSession, data: Data, output: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Forecast next month's views with a penalised regression tuned over 21 settings.
 
     The best validation r2 wins and is refitted on all but the holdout. Returns every usable
     observation's ``role`` and ``prediction``. Stores ``row_counts``, ``settings``, the ``model``,
     its ``coefficients`` and ``scores``, and as ``watching_holdout`` the held-out rows with views.
+    Another ``seed`` draws another split.
     """
-    observations = read_table(spark, data, "chapter_views", ANONYMOUS_USERS)
-    rows = labelled(observations).selectExpr("*", f"{ROLE} AS role")
+    observations = read_table(spark, data, "chapter_views", ANONYMOUS_USERS, keep_malformed=True)
+    rows = with_roles(observations, seed)
     trainer = Trainer.of(rows, VIEWS, "role")
     tuning = trainer.tune(GRID, trainer.layout(drop_last=True), "fit", "validation")
     model = tuning.model

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.cli import run_job
 from tablearn.functions import metrics
-from tablearn.functions.splits import random_role
+from tablearn.functions.splits import SEED, random_role
 from tablearn.functions.sql import nullable_double
 from tablearn.functions.values import predicted
 from tablearn.jobs.trials.trials import DEPTH, N_TREES, USABLE, conversion_trainer, read_trials
@@ -19,24 +19,29 @@ from tablearn.plans.concurrent import run_together
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data
 
-ROLE = random_role("trial_id", {"train": 0.8, "holdout": 0.2})
+SHARES = {"train": 0.8, "holdout": 0.2}
 
 
 def trial_conversion_tree_and_forest(
-    spark: SparkSession, data: Data, output: str | None = None
+    spark: SparkSession, data: Data, output: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Predict conversion with a depth-3 tree and a forest of 20 such trees, side by side.
 
     Returns every usable trial with each model's probability, prediction and holdout accuracy.
-    Stores ``row_counts``, ``country_indexes``, and ``tree_rules`` and ``forest_rules`` as text.
+    Stores ``row_counts``, ``country_indexes``, ``tree_rules`` and ``forest_rules`` as text, and
+    ``tree`` and ``forest`` for ``TreeModel.from_table``. Another ``seed`` draws another split.
     """
-    trials = read_trials(spark, data)
-    rows = USABLE.usable(trials).selectExpr("*", f"{ROLE} AS role")
+    trials = read_trials(spark, data, keep_malformed=True)
+    role = random_role("trial_id", SHARES, seed)
+    rows = USABLE.usable(trials).selectExpr("*", f"{role} AS role")
     with conversion_trainer(rows.where("role = 'train'")) as trainer:
         tree, forest = run_together(
             spark, partial(trainer.tree, DEPTH), partial(trainer.forest, DEPTH, N_TREES)
         )
-    JobFolder(spark, "trial_conversion_tree_and_forest", output).publish(
+    folder = JobFolder(spark, "trial_conversion_tree_and_forest", output)
+    folder.publish(
+        tree=partial(tree.to_table, spark, folder.path),
+        forest=partial(forest.to_table, spark, folder.path),
         row_counts=USABLE.counts(trials),
         country_indexes=trainer.layout.labels(spark),
         tree_rules=_rule_lines(spark, tree),

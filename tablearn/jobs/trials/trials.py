@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,9 @@ from tablearn.functions.values import label_at_least
 from tablearn.operators.grouping import register_grouping
 from tablearn.operators.screening import Screen
 from tablearn.operators.trees import TreeModel, TreeTrainer, tree_trainer
-from tablearn.plans.bounded import local_table
 from tablearn.sources.csv_files import NEW_IDS
-from tablearn.sources.schemas import MissingTable
 from tablearn.sources.tables import Data, read_table
 
-log = logging.getLogger(__name__)
-
 NUMBERS = ("rebill_period", "chapter_access_count", "seconds_watched")
 CATEGORIES = ("country_group",)
 USABLE = Screen.filled(*NUMBERS)
@@ -29,30 +24,18 @@ N_TREES = 20
 LABEL = f"{label_at_least('payments_made', 1)} AS label"
 COUNTRY_GROUP = "group_country(country) AS country_group"
 
-# The standard grouping: the main markets stand alone, and 'EUROPE' is the member states of the EU
-# in their official order (Greece as EL), those of EFTA, and the code for the EU as a whole.
-MAIN_MARKETS = "GB US IN UNKNOWN".split()
-EUROPE = """BE BG CZ DK DE EE IE EL ES FR HR IT CY LV LT LU HU MT NL AT PL PT RO SI SK FI SE
-            CH IS NO LI EU""".split()
-
 
 def register_country_grouping(spark: SparkSession, data: Data) -> None:
-    """Define ``group_country(text)`` for this session, from ``country_groups`` if that is given.
+    """Define ``group_country(text)`` for this session, from the table ``country_groups``.
 
     It can be called in SQL text and through ``F.call_function``. Unlisted codes give 'OTHER'.
     """
-    try:
-        groups = read_table(spark, data, "country_groups")
-    except MissingTable as reason:
-        log.warning("using the standard country grouping (%s)", reason)
-        members = [(code, code) for code in MAIN_MARKETS] + [(code, "EUROPE") for code in EUROPE]
-        groups = local_table(spark, members, "country string, country_group string")
-    register_grouping("group_country", groups)
+    register_grouping("group_country", read_table(spark, data, "country_groups"))
 
 
-def read_trials(spark: SparkSession, data: Data) -> DataFrame:
+def read_trials(spark: SparkSession, data: Data, keep_malformed: bool = False) -> DataFrame:
     """Every trial with its ``country_group`` and ``label``. A CSV export may omit the ids."""
-    trials = read_table(spark, data, "free_trials", if_absent={"trial_id": NEW_IDS})
+    trials = read_table(spark, data, "free_trials", {"trial_id": NEW_IDS}, keep_malformed)
     register_country_grouping(spark, data)
     return trials.selectExpr("*", COUNTRY_GROUP, LABEL)
 

@@ -27,7 +27,7 @@ class FactorModel:
     def for_users(self, wanted: DataFrame) -> FactorModel:
         """The model of just the users named in ``wanted``; unknown and repeated ones do no harm."""
         ids = wanted.select("user_id").distinct()
-        return replace(self, users=self.users.join(ids, "user_id", "left_semi"))
+        return replace(self, users=lookup_join(self.users, ids, ["user_id"], "left_semi"))
 
     def top_items(self, count: int, unrated_only: bool = False) -> DataFrame:
         """The histories, with each user's best items as ``matches`` and ``scores``."""
@@ -55,7 +55,8 @@ class FactorModel:
         A pair with an unknown user or item is dropped, or else kept with a null score.
         """
         how = "left" if keep_unknown else "inner"
-        users = self.users.selectExpr("user_id", "item_ids", "ratings", "factors AS taste")
+        asked_about = self.for_users(pairs).users
+        users = asked_about.selectExpr("user_id", "item_ids", "ratings", "factors AS taste")
         with_users = salted_join(pairs, users, ["user_id"], how)
         items = self.items.select("item_id", "factors")
         return lookup_join(with_users, items, ["item_id"], how).selectExpr(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tablearn.functions.metrics import mean
 from tablearn.functions.sql import exprs, literal, nullable_double
 from tablearn.operators.factor_model import FactorModel, dot_product
-from tablearn.operators.factorization import RANK, factorize, factorize_each
+from tablearn.operators.factorization import PENALTY, RANK, factorize, factorize_each
 from tablearn.operators.ratings import merge_repeats, to_cells, to_histories
 from tablearn.plans.bounded import local_table
 from tablearn.plans.joins import lookup_join
@@ -65,7 +65,9 @@ def holdout_errors(ratings: DataFrame, is_train: str, penalties: Sequence[float]
     return local_table(ratings.sparkSession, records, _ERRORS)
 
 
-def ranking_quality(ratings: DataFrame, is_train: str, count: int) -> DataFrame:
+def ranking_quality(
+    ratings: DataFrame, is_train: str, count: int, penalty: float = PENALTY
+) -> DataFrame:
     """How many held-out items turn up among each user's ``count`` best unrated ones.
 
     One row for the ``method`` 'factors' and one for 'popularity', which offers the items that most
@@ -95,7 +97,8 @@ def ranking_quality(ratings: DataFrame, is_train: str, count: int) -> DataFrame:
             "avg(n_hits / n_held_out) AS recall",
         )
 
-    return measure("factors", factorize(histories)).union(measure("popularity", popularity))
+    factors = factorize(histories, penalty)
+    return measure("factors", factors).union(measure("popularity", popularity))
 
 
 def _histories_with_holdout(cells: DataFrame) -> DataFrame:

@@ -7,15 +7,21 @@ most one entry per item, however large their share of the rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablearn.functions.sql import exprs
+from tablearn.plans.batches import elements, owners
+from tablearn.plans.bounded import collect_bounded
 from tablearn.plans.ordering import with_position
 
-PANEL_WIDTH = 1000
+# Beyond this many columns, neither Spark's planner nor Parquet's footers cope.
+MAX_COLUMNS = 10_000
+
+_CELLS_AT_ONCE = 4_000_000
 
 
 def merge_repeats(ratings: DataFrame) -> DataFrame:
@@ -67,15 +73,26 @@ def rated_items(histories: DataFrame) -> DataFrame:
     return histories.selectExpr("explode(item_ids) AS item_id").distinct()
 
 
-def wide_panels(histories: DataFrame) -> Iterator[DataFrame]:
-    """The table with a row per user and a column per item, null in empty cells.
+def wide_table(histories: DataFrame) -> DataFrame:
+    """A row per user and a column per item, null in empty cells, from one pass over the users.
 
-    More than ``PANEL_WIDTH`` items are spread over several panels, each with all the users.
+    Raises ``TooLarge`` for more than ``MAX_COLUMNS`` items.
     """
-    items = rated_items(histories).orderBy("item_id").toLocalIterator()
-    for panel in batched((row.item_id for row in items), PANEL_WIDTH):
-        by_item = histories.selectExpr("user_id", "map_from_arrays(item_ids, ratings) AS cells")
-        yield by_item.selectExpr("user_id", *(f"cells[{item}L] AS `{item}`" for item in panel))
+    items = np.sort(collect_bounded(rated_items(histories), MAX_COLUMNS, "items")["item_id"])
+    names = ["user_id", *map(str, items)]
+    step = _CELLS_AT_ONCE // len(names) + 1
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for users in pa.table(batch).to_batches(step):
+                cells = np.full((len(items), len(users)), np.nan)
+                rated = np.searchsorted(items, elements(users["item_ids"]))
+                cells[rated, owners(users["item_ids"])] = elements(users["ratings"])
+                columns = (pa.array(column, from_pandas=True) for column in cells)
+                yield pa.record_batch([users["user_id"], *columns], names)
+
+    schema = ", ".join(["user_id bigint", *(f"`{item}` double" for item in items)])
+    return histories.select("user_id", "item_ids", "ratings").mapInArrow(scatter, schema)
 
 
 def dense_indexes(cells: DataFrame) -> tuple[DataFrame, DataFrame]:

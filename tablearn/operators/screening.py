@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tablearn.functions.sql import case, exprs, literal, quoted
+from tablearn.sources.schemas import MALFORMED
 
 
 @dataclass(frozen=True)
@@ -46,5 +47,9 @@ class Screen:
 
     def counts(self, rows: DataFrame) -> DataFrame:
         """``n_rows`` per ``reject_reason``; the usable rows have a null reason."""
-        reasons = rows.selectExpr(f"{self.reject_reason} AS reject_reason")
+        screen = READABLE & self if MALFORMED in rows.columns else self
+        reasons = rows.selectExpr(f"{screen.reject_reason} AS reject_reason")
         return reasons.groupBy("reject_reason").agg(*exprs("count(1) AS n_rows"))
+
+
+READABLE = Screen({MALFORMED: f"NOT {MALFORMED}"})

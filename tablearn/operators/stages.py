@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.functions.splits import SEED, random_role
+from tablearn.functions.sql import strings
 from tablearn.operators.linear_model import LinearModel, Setting
 from tablearn.operators.training import Design, Trainer
 
@@ -19,6 +21,13 @@ class TunedModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     record = Param(Params._dummy(), "record", "the fitted model as plain values")
 
+    @classmethod
+    def of(cls, model: LinearModel) -> TunedModel:
+        """The stage that applies the model."""
+        stage = cls()
+        stage.set(stage.record, model.to_record())
+        return stage
+
     @property
     def best(self) -> LinearModel:
         """The fitted model, with its coefficients and its chosen setting."""
@@ -52,6 +61,17 @@ class Tuner(Estimator):
     def _fit(self, dataset: DataFrame) -> TunedModel:
         trainer = Trainer.of(dataset, self.design, self.role)
         tuning = trainer.tune(self.settings, trainer.layout(), "fit", "validation")
-        stage = TunedModel()
-        stage.set(stage.record, tuning.model.to_record())
-        return stage
+        return TunedModel.of(tuning.model)
+
+
+def pipeline_to_table(spark: SparkSession, fitted: PipelineModel) -> DataFrame:
+    """A pipeline of SQL stages and then a tuned model as one row, ready to be stored."""
+    *preparation, tuned = fitted.stages
+    statements = strings(stage.getStatement() for stage in preparation)
+    return tuned.best.to_table(spark).selectExpr("*", f"{statements} AS statements")
+
+
+def pipeline_from_table(saved: DataFrame) -> PipelineModel:
+    """The inverse of ``pipeline_to_table``."""
+    preparation = [SQLTransformer(statement=text) for text in saved.first().statements]
+    return PipelineModel([*preparation, TunedModel.of(LinearModel.from_table(saved))])

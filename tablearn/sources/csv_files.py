@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import fnmatch
+import logging
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from tablearn.functions.sql import exprs, quoted
+from tablearn.functions.csv import split_fields
+from tablearn.functions.sql import exprs, literal
 from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
 from tablearn.plans.ordering import with_running_totals
 from tablearn.sources.files import Location, escape_glob
-from tablearn.sources.schemas import SCHEMAS
+from tablearn.sources.schemas import MALFORMED, SCHEMAS, InvalidInput
+
+log = logging.getLogger(__name__)
 
 # For ``if_absent``: gives every row an id of its own.
 NEW_IDS = "monotonically_increasing_id()"
@@ -32,7 +37,10 @@ _HEADER_ALIASES = {
         "long": "longitude",
     }
 }
-_READ_OPTIONS = {"house_sales": {"timestampFormat": "yyyyMMdd'T'HHmmss"}}
+_COMPACT_DATE = "^([0-9]{4})([0-9]{2})([0-9]{2})T[0-9]{6}"
+
+# The names that Spark's readers pass over without a word.
+_HIDDEN = "[_.]*"
 
 
 def file_pattern(table: str) -> str:
@@ -51,25 +59,29 @@ def read_csv(
 def read_csv_table(
     spark: SparkSession, path: str, table: str, if_absent: Mapping[str, str]
 ) -> DataFrame:
-    """An input table from CSV, with inferred types and the table's own column names.
+    """An input table from CSV, with inferred types, its own column names and ``MALFORMED``.
 
-    Headers match regardless of case and underscores, so ``NoOfReps`` is ``no_of_reps``.
-    ``if_absent`` gives expressions for columns that an export may leave out.
+    Headers match regardless of case and underscores, so ``NoOfReps`` is ``no_of_reps``. A column
+    has the type that most of its values have. A line is malformed, and all its values null, if its
+    quotes or its number of fields are wrong or a value is not of its column's type. ``if_absent``
+    gives expressions for columns that an export may leave out.
     """
-    if Location(spark, path).is_folder():
+    if (folder := Location(spark, path)).is_folder():
+        _refuse_hidden(folder, fnmatch.filter(folder.find(_HIDDEN), file_pattern(table)))
         path = f"{escape_glob(path)}/{file_pattern(table)}"
-    expected, options = SCHEMAS[table], _READ_OPTIONS.get(table, {})
-    known_headers = {_plain(name): name for name in expected} | _HEADER_ALIASES.get(table, {})
-    inferred = read_csv(spark, path, **options).schema
-    names = [known_headers.get(_plain(header), header) for header in inferred.names]
-
-    # Codes that happen to look like numbers must stay as they are written.
-    schema = StructType()
-    for name, field in zip(names, inferred):
-        schema.add(field.name, StringType() if expected.get(name) == "string" else field.dataType)
-    rows = read_csv(spark, path, schema, **options).toDF(*names)
-    rows = _convert_where_lossless(rows, expected)
-    added = {name: value for name, value in if_absent.items() if name not in names}
+    header = spark.read.csv(path, header=True, escape='"').columns
+    known_headers = {_plain(name): name for name in SCHEMAS[table]} | _HEADER_ALIASES.get(table, {})
+    titles = {n: title for n, title in enumerate(map(_plain, header)) if title in known_headers}
+    fields = {known_headers[title]: f"nullif(fields[{n}], '')" for n, title in titles.items()}
+    lines = _split_lines(spark, path, len(header), titles)
+    values = _inferred_values(lines, table, fields)
+    is_sound = _is_sound(fields, values)
+    rows = lines.where("NOT is_header").selectExpr("*", f"{is_sound} AS is_sound")
+    rows = rows.selectExpr(
+        *(f"IF(is_sound, {value}, NULL) AS {name}" for name, value in values.items()),
+        f"NOT is_sound AS {MALFORMED}",
+    )
+    added = {name: value for name, value in if_absent.items() if name not in fields}
     rows = rows.withColumns({name: F.expr(value) for name, value in added.items()})
     # New ids depend on how the files are split, which can change when executors come or go.
     return materialize(rows) if NEW_IDS in added.values() else rows
@@ -80,7 +92,10 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_id`` rises in order of delivery: by modification time, then path, then line. Lines are
     numbered from the counts of the blocks before them, so a huge file is still read by many tasks.
+    A folder with CSV files that Spark would hide is refused, with their names.
     """
+    folder = Location(spark, path)
+    _refuse_hidden(folder, _hidden_csv_files(folder))
     files = spark.read.option("recursiveFileLookup", True).text(str(path))
     lines = materialize(
         files.selectExpr(
@@ -120,25 +135,81 @@ def _plain(header: str) -> str:
     return header.replace("_", "").lower()
 
 
-def _convert_where_lossless(rows: DataFrame, expected: Mapping[str, str]) -> DataFrame:
-    """Give a column its expected type if inference missed it but every value has it.
+def _split_lines(
+    spark: SparkSession, path: str, n_fields: int, titles: Mapping[int, str]
+) -> DataFrame:
+    """Each non-blank line's ``file``, ``is_header`` and, if it is well formed, ``fields``."""
+    lines = spark.read.text(path).where("trim(value) != ''")
+    # Behind a generator, a line is split once however many later filters look at its fields.
+    split = f"explode(array({split_fields('value')})) AS parts"
+    is_complete = f"array_size(parts) <=> {n_fields}"
+    are_titles = (f"lower(replace(parts[{n}], '_')) = {literal(t)}" for n, t in titles.items())
+    return lines.selectExpr("_metadata.file_path AS file", split).selectExpr(
+        "file",
+        f"{' AND '.join([is_complete, *are_titles])} AS is_header",
+        f"IF({is_complete}, parts, NULL) AS fields",
+    )
+
 
-    Inference calls a column text if it is empty or spells ``nan`` in lower case, and double if
-    whole numbers are written as ``3.0``.
-    """
-    casts, losses = {}, []
-    for name, found in rows.dtypes:
-        wanted = expected.get(name, found)
-        cast = f"try_cast({quoted(name)} AS {wanted})"
-        if found == "string" and wanted != "string":
-            survives = f"{cast} IS NOT NULL"
-        elif found == "double" and wanted == "int":
-            survives = f"{cast} = {name}"
-        else:
-            continue
-        casts[name] = F.expr(cast)
-        losses.append(f"count({name}) - count_if({survives}) AS {name}")
-    if not casts:
-        return rows
-    [n_lost] = rows.selectExpr(*losses).collect()
-    return rows.withColumns({name: cast for name, cast in casts.items() if n_lost[name] == 0})
+def _inferred_values(lines: DataFrame, table: str, fields: Mapping[str, str]) -> dict[str, str]:
+    """Each field as its declared type, a double or text: the first that fits most of its values."""
+    declared = {name: _as_type(field, SCHEMAS[table][name]) for name, field in fields.items()}
+    per_file = lines.groupBy("file").agg(
+        *exprs(
+            "bool_or(is_header) AS has_header",
+            f"count_if(NOT is_header AND NOT {_is_sound(fields, declared)}) AS {MALFORMED}",
+            *(f"{_majority(declared[name], field)} AS {name}" for name, field in fields.items()),
+        )
+    )
+    headless, n_malformed, *majorities = per_file.selectExpr(
+        "min(IF(has_header, NULL, file))", *(f"sum({name})" for name in (MALFORMED, *fields))
+    ).first()
+    if headless:
+        raise InvalidInput(f"{table}: {headless} does not have the header of the other files")
+    if n_malformed:
+        log.warning("%s: %d lines are malformed", table, n_malformed)
+
+    def other_type(field: str) -> str:
+        number = _as_type(field, "double")
+        return number if lines.selectExpr(_majority(number, field)).first()[0] > 0 else field
+
+    return {
+        name: declared[name] if majority is None or majority > 0 else other_type(field)
+        for (name, field), majority in zip(fields.items(), majorities)
+    }
+
+
+def _majority(value: str, field: str) -> str:
+    """How many more of the non-empty fields give a value than do not; null if there are none."""
+    return f"sum(IF({value} IS NULL, -1, 1)) FILTER (WHERE NOT is_header AND {field} IS NOT NULL)"
+
+
+def _is_sound(fields: Mapping[str, str], values: Mapping[str, str]) -> str:
+    fits = (f"({field} IS NULL OR {values[name]} IS NOT NULL)" for name, field in fields.items())
+    return f"({' AND '.join(['fields IS NOT NULL', *fits])})"
+
+
+def _as_type(field: str, data_type: str) -> str:
+    """The value, or null if it does not fit. A whole number may be written like ``3.0``."""
+    cast = f"try_cast({field} AS {data_type})"
+    if data_type in ("int", "bigint"):
+        number = f"try_cast({field} AS DECIMAL(38, 18))"
+        return f"coalesce({cast}, IF({number} % 1 = 0, try_cast({number} AS {data_type}), NULL))"
+    if data_type == "date":
+        return f"try_cast(regexp_replace({field}, '{_COMPACT_DATE}', '$1-$2-$3') AS DATE)"
+    return cast
+
+
+def _hidden_csv_files(folder: Location) -> Iterator[str]:
+    """The CSV files at any depth that have a hidden name or lie in a folder that has."""
+    steps = ["*"]
+    while folder.is_folder() and folder.holds("/".join(steps)):
+        for place in range(len(steps)):
+            with_hidden_step = [*steps[:place], _HIDDEN, *steps[place + 1 :]]
+            yield from folder.find("/".join(with_hidden_step) + ".csv")
+        steps.append("*")
+
+
+def _refuse_hidden(folder: Location, names: Iterable[str]) -> None:
+    if listed := ", ".join(sorted(set(names))):
+        raise InvalidInput(f"{folder.path}: names that start with _ or . cannot be read: {listed}")

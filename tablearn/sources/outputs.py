@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,11 @@ class JobFolder:
         markers = Location(self.spark, self.path).find(f"*/{FINISHED_WRITES}")
         return sorted({marker.partition("/")[0] for marker in markers})
 
-    def publish(self, **tables: DataFrame) -> dict[str, StoredTable]:
-        """Replace the named tables, writing them side by side."""
-        writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
+    def publish(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, StoredTable]:
+        """Replace the named tables side by side. A function may stand for one that takes work."""
+
+        def write(name: str, rows: DataFrame | Callable[[], DataFrame]) -> StoredTable:
+            return self.table(name).replace(rows() if callable(rows) else rows)
+
+        writes = (partial(write, name, rows) for name, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))

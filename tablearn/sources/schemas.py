@@ -78,6 +78,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "int"},
 }
 
+# The column that marks the rows which stand for unreadable lines of a CSV file.
+MALFORMED = "malformed"
+
 # The other types in which a column of each type may arrive.
 _ALSO_ACCEPTED = {
     "int": {"tinyint", "smallint"},

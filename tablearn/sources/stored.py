@@ -35,12 +35,14 @@ class MergeRule:
     """How the rows of one key become one row, whatever the order in which they came.
 
     The row with the highest ``latest_by`` wins, and null is lower than any value. Columns named in
-    ``combined`` are instead aggregated over all rows, by a function such as ``sum``.
+    ``combined`` are instead aggregated over all rows, by a function such as ``sum``. If the
+    boolean column that ``removed`` names is true in the winning row, readers do not see the key.
     """
 
     key: Sequence[str]
     latest_by: Sequence[str] = ()
     combined: Mapping[str, str] = field(default_factory=dict)
+    removed: str | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """An aggregation, not a window, so the copies of a hot key shrink before the shuffle."""
@@ -137,9 +139,11 @@ class StoredTable:
         if not writes:
             raise FileNotFoundError(f"no finished write under {self.path}")
         first, *later = writes
-        if later and (rule := self._rule()):
-            return rule.apply_changes(self._scan([first]), self._scan(later))
-        return self._scan(writes)
+        if not (rule := self._rule()):
+            return self._scan(writes)
+        rows = self._scan([first])
+        rows = rule.apply_changes(rows, self._scan(later)) if later else rows
+        return rows.where(~rows[rule.removed]).drop(rule.removed) if rule.removed else rows
 
     def superseded(self) -> list[str]:
         """Writes that a retention job may remove: neither a read nor a replay needs them."""

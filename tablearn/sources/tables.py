@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablearn.plans.concurrent import run_together
 from tablearn.sources.csv_files import read_csv_lines, read_csv_table
 from tablearn.sources.files import Location, escape_glob
-from tablearn.sources.schemas import InvalidInput, MissingTable, conform
+from tablearn.sources.schemas import MALFORMED, SCHEMAS, InvalidInput, MissingTable, conform
 from tablearn.sources.stored import StoredTable
 
 # A folder that holds each table as <name>.parquet, <name>.csv or a folder <name> of such files,
@@ -35,11 +35,17 @@ def table_path(spark: SparkSession, data: Data, table: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data: Data, table: str, if_absent: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data: Data,
+    table: str,
+    if_absent: Mapping[str, str] | None = None,
+    keep_malformed: bool = False,
 ) -> DataFrame:
     """A validated input table: from Parquet, from a table that a job stored, or else from CSV.
 
     ``if_absent`` gives expressions for columns that the job can do without in a CSV export.
+    Malformed CSV lines are left out. With ``keep_malformed`` they stay, as rows of nulls that a
+    further column marks, for a ``Screen`` to reject and count.
     """
     path = table_path(spark, data, table)
     if _is_parquet(spark, path):
@@ -48,7 +54,9 @@ def read_table(
         return conform(stored.read(), table)
     if table == "csv_lines":
         return read_csv_lines(spark, path)
-    return conform(read_csv_table(spark, path, table, if_absent or {}), table)
+    lines = read_csv_table(spark, path, table, if_absent or {})
+    rows = conform(lines, table, SCHEMAS[table] | {MALFORMED: "boolean"})
+    return rows if keep_malformed else rows.where(f"NOT {MALFORMED}").drop(MALFORMED)
 
 
 def read_parquet_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
@@ -68,12 +76,16 @@ def read_tables(spark: SparkSession, data: Data, *tables: str) -> dict[str, Data
 
 
 def stream_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """A validated Parquet table as a stream of its files, oldest first."""
+    """A validated Parquet table as a stream of its files, oldest first.
+
+    The stream has a copy of the session, so that its settings touch no other query.
+    """
     path = table_path(spark, data, table)
     if not _is_parquet(spark, path):
         raise InvalidInput(f"{table}: streams read Parquet, but the table is at {path}")
     parent, slash, name = escape_glob(path).rpartition("/")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    own_session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    reader = own_session.readStream.schema(spark.read.parquet(path).schema)
     reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
     # As a glob, the path may be a single file as well as a folder that keeps receiving files.
     return conform(reader.parquet(f"{parent}{slash}{{{name}}}"), table)

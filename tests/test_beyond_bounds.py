@@ -7,7 +7,8 @@ import pytest
 from tablearn.catalog import JOBS
 from tablearn.jobs.courses.views import histories, read_ratings
 from tablearn.operators.factorization import factorize
-from tests.support import assert_matches_sql, assert_rows, stored
+from tablearn.sources.stored import StoredTable
+from tests.support import assert_matches_sql, assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -19,7 +20,7 @@ TINY_BOUNDS = {
     "operators.matching.MAX_BROADCAST_NUMBERS": 30,
     "operators.matching.ROWS_PER_SHARD": 10,
     "operators.moments.MAX_CELLS": 2,
-    "operators.ratings.PANEL_WIDTH": 4,
+    "operators.ratings.MAX_COLUMNS": 4,
     "plans.batches.MAX_UNREDUCED_SUMS": 0,
     "plans.joins.MAX_BROADCAST_BYTES": 0,
     "plans.joins.ROWS_PER_SALT": 5,
@@ -82,8 +83,9 @@ def test_alternating_by_joins_finds_the_same_factors(spark, awkward, shrink_boun
     assert_rows(factorize(users, iterations=2).recommend(5, unrated_only=True), in_place, 1e-7)
 
 
-def test_a_wide_table_continues_in_further_panels(spark, awkward, shrink_bounds, output):
+def test_too_wide_a_table_is_stored_whole_as_maps(spark, awkward, shrink_bounds, output):
     shrink_bounds()
     assert_matches_sql(spark, JOBS["course_watch_pivot"], awkward, output)
-    panels = [stored(spark, output, f"watch_table{suffix}") for suffix in ("", "_2", "_3")]
-    assert [len(panel.columns) - 1 for panel in panels] == [4, 4, 2]
+    maps = StoredTable(spark, f"{output}/watch_table").read()
+    cells = maps.selectExpr("user_id", "map_keys(percents)", "map_values(percents)")
+    assert_rows(cells, JOBS["course_watch_pivot"](spark, awkward.path).drop("n_empty"))

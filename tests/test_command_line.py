@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import re
 import tomllib
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -14,11 +15,12 @@ from tablearn.__main__ import main
 from tablearn.catalog import JOBS
 from tablearn.sources.schemas import SCHEMAS
 from tablearn.sources.stored import StoredTable
-from tests.support import Tables, assert_rows, stored
+from tests.support import Tables, assert_rows, frame, stored
 
 ROOT = Path(__file__).parents[1]
 PROJECT = tomllib.loads((ROOT / "pyproject.toml").read_text())
 SCRIPTS = {name: target for name, target in PROJECT["project"]["scripts"].items() if "-" in name}
+SEEDED_JOBS = [name for name, job in JOBS.items() if "seed" in signature(job).parameters]
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +35,9 @@ def exports(small, tmp_path_factory) -> Path:
     csv.write_csv(observations[:700], parts / "part-r-00000.csv")
     csv.write_csv(observations[700:], parts / "part-r-00001.csv")
     csv.write_csv(observations[:50], parts / "part-m-00000.csv")
+    # Each table also gets one broken line, made up for the test.
+    for file in (*folder.glob("*.csv"), parts / "part-r-00001.csv"):
+        file.write_bytes(file.read_bytes() + b"1," * 30 + b"\n")
     return folder
 
 
@@ -53,6 +58,8 @@ def test_entry_point_gives_the_same_result_from_csv(spark, twins, exports, outpu
     assert f"result ({output}/result)" in capsys.readouterr().out
     from_parquet = JOBS[script.replace("-", "_")](spark, twins.path)
     assert_rows(StoredTable(spark, f"{output}/result").read(), from_parquet, tolerance=1e-6)
+    counts = stored(spark, output, "row_counts").set_index("reject_reason")
+    assert counts["n_rows"]["malformed"] == 1
 
 
 @pytest.mark.parametrize(
@@ -93,6 +100,31 @@ def test_invalid_input_is_named(spark, tmp_path, capsys):
     assert "column age is string, not int; column no_of_reps is missing" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("bound", "job", "complaint"),
+    [
+        ("user_segments.MAX_ITEMS", "viewer_taste_segments", "too large for this job: more than 0"),
+        ("logistic.MAX_PASSES", "inactivity_coefficients", "no model: logistic regression is not"),
+        ("elastic_net._MAX_STEPS", "views_penalty_path", "no model: the lasso is not"),
+    ],
+)
+def test_a_passed_bound_ends_the_job_with_a_message(
+    spark, small, monkeypatch, capsys, bound, job, complaint
+):
+    monkeypatch.setattr(f"tablearn.operators.{bound}", 0)
+    with pytest.raises(SystemExit):
+        main([job, "--data", small.path])
+    assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", SEEDED_JOBS)
+def test_another_seed_draws_another_split(spark, awkward, output, job):
+    main([job, "--data", awkward.path, "--output", output, "--seed", "7", "--show", "0"])
+    usual = JOBS[job](spark, awkward.path)
+    key = usual.columns[0]
+    assert (stored(spark, output, "result", key)["role"] != frame(usual, key)["role"]).any()
+
+
 def test_all_jobs_are_listed(capsys):
     main([])
     assert set(JOBS) < set(capsys.readouterr().out.splitlines())

@@ -17,6 +17,7 @@ from tablearn.jobs.courses.model import (
 from tablearn.jobs.courses.recommender import course_recommender
 from tablearn.jobs.courses.retention import retention_recommendations
 from tablearn.jobs.subscribers.inactivity_studies import at_risk_subscribers
+from tablearn.sources.outputs import JobFolder
 from tests import brute_force as brute
 from tests.support import Tables, assert_rows, bucket, frame, stored
 
@@ -233,6 +234,23 @@ def test_wide_table_holds_the_summed_ratings(spark, sample, output):
     np.testing.assert_allclose(wide, expected)
 
 
+def test_over_a_thousand_courses_make_one_table_that_a_rerun_replaces(spark, tmp_path, output):
+    for n_courses in (1203, 3):
+        views = [(course % 7, course, course / 2000, None) for course in range(n_courses)]
+        tables = Tables(tmp_path / str(n_courses)).add("course_views", views)
+        watch_table.course_watch_pivot(spark, tables.path, output)
+        wide = stored(spark, output, "watch_table", "user_id").set_index("user_id")
+        assert wide.columns.tolist() == list(map(str, range(n_courses)))
+        assert wide.count().max() == 1 and wide.sum().tolist() == approx(np.arange(n_courses) / 20)
+        assert JobFolder(spark, "", output).table_names() == ["watch_table"]
+
+
+@pytest.mark.parametrize("job", [course_recommender, recommendations.course_pair_scores])
+def test_a_higher_penalty_shrinks_the_scores(spark, small, job):
+    usual, shrunk = (frame(job(spark, small.path, **more)) for more in ({}, {"penalty": 30.0}))
+    assert shrunk["score"].mean() < 0.8 * usual["score"].mean()
+
+
 def test_taste_segments_hold_users_near_their_mean(spark, sample):
     cells = sample.frame(RATINGS).groupby(["user_id", "course_id"])["rating"].mean()
     points = cells.unstack(fill_value=0).to_numpy()

@@ -9,7 +9,7 @@ from pytest import approx
 
 from tablearn.jobs.houses import diagnostics, preparation, price_studies
 from tablearn.jobs.houses.profile import house_price_quantiles
-from tablearn.jobs.houses.raw_row_model import house_price_raw_row_model, price_estimator
+from tablearn.jobs.houses.raw_row_model import house_price_raw_row_model, load_price_model
 from tablearn.jobs.houses.sales import TRAINABLE
 from tablearn.jobs.houses.tuned_regression import house_price_tuned_regression
 from tablearn.sources.tables import read_table
@@ -94,13 +94,14 @@ def test_holdout_rows_change_no_other_prediction(spark, tmp_path):
         assert second["prediction"][~held_out].tolist() == approx(unchanged)
 
 
-def test_fitted_raw_row_model_survives_saving(spark, awkward, output):
-    raw = TRAINABLE.usable(read_table(spark, awkward.path, "house_sales"))
-    fitted = price_estimator().fit(raw)
-    fitted.save(output)
+def test_the_stored_raw_row_model_scores_raw_sales_as_the_job_did(spark, awkward, output):
     columns = [*KEY, "prediction", "unseen"]
-    loaded = PipelineModel.load(output)
-    assert_rows(loaded.transform(raw).select(columns), fitted.transform(raw).select(columns))
+    scored = house_price_raw_row_model(spark, awkward.path, output).select(columns)
+    raw = TRAINABLE.usable(read_table(spark, awkward.path, "house_sales"))
+    loaded = load_price_model(spark, output)
+    loaded.save(f"{output}/exported")
+    for model in (loaded, PipelineModel.load(f"{output}/exported")):
+        assert_rows(model.transform(raw).select(columns), scored)
 
 
 def test_report_gives_the_ridge_coefficients_and_both_scores(spark, sample):

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tablearn.jobs.deliveries.loading import house_sales_merge
+from tablearn.jobs.gym.reps_regression import gym_reps_regression
 from tablearn.jobs.inputs.checks import (
     FEATURE_TABLES,
     column_cardinality_estimates,
@@ -16,6 +17,7 @@ from tablearn.jobs.inputs.checks import (
 )
 from tablearn.sources.csv_files import read_csv, read_csv_lines
 from tablearn.sources.schemas import SCHEMAS, InvalidInput
+from tablearn.sources.stored import StoredTable
 from tablearn.sources.tables import read_table
 from tests.samples import csv_line, sale
 from tests.support import assert_rows, frame
@@ -64,6 +66,44 @@ def test_csv_values_take_their_expected_type_only_where_nothing_is_lost(spark, t
         read_table(spark, tables.path, "gym_results")
 
 
+def test_malformed_csv_lines_are_counted_and_leave_the_model_alone(spark, tmp_path, output):
+    header = ",".join(SCHEMAS["gym_results"])
+    lines = [f"{n},{'MF'[n % 2]},{20 + n % 9},{160 + n},{60 + n % 7},{n % 11}" for n in range(30)]
+    # These broken lines are made up for the test.
+    broken = ["90,M,30,1,80,75,50", "91,M,30,180", '92,"M,30,180,75,50', '93,M,30,180,75,"50']
+    broken += ["94,M,thirty,180,75,50", "95,M,30.5,180,75,50"]
+    (tmp_path / "clean.csv").write_text("\n".join([header, *lines]))
+    (tmp_path / "dirty.csv").write_text("\n".join([header, *broken, "", header, *lines, "96,,,,,"]))
+    from_clean = gym_reps_regression(spark, {"gym_results": tmp_path / "clean.csv"})
+    dirty = {"gym_results": tmp_path / "dirty.csv"}
+    assert_rows(gym_reps_regression(spark, dirty, output), from_clean)
+    counts = StoredTable(spark, f"{output}/row_counts").read()
+    assert_rows(counts, [(None, 30), ("malformed", 6), ("gender", 1)])
+    assert read_table(spark, dirty, "gym_results").count() == 31
+
+
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("course_id,title\n1,one\n3,three\n")
+    (tmp_path / "b.csv").write_text("title,course_id\ntwo,2\n")
+    with pytest.raises(InvalidInput, match="csv does not have the header of the other files"):
+        read_table(spark, {"courses": tmp_path}, "courses")
+
+
+def test_csv_files_that_spark_would_hide_are_refused_by_name(spark, tmp_path):
+    def deliver(*names: str) -> None:
+        for name in names:
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).write_text("course_id,title\n1,one\n")
+
+    deliver("courses/a.csv", "courses/_SUCCESS")
+    assert read_csv_lines(spark, str(tmp_path)).count() == 2
+    deliver("courses/_b.csv", "courses/.c.csv", "_old/d.csv")
+    with pytest.raises(InvalidInput, match=": _old/d.csv, courses/.c.csv, courses/_b.csv$"):
+        read_csv_lines(spark, str(tmp_path))
+    with pytest.raises(InvalidInput, match=": .c.csv, _b.csv$"):
+        read_table(spark, tmp_path, "courses")
+
+
 def test_the_property_register_is_read_in_its_own_spelling(spark, tables):
     short = {"house_id": "id", "sale_date": "date", "view_score": "view", "latitude": "lat"}
     short |= {"condition_score": "condition", "longitude": "long"}

@@ -11,7 +11,15 @@ from tablearn.jobs.trials import tree_studies
 from tablearn.jobs.trials.countries import trial_country_grouping
 from tablearn.jobs.trials.thresholds import trial_split_candidates
 from tablearn.jobs.trials.tree_and_forest import trial_conversion_tree_and_forest
-from tablearn.jobs.trials.trials import conversion_forest, read_trials, register_country_grouping
+from tablearn.jobs.trials.trials import (
+    USABLE,
+    conversion_forest,
+    read_trials,
+    register_country_grouping,
+)
+from tablearn.operators.trees import TreeModel
+from tablearn.sources.schemas import MissingTable
+from tablearn.sources.stored import StoredTable
 from tablearn.streaming.trials import stream_trial_conversion_scoring
 from tests import brute_force as brute
 from tests.samples import COUNTRY_GROUPS, deliveries
@@ -76,6 +84,9 @@ def test_tree_and_forest_side_by_side(spark, sample, output):
         assert scored[f"{model}_accuracy"].to_numpy() == approx(hits[~train].mean())
         assert hits[train].mean() >= stump_accuracy(rows[train]) - 0.03
         assert probability.groupby([rows[name] for name in FEATURES]).nunique().max() == 1
+        loaded = TreeModel.from_table(StoredTable(spark, f"{output}/{model}").read())
+        again = frame(loaded.transform(USABLE.usable(read_trials(spark, sample.path))), "trial_id")
+        assert again["probability"].equals(probability)
     shares = scored[train].groupby("tree_probability")["label"].mean()
     assert len(shares) <= 8 and shares.tolist() == approx(shares.index.tolist())
 
@@ -214,10 +225,10 @@ def test_country_grouping_is_callable_by_name(spark, awkward):
     assert spark.range(1).select(F.call_function("group_country", F.lit("GB"))).first()[0] == "GB"
 
 
-def test_the_standard_grouping_stands_in_for_a_missing_table(spark, small, tables):
+def test_no_grouping_is_made_up_for_a_missing_table(spark, small, tables):
     tables.add("free_trials", small.arrow("free_trials"))
-    with_table = trial_country_grouping(spark, small.path).toArrow()
-    assert_rows(trial_country_grouping(spark, tables.path), with_table)
+    with pytest.raises(MissingTable, match="country_groups"):
+        trial_country_grouping(spark, tables.path)
 
 
 def test_errors_by_country_are_those_of_the_forest_of_the_training_trials(spark, sample, tables):
@@ -238,6 +249,7 @@ def test_errors_by_country_are_those_of_the_forest_of_the_training_trials(spark,
 
 
 def test_arriving_trials_are_scored_by_the_saved_forest(spark, small, tables, output):
+    tables.add("country_groups", small.arrow("country_groups"))
     lines = ["header", "1,US,1,0,9,5000", "2,XX,6,0,0,0", "3,GB,1,0,2,60", "3,GB,1,0,2,"]
     *first, correction = deliveries([("free_trials", "a.csv", lines)])
     tables.add("free_trials", small.arrow("free_trials")).add("csv_lines", first)
