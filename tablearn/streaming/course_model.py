@@ -20,8 +20,8 @@ from tablearn.plans.joins import lookup_join
 from tablearn.plans.lineage import materialize
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.stored import MergeRule
-from tablearn.sources.tables import Data, stream_table
-from tablearn.streaming.runner import FIRST_VERSION, for_each_batch
+from tablearn.sources.tables import Data, read_table, stream_table
+from tablearn.streaming.runner import for_each_batch
 
 RETRAINED_ON = datetime.date(2024, 7, 1)
 
@@ -31,41 +31,57 @@ def stream_course_model_refresh(
     data: Data,
     output: str | None = None,
     retrained_on: datetime.date = RETRAINED_ON,
+    penalty: float = factorization.PENALTY,
 ) -> DataFrame:
     """Refresh the factors and the affected users' recommendations as views arrive.
 
-    The first batch trains in full on its views from before ``retrained_on``. Every other view,
-    however late it comes, refreshes that model: its user is solved again from their whole history,
-    then the courses are, and then the user is given five unwatched courses. ``version`` is the
-    batch that last did so, 0 for the full training. To retrain, name a new ``output``.
+    The first run trains in full on all views from before ``retrained_on``, and lists the files that
+    it took them from as ``trained_files``. Every other view, however late it comes, refreshes that
+    model: its user is solved again from their whole history, then the courses are, and then the
+    user is given five unwatched courses. ``version`` is the batch that last did so, 0 for the full
+    training. To retrain, name a new ``output``.
     """
+    arrivals = _with_file(stream_table(spark, data, "course_views"))
     folder = JobFolder(spark, "stream_course_model_refresh", output)
-    model = _StoredModel(folder)
+    model, trained_files = _StoredModel(folder, penalty), folder.table("trained_files")
     is_past = f"viewed_at < {literal(retrained_on)}"
 
+    def marked(ratings: DataFrame) -> DataFrame:
+        files = trained_files.read().selectExpr("file", "true AS listed")
+        joined = lookup_join(ratings, files, ["file"], "left")
+        return joined.selectExpr("*", f"(listed AND {is_past}) IS TRUE AS in_training")
+
+    if not model.recommendations.exists():
+        present = _with_file(read_table(spark, data, "course_views"))
+        # The files are fixed first, so a training that is stopped starts again on the same ones.
+        if not trained_files.exists():
+            trained_files.replace(present.where(is_past).select("file").distinct())
+        model.train(marked(present).where("in_training"))
+
     def take_in(ratings: DataFrame, version: int) -> None:
-        if version == FIRST_VERSION:
-            if not model.recommendations.exists():
-                model.train(ratings.where(is_past))
-            ratings = ratings.where(f"({is_past}) IS NOT TRUE")
-        model.refresh(ratings, version)
+        model.refresh(marked(ratings).where("NOT in_training"), version)
 
-    for_each_batch(as_ratings(stream_table(spark, data, "course_views")), folder, take_in)
+    for_each_batch(arrivals, folder, take_in)
     ranked = one_row_per_match(model.recommendations.read())
     return items_as_courses(ranked.select("user_id", "rank", "item_id", "score", "version"))
 
 
+def _with_file(views: DataFrame) -> DataFrame:
+    return as_ratings(views).selectExpr("*", "_metadata.file_path AS file")
+
+
 class _StoredModel:
     """The model's three tables. A batch reads only earlier versions, so it can be repeated."""
 
-    def __init__(self, folder: JobFolder):
+    def __init__(self, folder: JobFolder, penalty: float):
+        self.penalty = penalty
         newest = MergeRule(key=["user_id"], latest_by=["version"])
         self.users = folder.table("users", merge=newest)
         self.courses = folder.table("courses")
         self.recommendations = folder.table("recommendations", merge=newest)
 
     def train(self, ratings: DataFrame) -> None:
-        users = materialize(factorization.factorize(histories(ratings)).users)
+        users = materialize(factorization.factorize(histories(ratings), self.penalty).users)
         self._store(0, users, factorization.item_equations(users))
 
     def refresh(self, ratings: DataFrame, version: int) -> None:
@@ -81,16 +97,18 @@ class _StoredModel:
             factorization.solve_users(
                 to_histories(add_cells(to_cells(before), fresh)),
                 all_courses.selectExpr("item_id", known_or_drawn),
+                self.penalty,
             )
         )
         self._store(version, after, factorization.exchange_users(courses, before, after))
 
     def _store(self, version: int, users: DataFrame, equations: DataFrame) -> None:
         stamped = users.selectExpr("*", f"{version}L AS version")
+        courses = factorization.solve_items(equations, self.penalty)
         run_together(
             users.sparkSession,
             lambda: self.users.append(stamped, version),
-            lambda: self.courses.replace(factorization.solve_items(equations), version),
+            lambda: self.courses.replace(courses, version),
         )
         model = FactorModel(stamped, self.courses.read(), factorization.RANK)
         best = model.top_items(N_RECOMMENDATIONS, unrated_only=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from typing import Literal
 
 import pyarrow as pa
@@ -41,19 +40,21 @@ def for_each_batch(
     """Call ``handle(batch, version)`` for all that has arrived.
 
     After a stop the last batch comes again with the same version, which a stored table counts only
-    once. ``state`` says how much the stream itself remembers from batch to batch.
+    once. ``state`` says how much the stream itself remembers from batch to batch; it adjusts
+    the stream's session, which for one from ``stream_table`` is its own.
     """
 
     def numbered(batch: DataFrame, batch_id: int) -> None:
         handle(batch, FIRST_VERSION + batch_id)
 
-    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(numbered), folder, state)
+    _prepare_state(stream.sparkSession, state)
+    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(numbered), folder)
 
 
 def append_to_files(stream: DataFrame, folder: JobFolder, name: str) -> DataFrame:
     """Append all that has arrived to a Parquet table exactly once, and return that table."""
     path = f"{folder.path}/{name}"
-    _catch_up(stream.writeStream.format("parquet").option("path", path), folder, state="none")
+    _catch_up(stream.writeStream.format("parquet").option("path", path), folder)
     return folder.spark.read.schema(stream.schema).parquet(path)
 
 
@@ -72,32 +73,21 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
 
 
-def _catch_up(writer: DataStreamWriter, folder: JobFolder, state: State) -> None:
+def _catch_up(writer: DataStreamWriter, folder: JobFolder) -> None:
     writer = writer.option("checkpointLocation", f"{folder.path}/progress")
-    with _state_settings(folder.spark, state):
-        query = writer.trigger(availableNow=True).start()
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession, state: State) -> Iterator[None]:
-    """Adjust the session just while a stream starts and copies it. A chosen state store stands."""
+def _prepare_state(session: SparkSession, state: State) -> None:
+    """Suit the stream's session to its state. A chosen state store stands."""
     settings = {}
     if state == "small":
         settings = _SMALL_STATE
-    elif state == "growing" and spark.conf.get(f"{_STORE}.providerClass", None) is None:
+    elif state == "growing" and session.conf.get(f"{_STORE}.providerClass", None) is None:
         settings = _GROWING_STATE
-    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        session.conf.set(key, value)

@@ -38,16 +38,16 @@ def stream_active_subscribers(
 ) -> DataFrame:
     """Keep one current feature row per active subscriber, and remove subscribers who cancel.
 
-    The stored table ``subscribers`` keeps a removed user's last row, marked ``removed``, so that an
-    older observation which arrives late cannot bring the user back.
+    The stored table ``subscribers`` keeps a removed user's last row out of readers' sight, so that
+    an older observation which arrives late cannot bring the user back.
     """
     folder = JobFolder(spark, "stream_active_subscribers", output)
-    latest = MergeRule(key=["user_id"], latest_by=["observation_date"])
+    latest = MergeRule(key=["user_id"], latest_by=["observation_date"], removed="removed")
     subscribers = folder.table("subscribers", merge=latest)
     removed = f"({ACTIVE.passed}) IS NOT TRUE AS removed"
     changes = stream_table(spark, data, "chapter_views").selectExpr(*FEATURE_COLUMNS, removed)
     for_each_batch(changes, folder, subscribers.upsert)
-    return subscribers.read().where("NOT removed").drop("removed")
+    return subscribers.read()
 
 
 def stream_views_regression(

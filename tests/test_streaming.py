@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from tablearn.catalog import JOBS
+from tablearn.jobs.courses.model import course_model
 from tablearn.jobs.gym.standing_segments import STARTING_CENTRES
 from tablearn.sources import tables as table_sources
 from tablearn.sources.stored import StoredTable
@@ -65,7 +66,11 @@ def test_batches_and_a_replay_change_nothing(spark, awkward, tables, output, nam
 def test_late_rows_neither_remove_nor_revive_a_subscriber(spark, tables, output):
     def active_after(*rows):
         tables.add("chapter_views", [observation(u, month, is_cancelled=c) for u, month, c in rows])
-        return set(frame(stream_active_subscribers(spark, tables.path, output))["user_id"])
+        result = stream_active_subscribers(spark, tables.path, output)
+        table = StoredTable(spark, f"{output}/subscribers")
+        assert_rows(table.read(), result)
+        assert_rows(table.compact().read(), result)
+        return set(frame(result)["user_id"])
 
     assert active_after((1, 5, False), (2, 5, True), (3, 5, False)) == {1, 3}
     assert active_after((1, 4, True), (2, 4, False), (3, 6, None)) == {1}
@@ -117,6 +122,28 @@ def test_gym_centres_absorb_each_point_once(spark, sample, tables, output):
         forget_last_batch(output)
 
 
+def test_batching_raises_the_cost_of_the_gym_centres_by_a_tenth_at_most(spark, medium, tables):
+    def cost(data) -> float:
+        centres = np.stack(frame(stream_gym_clusters(spark, data.path))["centre"])
+        return brute.distances(points, centres).min(axis=1).sum()
+
+    points = medium.arrow("gym_results").to_pandas().iloc[:, 2:].dropna().to_numpy()
+    for batch in thirds(medium.arrow("gym_results")):
+        tables.add("gym_results", batch)
+    assert cost(tables) <= 1.1 * cost(medium)
+
+
+def test_the_full_training_reads_more_files_than_a_batch_holds(spark, small, tables, output):
+    past = small.sql("FROM course_views WHERE viewed_at < '2024-07-01'")
+    tables.add("course_views", past[:50]).add("course_views", past[50:])
+    found = stream_course_model_refresh(spark, tables.path, output, penalty=3.0)
+    assert set(frame(found)["version"]) == {0}
+    trained = course_model(spark, tables.path, penalty=3.0).users.select("user_id", "factors")
+    streamed = StoredTable(spark, f"{output}/users").read().select("user_id", "factors")
+    assert_rows(streamed, trained, tolerance=1e-6)
+    assert found.count() == 5 * trained.count()
+
+
 def test_refreshed_course_model_stays_consistent_with_all_ratings(spark, small, tables, output):
     past = small.sql("FROM course_views WHERE viewed_at < '2024-07-01'")
     recent = small.sql("FROM course_views WHERE (viewed_at < '2024-07-01') IS NOT true")
@@ -149,7 +176,8 @@ def test_refreshed_course_model_stays_consistent_with_all_ratings(spark, small,
     np.testing.assert_allclose(newest["score"], products.sum(axis=1), atol=1e-4)
 
 
-def test_growing_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, awkward, output):
+def test_growing_state_is_on_disk_and_the_session_untouched(spark, awkward, output, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
     before = spark.conf.getAll
     JOBS["stream_inactivity_confusion"](spark, awkward.path)
     JOBS["stream_house_profile"](spark, awkward.path, output)
