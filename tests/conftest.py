@@ -30,16 +30,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _samples(size: str) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def small() -> Tables:
     """The smallest sample tables."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> Tables:
     """Sample tables with enough rows for every model to find its signal."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")

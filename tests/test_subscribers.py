@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,8 @@ from pytest import approx
 
 from tablearn.jobs.subscribers import inactivity_studies, views_studies
 from tablearn.jobs.subscribers.inactivity_classifier import subscriber_inactivity_classifier
-from tablearn.jobs.subscribers.observations import read_labelled
+from tablearn.jobs.subscribers.observations import DEPLOYED_ON, read_labelled
+from tablearn.jobs.subscribers.preparation import subscriber_feature_drift
 from tablearn.jobs.subscribers.views_regression import next_month_views_regression
 from tablearn.operators import least_squares
 from tablearn.operators.linear_model import LinearModel
@@ -270,3 +272,19 @@ def test_classifier_of_a_single_label_predicts_it(spark, tables, views, label):
     scored = frame(subscriber_inactivity_classifier(spark, tables.path))
     assert scored["probability"].to_numpy() == approx(label)
     assert set(scored["prediction"]) == {label}
+
+
+def test_drift_in_a_case_worked_out_by_hand(spark, tables):
+    def month(number: int, countries: str, ages: list[int]) -> list[dict]:
+        day = DEPLOYED_ON + dt.timedelta(days=31 * number)
+        return [
+            observation(user, observation_date=day, country=country, age=age)
+            for user, (country, age) in enumerate(zip(countries, ages))
+        ]
+
+    tables.add("chapter_views", month(-1, "aaab", [0, 2, 3, 4]) + month(0, "abbc", [3, 7, 7, 4]))
+    drift = frame(subscriber_feature_drift(spark, tables.path)).set_index("feature")
+    measures = drift[["n_rows", "shift", "unseen_share"]]
+    # "b" and "c" each gain a quarter; the ages 4 to 7 go from a quarter to three quarters.
+    assert measures.loc["country"].tolist() == [4, 0.5, 0.25]
+    assert measures.loc["age"].tolist() == [4, 0.5, 0]
