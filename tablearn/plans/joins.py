@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablearn.functions.sql import quoted, row_bytes
@@ -35,13 +35,13 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    distinct: bool = False,
+    merge: Sequence[Column] = (),
 ) -> DataFrame:
     """An inner or left shuffle join that spreads each hot key of ``rows`` over several tasks.
 
     Only the lookup rows of hot keys are copied. The salt comes from the input partition, so even
-    identical rows spread out. With ``distinct``, a repeated lookup row counts once, at no cost of
-    a further shuffle.
+    identical rows spread out. The aggregates in ``merge`` make one row of a key's lookup rows, at
+    no cost of a further shuffle.
     """
     key_hash = F.xxhash64(*map(quoted, on))
     hot_keys = F.broadcast(
@@ -60,7 +60,7 @@ def salted_join(
     spread = with_salt(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
     copied = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     keys = [*on, "_salt"]
-    copied = copied.dropDuplicates(keys) if distinct else copied
+    copied = copied.groupBy(*keys).agg(*merge) if merge else copied
     return spread.join(copied, keys, how).drop("_salt")
 
 

@@ -12,6 +12,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.catalog import defining_sql
@@ -133,3 +134,25 @@ def bucket(key: object) -> int:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_executor_state_after_actions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """From now on, drop what executors hold after each action, as their loss would."""
+
+    def lose_cached_blocks_and_shuffle_files():
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.env().blockManager().master().removeRdd(rdd_id, True)
+        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+
+    def with_loss(action):
+        def run(rows, *arguments):
+            result = action(rows, *arguments)
+            lose_cached_blocks_and_shuffle_files()
+            return result
+
+        return run
+
+    frame_type = type(spark.range(1))
+    for action in ("checkpoint", "collect", "count", "toArrow"):
+        monkeypatch.setattr(frame_type, action, with_loss(getattr(frame_type, action)))

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tablearn.catalog import JOBS
 from tablearn.operators.ratings import merge_repeats, to_histories
-from tests.support import assert_matches_sql, assert_rows, plan_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    lose_executor_state_after_actions,
+    plan_of,
+)
 
 
 @pytest.mark.parametrize(
@@ -56,22 +61,6 @@ def test_a_hot_user_and_a_hot_item_leave_the_tasks_even(spark, many_partitions):
     "name", ["at_risk_subscribers", "course_pair_scores", "gym_cluster_sweep", "trial_forest_rules"]
 )
 def test_losing_all_executor_state_between_steps_changes_nothing(spark, small, monkeypatch, name):
-    def lose_cached_blocks_and_shuffle_files():
-        context = spark.sparkContext._jsc
-        for rdd_id in context.getPersistentRDDs():
-            context.env().blockManager().master().removeRdd(rdd_id, True)
-        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
-
-    def with_loss(action):
-        def run(rows, *arguments):
-            result = action(rows, *arguments)
-            lose_cached_blocks_and_shuffle_files()
-            return result
-
-        return run
-
     undisturbed = JOBS[name](spark, small.path).toArrow()
-    frame_type = type(spark.range(1))
-    for action in ("checkpoint", "collect", "count", "toArrow"):
-        monkeypatch.setattr(frame_type, action, with_loss(getattr(frame_type, action)))
+    lose_executor_state_after_actions(spark, monkeypatch)
     assert_rows(JOBS[name](spark, small.path), undisturbed, tolerance=1e-7)
