@@ -52,18 +52,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def merged_spans(spans: DataFrame, *by: str) -> DataFrame:
-    """Per group, its half-open ``start`` to ``end`` rows as the sorted maximal runs ``spans``."""
-    starts, ends = F.col("starts"), F.col("ends")
-    edges = spans.groupBy(*by).agg(
-        F.sort_array(F.collect_list("start")).alias("starts"),
-        F.sort_array(F.collect_list("end")).alias("ends"),
-    )
-    # With both lists sorted, there is a gap exactly where one end lies before the next start.
-    opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
-    closing = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1)))
-    runs = F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-    return edges.select(*by, runs.alias("spans"))
+def merged_spans() -> Column:
+    """Aggregate rows of half-open ``start`` to ``end`` into ``spans``, the sorted maximal runs."""
+
+    def runs(starts: Column, ends: Column) -> Column:
+        # With both lists sorted, there is a gap exactly where one end lies before the next start.
+        opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
+        last = F.size(ends) - 1
+        closing = F.filter(ends, lambda end, i: (i == last) | (end < F.get(starts, i + 1)))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    def merge(spans: Column) -> Column:
+        starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+        return let(starts, lambda first: let(ends, lambda second: runs(first, second)))
+
+    return let(F.collect_set(F.struct("start", "end")), merge).alias("spans")
 
 
 def total_length(spans: Column | str) -> Column:

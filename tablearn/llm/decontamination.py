@@ -23,7 +23,7 @@ from tablearn.llm.arrays import as_lists, portions, ranges
 from tablearn.llm.bloom import bloom_filter, may_be_in
 from tablearn.llm.corpus import document_key, merged_spans, packed, total_length, unpacked
 from tablearn.llm.words import Words
-from tablearn.plans.joins import lookup_join
+from tablearn.plans.joins import lookup_join, salted_join
 from tablearn.plans.lineage import materialize
 
 PROBES_PER_BATCH = 50_000
@@ -62,7 +62,8 @@ def find_contamination(
     named = lookup_join(hits.select("key", "words").distinct(), items, ["words"])
     item_ids = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     spans = F.coalesce("spans", F.array())
-    return sizes.join(merged_spans(hits, "key").join(item_ids, "key"), "key", "left").select(
+    found = hits.groupBy("key").agg(merged_spans()).join(item_ids, "key")
+    return salted_join(sizes, found, ["key"], "left").select(
         "key.doc_id",
         "n_words",
         total_length(spans).alias("n_hit"),

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablearn.llm.corpus import document_key, let, packed, unpacked
+from tablearn.plans.joins import salted_join
+from tablearn.plans.lineage import materialize
 
 
 def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2) -> DataFrame:
@@ -39,8 +41,8 @@ def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2) -> DataFrame:
     first_copies = chunks.groupBy(
         F.xxhash64("lines"), chunk.alias("chunk"), F.when(~is_multi_line, origin)
     ).agg(F.min(origin).alias("origin"))
-    in_order = F.sort_array(F.collect_list(F.struct("origin.place", "chunk")))
-    rebuilt = first_copies.groupBy(F.col("origin.key").alias("key")).agg(
+    in_order = F.sort_array(F.collect_list(F.struct("place", "chunk")))
+    rebuilt = (
         F.array_join(in_order["chunk"], "\n").alias("kept"),
         F.sum(_count_lines(F.col("chunk"))).alias("n_kept"),
     )
@@ -52,8 +54,9 @@ def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2) -> DataFrame:
         F.when(text != "", _count_lines(_body(text))).otherwise(0).alias("n_lines"),
         F.when(text.endswith("\n"), "\n").otherwise("").alias("ending"),
     )
+    kept = first_copies.select("origin.key", "origin.place", "chunk")
     return unpacked(
-        without_text.join(rebuilt, "key", "left"),
+        salted_join(materialize(without_text), kept, ["key"], "left", merge=rebuilt),
         text=F.coalesce(F.concat("kept", "ending"), text),
         n_lines=F.col("n_lines"),
         n_removed_lines=F.col("n_lines") - F.coalesce("n_kept", F.lit(0)),

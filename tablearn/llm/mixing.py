@@ -54,10 +54,9 @@ class Mix:
         pass ``epoch`` over its ``source``. ``docs`` are those that the mix was planned for.
         """
         fields = ("slot", "position", "group.source", "epoch", "first_word", "n_words")
-        wanted = self.pieces.groupBy("key", "size").agg(
-            F.collect_list(F.struct(*fields)).alias("pieces")
-        )
-        texts = docs.select(document_key().alias("key"), "text").dropDuplicates(["key"])
+        per_row = self.pieces.groupBy("row", "key", "size")
+        wanted = materialize(per_row.agg(F.collect_list(F.struct(*fields)).alias("pieces")))
+        texts = docs.select(document_key().alias("key"), "text")
 
         def is_part(piece: Column) -> Column:
             return piece["n_words"] < F.col("size")
@@ -72,7 +71,8 @@ class Mix:
             F.when(F.exists("pieces", is_part), spaced_words),
             lambda words: F.transform("pieces", lambda piece: with_text(piece, words)),
         )
-        return texts.join(wanted, "key").select("key.doc_id", F.inline(cut))
+        joined = salted_join(wanted, texts, ["key"], merge=[F.first("text").alias("text")])
+        return joined.select("key.doc_id", F.inline(cut))
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -157,9 +157,9 @@ def _blocks(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     """The pieces of documents that make up each source's numbered blocks."""
     last_epoch = _div(F.col("quota") - 1, F.col("source_size")).cast("int")
     n_slices = _div(F.col("n_rows"), ROWS_PER_SLICE) + MIN_SLICES
-    draw = F.xxhash64("key", "epoch", F.lit(seed))
+    draw = F.xxhash64("key", "copy", "epoch", F.lit(seed))
     passes = (
-        lookup_join(sizes.where("size > 0"), sources, ["group"])
+        lookup_join(_with_copy_numbers(sizes.where("size > 0")), sources, ["group"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumns({"draw": draw, "slice": F.col("epoch") * n_slices + F.pmod(draw, n_slices)})
         .select("group", "slice", "draw", "row", "key", "size", "epoch", "quota")
@@ -183,6 +183,15 @@ def _blocks(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) -
     )
 
 
+def _with_copy_numbers(sizes: DataFrame) -> DataFrame:
+    """Number repeated rows from 0 as ``copy``, so that the shuffle draws them apart."""
+    if sizes.groupBy("key", "group").count().where("count > 1").count() == 0:
+        return sizes.withColumn("copy", F.lit(0).cast("long"))
+    sliced = sizes.withColumn("slice", _div(F.col("row"), ROWS_PER_SLICE))
+    numbered = _with_offsets(sliced, F.lit(1), by=["key", "group"], order=["row"])
+    return numbered.withColumnRenamed("offset", "copy")
+
+
 def _slots(sources: DataFrame, seed: int) -> DataFrame:
     """Each ``slot`` of the mix, its source's ``group``, and its rank there as ``block``."""
     n_sources, n_slots = sources.agg(F.count("*"), F.coalesce(F.sum("n_blocks"), F.lit(0))).first()

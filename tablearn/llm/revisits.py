@@ -63,7 +63,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ).select("key", "col.*")
     judged = materialize(_judged(_with_latest_response(_captures(parsed))))
     payloads = parsed.where(F.col("status") == 200).select("key", "payload")
-    resolved = salted_join(judged.where("key IS NOT NULL"), payloads, ["key"], distinct=True)
+    one_copy = [F.first("payload").alias("payload")]
+    resolved = salted_join(judged.where("key IS NOT NULL"), payloads, ["key"], merge=one_copy)
     return resolved.unionByName(judged.where("key IS NULL"), allowMissingColumns=True).drop("key")
 
 
@@ -98,7 +99,8 @@ def _with_latest_response(captures: DataFrame) -> DataFrame:
     slice starts from the last response of the slices before it: one row for each partition.
     """
     order = [f"capture.{name}" for name in _LEADING_FIELDS]
-    in_slices = materialize(captures).repartitionByRange(*order)
+    numbered = materialize(captures.withColumn("serial", F.monotonically_increasing_id()))
+    in_slices = numbered.repartitionByRange(*order, "serial")
     sliced = materialize(in_slices.withColumn("slice", F.spark_partition_id()))
     response = F.when(F.col("capture.is_response"), F.col("capture"))
 

@@ -26,7 +26,7 @@ from tablearn.llm.suffix_buckets import (
     repeats_in_bucket,
 )
 from tablearn.llm.suffixes import PLACE, Suffixes, Windows
-from tablearn.plans.joins import lookup_join
+from tablearn.plans.joins import lookup_join, salted_join
 from tablearn.plans.lineage import materialize
 
 # Bounds the splitters that every task holds. A corpus that would need more gets larger buckets.
@@ -59,10 +59,10 @@ def remove_repeated_strings(
 
     texts = rows.select("doc", "variant", text.alias("text"))
     splitters = _splitters(texts, windows, n_bytes or 0, bucket_suffixes)
-    repeats = merged_spans(_repeated_spans(texts, windows, splitters), "doc", "variant")
+    repeats = _repeated_spans(texts, windows, splitters)
     spans = F.coalesce("spans", F.array())
     return unpacked(
-        rows.join(repeats, ["doc", "variant"], "left"),
+        salted_join(rows, repeats, ["doc", "variant"], "left", merge=[merged_spans()]),
         removed_spans=spans,
         kept=_bytes_outside(text, spans),
     )

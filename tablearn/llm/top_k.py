@@ -44,7 +44,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> D
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors = materialize(_measured(vectors))
+    vectors = materialize(_measured(vectors).withColumn("serial", F.monotonically_increasing_id()))
     bands = vectors.groupBy("band").agg(F.count("*"), F.max("norm"), F.max(F.size("vector")))
     bands = bands.toDF("band", "n_vectors", "longest", "width").collect()
     widest = max([1, *(band.width for band in bands)])
@@ -60,7 +60,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> D
         .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts[F.col("band")] - 1)))
         .withColumn("block", F.pmod(F.hash("id", "digest"), F.lit(n_blocks)))
     )
-    part = F.pmod(F.hash("id", "digest"), n_parts[F.col("band")])
+    part = F.pmod(F.hash("serial"), n_parts[F.col("band")])
     offered = vectors.withColumn("part", part).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     )
