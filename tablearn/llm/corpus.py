@@ -18,15 +18,22 @@ SCHEMAS = {
         "source": "string",
         "n_chars": "bigint",
     },
-    "labels": {"doc_id": "bigint", "toxic": "int"},
+    "labels": {"doc_id": "bigint", "toxic": "bigint"},
     "benchmark": {"item_id": "bigint", "text": "string"},
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
 }
 
 
-def read_corpus_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``, validated and without any further columns."""
-    return conform(read_parquet_table(spark, data, table), table, SCHEMAS[table])
+def read_corpus_table(spark: SparkSession, data: Data, table: str, *columns: str) -> DataFrame:
+    """The validated ``columns`` of a table in ``SCHEMAS``, or all that are declared there.
+
+    Benchmark items may also be named by texts.
+    """
+    rows = read_parquet_table(spark, data, table)
+    schema = {name: SCHEMAS[table][name] for name in columns or SCHEMAS[table]}
+    if "item_id" in schema and ("item_id", "string") in rows.dtypes:
+        schema["item_id"] = "string"
+    return conform(rows, table, schema)
 
 
 def document_key() -> Column:

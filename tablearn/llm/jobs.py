@@ -37,14 +37,20 @@ def deduplicated_lines(spark: SparkSession, data: Data) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
-def repeated_strings(spark: SparkSession, data: Data, length: int = 50) -> DataFrame:
-    """How much of each text repeats long strings of earlier documents, and a digest of the rest."""
+def repeated_strings(
+    spark: SparkSession, data: Data, length: int = 50, with_bytes: bool = False
+) -> DataFrame:
+    """How much of each text repeats long strings of earlier documents, and a digest of the rest.
+
+    ``with_bytes`` adds the ``removed_spans`` and the bytes that are ``kept``.
+    """
     return remove_repeated_strings(_texts(spark, data), length).select(
         "doc_id",
         _n_bytes(),
         total_length("removed_spans").alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        *(["removed_spans", "kept"] if with_bytes else []),
     )
 
 
@@ -53,7 +59,8 @@ def source_mix(spark: SparkSession, data: Data) -> DataFrame:
 
     The sources weigh 3, 1, 2, 3, ... in the order of their names. None is read more than twice.
     """
-    return standard_mix(read_corpus_table(spark, data, "documents")).documents()
+    docs = read_corpus_table(spark, data, "documents", "doc_id", "text", "source")
+    return standard_mix(docs).documents()
 
 
 def token_counts(
@@ -126,7 +133,7 @@ def toxicity_model(spark: SparkSession, data: Data) -> ToxicityModel:
 
 
 def _texts(spark: SparkSession, data: Data) -> DataFrame:
-    return read_corpus_table(spark, data, "documents").select("doc_id", "text")
+    return read_corpus_table(spark, data, "documents", "doc_id", "text")
 
 
 def _n_bytes() -> Column:
