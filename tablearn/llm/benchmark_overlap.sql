@@ -1,12 +1,13 @@
 WITH texts AS MATERIALIZED (
-    SELECT is_item, id, row_number() OVER () AS row_id,
+    SELECT is_item, doc_id, item_id, row_number() OVER () AS row_id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
-          UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id, text FROM documents
+          UNION ALL BY NAME SELECT true AS is_item, item_id, text FROM benchmark)
 ), words AS (
-    SELECT is_item, id, row_id, len(words) AS n_words, unnest(words) AS word,
+    SELECT is_item, item_id, row_id, len(words) AS n_words, unnest(words) AS word,
            generate_subscripts(words, 1) AS place
     FROM texts
 ), runs AS MATERIALIZED (
@@ -14,7 +15,7 @@ WITH texts AS MATERIALIZED (
         PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
     FROM words
 ), windows AS (
-    SELECT id AS item_id, run, len(run) AS size
+    SELECT item_id, run, len(run) AS size
     FROM runs WHERE is_item AND len(run) = least(n_words, 10)
 ), hits AS (
     SELECT row_id, item_id, unnest(range(place, place + windows.size)) AS place
@@ -26,7 +27,7 @@ WITH texts AS MATERIALIZED (
            string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR) AS items
     FROM hits GROUP BY row_id
 )
-SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
        coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
        found.row_id IS NOT NULL AS contaminated
 FROM texts LEFT JOIN found ON found.row_id = texts.row_id
