@@ -28,15 +28,15 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(characters, np.uint32), pc.utf8_length(texts).to_numpy()
 
 
+def slices_of(sizes: np.ndarray, total: int) -> list[slice]:
+    """Consecutive rows whose sizes add up to about ``total``. No rows make one empty slice."""
+    starts = np.flatnonzero(run_starts(first_places(sizes) // total))
+    return [slice(*bounds) for bounds in pairwise([0, *starts[1:].tolist(), len(sizes)])]
+
+
 def portions(texts: pa.Array, n_bytes: int = PORTION_BYTES) -> Iterator[slice]:
-    """Consecutive rows of about ``n_bytes`` of text each, which bounds a task's working memory.
-
-    No texts make one empty portion.
-    """
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = np.flatnonzero(run_starts(first_places(sizes) // n_bytes))
-    for start, end in pairwise([0, *starts[1:].tolist(), len(texts)]):
-        yield slice(start, end)
+    """Consecutive rows of about ``n_bytes`` of text each, which bounds a task's working memory."""
+    yield from slices_of(pc.binary_length(texts).fill_null(0).to_numpy(), n_bytes)
     release_memory()
 
 

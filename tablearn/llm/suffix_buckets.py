@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tablearn.llm.arrays import flat_bytes, run_starts
+from tablearn.llm.arrays import flat_bytes, run_starts, slices_of
 from tablearn.llm.multikey_sort import multikey_quicksort
 from tablearn.llm.suffixes import PLACE, Suffixes, Windows
 
@@ -33,44 +34,66 @@ _BLOCK = pa.schema(
 )
 
 
+class Splitters:
+    """The sorted keys between buckets: leads or, where ``is_hot``, those of single windows."""
+
+    def __init__(self, windows: Windows, keys: np.ndarray, is_hot: np.ndarray):
+        self.windows = windows
+        self._keys, self._is_hot, self._leads = keys, is_hot, keys.astype(f"S{windows.lead}")
+
+    def route(self, suffixes: Suffixes) -> _Routed:
+        """The suffixes and their buckets, and as spans the windows that equal a splitter."""
+        bucket, is_hot = _locate(self._leads, suffixes.around_lead())
+        is_hot[is_hot] = self._is_hot[bucket[is_hot] - 1]
+        singles = suffixes[is_hot].single_windows()
+        of_single, is_tie = _locate(self._keys, singles.sort_keys())
+        return _Routed(
+            Suffixes.concatenate([suffixes[~is_hot], singles[~is_tie]]),
+            np.append(bucket[~is_hot], of_single[~is_tie]),
+            _spans(singles.places[is_tie], of_single[is_tie]),
+        )
+
+
+class _Routed(NamedTuple):
+    suffixes: Suffixes
+    buckets: np.ndarray
+    spans: np.ndarray
+
+
 def deal(
-    batches: Iterable[pa.RecordBatch], windows: Windows, splitters: np.ndarray, is_hot: np.ndarray
+    batches: Iterable[pa.RecordBatch], splitters: Splitters, per_group: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``doc``, ``variant`` and ``text`` into compressed blocks for the buckets.
+    """Turn rows of ``doc``, ``variant`` and ``text`` into compressed blocks for groups of buckets.
 
-    A splitter is a lead, or, where ``is_hot``, the sort key of one window of a very frequent lead.
-    Spans that need no sorting travel in blocks of their own, under negative bucket numbers.
+    Spans that need no sorting travel in blocks of their own, under negative numbers.
     """
-    leads = splitters.astype(f"S{windows.lead}")
-    held, spans, n_held = [], [], 0
-    for suffixes in _stretches(batches, windows):
+
+    def route(suffixes: Suffixes) -> _Routed:
         is_later = _has_earlier_copy(suffixes)
-        spans.append(_spans(suffixes.places[is_later]))
-        suffixes = suffixes[~is_later]
-
-        bucket, is_tie = _locate(leads, suffixes.around_lead())
-        is_tie[is_tie] = is_hot[bucket[is_tie] - 1]
-        held.append((suffixes[~is_tie], bucket[~is_tie]))
-        singles = suffixes[is_tie].single_windows()
-        bucket, is_tie = _locate(splitters, singles.sort_keys())
-        held.append((singles[~is_tie], bucket[~is_tie]))
-        spans.append(_spans(singles.places[is_tie], bucket[is_tie]))
-
-        n_held += suffixes.contexts.nbytes + singles.contexts.nbytes
-        if n_held >= BUFFER_BYTES:
-            yield _blocks(held, np.concatenate(spans))
-            held, spans, n_held = [], [], 0
-    if held:
-        yield _blocks(held, np.concatenate(spans))
+        rest, buckets, spans = splitters.route(suffixes[~is_later])
+        settled = _spans(suffixes.places[is_later])
+        return _Routed(rest, buckets // per_group, np.append(spans, settled))
+
+    return _buffered(map(route, _stretches(batches, splitters.windows)))
+
+
+def pass_on(batches: Iterable[pa.RecordBatch], splitters: Splitters) -> Iterator[pa.RecordBatch]:
+    """Turn the blocks of groups of buckets into blocks of single buckets."""
+
+    def routed() -> Iterator[_Routed]:
+        for batch in filter(len, batches):
+            sizes = batch["n_rows"].to_numpy() * 2 * splitters.windows.length
+            for rows in slices_of(sizes, BUFFER_BYTES // 2):
+                suffixes, settled = _unpack(pa.table(batch[rows]), splitters.windows)
+                yield splitters.route(suffixes)._replace(spans=settled)
+
+    return _buffered(routed())
 
 
 def repeats_in_bucket(blocks: pa.Table, windows: Windows) -> pa.Table:
     """The spans of one bucket's windows that also start in an earlier document."""
-    if blocks["bucket"][0].as_py() < 0:
-        spans = _unpack_rows(blocks, _SPAN)
-    else:
-        used = np.concatenate(_inflate(blocks["contexts"], blocks["n_bytes"].to_numpy()))
-        spans = _repeats(Suffixes.from_bytes(windows, _unpack_rows(blocks, PLACE), used))
+    suffixes, spans = _unpack(blocks, windows)
+    spans = _repeats(suffixes) if len(suffixes) else spans
     return pa.table({name: np.ascontiguousarray(spans[name]) for name in _SPAN.names})
 
 
@@ -175,7 +198,19 @@ def _spans(places: np.ndarray, boundary: np.ndarray | int = REPEATED) -> np.ndar
     return merged
 
 
-def _blocks(held: list[tuple[Suffixes, np.ndarray]], spans: np.ndarray) -> pa.RecordBatch:
+def _buffered(parts: Iterable[_Routed]) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for part in parts:
+        held.append(part)
+        n_bytes += part.suffixes.contexts.nbytes + part.spans.nbytes
+        if n_bytes >= BUFFER_BYTES:
+            yield _blocks(held)
+            held, n_bytes = [], 0
+    if held:
+        yield _blocks(held)
+
+
+def _blocks(held: list[_Routed]) -> pa.RecordBatch:
     codec = pa.Codec("zstd")
 
     def block(bucket: int, rows: np.ndarray, used: np.ndarray) -> dict:
@@ -184,8 +219,8 @@ def _blocks(held: list[tuple[Suffixes, np.ndarray]], spans: np.ndarray) -> pa.Re
         places, contexts = (codec.compress(part, asbytes=True) for part in (planes, used))
         return dict(zip(_BLOCK.names, (bucket, len(rows), places, len(used), contexts)))
 
-    parts, buckets = zip(*held)
-    buckets = np.concatenate(buckets)
+    parts, buckets, spans = zip(*held)
+    buckets, spans = np.concatenate(buckets), np.concatenate(spans)
     order = np.argsort(buckets, kind="stable")
     suffixes, buckets = Suffixes.concatenate(parts)[order], buckets[order]
     used, edges = suffixes.used_bytes(), np.append(0, np.cumsum(suffixes.places["size"]))
@@ -198,7 +233,17 @@ def _blocks(held: list[tuple[Suffixes, np.ndarray]], spans: np.ndarray) -> pa.Re
     return pa.RecordBatch.from_pylist(blocks, _BLOCK)
 
 
+def _unpack(blocks: pa.Table, windows: Windows) -> tuple[Suffixes, np.ndarray]:
+    has_spans = blocks["bucket"].to_numpy() < 0
+    spans, blocks = _unpack_rows(blocks.filter(has_spans), _SPAN), blocks.filter(~has_spans)
+    used = b"".join(_inflate(blocks["contexts"], blocks["n_bytes"].to_numpy()))
+    places = _unpack_rows(blocks, PLACE)
+    return Suffixes.from_bytes(windows, places, np.frombuffer(used, np.uint8)), spans
+
+
 def _unpack_rows(blocks: pa.Table, dtype: np.dtype) -> np.ndarray:
+    if not len(blocks):
+        return np.empty(0, dtype)
     planes = _inflate(blocks["places"], blocks["n_rows"].to_numpy() * dtype.itemsize)
     columns = np.hstack([plane.reshape(dtype.itemsize, -1) for plane in planes])
     return np.ascontiguousarray(columns.T).view(dtype).ravel()

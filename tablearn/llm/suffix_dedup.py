@@ -21,8 +21,10 @@ from tablearn.llm.suffix_buckets import (
     BLOCK_SCHEMA,
     REPEATED,
     SPAN_SCHEMA,
+    Splitters,
     as_binary,
     deal,
+    pass_on,
     repeats_in_bucket,
 )
 from tablearn.llm.suffixes import PLACE, Suffixes, Windows
@@ -32,6 +34,8 @@ from tablearn.plans.lineage import materialize
 # Bounds the splitters that every task holds. A corpus that would need more gets larger buckets.
 MAX_BUCKETS = 2_000_000
 SAMPLES_PER_BUCKET = 32
+# Dealt to more buckets at once, suffixes would make tiny blocks, so they then travel in two hops.
+MAX_FAN_OUT = 16_384
 _LAST_ID = (1 << 63) - 1
 
 
@@ -72,10 +76,16 @@ def _repeated_spans(
     texts: DataFrame, windows: Windows, splitters: tuple[np.ndarray, np.ndarray]
 ) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(splitters)
+    per_group = len(splitters[0]) // MAX_FAN_OUT + 1
     # In a fixed order, a task that has to be run again sends every bucket what it sent before.
     blocks = texts.sortWithinPartitions("doc", "variant").mapInArrow(
-        lambda batches: deal(batches, windows, *shared.value), BLOCK_SCHEMA
+        lambda batches: deal(batches, Splitters(windows, *shared.value), per_group), BLOCK_SCHEMA
     )
+    if per_group > 1:
+        by_group = blocks.repartition("bucket").sortWithinPartitions("bucket")
+        blocks = by_group.mapInArrow(
+            lambda batches: pass_on(batches, Splitters(windows, *shared.value)), BLOCK_SCHEMA
+        )
     sorting = blocks.groupBy("bucket").applyInArrow(
         lambda bucket: repeats_in_bucket(bucket, windows), SPAN_SCHEMA
     )

@@ -50,8 +50,11 @@ def test_multikey_quicksort_sorts(strings):
     assert is_new.tolist() == [a != b for a, b in zip(expected, [None, *expected])]
 
 
-@pytest.mark.parametrize(("length", "bucket_suffixes"), [(50, 200_000), (50, 40), (25, 64)])
-def test_removes_what_brute_force_removes(spark, monkeypatch, length, bucket_suffixes):
+@pytest.mark.parametrize(
+    ("length", "bucket_suffixes", "fan_out"), [(50, 200_000, 9999), (50, 40, 9999), (25, 64, 7)]
+)
+def test_removes_what_brute_force_removes(spark, monkeypatch, length, bucket_suffixes, fan_out):
+    monkeypatch.setattr(suffix_dedup, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(suffix_buckets, "STRETCH_BYTES", 100_000)
     monkeypatch.setattr(suffix_buckets, "BUFFER_BYTES", 50_000)
     draw = random.Random(2)
@@ -79,8 +82,9 @@ def test_a_frequent_phrase_and_many_copies_leave_the_buckets_even(spark):
     phrase = "as everybody keeps on saying and saying, "
     rows = [(i, phrase.join(prose(i, 12).split()) if i % 3 else prose(0, 40)) for i in range(3000)]
     texts = documents(spark, rows).selectExpr("doc_id AS doc", "0L AS variant", "binary(text) text")
-    splitters = suffix_dedup._splitters(texts, Windows(50), 0, 2000)
-    blocks = suffix_buckets.deal(texts.toArrow().to_batches(20), Windows(50), *splitters)
+    keys = suffix_dedup._splitters(texts, Windows(50), 0, 2000)
+    splitters = suffix_buckets.Splitters(Windows(50), *keys)
+    blocks = suffix_buckets.deal(texts.toArrow().to_batches(20), splitters)
     blocks = pa.Table.from_batches(blocks).to_pandas()
     sizes = blocks[blocks["bucket"] >= 0].groupby("bucket")["n_rows"].sum()
     assert len(sizes) > 50 and sizes.max() < 3 * 2000
