@@ -135,15 +135,15 @@ def _sample_windows(texts: DataFrame, windows: Windows, stride: int) -> DataFram
             columns = [lead.cast(pa.binary()), key.cast(pa.binary()), batch["draw"]]
             yield pa.record_batch(columns, names=["lead", "key", "draw"])
 
-    def draw_window(stratum: Column) -> Column:
+    def draw_window(text: Column, stratum: Column) -> Column:
         draw = F.xxhash64("doc", "variant", stratum)
         start = (stratum * stride + F.pmod(draw, F.lit(stride))).cast("int")
-        window = F.substring("text", start + 1, F.lit(windows.length))
+        window = F.substring(text, start + 1, F.lit(windows.length))
         return F.struct(window.alias("window"), F.xxhash64(draw).alias("draw"))
 
     strata = F.sequence(F.lit(0), F.floor(F.length("text") / stride))
-    drawn = texts.select(F.inline(F.transform(strata, draw_window)))
-    whole = drawn.where(F.length("window") == windows.length)
+    drawn = let(F.col("text"), lambda text: F.transform(strata, lambda n: draw_window(text, n)))
+    whole = texts.select(F.inline(drawn)).where(F.length("window") == windows.length)
     return whole.mapInArrow(describe, "lead binary, key binary, draw bigint")
 
 
