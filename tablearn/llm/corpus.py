@@ -59,6 +59,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def subarray(values: Column, start: Column, end: Column) -> Column:
+    """A non-empty half-open range of an array. Inside a lambda, ``slice`` would copy all of it."""
+    return F.transform(F.sequence(start, end - 1), lambda place: values[place])
+
+
 def merged_spans() -> Column:
     """Aggregate rows of half-open ``start`` to ``end`` into ``spans``, the sorted maximal runs."""
 

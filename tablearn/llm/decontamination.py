@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from tablearn.llm.arrays import as_lists, portions, ranges
 from tablearn.llm.bloom import bloom_filter, may_be_in
-from tablearn.llm.corpus import document_key, merged_spans, packed, total_length, unpacked
+from tablearn.llm.corpus import (
+    document_key,
+    merged_spans,
+    packed,
+    subarray,
+    total_length,
+    unpacked,
+)
 from tablearn.llm.words import Words
 from tablearn.plans.joins import lookup_join, salted_join
 from tablearn.plans.lineage import materialize
@@ -128,16 +135,17 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["words", "tokens"])
 
     words, tokens = F.col("item.words"), F.col("item.tokens")
-    n_tokens = overlap.window - overlap.shingle + 1
-    windows = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - overlap.window + 1, F.lit(1))),
-        lambda start: F.struct(
-            F.slice(words, start, overlap.window).alias("words"),
-            F.slice(tokens, start, n_tokens).alias("tokens"),
-        ),
-    )
+    last_start = F.greatest(F.size(words) - overlap.window, F.lit(0))
+
+    def window(start: Column) -> Column:
+        return F.struct(
+            subarray(words, start, start + F.size(words) - last_start).alias("words"),
+            subarray(tokens, start, start + F.size(tokens) - last_start).alias("tokens"),
+        )
+
+    windows = F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(0), last_start), window))
     analysed = benchmark.select("item_id", analyse(F.col("text").cast("binary")).alias("item"))
-    return analysed.select("item_id", F.inline(windows)).where(F.size("words") > 0)
+    return analysed.select("item_id", F.inline(windows))
 
 
 def _prefixes(

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablearn.llm.corpus import document_key, let
+from tablearn.llm.corpus import document_key, let, subarray
 from tablearn.plans.joins import lookup_join, salted_join
 from tablearn.plans.lineage import materialize
 
@@ -62,8 +62,8 @@ class Mix:
             return piece["n_words"] < F.col("size")
 
         def with_text(piece: Column, words: Column) -> Column:
-            numbers = F.sequence(piece["first_word"], piece["first_word"] + piece["n_words"] - 1)
-            part = F.array_join(F.transform(numbers, lambda number: words[number]), "")
+            start = piece["first_word"]
+            part = F.array_join(subarray(words, start, start + piece["n_words"]), "")
             return piece.withField("text", F.when(is_part(piece), part).otherwise(F.col("text")))
 
         spaced_words = F.regexp_extract_all("text", F.lit(rf"\s*+{WORD}\s*"), 0)

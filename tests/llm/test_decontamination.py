@@ -69,6 +69,11 @@ def test_a_passage_at_the_end_of_a_very_long_text(spark):
     assert_rows(found(spark, rows), [(1, 1_500_010, 10, [10])])
 
 
+def test_the_end_of_a_very_long_item(spark):
+    item = " ".join(map(str, range(60_000)))
+    assert_rows(found(spark, [(1, f"x{item[-66:]} x")], [(7, item)]), [(1, 13, 11, [7])])
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_rows(found(spark, odd_documents(), []), contamination(odd_documents(), []))
 
