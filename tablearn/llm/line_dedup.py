@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablearn.llm.corpus import document_key, let, packed, unpacked
+from tablearn.llm.corpus import document_key, let, packed, subarray, unpacked
 from tablearn.plans.joins import salted_join
 from tablearn.plans.lineage import materialize
 
@@ -29,9 +29,9 @@ def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2) -> DataFrame:
     lines and stay as they are, as do one-line texts. Blank lines do not make a chunk multi-line.
     Repeated rows count as one document and each get its result.
     """
-    chunks = docs.select(
-        document_key().alias("key"),
-        F.posexplode(line_chunks(F.col("text"), window_lines)).alias("place", "lines"),
+    # The key comes first, or the whole text would be hashed again for each of its chunks.
+    chunks = docs.select(document_key().alias("key"), "text").select(
+        "key", F.posexplode(line_chunks(F.col("text"), window_lines)).alias("place", "lines")
     )
     chunk = F.array_join("lines", "\n")
     is_multi_line = F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) > 1
@@ -102,8 +102,7 @@ def _chunk_ends(rolled: Column) -> Column:
 
 def _slices(lines: Column, ends: Column) -> Column:
     def chunk(end: Column, i: Column) -> Column:
-        start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-        return F.transform(F.sequence(start, end - 1), lambda line: lines[line])
+        return subarray(lines, F.coalesce(F.get(ends, i - 1), F.lit(0)), end)
 
     return F.transform(ends, chunk)
 
