@@ -24,8 +24,9 @@ from tablearn.plans.joins import salted_join
 from tablearn.plans.lineage import materialize
 
 N_PIVOTS = 32
-MAX_CELL_SIZE = 1024
+MAX_CELL_SIZE = 8192
 
+_STEPS_PER_UNION = 32
 _PIVOTS = scramble(np.arange(1, N_PIVOTS + 1, dtype=np.uint64))
 
 
@@ -50,25 +51,24 @@ def spanning_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
 def link_cells(cells: np.ndarray, values: np.ndarray, max_bits: int) -> tuple[np.ndarray, ...]:
     """Each value that links within its cells lead to a smaller one, and the least such value."""
-    table = np.bitwise_count(values.view(np.uint64)[:, None] ^ _PIVOTS).astype(np.int8)
-    order = np.lexsort((table[:, 0], cells))
-    cells, values, table = cells[order], values[order], table[order]
+    # With the larger cells first, the members that are ``step`` places apart form plain slices.
+    _, cell, sizes = np.unique(cells, return_inverse=True, return_counts=True)
+    order = np.lexsort((cell, -sizes[cell]))
+    cell, values = cell[order].astype(np.int32), values[order]
+    ends = np.searchsorted(-sizes[cell], -np.arange(1, sizes.max()))
+    table = np.bitwise_count(_PIVOTS[:, None] ^ values.view(np.uint64)).astype(np.int8)
+
     distinct, node = np.unique(values, return_inverse=True)
-    roots = np.arange(len(distinct))
-
-    # In this order, a member's partners follow it until the first pivot rules the rest out.
-    a = np.arange(len(values))
-    for step in range(1, len(values)):
-        a = a[a + step < len(values)]
-        a = a[(cells[a + step] == cells[a]) & (table[a + step, 0] - table[a, 0] <= max_bits)]
-        if not len(a):
-            break
-        apart = a[roots[node[a]] != roots[node[a + step]]]
-        bound = np.abs(table.take(apart, axis=0) - table.take(apart + step, axis=0)).max(axis=1)
-        near = apart[bound <= max_bits]
+    roots, links = np.arange(len(distinct)), []
+    for step, end in enumerate(ends.tolist(), start=1):
+        a, b = slice(0, end - step), slice(step, end)
+        bound = np.abs(table[:, a] - table[:, b]).max(axis=0)
+        near = np.flatnonzero((bound <= max_bits) & (cell[a] == cell[b]))
         differing = (values[near] ^ values[near + step]).view(np.uint64)
         linked = near[np.bitwise_count(differing) <= max_bits]
-        roots = _united(roots, node[linked], node[linked + step])
+        links.append((node[linked], node[linked + step]))
+        if len(links) == _STEPS_PER_UNION or step == len(ends):
+            roots, links = _united(roots, *np.hstack(links)), []
     has_root = roots != np.arange(len(roots))
     return distinct[has_root], distinct[roots[has_root]]
 
