@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablearn.plans.joins import salted_join
-from tablearn.plans.lineage import materialize
+from tablearn.plans.lineage import cached, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,22 +17,28 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b), F.least(a, b))
+    edges = materialize(edges.toDF("node", "parent").distinct())
     while True:
-        edges = materialize(edges.toDF("node", "parent").distinct())
-        nodes = materialize(
-            edges.union(edges.select("parent", F.lit(None)))
-            .groupBy("node")
-            .agg(F.min("parent").alias("least"), F.count("*").alias("degree"))
-            .where("least IS NOT NULL")
-        )
-        if nodes.where("degree > 1").count() == 0:
-            return edges.toDF("node", "root")
-        edges = _small_star(materialize(_large_star(edges, nodes)))
-
-
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+        with cached(_children(edges)) as children:
+            if children.where("degree > 1").count() == 0:
+                return edges.toDF("node", "root")
+            with cached(_large_star(edges, children)) as raised:
+                edges = materialize(_small_star(raised).distinct())
+
+
+def _children(edges: DataFrame) -> DataFrame:
+    """The nodes that have a parent, with the ``least`` one and their ``degree``."""
+    return (
+        edges.union(edges.select("parent", F.lit(None)))
+        .groupBy("node")
+        .agg(F.min("parent").alias("least"), F.count("*").alias("degree"))
+        .where("least IS NOT NULL")
+    )
+
+
+def _large_star(edges: DataFrame, children: DataFrame) -> DataFrame:
     """Hand each node's children over to its least parent."""
-    above = nodes.select(F.col("node").alias("parent"), "least")
+    above = children.select(F.col("node").alias("parent"), "least")
     joined = salted_join(edges, above, ["parent"], "left")
     return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
@@ -41,4 +47,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node with its least parent, and give that one the node's other parents."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     others = salted_join(edges, least, ["node"]).where("parent != least")
-    return least.union(others.select("parent", "least"))
+    return least.union(others.select("parent", "least")).toDF("node", "parent")
