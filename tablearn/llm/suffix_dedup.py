@@ -33,6 +33,7 @@ from tablearn.plans.lineage import materialize
 
 # Bounds the splitters that every task holds. A corpus that would need more gets larger buckets.
 MAX_BUCKETS = 2_000_000
+MIN_BUCKET_SUFFIXES = 20_000
 SAMPLES_PER_BUCKET = 32
 # Dealt to more buckets at once, suffixes would make tiny blocks, so they then travel in two hops.
 MAX_FAN_OUT = 16_384
@@ -46,7 +47,7 @@ def remove_repeated_strings(
 
     Adds ``removed_spans``, the maximal removed runs as half-open offsets into the UTF-8 bytes, and
     ``kept``, the other bytes. That is binary, since a run may end inside a character. Strings are
-    judged on the input and never span two texts. A task sorts about ``bucket_suffixes`` at a time.
+    judged on the input and never span two texts. A task sorts up to ``bucket_suffixes`` at a time.
 
     A null text is empty. A null id is later than all others. Rows of one id remove nothing from
     each other or themselves, and each is judged by its own text.
@@ -104,7 +105,11 @@ def _splitters(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys with a bucket of suffixes between them, and which of them divide a hot lead."""
     windows_per_suffix = windows.reach // 2 + 1
-    bucket_suffixes = max(bucket_suffixes, n_bytes // windows_per_suffix // MAX_BUCKETS)
+    n_suffixes = n_bytes // windows_per_suffix
+    # Smaller buckets where some shuffle partitions would otherwise get none.
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = max(n_suffixes // n_partitions // 2, MIN_BUCKET_SUFFIXES)
+    bucket_suffixes = max(min(bucket_suffixes, even_share), n_suffixes // MAX_BUCKETS)
     stride = max(bucket_suffixes // SAMPLES_PER_BUCKET, 1)
     sample = materialize(_sample_windows(texts, windows, stride))
 
