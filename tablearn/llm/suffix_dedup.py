@@ -119,11 +119,11 @@ def _splitters(
     keys = materialize(
         lookup_join(sample, materialize(hot), ["lead"], "left")
         .where(is_hot | (F.pmod("draw", F.lit(windows_per_suffix)) == 0))
-        .select(F.when(is_hot, F.col("key")).otherwise(F.col("lead")).alias("key"))
+        .select(F.when(is_hot, F.col("key")).otherwise(F.col("lead")).alias("key"), "draw")
     )
     n_keys = keys.count()
     step = max(SAMPLES_PER_BUCKET, -(-n_keys // MAX_BUCKETS))
-    in_order = keys.repartitionByRange(n_keys // (step * 10_000) + 1, "key")
+    in_order = keys.repartitionByRange(n_keys // (step * 10_000) + 1, "key", "draw")
     numbered = in_order.sortWithinPartitions("key").withColumn("n", F.monotonically_increasing_id())
     chosen = sorted(set(numbered.where(F.col("n") % step == 0).toArrow()["key"].to_pylist()))
     return np.array(chosen, dtype="S"), np.array([len(key) > windows.lead for key in chosen], bool)
