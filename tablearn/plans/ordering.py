@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -26,19 +28,22 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``running_<c>`` (this row included) and ``total_<c>`` for each integer column ``c``.
 
-    Rows are cut into ordered slices. Each slice sums its own rows, starting from the total of the
-    slices before it, so only one number per slice and group leaves the executors. ``by`` names a
-    few large groups with non-null keys; ``order`` must tell the rows of a group apart.
+    One shuffle cuts the rows into ordered slices. Each sums its own rows, starting from the total
+    of the slices before it, so only two numbers per slice and group leave the executors. ``by``
+    names a few large groups with non-null keys; ``order`` must tell the rows of a group apart. A
+    null counts as 0.
     """
-    # Range bounds are sampled, so the slices must be fixed before they are read twice.
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    keys = [*by, "_slice"]
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{c}": F.col(f"running_{c}") + F.sum(c).over(so_far) for c in counts}
-    offsets = _slice_offsets(sliced, counts, by)
-    return sliced.join(F.broadcast(offsets), keys).withColumns(running).drop("_slice")
+
+    @F.arrow_udf("long")
+    def sum_so_far(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for values in batches:
+            sums = pc.cumulative_sum_checked(values.cast(pa.int64()).fill_null(0), start=total)
+            total = sums[-1] if len(sums) else total
+            yield sums
+
+    sums = {c: sum_so_far.asNondeterministic()(c) for c in counts}
+    return _across_slices(rows, sums, order, by)
 
 
 def with_position(
@@ -49,7 +54,8 @@ def with_position(
     start: int = 0,
 ) -> DataFrame:
     """Number the rows of each group from ``start``, without gaps, in the given order."""
-    counted = with_running_totals(rows.withColumn("_row", F.lit(1)), ["_row"], order, by)
+    counter = {"_row": F.monotonically_increasing_id()}
+    counted = _across_slices(rows.withColumn("_row", F.lit(1)), counter, order, by)
     return counted.select(*rows.columns, (F.col("running__row") + (start - 1)).alias(name))
 
 
@@ -63,15 +69,36 @@ def place_by_key(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     return rows.repartition(n_partitions, key).sortWithinPartitions(key)
 
 
+def _across_slices(
+    rows: DataFrame, sums: Mapping[str, Column], order: Sequence[Column | str], by: Sequence[str]
+) -> DataFrame:
+    """Turn ``sums``, which run along a partition from any start, into sums along each group."""
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    local = {f"_local_{c}": column for c, column in sums.items()}
+    local |= {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    # Range bounds are sampled, so the slices must be fixed before they are read twice.
+    sliced = materialize(in_order.withColumns(local))
+    placed = sliced.join(F.broadcast(_slice_offsets(sliced, list(sums), by)), [*by, "_slice"])
+    running = {f"running_{c}": F.col(f"running_{c}") + F.col(f"_local_{c}") for c in sums}
+    return placed.withColumns(running).drop(*local)
+
+
 def _slice_offsets(sliced: DataFrame, counts: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """For each group and slice, the sums of the slices before it and of the whole group."""
-    sums = sliced.groupBy(*by, "_slice").agg(*(F.sum(c).alias(c) for c in counts))
+    """For each group and slice, what to add to its local sums, and the sums of the whole group."""
+
+    def summary(c: str) -> Column:
+        own = F.coalesce(c, F.lit(0))
+        start = F.min_by(F.col(f"_local_{c}") - own, "_place")
+        return F.struct(F.sum(own).alias("sum"), start.alias("start")).alias(c)
+
+    sums = sliced.groupBy(*by, "_slice").agg(*map(summary, counts))
     totals: dict[tuple, Counter] = defaultdict(Counter)
     starts = []
     for part in collect_bounded(sums, MAX_SLICES, "ordered slices").sort_by("_slice").to_pylist():
         group = tuple(part[key] for key in by)
-        starts.append((group, part["_slice"], [totals[group][c] for c in counts]))
-        totals[group].update({c: part[c] for c in counts})
+        offsets = [totals[group][c] - part[c]["start"] for c in counts]
+        starts.append((group, part["_slice"], offsets))
+        totals[group].update({c: part[c]["sum"] for c in counts})
     records = [
         (*group, number, *before, *(totals[group][c] for c in counts))
         for group, number, before in starts

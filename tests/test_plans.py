@@ -47,6 +47,15 @@ def test_running_totals_equal_those_of_one_window(spark, by):
     assert "SinglePartition" not in plan_of(totals)
     positions = with_position(rows, "position", [F.desc("id")], by, start=1)
     assert_rows(positions, rows.select("*", F.row_number().over(running)))
+    assert "Exchange hashpartitioning" not in plan_of(totals) + plan_of(positions)
+
+
+def test_running_totals_take_negative_and_null_counts_and_no_rows(spark):
+    rows = spark.range(500).selectExpr("id", "id % 20 AS side", "nullif(id % 7 - 4, 1) AS n")
+    so_far = F.sum(F.coalesce("n", F.lit(0))).over(Window.partitionBy("side").orderBy("id"))
+    totals = with_running_totals(rows, ["n"], ["id"], ["side"])
+    assert_rows(totals.select("id", "running_n"), rows.select("id", so_far))
+    assert with_running_totals(rows.where("id < 0"), ["n"], ["id"]).collect() == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
