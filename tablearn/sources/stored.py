@@ -37,12 +37,16 @@ class MergeRule:
     The row with the highest ``latest_by`` wins, and null is lower than any value. Columns named in
     ``combined`` are instead aggregated over all rows, by a function such as ``sum``. If the
     boolean column that ``removed`` names is true in the winning row, readers do not see the key.
+
+    Rows are stored together by the key column that ``clustered_by`` names, so a read that filters
+    on it skips the row groups of other values.
     """
 
     key: Sequence[str]
     latest_by: Sequence[str] = ()
     combined: Mapping[str, str] = field(default_factory=dict)
     removed: str | None = None
+    clustered_by: str | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """An aggregation, not a window, so the copies of a hot key shrink before the shuffle."""
@@ -168,6 +172,8 @@ class StoredTable:
             version = max((write.version for write in self._finished()), default=-1) + 1
         if rows.isLocal():
             rows = rows.coalesce(1)
+        elif (rule := self._rule()) and rule.clustered_by:
+            rows = rows.hint("rebalance", rule.clustered_by).sortWithinPartitions(rule.clustered_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         path = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         writer.parquet(path, partitionBy=list(partition_by) or None)

@@ -2,6 +2,7 @@
 
 A course's normal equations are a sum over its users. So a batch takes the old share of the users it
 touches out of the stored sums and puts their new share in, and no other user's ratings are needed.
+Users are stored in buckets by a hash of their id, and a batch reads only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from tablearn.sources.tables import Data, read_table, stream_table
 from tablearn.streaming.runner import for_each_batch
 
 RETRAINED_ON = datetime.date(2024, 7, 1)
+USER_BUCKETS = 4096
+
+_BUCKET = f"pmod(xxhash64(user_id), {USER_BUCKETS}) AS bucket"
 
 
 def stream_course_model_refresh(
@@ -66,6 +70,13 @@ def stream_course_model_refresh(
     return items_as_courses(ranked.select("user_id", "rank", "item_id", "score", "version"))
 
 
+def select_users(users: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the stored ``users`` with a wanted ``user_id``, read from their buckets alone."""
+    buckets = [str(bucket) for (bucket,) in wanted.selectExpr(_BUCKET).distinct().collect()]
+    near = users.where(f"bucket IN ({', '.join(buckets)})" if buckets else "false")
+    return lookup_join(near, wanted, ["user_id"], "left_semi")
+
+
 def _with_file(views: DataFrame) -> DataFrame:
     return as_ratings(views).selectExpr("*", "_metadata.file_path AS file")
 
@@ -76,7 +87,8 @@ class _StoredModel:
     def __init__(self, folder: JobFolder, penalty: float):
         self.penalty = penalty
         newest = MergeRule(key=["user_id"], latest_by=["version"])
-        self.users = folder.table("users", merge=newest)
+        in_buckets = MergeRule(["bucket", "user_id"], latest_by=["version"], clustered_by="bucket")
+        self.users = folder.table("users", merge=in_buckets)
         self.courses = folder.table("courses")
         self.recommendations = folder.table("recommendations", merge=newest)
 
@@ -87,9 +99,7 @@ class _StoredModel:
     def refresh(self, ratings: DataFrame, version: int) -> None:
         fresh = materialize(merge_repeats(ratings))
         touched = fresh.select("user_id").distinct()
-        before = materialize(
-            lookup_join(self.users.read(before=version), touched, ["user_id"], "left_semi")
-        )
+        before = materialize(select_users(self.users.read(before=version), touched))
         courses = self.courses.read(before=version)
         known_or_drawn = f"coalesce(factors, {factorization.random_factors('item_id')}) AS factors"
         all_courses = courses.join(fresh.select("item_id").distinct(), "item_id", "full")
@@ -107,7 +117,7 @@ class _StoredModel:
         courses = factorization.solve_items(equations, self.penalty)
         run_together(
             users.sparkSession,
-            lambda: self.users.append(stamped, version),
+            lambda: self.users.append(stamped.selectExpr("*", _BUCKET), version),
             lambda: self.courses.replace(courses, version),
         )
         model = FactorModel(stamped, self.courses.read(), factorization.RANK)

@@ -16,13 +16,13 @@ from tablearn.jobs.courses.model import course_model
 from tablearn.jobs.gym.standing_segments import STARTING_CENTRES
 from tablearn.sources import tables as table_sources
 from tablearn.sources.stored import StoredTable
-from tablearn.streaming.course_model import stream_course_model_refresh
+from tablearn.streaming.course_model import select_users, stream_course_model_refresh
 from tablearn.streaming.gym import stream_gym_clusters
 from tablearn.streaming.subscribers import stream_active_subscribers, stream_inactivity_scoring
 from tablearn.streaming.trials import stream_trial_files_ingest
 from tests import brute_force as brute
 from tests.samples import COUNTRY_GROUPS, deliveries, observation
-from tests.support import assert_rows, frame, stored
+from tests.support import assert_rows, frame, plan_of, stored
 
 INPUTS = {
     "stream_trial_files_ingest": "csv_lines",
@@ -176,6 +176,19 @@ def test_refreshed_course_model_stays_consistent_with_all_ratings(spark, small,
     np.testing.assert_allclose(newest["score"], products.sum(axis=1), atol=1e-4)
 
 
+def test_a_batch_reads_only_the_buckets_of_its_users(spark, small, output):
+    stream_course_model_refresh(spark, small.path, output)
+    users = StoredTable(spark, f"{output}/users").read()
+    user = users.selectExpr("max(user_id)").first()[0]
+    chosen = select_users(users, spark.range(user, user + 1).toDF("user_id"))
+    assert_rows(chosen, users.where(f"user_id = {user}"))
+    scans = [line for line in plan_of(chosen).splitlines() if "FileScan" in line]
+    assert scans and all("EqualTo(bucket," in scan for scan in scans if "factors" in scan)
+    assert select_users(users, spark.range(0).toDF("user_id")).collect() == []
+    for file in Path(output, "users").rglob("*.parquet"):
+        assert pd.read_parquet(file)["bucket"].is_monotonic_increasing
+
+
 def test_growing_state_is_on_disk_and_the_session_untouched(spark, awkward, output, monkeypatch):
     monkeypatch.setattr(spark.conf, "set", None)
     before = spark.conf.getAll
