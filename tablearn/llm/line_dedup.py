@@ -3,7 +3,8 @@
 A text is cut after every line at which a rolling hash of the last lines' hashes is lower than at
 both neighbours. Such cuts depend on nearby lines alone, so the inside of a repeated passage is cut
 alike wherever it stands, and they are never adjacent, so chunks have two lines or more (three on
-average). Only built-in functions are used.
+average). Where one line repeats, the hash stays level, and the cuts fall after every second line.
+Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -94,8 +95,10 @@ def _chunk_ends(rolled: Column) -> Column:
     n_lines = F.size(rolled)
 
     def is_end(end: Column) -> Column:
-        is_dip = F.get(rolled, end - 1) < F.least(F.get(rolled, end - 2), F.get(rolled, end))
-        return (end == n_lines) | (end.between(2, n_lines - 2) & is_dip)
+        before, here, after = (F.get(rolled, end - back) for back in (2, 1, 0))
+        is_level = (here == before) & (here == after)
+        is_cut = (here < F.least(before, after)) | (is_level & (end % 2 == 0))
+        return (end == n_lines) | (end.between(2, n_lines - 2) & is_cut)
 
     return F.filter(F.sequence(F.lit(1), n_lines), is_end)
 

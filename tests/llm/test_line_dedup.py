@@ -66,6 +66,16 @@ def test_a_copy_is_emptied_but_single_lines_and_near_misses_stay(spark):
     assert cleaned(spark, rows) == dict(rows) | {2: ""}
 
 
+def test_a_run_of_one_line_is_cut_and_shrinks_to_its_ends(spark):
+    def with_run(i: int) -> str:
+        return "\n".join([lines(i, i), *["buy now"] * (300 + i), lines(i + 9, 2)])
+
+    rows = [(i, with_run(i)) for i in range(1, 6)]
+    for doc_id, text in cleaned(spark, rows).items():
+        assert 1 <= text.count("buy now") <= 8
+        assert text.replace("buy now\n", "") == with_run(doc_id).replace("buy now\n", "")
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
     rows = [(1, "a\nb"), (2, "c\nd"), (3, "a\nb")]
