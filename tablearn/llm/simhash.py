@@ -60,10 +60,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
 
 def remove_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """One unchanged row of each component: one with its smallest ``doc_id``, null last."""
+    """One unchanged row of each component: one with its smallest ``doc_id``, null last.
+
+    Among rows of that id, a hash of the text decides, and then the other columns written as text.
+    So the same row stays however the input is laid out, and when a task is run again.
+    """
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
     kept = _members(docs, shingle_words, max_bits).groupBy("group").agg(first.alias("key"))
-    return unpacked(packed(docs).dropDuplicates(["key"]).join(kept, "key"))
+    other_columns = F.col("row").withField("text", F.lit("")).cast("string")
+    rows = packed(docs).groupBy("key").agg(F.min_by("row", other_columns).alias("row"))
+    return unpacked(rows.join(kept, "key"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:

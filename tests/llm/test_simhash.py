@@ -76,3 +76,10 @@ def test_components_of_a_long_path_and_a_hub(spark, monkeypatch):
     roots = component_roots(local_table(spark, links * 2, "a bigint, b bigint"))
     of_hub = [(node, 1000) for node in [*range(1001, 1200), 1999]]
     assert_rows(roots, [(node, 0) for node in range(1, 100)] + of_hub)
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_input(spark):
+    docs = documents(spark, [(1, prose(1, 40), source) for source in "bac"], ", source string")
+    for ascending in (True, False):
+        in_order = docs.coalesce(1).sortWithinPartitions("source", ascending=ascending).limit(3)
+        assert [row.source for row in remove_near_duplicates(in_order).collect()] == ["a"]
