@@ -5,7 +5,10 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,24 +19,33 @@ from tablearn.llm.corpus import let
 BATCH_BYTES = 16 << 20
 
 _BLANK_LINE = "\r\n\r\n"
+# Where Spark cuts a gzipped archive into rows. It may also stand inside a record.
+_CUT = "\nWARC/"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:\s*(\d+)")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """``path`` and the binary ``record`` for every record of some plain or gzipped archives.
 
-    A task holds one archive at a time, which must be under 2 GB. A damaged one fails the read by
-    name rather than being read in part.
+    An archive named ``*.gz`` may be of any size: one task streams it, a batch of records at a time.
+    Any other is held whole, and must be under 2 GB. A damaged one fails the read by name rather
+    than being read in part.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for records in _in_batches(_records(name, content.as_buffer())):
-                    yield pa.record_batch({"path": [name] * len(records), "record": records})
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["piece"]))
+        for name, own in groupby(rows, itemgetter(0)):
+            archive = io.BufferedReader(_Rejoined(piece.as_buffer() for _, piece in own))
+            for records in _in_batches(_records(name, archive)):
+                yield pa.record_batch({"path": [name] * len(records), "record": records})
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "path string, record binary")
+    file = F.col("_metadata.file_path").alias("path")
+    is_streamed = F.col("_metadata.file_name").endswith(".gz")
+    streamed = spark.read.text(path, lineSep=_CUT).where(is_streamed)
+    whole = spark.read.format("binaryFile").load(path).where(~is_streamed)
+    pieces = streamed.select(file, F.col("value").cast("binary").alias("piece"))
+    pieces = pieces.union(whole.select(file, "content"))
+    return pieces.mapInArrow(split, "path string, record binary")
 
 
 def parse_record(record: Column) -> Column:
@@ -84,10 +96,26 @@ def _headers(head: Column) -> Column:
     return F.transform(F.filter(lines, lambda line, i: (i > 0) & line.contains(":")), field)
 
 
-def _records(name: str, content: pa.Buffer) -> Iterator[bytes]:
-    source = pa.BufferReader(content)
-    is_gzip = content[:2].to_pybytes() == b"\x1f\x8b"
-    stream = gzip.GzipFile(fileobj=source) if is_gzip else io.BufferedReader(source)
+class _Rejoined(io.RawIOBase):
+    """The pieces of an archive as one stream, with ``_CUT`` put back between them."""
+
+    def __init__(self, pieces: Iterator[pa.Buffer]):
+        self._pieces, self._unread = pieces, memoryview(next(pieces)).cast("B")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        if not self._unread and (piece := next(self._pieces, None)) is not None:
+            self._unread = memoryview(_CUT.encode() + piece.to_pybytes())
+        size = min(len(target), len(self._unread))
+        target[:size], self._unread = self._unread[:size], self._unread[size:]
+        return size
+
+
+def _records(name: str, archive: io.BufferedReader) -> Iterator[bytes]:
+    is_gzip = archive.peek(2).startswith(b"\x1f\x8b")
+    stream = gzip.GzipFile(fileobj=archive) if is_gzip else archive
     try:
         for first_line in filter(bytes.strip, stream):
             head = first_line
@@ -100,7 +128,7 @@ def _records(name: str, content: pa.Buffer) -> Iterator[bytes]:
             if len(block) < int(length[1]):
                 raise EOFError("the last record is cut short")
             yield head + b"\r\n" + block
-    except (EOFError, OSError) as error:
+    except (EOFError, OSError, zlib.error) as error:
         raise ValueError(f"{name} is damaged: {error}") from error
 
 

@@ -144,3 +144,23 @@ def test_a_long_binary_payload_survives_plain_and_gzipped_archives(spark, tmp_pa
     (folder / "3.warc").write_bytes(response("r", "a", 1)[:-1])
     with pytest.raises(Exception, match="3.warc is damaged"):
         read_warc(spark, str(folder)).collect()
+
+
+def test_gzipped_archives_are_streamed_rather_than_held_whole(spark, tmp_path, configure):
+    draw = random.Random(0)
+    parts = [b"\n", b"\nWA", b"\nWARC/", b"\nWARC/1.1\r\n", b"\r\n\r\n", b"\xff", b"\x00"]
+    blocks = [b"".join(draw.choices(parts, k=draw.randrange(3000))) for _ in range(150)]
+    records = [record("resource", str(n), "a", 0, block) for n, block in enumerate(blocks)]
+    for n in range(3):
+        members = b"".join(gzip.compress(r + b"\r\n\r\n") for r in records[n::3])
+        (tmp_path / f"{n}.warc.gz").write_bytes(members)
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "997"})
+    assert_rows(read_warc(spark, str(tmp_path)).select("record"), zip(records))
+
+    # This archive is cut short on purpose.
+    (tmp_path / "short.warc.gz").write_bytes(members[:-20])
+    with pytest.raises(Exception, match="short.warc.gz"):
+        read_warc(spark, str(tmp_path)).collect()
