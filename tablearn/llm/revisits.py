@@ -50,8 +50,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     - ``resolved``: a validator agrees and none disagrees, or neither record has any. Only then are
       ``headers`` and ``payload`` filled.
-    - ``etag_differs``, ``last_modified_differs``, ``digest_differs``, ``refers_to_differs``.
-    - ``unverified``: they have validators, but none in common.
+    - ``etag_differs``, ``last_modified_differs``, ``digest_differs``, ``refers_to_differs``,
+      ``refers_to_date_differs`` (compared in whole seconds).
+    - ``unverified``: they have validators, but none in common. Digests are in common only if they
+      have the same algorithm and encoding.
     - ``no_response``: there is no earlier full response, or the revisit has no usable URL or date.
 
     A full response has status 200 and is not truncated. One of the same instant is not earlier; of
@@ -85,8 +87,9 @@ def _captures(parsed: DataFrame) -> DataFrame:
         # Weak and strong forms of one tag name the same content.
         F.regexp_replace(etag, r'^W/|"', "").alias("etag"),
         header(http, "Last-Modified").alias("last_modified"),
-        header(warc, "WARC-Payload-Digest").alias("digest"),
+        F.translate(F.lower(header(warc, "WARC-Payload-Digest")), "-=", "").alias("digest"),
         header(warc, "WARC-Refers-To").alias("refers_to"),
+        header(warc, "WARC-Refers-To-Date").try_cast("timestamp").alias("refers_to_date"),
         "http",
     )
     return parsed.where(is_full | is_revisit).select(capture.alias("capture"))
@@ -122,8 +125,12 @@ def _with_latest_response(captures: DataFrame) -> DataFrame:
 def _judged(pairs: DataFrame) -> DataFrame:
     """The result's columns, and for a resolved revisit the ``key`` of the record to take from."""
     revisit, response = F.col("capture"), F.col("response")
-    claims = {name: (revisit[name], response[name]) for name in ("etag", "last_modified", "digest")}
+    claims = {name: (revisit[name], response[name]) for name in ("etag", "last_modified")}
+    is_comparable = _digest_form(revisit["digest"]) == _digest_form(response["digest"])
+    claims["digest"] = (F.when(is_comparable, revisit["digest"]), response["digest"])
     claims["refers_to"] = (revisit["refers_to"], response["record_id"])
+    dates = (revisit["refers_to_date"], response["captured_at"])
+    claims["refers_to_date"] = tuple(map(F.unix_seconds, dates))
     outcome = F.when(response.isNull(), "no_response")
     for name, (claimed, stored) in claims.items():
         outcome = outcome.when(claimed != stored, f"{name}_differs")
@@ -144,6 +151,11 @@ def _judged(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _digest_form(digest: Column) -> Column:
+    """The digest's algorithm, and its length, which tells hexadecimal from base 32."""
+    return F.concat_ws(":", F.substring_index(digest, ":", 1), F.length(digest))
+
+
 def _refreshed(stored: Column, fresh: Column) -> Column:
     """The stored headers, with those that the fresh ones may replace replaced."""
 

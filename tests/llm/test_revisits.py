@@ -101,6 +101,23 @@ def test_outcomes(spark):
     assert_rows(result.select("record_id", "response_id", "outcome", "payload"), expected)
 
 
+def test_digests_and_dates_are_compared_whatever_their_spelling(spark):
+    digest, date = "WARC-Payload-Digest: ", "WARC-Refers-To-Date: "
+    cases = [
+        ("", f"{digest}SHA-1:abcd=", "resolved"),
+        ("", f"{digest}sha1:ABCE", "digest_differs"),
+        ("", f"{digest}sha256:ABCD", "unverified"),
+        ('ETag: "1"\r\n', f"{digest}sha256:WXYZ", "resolved"),
+        ('ETag: "1"\r\n', f"{digest}sha1:00443", "resolved"),
+        ("", f"{date}2024-03-01T00:01:00.250Z", "resolved"),
+        ('ETag: "1"\r\n', f"{date}2024-02-01T00:01:00Z", "refers_to_date_differs"),
+        ("", f"{date}yesterday", "unverified"),
+    ]
+    records = [revisit(field, "a", 2, headers, f"{field}\r\n") for headers, field, _ in cases]
+    result = resolve(spark, [*records, response("r", "a", 1, more=f"{digest}sha1:ABCD\r\n")])
+    assert_rows(result.select("record_id", "outcome"), [case[1:] for case in cases])
+
+
 def test_only_permitted_headers_are_refreshed(spark):
     stored = 'Content-Length: 1\r\nETag: "1"\r\nVary: a\r\nVary: b\r\nServer: kept\r\n as is\r\n'
     fresh = 'ETag: "1"\r\ncontent-length: 0\r\nvary: c\r\nConnection: Hop\r\nHop: 1\r\nAge:5\r\n'
