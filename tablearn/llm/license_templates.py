@@ -19,9 +19,7 @@ Permission is hereby granted, free of charge, to any person obtaining a copy of
 associated documentation files (the "Software"), to deal in the Software without restriction,
 including without limitation the rights to use, copy, modify, merge, publish, distribute,
 sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial
-portions of the Software.
+furnished to do so{condition}.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
 NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
 NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
@@ -29,10 +27,13 @@ OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
 CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
+_MIT_CONDITION = """, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software"""
+
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-is hereby granted, provided that the above copyright notice and this permission notice appear in all
-copies.
+is hereby granted{condition}.
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
 SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
 AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
@@ -41,6 +42,9 @@ OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFOR
 SOFTWARE.
 """
 
+_ISC_CONDITION = """, provided that the above copyright notice and this permission notice appear in
+all copies"""
+
 _BSD = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -65,6 +69,19 @@ _BSD_THIRD_CLAUSE = """
 or promote products derived from this software without specific prior written permission.
 """
 
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+3. This notice may not be removed or altered from any source distribution.
+"""
+
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -110,11 +127,17 @@ _CREATIVE_COMMONS = {
 
 _NOTICES = {
     "MIT": ("under the MIT License",),
+    "MIT-0": ("MIT No Attribution",),
     "ISC": ("under the ISC License",),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
+    "EPL-1.0": ("Eclipse Public License v1.0", "Eclipse Public License 1.0"),
+    "EPL-2.0": ("Eclipse Public License v. 2.0", "Eclipse Public License 2.0"),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "Zlib": ("under the zlib License",),
     "CC0-1.0": ("CC0 1.0 Universal",),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
@@ -122,8 +145,11 @@ _NOTICES = {
 
 
 def _templates() -> Iterator[Template]:
-    yield Template("MIT", "text", _MIT)
-    yield Template("ISC", "text", _ISC)
+    yield Template("MIT", "text", _MIT.format(condition=_MIT_CONDITION))
+    yield Template("MIT-0", "text", _MIT.format(condition=""))
+    yield Template("ISC", "text", _ISC.format(condition=_ISC_CONDITION))
+    yield Template("0BSD", "text", _ISC.format(condition=""))
+    yield Template("Zlib", "text", _ZLIB)
     yield Template("BSD-2-Clause", "text", _BSD.format(third_clause=""))
     yield Template("BSD-3-Clause", "text", _BSD.format(third_clause=_BSD_THIRD_CLAUSE))
     yield Template("Apache-2.0", "header", _APACHE_HEADER)

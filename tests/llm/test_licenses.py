@@ -77,3 +77,9 @@ def test_own_templates_and_odd_rows(spark):
     assert len(found) == len(odd_documents())
     assert all(n_matches == (text == prose(9005, 40)) for text, n_matches in found)
     assert_columns_kept(result)
+
+
+def test_a_license_without_its_attribution_clause_is_another_license(spark):
+    without = MIT[: MIT.index(", subject to")] + ".\n" + MIT[MIT.index("THE SOFTWARE IS") :]
+    texts = [MIT, without, "SPDX-License-Identifier: MIT", "SPDX-License-Identifier: MIT-0"]
+    assert [license for [(license, _, _)] in scan(spark, texts)] == ["MIT", "MIT-0"] * 2
