@@ -114,6 +114,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     """Offer one of a job's own parameters, parsed as the type of its default."""
     if isinstance(default, bool):
         parsing = {"action": argparse.BooleanOptionalAction}
+    elif isinstance(default, tuple):
+        parsing = {"type": type(default[0]), "nargs": "+"}
     else:
         parsing = {"type": _PARSERS.get(type(default), type(default))}
     parser.add_argument(_flag(name), default=default, help="default: %(default)s", **parsing)
