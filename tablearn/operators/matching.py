@@ -6,7 +6,7 @@ Scores are computed a matrix at a time inside the tasks, and only the winners be
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -63,7 +63,7 @@ def best_matches(
     block_size = max(MAX_BROADCAST_NUMBERS // width, 1)
     match = partial(_match, vector, exclude, similarity, count)
     try:
-        offered = _unpack(collect_bounded(candidates, block_size, "candidates"))
+        offered = unpack(collect_bounded(candidates, block_size, "candidates"))
     except TooLarge:
         rows = materialize(rows)
         queries = rows.select(*filter(None, [key, vector, exclude]))
@@ -73,10 +73,15 @@ def best_matches(
     return with_batch_columns(rows, partial(match, *offered), added, drop=[vector])
 
 
-def _match_in_blocks(
-    rows: DataFrame, candidates: DataFrame, key: str, match: Callable, count: int, block_size: int
-) -> DataFrame:
-    """Let every shard of rows meet every block of candidates, then merge the blocks' winners."""
+def meet_in_blocks(
+    rows: DataFrame,
+    candidates: DataFrame,
+    key: str,
+    block_size: int,
+    meet: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> tuple[DataFrame, int]:
+    """What every shard of rows finds in every block of candidates, and the number of shards."""
     n_shards = max(math.ceil(rows.count() / ROWS_PER_SHARD), 1)
     n_blocks = math.ceil(candidates.count() / block_size)
     shards = rows.selectExpr(
@@ -89,15 +94,47 @@ def _match_in_blocks(
         f"explode(sequence(0, {n_shards - 1})) AS shard",
         f"int(pmod(xxhash64(id), {n_blocks})) AS block",
     )
+    pairs = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+    return pairs.applyInArrow(meet, schema), n_shards
+
+
+def unpack(candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rising ``id`` of the candidates, and their ``vector`` as the rows of a matrix."""
+    ordered = candidates.sort_by("id")
+    return ordered["id"].to_numpy().astype(np.int64), to_matrix(ordered["vector"])
+
+
+def scored_chunks(
+    vector: str,
+    exclude: str | None,
+    similarity: Similarity,
+    ids: np.ndarray,
+    candidates: np.ndarray,
+    rows: pa.RecordBatch | pa.Table,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Bounded matrices of scores, each with the number of its first row. Excluded ones are -inf."""
+    step = max(_SCORES_AT_ONCE // max(len(ids), 1), 1)
+    for start in range(0, len(rows) if len(ids) else 0, step):
+        chunk = rows.slice(start, step)
+        scores = similarity(to_matrix(chunk[vector]), candidates)
+        if exclude:
+            barred = elements(chunk[exclude])
+            positions = np.searchsorted(ids, barred).clip(max=len(ids) - 1)
+            offered = ids[positions] == barred
+            scores[owners(chunk[exclude])[offered], positions[offered]] = -np.inf
+        yield start, scores
+
+
+def _match_in_blocks(
+    rows: DataFrame, candidates: DataFrame, key: str, match: Callable, count: int, block_size: int
+) -> DataFrame:
+    """Let every shard of rows meet every block of candidates, then merge the blocks' winners."""
 
     def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.table([shard[key], *match(*_unpack(block), shard)], [key, "matches", "scores"])
+        return pa.table([shard[key], *match(*unpack(block), shard)], [key, "matches", "scores"])
 
-    winners = (
-        shards.groupBy("shard", "block")
-        .cogroup(blocks.groupBy("shard", "block"))
-        .applyInArrow(meet, f"{key} bigint, matches array<bigint>, scores array<double>")
-    )
+    schema = f"{key} bigint, matches array<bigint>, scores array<double>"
+    winners, _ = meet_in_blocks(rows, candidates, key, block_size, meet, schema)
     entries = "zip_with(scores, matches, (score, id) -> named_struct('cost', -score, 'id', id))"
     best = f"slice(sort_array(flatten(collect_list({entries}))), 1, {count}) AS best"
     return (
@@ -107,11 +144,6 @@ def _match_in_blocks(
     )
 
 
-def _unpack(candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ordered = candidates.sort_by("id")
-    return ordered["id"].to_numpy().astype(np.int64), to_matrix(ordered["vector"])
-
-
 def _match(
     vector: str,
     exclude: str | None,
@@ -123,19 +155,12 @@ def _match(
 ) -> list[pa.Array]:
     matches = np.zeros((len(rows), count), dtype=np.int64)
     best_scores = np.full(matches.shape, -np.inf)
-    step = max(_SCORES_AT_ONCE // max(len(ids), 1), 1)
-    for start in range(0, len(rows) if len(ids) else 0, step):
-        chunk = rows.slice(start, step)
-        scores = similarity(to_matrix(chunk[vector]), candidates)
-        if exclude:
-            barred = elements(chunk[exclude])
-            positions = np.searchsorted(ids, barred).clip(max=len(ids) - 1)
-            offered = ids[positions] == barred
-            scores[owners(chunk[exclude])[offered], positions[offered]] = -np.inf
+    for start, scores in scored_chunks(vector, exclude, similarity, ids, candidates, rows):
+        chunk = slice(start, start + len(scores))
         for place in range(count):
-            best = np.arange(len(chunk)), scores.argmax(axis=1)
-            matches[start : start + step, place] = ids[best[1]]
-            best_scores[start : start + step, place] = scores[best]
+            best = np.arange(len(scores)), scores.argmax(axis=1)
+            matches[chunk, place] = ids[best[1]]
+            best_scores[chunk, place] = scores[best]
             scores[best] = -np.inf
     found = best_scores > -np.inf
     return [to_lists(matches, found), to_lists(best_scores, found)]
