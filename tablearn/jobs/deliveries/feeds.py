@@ -21,8 +21,12 @@ REQUIRED_FIELDS = {
 }
 
 
-def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """Parse the lines below the headers of the files that belong to the feed."""
+def feed_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """The lines below the headers of the files that belong to the feed."""
     own_files = f"folder = {literal(feed)} AND {matches_file_pattern(file_pattern(feed))}"
-    body = lines.where(f"{own_files} AND line_no > 1")
-    return parse_lines(body, SCHEMAS[feed], REQUIRED_FIELDS[feed])
+    return lines.where(f"{own_files} AND line_no > 1")
+
+
+def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
+    """The feed's own lines, parsed as rows of its table."""
+    return parse_lines(feed_lines(lines, feed), SCHEMAS[feed], REQUIRED_FIELDS[feed])
