@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablearn.functions.splits import md5_bucket
-from tablearn.jobs.houses.sales import BUCKET, DESIGN, MODEL_COLUMNS, TRAINABLE, training_rows
+from tablearn.jobs.houses.sales import (
+    BUCKET,
+    DESIGN,
+    INNER_BUCKET,
+    MODEL_COLUMNS,
+    ROLE,
+    TRAINABLE,
+    training_rows,
+)
 from tablearn.operators.features import index_categories, slot_names, sparse_vector
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data, read_table
@@ -32,12 +39,8 @@ def house_keyed_split(spark: SparkSession, data: Data, output: str | None = None
     Both splits go by the MD5 of the house's id, so every run and every tool agrees on them. Stores
     the full rows as ``sales``, with a folder for each role.
     """
-    role = """CASE WHEN bucket >= 8 THEN 'holdout' WHEN inner_bucket >= 8 THEN 'validation'
-              ELSE 'fit' END AS role"""
-    split = (
-        read_table(spark, data, "house_sales")
-        .selectExpr("*", f"{BUCKET} AS bucket", f"{md5_bucket('house_id', word=1)} AS inner_bucket")
-        .selectExpr("*", role)
+    split = read_table(spark, data, "house_sales").selectExpr(
+        "*", f"{BUCKET} AS bucket", f"{INNER_BUCKET} AS inner_bucket", f"{ROLE} AS role"
     )
     stored = JobFolder(spark, "house_keyed_split", output).table("sales")
     stored.replace(split, partition_by=["role"])

@@ -25,6 +25,8 @@ ABOVE_GROUND = ratio("sqft_above", "sqft_living")
 # Splits go by house, so that no model is tested on a house it has seen sold.
 BUCKET = md5_bucket("house_id")
 SIDE = f"IF({BUCKET} < 8, 'train', 'holdout')"
+INNER_BUCKET = md5_bucket("house_id", word=1)
+ROLE = f"IF({BUCKET} >= 8, 'holdout', IF({INNER_BUCKET} >= 8, 'validation', 'fit'))"
 
 # Conditions on a raw sale, named after the model column that each one protects.
 HAS_PRICE = Screen({"label": is_finite("price")})

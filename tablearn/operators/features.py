@@ -6,7 +6,7 @@ code point. With n known values, null and every other value get index n.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import accumulate
@@ -125,11 +125,15 @@ class FeatureLayout:
         checks = (f"{quoted(index_of(c))} = {len(v)}" for c, v in self.categories.items())
         return f"({' OR '.join(checks) or 'false'})"
 
+    def only(self, columns: Collection[str]) -> FeatureLayout:
+        """The features of just these numbers and categories, in the same order as before."""
+        numbers = tuple(name for name in self.numbers if name in columns)
+        categories = {name: values for name, values in self.categories.items() if name in columns}
+        return FeatureLayout(numbers, categories, self.drop_last)
+
     def without(self, column: str) -> FeatureLayout:
         """The same features less one number or category."""
-        numbers = tuple(name for name in self.numbers if name != column)
-        categories = {name: values for name, values in self.categories.items() if name != column}
-        return FeatureLayout(numbers, categories, self.drop_last)
+        return self.only({*self.numbers, *self.categories} - {column})
 
     def to_record(self) -> dict:
         """The layout as plain values, of the types in ``SAVED_LAYOUT``."""
