@@ -26,6 +26,7 @@ from tablearn.operators.evaluation import (
     roc_curve,
 )
 from tablearn.operators.linear_model import Setting, transform_each
+from tablearn.operators.reasons import with_reasons
 from tablearn.operators.training import Trainer
 from tablearn.plans.bounded import local_table
 from tablearn.plans.joins import salted_join
@@ -99,17 +100,45 @@ def at_risk_subscribers(spark: SparkSession, data: Data) -> DataFrame:
     return with_position(risks, "risk_rank", [F.desc("probability"), "user_id"], start=1)
 
 
+def inactivity_score_reasons(spark: SparkSession, data: Data) -> DataFrame:
+    """Explain each current subscriber's risk: what every input adds to it, and the main reason.
+
+    The model is that of ``at_risk_subscribers``. ``margin`` is the log odds of going idle, and
+    equals the training rows' mean, ``base_margin``, plus the ``contributions`` of age, first_sub,
+    all_time_views, last_month_views, payment_method_type, country and rebill_period_in_months.
+    ``main_reason`` is the input that raises the risk most; null if none raises it.
+    """
+    trainer, current = _earlier_and_current(read_table(spark, data, "chapter_views"))
+    model = trainer.fit(INACTIVITY_RIDGE)
+    scored = model.transform(current.dropDuplicates(["user_id"]))
+    return with_reasons(scored, model, trainer.rows(), "copies").select(
+        "user_id",
+        "observation_date",
+        "margin",
+        "probability",
+        "base_margin",
+        "contributions",
+        "main_reason",
+    )
+
+
 def current_risks(observations: DataFrame) -> DataFrame:
     """The ``probability`` of going idle for each user whose latest observation is usable.
 
     The model learns from all earlier observations, so no scored row's outcome reaches it.
     """
+    trainer, current = _earlier_and_current(observations)
+    scored = trainer.fit(INACTIVITY_RIDGE).transform(current)
+    return scored.select("user_id", "observation_date", "probability").dropDuplicates(["user_id"])
+
+
+def _earlier_and_current(observations: DataFrame) -> tuple[Trainer, DataFrame]:
+    """A trainer of the usable observations that a later one follows, and the other usable ones."""
     latest = observations.groupBy("user_id").agg(*exprs("max(observation_date) AS latest_date"))
     usable = USABLE.usable(observations).selectExpr(*FEATURE_COLUMNS, INACTIVE_LABEL)
     rows = materialize(salted_join(usable, latest, ["user_id"]))
     trainer = Trainer.of(rows.where("observation_date < latest_date"), INACTIVITY)
-    scored = trainer.fit(INACTIVITY_RIDGE).transform(rows.where("observation_date = latest_date"))
-    return scored.select("user_id", "observation_date", "probability").dropDuplicates(["user_id"])
+    return trainer, rows.where("observation_date = latest_date")
 
 
 def _scored_holdout(spark: SparkSession, data: Data) -> DataFrame:

@@ -66,6 +66,15 @@ class LinearModel:
         """
         return _apply(self, rows, f"{_parameters(self)} AS _parameters")
 
+    def with_effects(self, rows: DataFrame) -> DataFrame:
+        """Add ``effects``: what each number, and then each category, adds to the intercept."""
+        return (
+            self.layout.encode(rows)
+            .selectExpr("*", f"{_parameters(self)} AS _parameters")
+            .withColumn("effects", F.expr(array_of(_effects(self))))
+            .drop("_parameters", *map(index_of, self.layout.categories))
+        )
+
     @property
     def named_weights(self) -> list[tuple[str, float]]:
         """The intercept and every term by name; nothing if the model had no row to learn from."""
@@ -122,13 +131,17 @@ def _parameters(model: LinearModel) -> str:
     return doubles([*model.weights, 0.0, model.intercept])
 
 
+def _effects(model: LinearModel) -> list[str]:
+    """Each input's term of the formula, for an encoded row with ``_parameters``."""
+    layout = model.layout
+    slots = hot_slots(layout.block_sizes, first=len(layout.numbers), none=len(model.weights))
+    numbers = [f"_parameters[{slot}] * {quoted(name)}" for slot, name in enumerate(layout.numbers)]
+    return [*numbers, *(f"_parameters[{slot}]" for slot in slots)]
+
+
 def _apply(model: LinearModel, rows: DataFrame, parameters: str) -> DataFrame:
     """Evaluate the model's formula with whichever ``_parameters`` the given column supplies."""
-    layout, n_terms = model.layout, len(model.weights)
-    slots = hot_slots(layout.block_sizes, first=len(layout.numbers), none=n_terms)
-    terms = [f"_parameters[{n_terms + 1}]"]
-    terms += [f"_parameters[{slot}] * {quoted(name)}" for slot, name in enumerate(layout.numbers)]
-    terms += [f"_parameters[{slot}]" for slot in slots]
+    layout, terms = model.layout, [f"_parameters[{len(model.weights) + 1}]", *_effects(model)]
     margin = f"({' + '.join(terms)})"
 
     outputs = {"prediction": margin}
