@@ -5,6 +5,7 @@ from __future__ import annotations
 from importlib import resources
 
 from tablearn.cli import Job
+from tablearn.jobs.courses.campaigns import course_campaign_audiences
 from tablearn.jobs.courses.model import (
     course_model_factors,
     course_model_tuning,
@@ -34,6 +35,7 @@ from tablearn.jobs.deliveries.inspection import (
 )
 from tablearn.jobs.deliveries.loading import chapter_view_files_load, house_sales_merge
 from tablearn.jobs.gym.cluster_sweep import gym_best_segments, gym_cluster_sweep
+from tablearn.jobs.gym.delivery_screening import gym_delivery_screening
 from tablearn.jobs.gym.reps_regression import gym_reps_coefficients, gym_reps_regression
 from tablearn.jobs.gym.standing_segments import gym_centres_refinement
 from tablearn.jobs.houses.diagnostics import (
@@ -41,6 +43,7 @@ from tablearn.jobs.houses.diagnostics import (
     house_learning_curve,
     house_price_intervals,
 )
+from tablearn.jobs.houses.feature_selection import house_feature_selection
 from tablearn.jobs.houses.field_study import house_field_study
 from tablearn.jobs.houses.preparation import (
     house_feature_vectors,
@@ -62,6 +65,7 @@ from tablearn.jobs.inputs.checks import (
     column_cardinality_estimates,
     model_input_validation,
 )
+from tablearn.jobs.subscribers.history_forecast import views_forecast_from_history
 from tablearn.jobs.subscribers.inactivity_classifier import subscriber_inactivity_classifier
 from tablearn.jobs.subscribers.inactivity_studies import (
     at_risk_subscribers,
@@ -70,7 +74,9 @@ from tablearn.jobs.subscribers.inactivity_studies import (
     inactivity_coefficients,
     inactivity_gains,
     inactivity_grid_scores,
+    inactivity_score_reasons,
 )
+from tablearn.jobs.subscribers.model_promotion import inactivity_model_promotion
 from tablearn.jobs.subscribers.preparation import (
     active_subscriber_table,
     subscriber_category_encoding,
@@ -91,6 +97,7 @@ from tablearn.jobs.trials.countries import (
     trial_country_grouping,
     trial_country_index_lookup,
 )
+from tablearn.jobs.trials.repeated_holdouts import trial_repeated_holdouts
 from tablearn.jobs.trials.thresholds import (
     trial_best_splits,
     trial_split_candidates,
@@ -130,6 +137,7 @@ JOBS: dict[str, Job] = {
         course_recs_coverage,
         cold_start_fallback_recs,
         course_recommender,
+        course_campaign_audiences,
         retention_recommendations,
         course_watch_pivot,
         course_rating_matrix,
@@ -146,6 +154,7 @@ JOBS: dict[str, Job] = {
         gym_reps_regression,
         gym_reps_coefficients,
         gym_centres_refinement,
+        gym_delivery_screening,
         house_field_study,
         house_training_table,
         house_keyed_split,
@@ -158,6 +167,7 @@ JOBS: dict[str, Job] = {
         house_feature_contributions,
         house_learning_curve,
         house_price_intervals,
+        house_feature_selection,
         house_pairwise_correlations,
         house_price_quantiles,
         house_price_raw_row_model,
@@ -172,6 +182,8 @@ JOBS: dict[str, Job] = {
         inactivity_calibration,
         inactivity_gains,
         at_risk_subscribers,
+        inactivity_score_reasons,
+        inactivity_model_promotion,
         active_subscriber_table,
         subscriber_column_summary,
         subscriber_category_encoding,
@@ -183,6 +195,7 @@ JOBS: dict[str, Job] = {
         views_grid_scores,
         watching_subscriber_forecasts,
         views_monthly_backtest,
+        views_forecast_from_history,
         trial_country_grouping,
         trial_country_index_lookup,
         rare_country_grouping,
@@ -195,6 +208,7 @@ JOBS: dict[str, Job] = {
         trial_feature_importance,
         trial_tree_depth_tuning,
         trial_errors_by_country,
+        trial_repeated_holdouts,
         labelled_cluster_quality,
         nearest_centre_assignment,
         stream_course_model_refresh,

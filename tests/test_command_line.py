@@ -9,7 +9,7 @@ from inspect import signature
 from pathlib import Path
 
 import pytest
-from pyarrow import csv
+from pyarrow import csv, parquet
 
 from tablearn.__main__ import main
 from tablearn.catalog import JOBS
@@ -35,6 +35,7 @@ def exports(small, tmp_path_factory) -> Path:
     csv.write_csv(observations[:700], parts / "part-r-00000.csv")
     csv.write_csv(observations[700:], parts / "part-r-00001.csv")
     csv.write_csv(observations[:50], parts / "part-m-00000.csv")
+    parquet.write_table(small.arrow("csv_lines"), folder / "csv_lines.parquet")
     # Each table also gets one broken line, made up for the test.
     for file in (*folder.glob("*.csv"), parts / "part-r-00001.csv"):
         file.write_bytes(file.read_bytes() + b"1," * 30 + b"\n")

@@ -23,11 +23,13 @@ FIXED_ROW_COUNTS = {
     "inactivity_baseline_rates": 2,
     "inactivity_calibration": 10,
     "inactivity_grid_scores": 21,
+    "inactivity_model_promotion": 2,
     "model_input_validation": 48,
     "stream_gym_clusters": 4,
     "subscriber_column_summary": 9,
     "subscriber_encoded_correlations": 10,
     "trial_feature_importance": 4,
+    "trial_repeated_holdouts": 5,
     "trial_tree_depth_tuning": 6,
     "views_grid_scores": 21,
 }
