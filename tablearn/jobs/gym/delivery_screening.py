@@ -43,11 +43,10 @@ def gym_delivery_screening(
     )
     verdict = "status", "prediction", "z"
     with cached(judge_lines(lines, saved["model"].read(), max_z)) as judged:
+        good, bad = judged.where("status = 'accepted'"), judged.where("status != 'accepted'")
         stored = folder.publish(
-            accepted=judged.where("status = 'accepted'").select("line_id", *SCHEMAS[FEED], *verdict),
-            quarantine=judged.where("status != 'accepted'").select(
-                *LINE_COLUMNS, "competitor_id", "reason", *verdict
-            ),
+            accepted=good.select("line_id", *SCHEMAS[FEED], *verdict),
+            quarantine=bad.select(*LINE_COLUMNS, "competitor_id", "reason", *verdict),
         )
     accepted, quarantine = (
         table.read().select("line_id", "competitor_id", *verdict) for table in stored.values()

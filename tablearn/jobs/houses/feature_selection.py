@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablearn.cli import run_job
 from tablearn.functions.values import is_finite
+from tablearn.jobs.deliveries.feeds import SALE_KEY
 from tablearn.jobs.houses.sales import ABOVE_GROUND, DESIGN, HAS_PRICE, RIDGE, ROLE
 from tablearn.operators.screening import Screen
 from tablearn.operators.selection import first_near_best, forward_steps
@@ -20,7 +21,7 @@ from tablearn.sources.tables import Data, read_table
 # The validation r2 that may be given up for a model with fewer inputs.
 TOLERANCE = 0.001
 
-_FIELDS = [name for name in SCHEMAS["house_sales"] if name not in ("house_id", "sale_date", "price")]
+_FIELDS = [name for name in SCHEMAS["house_sales"] if name not in (*SALE_KEY, "price")]
 CANDIDATES = Design(
     numbers=(*(name for name in _FIELDS if name not in DESIGN.categories), "sqft_above_percent"),
     categories=DESIGN.categories,

@@ -36,7 +36,7 @@ def views_forecast_from_history(
     ``n_courses`` rated so far and their ``mean_rating``. Views on or after its day never count. Two
     ridge models learn from nine tenths of the users: ``base_prediction`` comes from the usual
     features, ``prediction`` from these three too. Stores the ``row_counts`` of the observations and
-    the ``view_counts``, and for the models 'base' and 'history' the ``scores`` and ``coefficients``.
+    the ``view_counts``, and the ``scores`` and ``coefficients`` of the models 'base' and 'history'.
     """
     if recent_days < 1:
         raise InvalidInput(f"the recent days must be 1 or more, not {recent_days}")

@@ -75,7 +75,8 @@ def _short_lists(
     leaders, n_candidates = _Leaders(len(ids), count), np.zeros(len(ids), dtype=np.int64)
     for batch in users:
         user_ids = batch["user_id"].to_numpy()
-        for start, scores in scored_chunks("factors", "item_ids", dot_products, ids, factors, batch):
+        chunks = scored_chunks("factors", "item_ids", dot_products, ids, factors, batch)
+        for start, scores in chunks:
             n_candidates += (scores > -np.inf).sum(axis=0)
             leaders.offer(user_ids[start:], scores.round(DECIMALS))
     return pa.record_batch({"item_id": ids, "n_candidates": n_candidates, "best": leaders.lists()})

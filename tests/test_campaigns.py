@@ -22,7 +22,13 @@ def test_audiences_are_the_best_unwatching_users_of_the_tuned_model(spark, sampl
     ratings = sample.frame(RATINGS)
     assert result["course_id"].tolist() == sorted(set(ratings["course_id"]))
     courses = pd.DataFrame(np.stack(result["factors"]).astype(float), result["course_id"])
-    scores = brute.solve_side(ratings, "user_id", courses, penalty) @ courses.T
+    users = brute.solve_side(ratings, "user_id", courses, penalty)
+    next_courses = brute.solve_side(ratings, "course_id", users, penalty)
+    next_users = brute.solve_side(ratings, "user_id", next_courses, penalty)
+    loss = brute.factor_loss(ratings, users, courses, penalty)
+    assert brute.factor_loss(ratings, next_users, next_courses, penalty) > 0.85 * loss
+
+    scores = users @ courses.T
     viewers = ratings.groupby("course_id")["user_id"].unique()
     for course in result.itertuples():
         candidates = scores[course.course_id].drop(viewers[course.course_id])
@@ -41,7 +47,7 @@ def test_ties_and_fully_watched_items(spark, many_partitions, monkeypatch, max_n
     monkeypatch.setattr("tablearn.operators.matching.MAX_BROADCAST_NUMBERS", max_numbers)
     monkeypatch.setattr("tablearn.operators.matching.ROWS_PER_SHARD", 30)
     monkeypatch.setattr("tablearn.operators.audiences.MAX_MERGED_USERS", 10)
-    users = [(u, [1, 2] if u > -98 else [1], [float(u % 7), float(u % 3)]) for u in range(-100, 100)]
+    users = [(u, [1, 2] if u > -98 else [1], [u % 7.0, u % 3.0]) for u in range(-100, 100)]
     items = [(1, [1.0, 1.0]), (2, [1.0, 0.0]), (3, [-1.0, -2.0]), (4, [0.0, 0.0]), (5, [2.0, 1.0])]
     model = FactorModel(
         spark.createDataFrame(users, ["user_id", "item_ids", "factors"]).repartition(7),

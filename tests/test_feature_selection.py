@@ -16,7 +16,8 @@ def test_steps_are_those_of_refitting_every_candidate(spark, medium, output):
     rows = medium.frame(
         """SELECT * EXCLUDE (sale_date, price), price AS label,
                   sqft_above / sqft_living AS sqft_above_percent
-           FROM house_sales WHERE isfinite(COLUMNS(* EXCLUDE sale_date)::DOUBLE) AND sqft_living != 0"""
+           FROM house_sales
+           WHERE isfinite(COLUMNS(* EXCLUDE sale_date)::DOUBLE) AND sqft_living != 0"""
     )
     inner = rows["house_id"].map(lambda key: int(hashlib.md5(b"%d" % key).hexdigest()[8:16], 16))
     is_holdout, is_fit = rows["house_id"].map(bucket) >= 8, inner % 10 < 8

@@ -24,8 +24,8 @@ PRIOR_RATINGS = """
            count(DISTINCT course_id) AS n_courses,
            coalesce(avg(100 * proportion_watched), 0) AS mean_rating
     FROM (SELECT DISTINCT user_id, observation_date FROM chapter_views) o
-    LEFT JOIN (FROM course_views WHERE course_id IS NOT NULL AND proportion_watched BETWEEN 0 AND 1) v
-        ON v.user_id = o.user_id AND viewed_at < observation_date
+    LEFT JOIN course_views v ON v.user_id = o.user_id AND viewed_at < observation_date
+        AND course_id IS NOT NULL AND proportion_watched BETWEEN 0 AND 1
     GROUP BY ALL"""
 
 
@@ -72,8 +72,7 @@ def test_only_a_promotion_replaces_the_model_in_use(spark, tables, output):
 
     def run(**options):
         usual = {"metrics": ["auc"], "deployed_on": day(1), "test_from": day(124)}
-        [decision] = inactivity_model_promotion(spark, tables.path, output, **usual | options).collect()
-        return decision
+        return inactivity_model_promotion(spark, tables.path, output, **usual | options).first()
 
     assert run().promoted
     promoted = saved(spark, output, "challenger_auc")
@@ -115,10 +114,11 @@ def test_both_forecasts_match_a_plain_join_and_fit(spark, sample, output):
         assert result[name].to_numpy() == approx(rows[name].to_numpy())
 
     scores = stored(spark, output, "scores").set_index(["model", "side"])["rmse"]
-    for model, column, more in (("base", "base_prediction", ()), ("history", "prediction", HISTORY)):
+    for name, column, more in (("base", "base_prediction", ()), ("history", "prediction", HISTORY)):
         expected = brute.predict(brute.fit(train, [*terms(train), *more], 0.1), rows)
         assert result[column].to_numpy() == approx(expected, abs=1e-6)
-        assert scores[model, "holdout"] == approx(brute.rms((rows["label"] - expected)[~rows["is_train"]]))
+        errors = (rows["label"] - expected)[~rows["is_train"]]
+        assert scores[name, "holdout"] == approx(brute.rms(errors))
 
 
 def test_history_ends_at_midnight_also_for_a_hot_user(spark, tables, many_partitions, monkeypatch):
