@@ -66,7 +66,9 @@ def test_exact_jobs(spark, awkward, shrink_bounds, name):
         ("gym_reps_regression", 1e-8),
         ("house_cross_validation", 1e-6),
         ("watching_subscriber_forecasts", 1e-8),
+        ("views_forecast_from_history", 1e-8),
         ("inactivity_coefficients", 1e-3),
+        ("inactivity_score_reasons", 1e-3),
         ("stream_inactivity_scoring", 1e-4),
     ],
 )
@@ -76,6 +78,12 @@ def test_mllib_finds_the_same_linear_models(spark, awkward, shrink_bounds, name,
     assert_rows(JOBS[name](spark, awkward.path), from_moments, tolerance)
 
 
+def test_lines_are_judged_alike_by_a_model_that_is_joined_in(spark, small, shrink_bounds):
+    by_broadcast = JOBS["gym_delivery_screening"](spark, small.path).toArrow()
+    shrink_bounds()
+    assert_rows(JOBS["gym_delivery_screening"](spark, small.path), by_broadcast)
+
+
 def test_alternating_by_joins_finds_the_same_factors(spark, awkward, shrink_bounds):
     users = histories(read_ratings(spark, awkward.path))
     in_place = factorize(users, iterations=2).recommend(5, unrated_only=True).toArrow()

@@ -58,7 +58,15 @@ def test_a_hot_user_and_a_hot_item_leave_the_tasks_even(spark, many_partitions):
 
 
 @pytest.mark.parametrize(
-    "name", ["at_risk_subscribers", "course_pair_scores", "gym_cluster_sweep", "trial_forest_rules"]
+    "name",
+    [
+        "at_risk_subscribers",
+        "course_campaign_audiences",
+        "course_pair_scores",
+        "gym_cluster_sweep",
+        "trial_forest_rules",
+        "views_forecast_from_history",
+    ],
 )
 def test_losing_all_executor_state_between_steps_changes_nothing(spark, small, monkeypatch, name):
     undisturbed = JOBS[name](spark, small.path).toArrow()
