@@ -26,6 +26,7 @@ CANDIDATES = Design(
     numbers=(*(name for name in _FIELDS if name not in DESIGN.categories), "sqft_above_percent"),
     categories=DESIGN.categories,
     label="price",
+    far_from_zero=("yr_built", "latitude", "longitude"),
 )
 COMPLETE = HAS_PRICE & Screen({name: is_finite(f"double({name})") for name in _FIELDS})
 COMPLETE &= Screen({"sqft_above_percent": "sqft_living != 0"})

@@ -109,24 +109,29 @@ class Cells:
         columns: Sequence[str],
         categories: Sequence[str],
         copies: str | None = None,
+        far_from_zero: Collection[str] = (),
     ) -> Cells:
-        """Aggregate rows that have a ``part`` column and no null in ``columns``."""
+        """Aggregate rows that have a ``part`` column and no null in ``columns``.
 
-        def aggregate(shifted: DataFrame) -> pa.Table:
+        Columns known to be ``far_from_zero`` are measured about one of their own values from the
+        start, which spares the second scan.
+        """
+
+        def about(origin: np.ndarray) -> Cells:
+            starts = zip(columns, origin.tolist())
+            shifts = {c: F.expr(f"{quoted(c)} - {literal(start)}") for c, start in starts if start}
             keys = ["part", *map(quoted, categories)]
-            cells = shifted.groupBy(*keys).agg(*_cell_aggregates(columns, copies))
+            cells = rows.withColumns(shifts).groupBy(*keys).agg(*_cell_aggregates(columns, copies))
             as_text = {name: F.expr(f"string({quoted(name)})") for name in categories}
-            return collect_bounded(cells.withColumns(as_text), MAX_CELLS, "category combinations")
-
-        cells = cls(aggregate(rows), columns)
-        origin = cells._better_origin()
-        if origin is None:
-            return cells
-        shifts = {
-            name: F.expr(f"{quoted(name)} - {literal(start)}")
-            for name, start in zip(columns, origin.tolist())
-        }
-        return cls(aggregate(rows.withColumns(shifts)), columns, origin)
+            table = collect_bounded(cells.withColumns(as_text), MAX_CELLS, "category combinations")
+            return cls(table, columns, origin)
+
+        origin = np.zeros(len(columns))
+        if far_from_zero and (example := rows.select(*map(quoted, far_from_zero)).first()):
+            origin[[columns.index(name) for name in far_from_zero]] = example
+        measured = about(origin)
+        better = measured._better_origin()
+        return measured if better is None else about(better)
 
     def sizes(self, column: str) -> dict:
         """The number of rows for each non-null value of ``part`` or of a category."""
@@ -176,7 +181,7 @@ class Cells:
             return None
         moments = self.pool(FeatureLayout(tuple(self.columns[:-1])))
         low, high = self._extremes()
-        is_far = np.abs(moments.mean) > MAX_DEVIATIONS_FROM_ZERO * moments.deviation
+        is_far = np.abs(moments.mean - self.origin) > MAX_DEVIATIONS_FROM_ZERO * moments.deviation
         return moments.mean if np.any(is_far & (low < high)) else None
 
     def _extremes(self) -> tuple[np.ndarray, np.ndarray]:

@@ -51,13 +51,15 @@ class Design:
     """What a model learns from.
 
     The label and the numbers must be finite and not null. No column may be called ``part`` or
-    ``copies``, which the trainers use.
+    ``copies``, which the trainers use. Naming the numbers that lie ``far_from_zero`` for their
+    spread, as a city's latitudes do, saves a scan and changes no model.
     """
 
     numbers: tuple[str, ...]
     categories: tuple[str, ...] = ()
     label: str = "label"
     logistic: bool = False
+    far_from_zero: tuple[str, ...] = ()
 
 
 class Tuning(NamedTuple):
@@ -181,7 +183,9 @@ class _CellTrainer(Trainer):
     def __init__(self, rows: DataFrame, design: Design):
         super().__init__(rows, design)
         numeric = [*design.numbers, design.label]
-        self._all_cells = Cells.measure(rows, numeric, design.categories, self._copies)
+        self._all_cells = Cells.measure(
+            rows, numeric, design.categories, self._copies, design.far_from_zero
+        )
         bound = MAX_DENSE_VALUES["logistic" if design.logistic else "linear"]
         if sum(len(self._all_cells.sizes(column)) for column in design.categories) > bound:
             raise TooLarge(f"more than {bound:,} category values")

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import hashlib
+from unittest.mock import patch
 
 from pytest import approx
 
 from tablearn.jobs.houses.feature_selection import house_feature_selection
+from tablearn.operators import moments
 from tests import brute_force as brute
 from tests.samples import INF, NAN, sale
 from tests.support import assert_rows, bucket, frame, stored
@@ -55,6 +57,12 @@ def test_useless_fields_tie_by_name_and_odd_sales_are_counted(spark, tables, out
     assert rejected.to_dict() == {"label": 1, "latitude": 1, "sqft_above_percent": 1}
 
 
+def test_all_trials_share_one_aggregation(spark, small):
+    with patch.object(moments, "collect_bounded", wraps=moments.collect_bounded) as collect:
+        assert house_feature_selection(spark, small.path).count() == 19
+    assert collect.call_count == 1
+
+
 def test_equal_prices_give_no_steps(spark, tables):
     tables.add("house_sales", [sale(n, price=5.0) for n in range(60)])
     assert house_feature_selection(spark, tables.path).isEmpty()
