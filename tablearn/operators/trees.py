@@ -30,7 +30,6 @@ from tablearn.plans.ordering import place_by_key
 # Thresholds tried per feature. Many more than MLlib's default of 32, as long-tailed features need.
 MAX_BINS = 256
 
-_BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # A test in MLlib's text of the rules: "feature 2 <= 3.5" or "feature 3 not in {0.0,4.0}".
 _TEST = re.compile(r"feature (?P<feature>\d+)(?P<relation> (not )?in \{(?P<indexes>[\d.,]+)\})?")
 
@@ -229,7 +228,19 @@ def tree_trainer(
     layout, n_rows = FeatureLayout.learn_and_count(rows, numbers, categories)
     # MLlib wants a row for every code. With very few rows, that of unseen values has to go.
     codes = replace(layout, drop_last=n_rows <= max(layout.block_sizes.values(), default=0))
-    label = F.expr("double(label)").alias("label", metadata=_BINARY)
+    classes = {"ml_attr": {"type": "nominal", "num_vals": _n_classes(codes, n_rows)}}
+    label = F.expr("double(label)").alias("label", metadata=classes)
     vectors = vectorize(place_by_key(rows, key, n_rows), codes).select(label, "features")
     with cached(vectors):
         yield TreeTrainer(layout, vectors, is_empty=not n_rows)
+
+
+def _n_classes(codes: FeatureLayout, n_rows: int) -> int:
+    """The number of classes to declare, of which only 0 and 1 ever occur.
+
+    With two, MLlib lines a category's values up by their count of label 1, not by its share, and so
+    misses the best split of unequally large groups. With a third it tries every subset of the
+    values, provided that these fit in its bins, of which there are no more than rows.
+    """
+    n_codes = max(codes.block_sizes.values(), default=0) + 1
+    return 3 if 2**n_codes <= min(MAX_BINS, n_rows) else 2

@@ -1,14 +1,29 @@
 from __future__ import annotations
 
+import math
+
 from pytest import approx
 
 from tablearn.jobs.trials.repeated_holdouts import trial_repeated_holdouts
 from tablearn.jobs.trials.trials import USABLE, read_trials
 from tablearn.operators.trees import TreeModel
 from tablearn.sources.stored import StoredTable
+from tests import brute_force as brute
 from tests.samples import COUNTRY_GROUPS
 from tests.support import assert_rows, bucket, frame, stored
-from tests.test_trials import trials
+from tests.test_trials import FEATURES, trials
+
+
+def exact_tree_hits(train, holdout, depth):
+    """The held-out rows that a tree gets right if it takes the best split at every node."""
+    splits = {name: brute.best_split(train, [name]) for name in FEATURES} if depth else {}
+    name = max(splits, key=lambda name: splits[name][0], default=None)
+    if name is None or (left := splits[name][1]) is None:
+        return sum(holdout["label"] == (train["label"].mean() > 0.5))
+    values, sent = holdout[name], train[name][left]
+    goes_left = values.isin(sent) if name == "country_group" else values <= sent.max()
+    sides = (train[left], holdout[goes_left]), (train[~left], holdout[~goes_left])
+    return sum(exact_tree_hits(*side, depth - 1) for side in sides)
 
 
 def test_the_stored_models_give_each_seeds_counts(spark, sample, output):
@@ -25,6 +40,9 @@ def test_the_stored_models_give_each_seeds_counts(spark, sample, output):
         tree, forest = (is_right(f"{name}_{seed}")[held_out] for name in ("tree", "forest"))
         counts = map(sum, (~held_out, held_out, tree & forest, tree & ~forest, forest & ~tree))
         assert found == approx([*counts, tree.mean(), forest.mean()])
+        exact = exact_tree_hits(rows[~held_out], rows[held_out], 3) / len(tree)
+        assert tree.mean() == approx(exact, abs=0.03 + 1 / math.sqrt(len(tree)))
+        assert forest.mean() == approx(exact, abs=0.05 + 1 / math.sqrt(len(tree)))
 
     [lead] = stored(spark, output, "forest_lead").itertuples()
     difference = result["forest_accuracy"] - result["tree_accuracy"]

@@ -14,6 +14,7 @@ from tablearn.jobs.trials.tree_and_forest import trial_conversion_tree_and_fores
 from tablearn.jobs.trials.trials import (
     USABLE,
     conversion_forest,
+    conversion_trainer,
     read_trials,
     register_country_grouping,
 )
@@ -262,3 +263,17 @@ def test_arriving_trials_are_scored_by_the_saved_forest(spark, small, tables, ou
     tables.add("csv_lines", [correction, (99, *first[1][1:])])
     scores = frame(stream_trial_conversion_scoring(spark, tables.path, output), "trial_id")
     assert scores["probability"].tolist() == approx([*expected[:2], np.nan], nan_ok=True)
+
+
+def test_a_split_joins_the_groups_that_convert_alike_whatever_their_sizes(spark):
+    # By their numbers of conversions, the groups that convert well and badly alternate.
+    groups = {"A": (100, 10), "B": (30, 27), "C": (500, 50), "D": (100, 90)}
+    labels = [(name, int(n < paid)) for name, (size, paid) in groups.items() for n in range(size)]
+    rows = [(trial_id, 1, 0, 0, *label) for trial_id, label in enumerate(labels)]
+    table = spark.createDataFrame(rows, ["trial_id", *NUMBERS, "country_group", "label"])
+    with conversion_trainer(table) as trainer:
+        tree = trainer.tree(depth=1)
+    root, _, right = tree.nodes(spark)
+    assert root.left_groups in (["A", "C"], ["B", "D"])
+    unseen = tree.transform(table.withColumn("country_group", F.lit("E")))
+    assert unseen.first().probability == approx(right.probability)
