@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablearn.functions.sql import exprs
-from tablearn.operators import matching
 from tablearn.operators.factor_model import FactorModel
 from tablearn.operators.matching import dot_products, meet_in_blocks, scored_chunks, unpack
 from tablearn.plans.bounded import TooLarge, collect_bounded
 
+# A task takes all items if their factors and short lists hold no more numbers than this.
+MAX_NUMBERS_PER_TASK = 2_000_000
 # The most users of one item that a merge holds at once.
 MAX_MERGED_USERS = 50_000
 # Scores are rounded to this many places, so that users of equal taste tie wherever they are scored.
@@ -34,7 +35,7 @@ def top_users(model: FactorModel, count: int) -> DataFrame:
     """
     users = model.users.select("user_id", "item_ids", "factors")
     items = model.items.selectExpr("item_id AS id", "factors AS vector")
-    block_size = max(matching.MAX_BROADCAST_NUMBERS // (model.rank + count), 1)
+    block_size = max(MAX_NUMBERS_PER_TASK // (model.rank + count), 1)
 
     def of_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         return pa.table(_short_lists(*unpack(block), count, [shard]))

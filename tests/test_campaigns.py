@@ -44,7 +44,7 @@ def test_audiences_are_the_best_unwatching_users_of_the_tuned_model(spark, sampl
 
 @pytest.mark.parametrize("max_numbers", [1000, 14], ids=["sent to the tasks", "in blocks"])
 def test_ties_and_fully_watched_items(spark, many_partitions, monkeypatch, max_numbers):
-    monkeypatch.setattr("tablearn.operators.matching.MAX_BROADCAST_NUMBERS", max_numbers)
+    monkeypatch.setattr("tablearn.operators.audiences.MAX_NUMBERS_PER_TASK", max_numbers)
     monkeypatch.setattr("tablearn.operators.matching.ROWS_PER_SHARD", 30)
     monkeypatch.setattr("tablearn.operators.audiences.MAX_MERGED_USERS", 10)
     users = [(u, [1, 2] if u > -98 else [1], [u % 7.0, u % 3.0]) for u in range(-100, 100)]
