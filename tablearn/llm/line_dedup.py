@@ -4,7 +4,8 @@ A text is cut after every line at which a rolling hash of the last lines' hashes
 both neighbours. Such cuts depend on nearby lines alone, so the inside of a repeated passage is cut
 alike wherever it stands, and they are never adjacent, so chunks have two lines or more (three on
 average). Where one line repeats, the hash stays level, and the cuts fall after every second line.
-Only built-in functions are used.
+Blank lines count for none of this and go with the line before them, so a text is cut at the same
+paragraphs however they are spaced. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2) -> DataFrame:
         "key", F.posexplode(line_chunks(F.col("text"), window_lines)).alias("place", "lines")
     )
     chunk = F.array_join("lines", "\n")
-    is_multi_line = F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) > 1
+    is_multi_line = F.size(F.filter("lines", _is_filled)) > 1
     origin = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key", "place")
     # The bytes are compared only where the hashes tie. Each task first reduces its own copies of a
     # chunk to one, so a chunk that every document holds makes no task large.
@@ -65,18 +66,30 @@ def remove_repeated_chunks(docs: DataFrame, window_lines: int = 2) -> DataFrame:
 
 
 def line_chunks(text: Column, window_lines: int = 2) -> Column:
-    """The text as an array of chunks, each an array of lines; null if it is null or empty."""
+    """The text as an array of chunks, each an array of lines; null if it is null or empty.
+
+    Each chunk holds two non-blank lines or more, except that a text with fewer is one chunk. Blank
+    lines at the top of a text belong to its first chunk.
+    """
     if not 1 <= window_lines <= 64:
         raise ValueError("window_lines must be between 1 and 64")
 
     def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolled = let(hashes, lambda bound: _rolling_hashes(bound, window_lines))
-        return let(let(rolled, _chunk_ends), lambda ends: _slices(lines, ends))
+        filled = F.filter(F.transform(lines, lambda _, i: i), lambda i: _is_filled(lines[i]))
+        ends = let(filled, lambda bound: _ends_with_blanks(lines, bound, window_lines))
+        return let(ends, lambda bound: _slices(lines, bound))
 
     return F.when(text != "", let(F.split(_body(text), "\n"), cut))
 
 
+def _ends_with_blanks(lines: Column, filled: Column, window_lines: int) -> Column:
+    """Chunk ends chosen among the lines at the places ``filled``, each moved past blank lines."""
+    hashes = F.transform(filled, lambda place: F.xxhash64(lines[place]))
+    rolled = let(hashes, lambda bound: _rolling_hashes(bound, window_lines))
+    ends = let(rolled, _chunk_ends)
+    return F.transform(ends, lambda end: F.coalesce(F.get(filled, end), F.size(lines)))
+
+
 def _rolling_hashes(hashes: Column, window_lines: int) -> Column:
     """A cyclic polynomial: the xor of the last lines' hashes, each rotated by its age."""
 
@@ -100,7 +113,7 @@ def _chunk_ends(rolled: Column) -> Column:
         is_cut = (here < F.least(before, after)) | (is_level & (end % 2 == 0))
         return (end == n_lines) | (end.between(2, n_lines - 2) & is_cut)
 
-    return F.filter(F.sequence(F.lit(1), n_lines), is_end)
+    return F.filter(F.sequence(F.lit(0), n_lines), is_end)
 
 
 def _slices(lines: Column, ends: Column) -> Column:
@@ -110,6 +123,10 @@ def _slices(lines: Column, ends: Column) -> Column:
     return F.transform(ends, chunk)
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _body(text: Column) -> Column:
     """The text without the line feed that ends its last line."""
     return F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablearn.llm.line_dedup import line_chunks, remove_repeated_chunks
@@ -66,6 +67,26 @@ def test_a_copy_is_emptied_but_single_lines_and_near_misses_stay(spark):
     assert cleaned(spark, rows) == dict(rows) | {2: ""}
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\r\n\r\n", "\n \t\n\n\n"])
+def test_a_copy_with_blank_lines_between_paragraphs_is_emptied(spark, gap):
+    texts = [lines(n, n).replace("\n", gap) for n in range(2, 30)]
+    texts = [gap * (i % 2) + text + gap * (i % 3) for i, text in enumerate(texts)]
+    originals, copies = list(enumerate(texts)), list(enumerate(texts, 100))
+    lone = list(enumerate([f"{gap}a{gap * 3}", gap * 4] * 2, 200))
+    expected = dict(originals + lone) | {doc_id: "" for doc_id, _ in copies}
+    assert cleaned(spark, originals + copies + lone) == expected
+
+
+def test_blank_lines_do_not_shield_the_inside_of_a_repeated_passage(spark):
+    passage = lines(1, 60)
+    rows = [(i, f"{lines(10 + i, i)}\n{passage}\n{lines(20 + i, 3)}") for i in range(1, 9)]
+    dense = cleaned(spark, rows)
+    spaced = cleaned(spark, [(i, text.replace("\n", "\n\n")) for i, text in rows])
+    assert spaced == {i: text.replace("\n", "\n\n") for i, text in dense.items()}
+    inside = set(passage.split("\n")[6:-6])
+    assert [i for i, text in spaced.items() if inside & set(text.split("\n"))] == [1]
+
+
 def test_a_run_of_one_line_is_cut_and_shrinks_to_its_ends(spark):
     def with_run(i: int) -> str:
         return "\n".join([lines(i, i), *["buy now"] * (300 + i), lines(i + 9, 2)])
