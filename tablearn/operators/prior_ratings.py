@@ -2,11 +2,14 @@
 
 Rows are never joined to single ratings. Ratings are reduced to a user's days, the days asked about
 are put among them, and a window sums what came before. So the busiest user costs at most one row
-per item and day, and the window holds one row per day.
+per item and day, and the window holds one row per day. Larger tables give the windows more tasks,
+not larger ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tablearn.functions.sql import exprs, quoted
@@ -14,6 +17,7 @@ from tablearn.functions.values import or_zero, ratio
 from tablearn.plans.joins import salted_join
 
 FEATURES = ("n_recent", "n_items", "mean_rating")
+ENTRIES_PER_TASK = 500_000
 
 
 def with_prior_ratings(
@@ -24,6 +28,8 @@ def with_prior_ratings(
     Adds ``n_recent``, the ratings of the last ``recent_days`` days, and over all earlier days the
     distinct ``n_items`` and the ``mean_rating``. Ratings need both ids, and those without a time
     never count. A row without any earlier rating, a user or a date gets three zeros.
+
+    Both inputs are counted first, so materialize one that is costly to compute.
     """
     keyed = rows.selectExpr("*", f"bigint(unix_date({quoted(date)})) AS _day")
     rated = ratings.selectExpr(
@@ -31,11 +37,15 @@ def with_prior_ratings(
     )
     # A day that is asked about is an entry without an item.
     entries = rated.unionByName(keyed.select("user_id", "_day"), allowMissingColumns=True)
+    entries = entries.where("user_id IS NOT NULL AND _day IS NOT NULL")
+    # Left to itself, Spark sizes tasks by compressed bytes. Each would then hold millions of these
+    # narrow rows, in two sorts and two hash tables at once.
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(entries.count() / ENTRIES_PER_TASK), n_cores)
     days = (
-        entries.where("user_id IS NOT NULL AND _day IS NOT NULL")
-        .groupBy("user_id", "item_id", "_day")
+        entries.groupBy("user_id", "item_id", "_day")
         .agg(*exprs("count(rating) AS n_ratings", "sum(rating) AS total"))
-        .repartition("user_id")
+        .repartition(n_tasks, "user_id")
         .selectExpr("*", "min(_day) OVER (PARTITION BY user_id, item_id) AS first_day")
         .groupBy("user_id", "_day")
         .agg(
