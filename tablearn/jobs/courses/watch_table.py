course_rating_matrix: shuffle the ratings once, by user

Symptom: course_rating_matrix wrote 123 MB of shuffle and read 135 MB for 44 MB of views.
Evidence: Merging repeats moved 56 MB by user and course, and joining the user numbers moved the same cells again by user, 53 MB with the numbers.
Fix: Merge repeats after one shuffle by user and keep that partitioning through the checkpoint for the join; a first scan sizes the tasks and finds busy users, whose ratings are still merged before they travel.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 459 s, shuffle 1.25 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.47 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 84 MB; at 6 GB of input CPU 2122 -> 1525 s, shuffle 7.95 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 4.11 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 466 -> 444 s, shuffle 0.99 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.65 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -14,7 +14,7 @@ from tablearn.operators.ratings import dense_indexes, merge_repeats, rated_items
 from tablearn.operators.user_segments import segment_users
 from tablearn.plans.bounded import TooLarge
 from tablearn.plans.joins import lookup_join
-from tablearn.plans.lineage import materialize
+from tablearn.plans.lineage import fixed_partitioning, materialize
 from tablearn.sources.outputs import JobFolder
 from tablearn.sources.tables import Data
 
@@ -61,7 +61,10 @@ def course_rating_matrix(spark: SparkSession, data: Data, output: str | None = N
 
     Stores ``user_indexes`` and ``course_indexes``, which translate the numbers back.
     """
-    cells = materialize(merge_repeats(read_ratings(spark, data)))
+    merged = merge_repeats(read_ratings(spark, data), by_user=True)
+    # The cells stay where they are from here on; only the users' numbers travel to meet them.
+    with fixed_partitioning(spark):
+        cells = materialize(merged)
     users, items = dense_indexes(cells)
     stored = JobFolder(spark, "course_rating_matrix", output).publish(
         user_indexes=users, course_indexes=items_as_courses(items)

@@ -1,16 +1,17 @@
 """The user-by-item table of ratings (``user_id``, ``item_id``, ``rating``) in its several shapes.
 
-Repeats are merged on the map side before anything is grouped by user. So the busiest user holds at
-most one entry per item, however large their share of the rows.
+A busy user's repeats are merged on the map side before anything is grouped by user. So that user
+holds at most one entry per item, however large their share of the rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablearn.functions.sql import exprs
@@ -20,12 +21,23 @@ from tablearn.plans.ordering import with_position
 
 # Beyond this many columns, neither Spark's planner nor Parquet's footers cope.
 MAX_COLUMNS = 10_000
+CELLS_PER_TASK = 250_000
+# A user with more than this share of the ratings, or more than would fill a task, is busy.
+BUSY_SHARE = 0.01
+# A sketch of this size finds every user with more than about 0.2% of the ratings.
+SKETCHED_USERS = 2000
 
 _CELLS_AT_ONCE = 4_000_000
 
 
-def merge_repeats(ratings: DataFrame) -> DataFrame:
-    """The filled cells: for each user and item, ``n_ratings`` and their mean ``rating``."""
+def merge_repeats(ratings: DataFrame, by_user: bool = False) -> DataFrame:
+    """The filled cells: for each user and item, ``n_ratings`` and their mean ``rating``.
+
+    With ``by_user`` the cells come partitioned by user, so that grouping or joining them by user
+    takes no further shuffle. That reads the ratings twice, or three times if some user is busy.
+    """
+    if by_user:
+        return _merge_by_user(ratings)
     cells = ratings.groupBy("user_id", "item_id")
     return cells.agg(*exprs("count(1) AS n_ratings", "avg(rating) AS rating"))
 
@@ -113,3 +125,41 @@ def most_popular(cells: DataFrame, count: int) -> DataFrame:
         *exprs("count(1) AS n_viewers", "sum(n_ratings * rating) / sum(n_ratings) AS mean_rating")
     )
     return audience.orderBy(F.desc("n_viewers"), "item_id").limit(count)
+
+
+def _merge_by_user(ratings: DataFrame) -> DataFrame:
+    """Merge repeats after a shuffle by user, and before it only where they are many.
+
+    The estimates decide where a cell is added up, never what it holds.
+    """
+    n_ratings, n_cells, frequent = ratings.selectExpr(
+        "count(1)",
+        "approx_count_distinct(xxhash64(user_id, item_id))",
+        f"approx_top_k(xxhash64(user_id), {SKETCHED_USERS}, {SKETCHED_USERS})",
+    ).first()
+    busy = {key: n for key, n in frequent if n > min(BUSY_SHARE * n_ratings, CELLS_PER_TASK)}
+    n_tasks = _tasks_for_cells(ratings.sparkSession, n_cells)
+    if n_ratings - sum(busy.values()) > 2 * n_cells:
+        # With so many repeats, two shuffles of the cells are less than one of the ratings.
+        return merge_repeats(ratings).repartition(n_tasks, "user_id")
+    if not busy:
+        return merge_repeats(ratings.repartition(n_tasks, "user_id"))
+    is_busy = F.xxhash64("user_id").isin(*busy)
+    others = ratings.where(~is_busy).selectExpr("user_id", "item_id", "1L AS n_ratings", "rating")
+    # A busy user's cell arrives as one finished row, so the mean needs no weights.
+    return (
+        others.unionByName(merge_repeats(ratings.where(is_busy)))
+        .repartition(n_tasks, "user_id")
+        .groupBy("user_id", "item_id")
+        .agg(*exprs("sum(n_ratings) AS n_ratings", "avg(rating) AS rating"))
+    )
+
+
+def _tasks_for_cells(spark: SparkSession, n_cells: int) -> int:
+    """Enough tasks for each to hold both hash tables of an aggregation, the partial and the final.
+
+    Four times the session's partitions leave room for that. More would only cut the shuffle into
+    blocks too small to compress.
+    """
+    wanted = max(math.ceil(n_cells / CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return min(wanted, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +37,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint().toDF(*rows.columns)
 
 
+@contextmanager
+def fixed_partitioning(spark: SparkSession) -> Iterator[None]:
+    """Rows materialized inside can be joined by their partitioning key without another shuffle.
+
+    Spark forgets the partitioning of an adaptive plan at a checkpoint, so the session plans without
+    adaptive execution meanwhile. Give the rows an explicit number of partitions.
+    """
+    was_adaptive = spark.conf.get(ADAPTIVE_SETTING).lower() == "true"
+    if was_adaptive:
+        spark.conf.set(ADAPTIVE_SETTING, "false")
+    try:
+        yield
+    finally:
+        if was_adaptive:
+            spark.conf.set(ADAPTIVE_SETTING, "true")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for several passes. A block lost with its executor is computed again."""
