@@ -13,6 +13,8 @@ from tablearn.functions.metrics import variance
 from tablearn.functions.sql import exprs
 from tablearn.operators.ratings import to_cells
 from tablearn.plans.batches import elements, owners
+from tablearn.plans.joins import fits_broadcast
+from tablearn.plans.lineage import materialize
 
 # A block of users is halved until it spans no more items than this, which bounds its matrices.
 BLOCK_ITEMS = 1024
@@ -32,12 +34,15 @@ def related_items(histories: DataFrame, count: int) -> DataFrame:
     # A column varies among its ratings, and between them and the zeros of all other users.
     against_zeros = f"(1 - count(1) / {n_users}) * pow(avg(rating), 2)"
     squares = f"count(1) * ({variance('rating')} + {against_zeros})"
-    columns = (
+    columns = materialize(
         to_cells(histories)
         .groupBy("item_id")
         .agg(*exprs("sum(rating) AS total", f"sqrt({squares}) AS norm"))
         .where("norm > 0")
     )
+    # With a row per item, whatever the number of users, this can usually come to the pairs.
+    if fits_broadcast(columns):
+        columns = F.broadcast(columns)
     both_ways = "stack(2, low, high, high, low) AS (item_id, related_item_id)"
     centred = f"product - total * related_total / {n_users}"
     pairs = (

@@ -45,6 +45,17 @@ def test_a_checkpoint_joins_its_source_without_adaptive_execution(spark, medium,
     assert_matches_sql(spark, JOBS[name], medium)
 
 
+@pytest.mark.parametrize(("bound", "n_broadcast"), [(1 << 20, 2), (0, 0)])
+def test_course_totals_come_to_the_pairs_only_while_they_are_small(
+    spark, awkward, many_partitions, monkeypatch, bound, n_broadcast
+):
+    monkeypatch.setattr("tablearn.plans.joins.MAX_BROADCAST_BYTES", bound)
+    plan = plan_of(JOBS["related_courses"](spark, awkward.path))
+    assert plan.count("BroadcastHashJoin") == n_broadcast
+    assert plan.count("SortMergeJoin") == 2 - n_broadcast
+    assert_matches_sql(spark, JOBS["related_courses"], awkward)
+
+
 def test_a_hot_user_and_a_hot_item_leave_the_tasks_even(spark, many_partitions):
     ratings = spark.range(0, 90_000, 1, 6).selectExpr(
         "IF(id % 3 = 0, 7, pmod(xxhash64(id), 5000)) AS user_id",
