@@ -33,9 +33,13 @@ def read_ratings(spark: SparkSession, data: Data) -> DataFrame:
     return as_ratings(read_views(spark, data))
 
 
-def histories(ratings: DataFrame) -> DataFrame:
-    """Every user's rated courses in one row, kept for the several passes that follow."""
-    return materialize(to_histories(merge_repeats(ratings)))
+def histories(ratings: DataFrame, by_user: bool = False) -> DataFrame:
+    """Every user's rated courses in one row, kept for the several passes that follow.
+
+    ``by_user`` trades one of the two shuffles for a scan. It leaves more and smaller partitions,
+    which does not suit a model that gathers sums from each of them in every iteration.
+    """
+    return materialize(to_histories(merge_repeats(ratings, by_user), by_user=by_user))
 
 
 def items_as_courses(rows: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def course_audience_estimates(spark: SparkSession, data: Data) -> DataFrame:
 
 def related_courses(spark: SparkSession, data: Data, count: int = 5) -> DataFrame:
     """For each course, the five whose columns of the user-by-course table correlate most."""
-    return items_as_courses(related_items(histories(read_ratings(spark, data)), count))
+    users = histories(read_ratings(spark, data), by_user=True)
+    return items_as_courses(related_items(users, count))
 
 
 def viewer_taste_segments(spark: SparkSession, data: Data, k: int = 8) -> DataFrame:

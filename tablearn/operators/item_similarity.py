@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from tablearn.plans.lineage import materialize
 
 # A block of users is halved until it spans no more items than this, which bounds its matrices.
 BLOCK_ITEMS = 1024
+# Ids and ratings of 32 MB, half of what Spark by default gives a task after a shuffle.
+MULTIPLIED_CELLS_PER_TASK = 2_000_000
 
 
 def related_items(histories: DataFrame, count: int) -> DataFrame:
@@ -27,8 +30,13 @@ def related_items(histories: DataFrame, count: int) -> DataFrame:
     Products of columns come from matrix products over blocks of users, so a long history is never
     unfolded into rows of pairs. ``histories`` is read three times.
     """
-    n_users, longest = histories.selectExpr("count(1)", "coalesce(max(size(item_ids)), 0)").first()
-    pieces = histories.select("item_ids", "ratings")
+    n_users, n_cells, longest = histories.selectExpr(
+        "count(1)", "coalesce(sum(size(item_ids)), 0)", "coalesce(max(size(item_ids)), 0)"
+    ).first()
+    # Every task sends its own sum for each pair of items, so small partitions share a task.
+    n_cores = histories.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_cells / MULTIPLIED_CELLS_PER_TASK), n_cores)
+    pieces = histories.select("item_ids", "ratings").coalesce(n_tasks)
     if longest > BLOCK_ITEMS:
         pieces = _split_long_histories(pieces)
     # A column varies among its ratings, and between them and the zeros of all other users.

@@ -49,16 +49,19 @@ def add_cells(first: DataFrame, second: DataFrame) -> DataFrame:
     return cells.agg(*exprs("sum(n_ratings) AS n_ratings", mean))
 
 
-def to_histories(cells: DataFrame, belongs: str = "true", *aggregates: str) -> DataFrame:
+def to_histories(
+    cells: DataFrame, belongs: str = "true", *aggregates: str, by_user: bool = False
+) -> DataFrame:
     """One row per user: rising ``item_ids``, and their ``counts`` and ``ratings`` in that order.
 
     A history holds the cells for which ``belongs`` is true; further ``aggregates`` see them all.
+    ``by_user`` says that the cells are partitioned by user already.
     """
     entries = f"collect_list(struct(item_id, n_ratings, rating)) FILTER (WHERE {belongs})"
     # Cells are distinct already, so gathering them before the shuffle would shrink nothing.
+    placed = cells if by_user else cells.repartition("user_id")
     return (
-        cells.repartition("user_id")
-        .groupBy("user_id")
+        placed.groupBy("user_id")
         .agg(*exprs(f"sort_array({entries}) AS entries", *aggregates))
         .selectExpr(
             "* EXCEPT (entries)",

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablearn.catalog import JOBS
+from tablearn.operators import item_similarity
 from tablearn.operators.ratings import merge_repeats
 from tablearn.plans.lineage import ADAPTIVE_SETTING, fixed_partitioning
 from tests.support import assert_matches_sql, assert_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
-WATCH_JOBS = ["course_rating_matrix"]
+WATCH_JOBS = ["course_rating_matrix", "related_courses"]
 N_VIEWS, N_COURSES = 40_000, 30
 ANY_USER = "pmod(xxhash64(id), 4000)"
 USERS = {
@@ -108,6 +109,16 @@ def test_a_job_matches_its_sql_however_the_views_are_spread(spark, tables, name,
     assert_matches_sql(spark, JOBS[name], tables)
 
 
+@pytest.mark.parametrize(("n_users", "n_tasks"), [(50, 2), (250, 5)])
+def test_pairs_are_summed_in_tasks_sized_by_cells(spark, tables, monkeypatch, n_users, n_tasks):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr("tablearn.operators.ratings.CELLS_PER_TASK", 10)
+    monkeypatch.setattr(item_similarity, "MULTIPLIED_CELLS_PER_TASK", 100)
+    tables.add("course_views", [(n // 2, n % 7, n % 9 / 8, None) for n in range(2 * n_users)])
+    assert f"Coalesce {n_tasks}\n" in plan_of(JOBS["related_courses"](spark, tables.path))
+    assert_matches_sql(spark, JOBS["related_courses"], tables)
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_fixed_partitioning_leaves_the_session_as_it_was(spark, configure, adaptive):
     configure({ADAPTIVE_SETTING: adaptive})
