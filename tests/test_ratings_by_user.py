@@ -15,7 +15,7 @@ from tests.support import assert_matches_sql, assert_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
-WATCH_JOBS = ["course_rating_matrix", "related_courses"]
+WATCH_JOBS = ["course_rating_matrix", "course_watch_pivot", "related_courses"]
 N_VIEWS, N_COURSES = 40_000, 30
 ANY_USER = "pmod(xxhash64(id), 4000)"
 USERS = {
